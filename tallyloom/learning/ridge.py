@@ -31,18 +31,23 @@ def fit_tag_model(df: DataFrame, outcome: str, number: str, tags: str, *, penalt
     `tags` is an array of different strings. Only the model, one number per tag, leaves the cluster. Up to 4,096
     coefficients Spark solves exactly from one aggregation, and iterates beyond. `df` is read three times.
     """
-    y = col(outcome)
-    rows, mean, deviation = df.agg(F.count("*"), F.avg(y), F.when(F.min(y) < F.max(y), F.stddev_pop(y))).first()
+    y, x = col(outcome), col(number)
+    rows, mean, deviation, number_varies = df.agg(
+        F.count("*"), F.avg(y), F.when(F.min(y) < F.max(y), F.stddev_pop(y)), F.min(x) < F.max(x)
+    ).first()
     tag_rows = dict(sorted(df.select(F.explode(col(tags)).alias("tag")).groupBy("tag").count().take(MOST_TAGS + 1)))
     if len(tag_rows) > MOST_TAGS:
         raise ValueError(f"{tags} has more than {MOST_TAGS} different tags, too many for one model")
-    if not deviation:
-        return TagModel(rows, mean or 0.0, 0.0, tag_rows, dict.fromkeys(tag_rows, 0.0))
 
-    inputs = [number]
-    if tag_rows:
-        df = CountVectorizerModel.from_vocabulary(list(tag_rows), tags, "__tags").transform(df)
-        inputs.append("__tags")
+    # What all rows share belongs to the base. Left in, it would make Spark give up its exact solver.
+    telling = [tag for tag, count in tag_rows.items() if count < rows]
+    inputs = [number] * bool(number_varies) + ["__tags"] * bool(telling)
+    effects = dict.fromkeys(tag_rows, 0.0)
+    if not deviation or not inputs:
+        return TagModel(rows, mean or 0.0, 0.0, tag_rows, effects)
+
+    if telling:
+        df = CountVectorizerModel.from_vocabulary(telling, tags, "__tags").transform(df)
     # Spark averages the errors and applies its penalty to the standardised outcome; this factor undoes both.
     regression = LinearRegression(
         featuresCol="__features",
@@ -53,5 +58,6 @@ def fit_tag_model(df: DataFrame, outcome: str, number: str, tags: str, *, penalt
         maxIter=1_000,
     )
     model = regression.fit(VectorAssembler(inputCols=inputs, outputCol="__features").transform(df))
-    slope, *effects = model.coefficients.toArray().tolist()
-    return TagModel(rows, model.intercept, slope, tag_rows, dict(zip(tag_rows, effects)))
+    coefficients = model.coefficients.toArray().tolist()
+    slope = coefficients.pop(0) if number_varies else 0.0
+    return TagModel(rows, model.intercept, slope, tag_rows, effects | dict(zip(telling, coefficients)))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from statistics import NormalDist
 from typing import Any
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import ColumnLike, col, cols
 from tallyloom.functions.text import word_pairs, words
 from tallyloom.operators.columns import other_columns
+from tallyloom.operators.edits import recode
 from tallyloom.runtime import stage
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-MOST_FEATURES = 1 << 18
-MOST_MODEL_WEIGHTS = 1 << 21
+SIGNIFICANCE = 0.01
+MOST_MODEL_WEIGHTS = 500_000
 MOST_CLASSES = 2_048
 
 
@@ -45,15 +47,17 @@ def label_texts(
 ) -> Labelling:
     """Learn `label` from `text` on the train rows, and give every row with a text a `predicted` label.
 
-    The model is naive Bayes over hashed words and, with `pairs`, neighbouring word pairs, which catch negation.
-    It trains in one pass and its size is fixed. For a two-valued label, `yes_no` names the values: rows then
-    also get the `probability` of the first, which is predicted above 0.5. The text itself isn't returned.
+    The model is naive Bayes over words and, with `pairs`, neighbouring word pairs, which catch negation. It needs
+    no iterations: one pass picks the terms that tell classes apart, and one weighs them. For a two-valued label,
+    `yes_no` names the values: rows then also get the `probability` of the first, which is predicted above 0.5.
+    The text itself isn't returned.
     """
     terms = F.concat("__words", word_pairs("__words")) if pairs else F.col("__words")
     rows = stage(
         df.where(col(text).isNotNull())
         .select(*cols(other_columns(df, text)), words(text).alias("__words"))
-        .withColumns({"split_name": split_name(label, row_id), "__words": F.array_distinct(terms)})
+        .withColumns({"split_name": split_name(label, row_id), "__terms": F.array_distinct(terms)})
+        .drop("__words")
     )
     classes, scored = _score(rows, label)
     if yes_no:
@@ -74,20 +78,48 @@ def label_texts(
 
 def _score(rows: DataFrame, label: str) -> tuple[list[Any], DataFrame]:
     """The train rows' classes, and all rows with each class's chance and the index of the best."""
-    is_train = F.col("split_name") == "train"
-    classes = sorted(row[0] for row in rows.where(is_train).select(col(label)).distinct().take(MOST_CLASSES + 1))
+    train = rows.where(F.col("split_name") == "train")
+    class_terms = dict(sorted(train.groupBy(col(label)).agg(F.sum(F.size("__terms"))).take(MOST_CLASSES + 1)))
+    classes = list(class_terms)
     if len(classes) > MOST_CLASSES:
         raise ValueError(f"{label} has more than {MOST_CLASSES} different values, too many to be classes")
     if not classes:
         return classes, rows.withColumn("__best", F.lit(0))
-    features = min(MOST_FEATURES, MOST_MODEL_WEIGHTS >> (len(classes) - 1).bit_length())
-    hashed = HashingTF(inputCol="__words", outputCol="__features", numFeatures=features).transform(rows)
-    train = hashed.where(is_train).withColumn("__class", F.array_position(F.lit(classes), col(label)) - 1)
+
+    # No text has the empty term, so without a telling term the model answers with the class sizes.
+    vocabulary = _telling_terms(train, label, class_terms) or [""]
+    encode = CountVectorizerModel.from_vocabulary(vocabulary, "__terms", "__features").transform
     model = NaiveBayes(
         featuresCol="__features",
         labelCol="__class",
         rawPredictionCol="__scores",
         probabilityCol="__chances",
         predictionCol="__best",
-    ).fit(train)
-    return classes, model.transform(hashed).withColumn("__chances", vector_to_array(F.col("__chances")))
+    ).fit(encode(train).withColumn("__class", F.array_position(F.lit(classes), col(label)) - 1))
+    return classes, model.transform(encode(rows)).withColumn("__chances", vector_to_array(F.col("__chances")))
+
+
+def _telling_terms(train: DataFrame, label: str, class_terms: dict[Any, int]) -> list[str]:
+    """The terms whose spread over the classes is too uneven for chance (G-test), as many as a model can hold.
+
+    Names and filler words would each add a little noise, which in a long text drowns the few words that matter.
+    """
+    freedom, all_terms = len(class_terms) - 1, sum(class_terms.values())
+    if not freedom or not all_terms:
+        return []
+    # Wilson and Hilferty's approximation of the chi-squared quantile.
+    variance = 2 / (9 * freedom)
+    critical = freedom * NormalDist(1 - variance, variance**0.5).inv_cdf(1 - SIGNIFICANCE) ** 3
+
+    count, class_share = F.col("count"), recode(label, class_terms) / all_terms
+    unevenness = 2 * (F.sum(count * F.ln(count / class_share)) - F.sum(count) * F.ln(F.sum(count)))
+    telling = (
+        train.select(col(label), F.explode("__terms").alias("__term"))
+        .groupBy("__term", col(label))
+        .count()
+        .groupBy("__term")
+        .agg(unevenness.alias("unevenness"))
+        .where(F.col("unevenness") > critical)
+        .orderBy(F.desc("unevenness"), "__term")
+    )
+    return [term for term, _ in telling.take(MOST_MODEL_WEIGHTS // len(class_terms))]

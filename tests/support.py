@@ -67,3 +67,10 @@ def assert_matches_sql(df: DataFrame, text: str, folder: str, *, ordered: bool =
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_within_rank(estimate: float, values: list[float], pct: int, error: float) -> None:
+    """The estimate is one of the values, at most `error` off the percentile in rank."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (pct / 100 + error) * len(values) + 1
+    assert sum(value <= estimate for value in values) >= (pct / 100 - error) * len(values) - 1
