@@ -47,10 +47,15 @@ def concat(*parts: Column | str) -> Column:
     return F.concat(*[F.lit(part).cast("string") for part in parts])
 
 
+def split(text: ColumnLike, separator: str) -> Column:
+    """The parts of a text between a separator that is taken literally."""
+    pattern = "".join(character if character.isalnum() else "\\" + character for character in separator)
+    return F.split(col(text), pattern)
+
+
 def tokens(text: ColumnLike, separator: str = ";") -> Column:
     """The stripped items of a delimited list. Empty and repeated items are kept."""
-    pattern = "".join(character if character.isalnum() else "\\" + character for character in separator)
-    return F.transform(F.split(col(text), pattern), strip)
+    return F.transform(split(text, separator), strip)
 
 
 def words(text: ColumnLike) -> Column:
@@ -60,6 +65,4 @@ def words(text: ColumnLike) -> Column:
 
 def word_pairs(word_list: ColumnLike) -> Column:
     """Each word of an array joined to the next one by a space."""
-    pairs = F.greatest(F.size(col(word_list)) - 1, F.lit(0))
-    firsts, seconds = (F.slice(col(word_list), start, pairs) for start in (1, 2))
-    return F.zip_with(firsts, seconds, lambda first, second: concat(first, " ", second))
+    return F.regexp_extract_all(F.concat_ws(" ", F.lit(""), col(word_list)), F.lit(" (?=([^ ]+ [^ ]+))"), 1)

@@ -9,21 +9,22 @@ from typing import Any
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, col, cols
 from tallyloom.functions.text import word_pairs, words
 from tallyloom.operators.columns import other_columns
-from tallyloom.operators.edits import recode
-from tallyloom.runtime import stage
+from tallyloom.runtime import stage, staged
+from tallyloom.sources.tables import table_from_values
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
 SIGNIFICANCE = 0.01
-MOST_MODEL_WEIGHTS = 500_000
+MOST_TERMS = 20_000
+MOST_MODEL_WEIGHTS = 1_000_000
 MOST_CLASSES = 2_048
 
 
@@ -48,27 +49,23 @@ def label_texts(
     """Learn `label` from `text` on the train rows, and give every row with a text a `predicted` label.
 
     The model is naive Bayes over words and, with `pairs`, neighbouring word pairs, which catch negation. It needs
-    no iterations: one pass picks the terms that tell classes apart, and one weighs them. For a two-valued label,
+    no iterations: one count picks and weighs the terms that tell the classes apart. For a two-valued label,
     `yes_no` names the values: rows then also get the `probability` of the first, which is predicted above 0.5.
     The text itself isn't returned.
     """
-    terms = F.concat("__words", word_pairs("__words")) if pairs else F.col("__words")
-    rows = stage(
-        df.where(col(text).isNotNull())
-        .select(*cols(other_columns(df, text)), words(text).alias("__words"))
-        .withColumns({"split_name": split_name(label, row_id), "__terms": F.array_distinct(terms)})
-        .drop("__words")
-    )
-    classes, scored = _score(rows, label)
-    if yes_no:
-        yes, no = yes_no
-        chance = F.col("__chances")[classes.index(yes)] if yes in classes else F.lit(0.0 if classes else 0.5)
-        scored = scored.withColumn("probability", chance)
-        predicted = F.when(F.col("probability") > 0.5, yes).otherwise(no)
-    else:
-        predicted = F.get(F.lit(classes), F.col("__best").cast("int"))
-    predictions = scored.withColumn("predicted", predicted.cast(df.schema[label].dataType))
-    predictions = predictions.drop(*[name for name in predictions.columns if name.startswith("__")])
+    texts = df.where(col(text).isNotNull()).select(*cols(other_columns(df, text)), words(text).alias("__words"))
+    terms = F.array_distinct(F.concat("__words", word_pairs("__words")) if pairs else "__words")
+    with staged(texts.withColumns({"split_name": split_name(label, row_id), "__terms": terms}).drop("__words")) as rows:
+        classes, scored = _score(rows, label)
+        if yes_no:
+            yes, no = yes_no
+            chance = F.col("__chances")[classes.index(yes)] if yes in classes else F.lit(0.0 if classes else 0.5)
+            scored = scored.withColumn("probability", chance)
+            predicted = F.when(F.col("probability") > 0.5, yes).otherwise(no)
+        else:
+            predicted = F.get(F.lit(classes), F.col("__best").cast("int"))
+        scored = scored.withColumn("predicted", predicted.cast(df.schema[label].dataType))
+        predictions = stage(scored.drop("__terms", "__features", "__scores", "__chances", "__best"))
 
     right = (F.col("predicted") == col(label)).cast("int")
     test_rows, accuracy = predictions.where(F.col("split_name") == "test").agg(F.count("*"), F.avg(right)).first()
@@ -79,47 +76,56 @@ def label_texts(
 def _score(rows: DataFrame, label: str) -> tuple[list[Any], DataFrame]:
     """The train rows' classes, and all rows with each class's chance and the index of the best."""
     train = rows.where(F.col("split_name") == "train")
-    class_terms = dict(sorted(train.groupBy(col(label)).agg(F.sum(F.size("__terms"))).take(MOST_CLASSES + 1)))
-    classes = list(class_terms)
-    if len(classes) > MOST_CLASSES:
+    sizes = train.groupBy(col(label)).agg(F.count("*"), F.sum(F.size("__terms"))).take(MOST_CLASSES + 1)
+    if len(sizes) > MOST_CLASSES:
         raise ValueError(f"{label} has more than {MOST_CLASSES} different values, too many to be classes")
-    if not classes:
-        return classes, rows.withColumn("__best", F.lit(0))
+    if not sizes:
+        return [], rows.withColumn("__best", F.lit(0))
+    classes, class_rows, class_terms = map(list, zip(*sorted(sizes)))
 
     # No text has the empty term, so without a telling term the model answers with the class sizes.
-    vocabulary = _telling_terms(train, label, class_terms) or [""]
-    encode = CountVectorizerModel.from_vocabulary(vocabulary, "__terms", "__features").transform
+    indexed = train.select((F.array_position(F.lit(classes), col(label)) - 1).alias("class"), "__terms")
+    uses = _telling_terms(indexed, class_terms) or {"": {}}
+    # Naive Bayes sees only each class's totals. Its mean text, weighted by its rows, spares another pass.
+    mean_texts = [
+        (index, weight, [per_class.get(index, 0) / weight for per_class in uses.values()])
+        for index, weight in enumerate(class_rows)
+    ]
+    summary = table_from_values(rows.sparkSession, mean_texts, "label int, weight bigint, uses array<double>")
     model = NaiveBayes(
         featuresCol="__features",
-        labelCol="__class",
+        weightCol="weight",
         rawPredictionCol="__scores",
         probabilityCol="__chances",
         predictionCol="__best",
-    ).fit(encode(train).withColumn("__class", F.array_position(F.lit(classes), col(label)) - 1))
-    return classes, model.transform(encode(rows)).withColumn("__chances", vector_to_array(F.col("__chances")))
+    ).fit(summary.withColumn("__features", array_to_vector(F.col("uses"))))
+    encoded = CountVectorizerModel.from_vocabulary(list(uses), "__terms", "__features").transform(rows)
+    return classes, model.transform(encoded).withColumn("__chances", vector_to_array(F.col("__chances")))
 
 
-def _telling_terms(train: DataFrame, label: str, class_terms: dict[Any, int]) -> list[str]:
-    """The terms whose spread over the classes is too uneven for chance (G-test), as many as a model can hold.
+def _telling_terms(train: DataFrame, class_terms: list[int]) -> dict[str, dict[int, int]]:
+    """The terms that are spread over the classes too unevenly for chance (G-test), with their uses per class.
 
     Names and filler words would each add a little noise, which in a long text drowns the few words that matter.
+    The most uneven terms are taken, as many as the model's fixed size allows.
     """
-    freedom, all_terms = len(class_terms) - 1, sum(class_terms.values())
-    if not freedom or not all_terms:
-        return []
+    freedom = len(class_terms) - 1
+    if not freedom or not any(class_terms):
+        return {}
     # Wilson and Hilferty's approximation of the chi-squared quantile.
     variance = 2 / (9 * freedom)
     critical = freedom * NormalDist(1 - variance, variance**0.5).inv_cdf(1 - SIGNIFICANCE) ** 3
 
-    count, class_share = F.col("count"), recode(label, class_terms) / all_terms
+    count, class_share = F.col("count"), F.lit(class_terms)[F.col("class")] / sum(class_terms)
     unevenness = 2 * (F.sum(count * F.ln(count / class_share)) - F.sum(count) * F.ln(F.sum(count)))
-    telling = (
-        train.select(col(label), F.explode("__terms").alias("__term"))
-        .groupBy("__term", col(label))
+    return dict(
+        train.select("class", F.explode("__terms").alias("term"))
+        .groupBy("term", "class")
         .count()
-        .groupBy("__term")
-        .agg(unevenness.alias("unevenness"))
+        .groupBy("term")
+        .agg(unevenness.alias("unevenness"), F.collect_list(F.struct("class", count)).alias("uses"))
         .where(F.col("unevenness") > critical)
-        .orderBy(F.desc("unevenness"), "__term")
+        .orderBy(F.desc("unevenness"), "term")
+        .select("term", F.map_from_entries("uses"))
+        .take(min(MOST_TERMS, MOST_MODEL_WEIGHTS // len(class_terms)))
     )
-    return [term for term, _ in telling.take(MOST_MODEL_WEIGHTS // len(class_terms))]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import Names, col, cols, listed
-from tallyloom.operators.columns import numeric_columns, other_columns
+from tallyloom.operators.columns import numeric_columns, other_columns, reorder_columns
 from tallyloom.operators.missing import drop_missing_rows, nan_to_null
 from tallyloom.operators.numbering import number_summary
 from tallyloom.operators.skew import lookup_join
@@ -111,10 +111,14 @@ def keep_last(df: DataFrame, key: Names, order: Names, *extra: Column) -> DataFr
 def _keep(
     df: DataFrame, key: Names, order: Names, pick: Callable[[Column, Column], Column], extra: tuple[Column, ...]
 ) -> DataFrame:
-    # One aggregate per column, rather than one over a struct, lets Spark prune columns that nobody reads.
-    picked = [pick(col(name), _rank(order)).alias(name) for name in other_columns(df, key)]
-    kept = df.groupBy(*cols(key)).agg(*picked, *extra)
-    return kept.select(*cols(df.columns + other_columns(kept, df.columns)))
+    groups, values = df.groupBy(*cols(key)), other_columns(df, key)
+    if len(listed(order)) == 1:
+        # One aggregate per column lets Spark prune those that nobody reads, and a plain order is cheap to repeat.
+        kept = groups.agg(*[pick(col(name), _rank(order)).alias(name) for name in values], *extra)
+    else:
+        kept = groups.agg(pick(F.struct(*cols(values)), _rank(order)).alias("__row"), *extra)
+        kept = kept.select("*", "__row.*").drop("__row")
+    return reorder_columns(kept, df.columns)
 
 
 def _rank(order: Names) -> Column:

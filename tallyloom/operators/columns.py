@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
@@ -97,3 +97,8 @@ def constant_column(df: DataFrame, name: str, value: Any) -> DataFrame:
 def set_key(df: DataFrame, column: str, *, name: str | None = None) -> DataFrame:
     """Make a column the row label: it comes first, optionally renamed. Labels need not be unique."""
     return rename_columns(reorder_columns(df, column), {column: name or column})
+
+
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. Unlike those of a projection, they aren't computed again inside each later filter."""
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

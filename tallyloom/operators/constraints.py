@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import Names, col, cols, listed
 from tallyloom.operators.aggregates import keep_first
+from tallyloom.operators.filters import tag_matches
 
 REPORTED_VIOLATIONS = 10
 
@@ -27,6 +28,11 @@ class Keys:
     unique: tuple[str, ...] = ()
     foreign: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns under any constraint."""
+        return {self.primary, *self.unique, *self.foreign} - {None}
+
 
 def key_counts(df: DataFrame, key: Names, order: str | None = None) -> DataFrame:
     """Each key's `row_count` and, given an order column, where it first occurs."""
@@ -51,22 +57,32 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, *, by: Name
 
 def require_keys(tables: Mapping[str, DataFrame], constraints: Mapping[str, Keys]) -> None:
     """Check all constraints of a set of tables in one query; raises KeyViolationError with examples."""
-    checks = []
-
-    def add(table: str, column: str, breaches: DataFrame) -> None:
-        checks.append(breaches.select(F.lit(f"{table}.{column}"), "problem", col(column).cast("string")))
-
-    for name, keys in constraints.items():
-        if keys.primary:
-            add(name, keys.primary, check_unique_key(tables[name], keys.primary))
-        for column in keys.unique:
-            add(name, column, check_unique_key(tables[name].where(col(column).isNotNull()), column))
-        for column, parent in keys.foreign.items():
-            orphans = check_foreign_key(tables[name], tables[parent], column)
-            add(name, column, orphans.withColumn("problem", F.lit(f"not_in_{parent}")))
+    columns = sorted({column for keys in constraints.values() for column in keys.columns})
+    checks = [_breaches(tables, constraints, column) for column in columns]
     breaches = reduce(DataFrame.union, checks).take(REPORTED_VIOLATIONS) if checks else []
     if breaches:
-        raise KeyViolationError("; ".join(f"{where}: {problem} {value}" for where, problem, value in breaches))
+        raise KeyViolationError("; ".join(f"{problem} {value}" for problem, value in breaches))
+
+
+def _breaches(tables: Mapping[str, DataFrame], constraints: Mapping[str, Keys], column: str) -> DataFrame:
+    """All constraints on one key column follow from how often each table has each value: one shuffle, no join."""
+    involved = {name: keys for name, keys in constraints.items() if column in keys.columns}
+    names = sorted({*involved, *[keys.foreign[column] for keys in involved.values() if column in keys.foreign]})
+    rows_in = {name: F.col(f"rows{index}") for index, name in enumerate(names)}
+    filled = F.col("value").isNotNull()
+    problems = {}
+    for name, keys in involved.items():
+        if column == keys.primary:
+            problems[f"{name}.{column}: null_key"] = ~filled & (rows_in[name] > 0)
+        if column in (keys.primary, *keys.unique):
+            problems[f"{name}.{column}: repeated_key"] = filled & (rows_in[name] > 1)
+        if parent := keys.foreign.get(column):
+            problems[f"{name}.{column}: not_in_{parent}"] = filled & (rows_in[name] > 0) & (rows_in[parent] == 0)
+
+    values = [tables[name].select(col(column), F.lit(index)) for index, name in enumerate(names)]
+    tallies = [F.count_if(F.col("table") == index).alias(f"rows{index}") for index in range(len(names))]
+    counts = reduce(DataFrame.union, values).toDF("value", "table").groupBy("value").agg(*tallies)
+    return tag_matches(counts, problems, "problem").select("problem", F.col("value").cast("string"))
 
 
 def first_per_key(df: DataFrame, key: str, order: str) -> DataFrame:

@@ -6,6 +6,7 @@ import operator
 from functools import reduce
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StructField
@@ -17,11 +18,13 @@ from tallyloom.runtime import parallelism
 JoinKind = Literal["inner", "left", "left_anti", "left_semi"]
 
 BROADCAST_BYTES = 32 << 20
-HOT_KEY_ROWS = 5_000
-HOT_KEY_PROBE = 0.004
+HOT_KEY_ROWS = 10_000
+HOT_KEY_PROBE = 0.005
 SALTED_KEYS = 1_000
 
 _ROW_OVERHEAD_BYTES = 24
+_SLICES_PER_TASK = 4
+_TELLING_HITS = 3
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -50,7 +53,9 @@ def lookup_join(
     `table` is read twice, so checkpoint it first if it is costly to compute. `small` takes the answer of
     `fits_broadcast` from a caller that has it already.
     """
-    if fits_broadcast(table) if small is None else small:
+    if small is None:
+        small = fits_broadcast(table)
+    if small:
         return _join(df, F.broadcast(table), listed(on), how, match_nulls)
     return salted_join(df, table, on, how, match_nulls=match_nulls)
 
@@ -60,20 +65,22 @@ def salted_join(
 ) -> DataFrame:
     """Join two large tables, spreading the rows of each hot key over many tasks.
 
-    A side's rows of a hot key are dealt into slices, and the other side's rows of that key go to every
-    slice. A probe of both sides picks the hottest keys and all others join plainly, so the probe affects
-    only the speed. The result has the left columns, then the right ones that aren't keys.
+    The larger side's rows of a hot key are dealt into slices, and the other side's rows of that key go to every
+    slice. A probe of both sides picks the keys that give most rows and all others join plainly, so the probe
+    affects only the speed. The result has the left columns, then the right ones that aren't keys.
     """
-    keys = listed(on)
-    if how in ("left_anti", "left_semi"):
+    keys, only_tests = listed(on), how in ("left_anti", "left_semi")
+    hottest = _hot_keys(left, right.limit(0) if only_tests else right, keys)
+    if only_tests:
         right = right.select(*cols(keys)).distinct()
-    hot = _hot_keys(left, right, keys)
-    if hot is None:
+    if not hottest.num_rows:
         return _join(left, right, keys, how, match_nulls)
+    hot = left.sparkSession.createDataFrame(hottest.drop_columns("__multiplies"))
 
     def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         # Unlike a random draw, this gives a row the same slice when its task is retried.
-        draw = F.xxhash64(F.spark_partition_id(), F.struct(*cols(side.columns)).cast("string"))
+        hashable = [name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind]
+        draw = F.xxhash64(F.spark_partition_id(), *cols(hashable))
         own_slices, other_slices = F.col(f"{own}_slices"), F.coalesce(f"{other}_slices", F.lit(1))
         return (
             _join(side, F.broadcast(hot), keys, "left", match_nulls)
@@ -88,6 +95,8 @@ def salted_join(
         [*keys, "__left", "__right"],
         how,
         match_nulls,
+        # Spark sizes tasks by their input, which says nothing of a key that repeats on both sides.
+        tasks=parallelism(left.sparkSession) if any(hottest["__multiplies"].to_pylist()) else None,
     )
     if how == "left":
         # A key that is hot on the right has partners, so a copy that met an empty slice is no miss.
@@ -95,38 +104,45 @@ def salted_join(
     return joined.select(*cols([name for name in joined.columns if name in left.columns + right.columns]))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
-    """At most SALTED_KEYS keys with the number of slices that each side needs, or None if no key is hot."""
-    spark = left.sparkSession
+def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> pa.Table:
+    """At most SALTED_KEYS keys, with each side's number of slices and whether both sides repeat the key."""
 
-    def probe(side: DataFrame) -> DataFrame:
-        return side.select(*cols(keys)).sample(HOT_KEY_PROBE, seed=0)
+    def probe(side: DataFrame, on_left: bool) -> DataFrame:
+        return side.select(*cols(keys)).sample(HOT_KEY_PROBE, seed=0).withColumn("__on_left", F.lit(on_left))
 
-    def slices(on_side: Column) -> Column:
-        needed = F.ceil(F.count_if(on_side) / HOT_KEY_PROBE / HOT_KEY_ROWS)
-        return F.greatest(F.lit(1), F.least(needed, F.lit(parallelism(spark))))
+    def estimate(on_side: Column) -> Column:
+        hits = F.count_if(on_side)
+        return F.when(hits >= _TELLING_HITS, hits / HOT_KEY_PROBE).otherwise(1)
 
-    on_left = F.col("__on_left")
-    hottest = (
-        probe(left)
-        .withColumn("__on_left", F.lit(True))
-        .union(probe(right).withColumn("__on_left", F.lit(False)))
+    left_rows, right_rows = F.col("__left_rows"), F.col("__right_rows")
+    most_slices = _SLICES_PER_TASK * parallelism(left.sparkSession)
+    slices = F.least(F.ceil(left_rows * right_rows / HOT_KEY_ROWS), F.lit(most_slices))
+    return (
+        probe(left, True)
+        .union(probe(right, False))
         .groupBy(*cols(keys))
-        .agg(
-            slices(on_left).alias("__left_slices"),
-            slices(~on_left).alias("__right_slices"),
-            F.count("*").alias("__hits"),
+        .agg(estimate(F.col("__on_left")).alias("__left_rows"), estimate(~F.col("__on_left")).alias("__right_rows"))
+        .where(slices > 1)
+        .orderBy(F.desc(left_rows * right_rows))
+        .select(
+            *cols(keys),
+            F.when(left_rows >= right_rows, slices).otherwise(1).alias("__left_slices"),
+            F.when(left_rows < right_rows, slices).otherwise(1).alias("__right_slices"),
+            (F.least(left_rows, right_rows) > 1).alias("__multiplies"),
         )
-        .where(F.greatest("__left_slices", "__right_slices") > 1)
-        .orderBy(F.desc("__hits"))
-        .drop("__hits")
         .limit(SALTED_KEYS)
         .toArrow()
     )
-    return spark.createDataFrame(hottest) if hottest.num_rows else None
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: JoinKind, match_nulls: bool) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: JoinKind, match_nulls: bool, tasks: int | None = None
+) -> DataFrame:
+    if tasks:
+        # Nulls inside structs are equal, and a single key column lets the join keep this partitioning.
+        right = right if match_nulls else right.where(reduce(operator.and_, map(F.isnotnull, cols(keys))))
+        left, right = (side.withColumn("__key", F.struct(*cols(keys))) for side in (left, right))
+        return left.repartition(tasks, "__key").join(right.drop(*keys).repartition(tasks, "__key"), "__key", how)
     partner = {key: f"__partner{index}" for index, key in enumerate(keys)}
     pairs = [(col(key), col(other)) for key, other in partner.items()]
     equal = [key.eqNullSafe(other) if match_nulls else key == other for key, other in pairs]

@@ -12,7 +12,7 @@ from tallyloom.operators.constraints import first_per_key, rejected_by_key, requ
 from tallyloom.operators.dimensions import build_bridge, build_token_dimension
 from tallyloom.plans.catalog.feeds import match_feeds
 from tallyloom.plans.catalog.schema import TABLES, GameStar, row_counts
-from tallyloom.runtime import stage
+from tallyloom.runtime import checkpoint, staged
 from tallyloom.sources.warehouse import append_tag
 
 log = logging.getLogger(__name__)
@@ -47,29 +47,32 @@ def append_delivery(catalog: DataFrame, usage: DataFrame, star: GameStar, *, loa
     Each table takes a `load_no` once, so the same call finishes a stopped load and is harmless after that.
     """
     tag = str(load_no)
-    stored = {name: star.warehouse.read(name) for name in TABLES}
-    earlier = {name: table.where(append_tag() != tag) for name, table in stored.items()}
+    earlier = {name: star.warehouse.read(name).where(append_tag() != tag) for name in TABLES}
     known = earlier["dim_game"].select("appid")
-    games = stage(match_feeds(catalog, usage).join(known, "appid", "left_anti"))
-
-    new = {name: games.select(*stored[name].columns) for name in ("dim_game", "fact_playtime", "fact_review")}
-    new["dim_genre"] = build_token_dimension(games, "genres", "genre", stored["dim_genre"])
-    genres = stored["dim_genre"].unionByName(new["dim_genre"])
-    new["bridge_game_genre"] = build_bridge(games, "appid", "genres", genres)
-    after = {name: earlier[name].unionByName(rows) for name, rows in new.items()} | {"dim_genre": genres}
-    require_keys(after, star.keys())
-
-    star.warehouse.replace(rejects_table(load_no), _rejects(catalog, usage, known))
-    # Parents go first, so that readers never meet a row whose game or genre is missing.
-    star.append({name: rows for name, rows in new.items() if name in PARENT_TABLES}, tag)
-    star.append({name: rows for name, rows in new.items() if name not in PARENT_TABLES}, tag)
-
-    counts = dict(row_counts({name: star.warehouse.read(name) for name in TABLES} | {"matched": games}).collect())
+    with staged(match_feeds(catalog, usage).join(known, "appid", "left_anti")) as games:
+        # Genres that a stopped attempt stored keep their ids.
+        earlier["dim_genre"] = star.warehouse.read("dim_genre")
+        new = star_rows(games, earlier["dim_genre"])
+        require_keys({name: earlier[name].unionByName(rows) for name, rows in new.items()}, star.keys())
+
+        star.warehouse.replace(rejects_table(load_no), _rejects(catalog, usage, known))
+        # Parents go first, so that readers never meet a row whose game or genre is missing.
+        star.append({name: rows for name, rows in new.items() if name in PARENT_TABLES}, tag)
+        star.append({name: rows for name, rows in new.items() if name not in PARENT_TABLES}, tag)
+        counts = dict(row_counts({name: star.warehouse.read(name) for name in TABLES} | {"matched": games}).collect())
     report = LoadReport(counts.pop("matched"), counts)
     log.info("load %d: %s", load_no, report)
     return report
 
 
+def star_rows(games: DataFrame, stored_genres: DataFrame) -> dict[str, DataFrame]:
+    """What matched games add to each of the five tables."""
+    rows = {name: games.select(*TABLES[name].schema.names) for name in ("dim_game", "fact_playtime", "fact_review")}
+    rows["dim_genre"] = checkpoint(build_token_dimension(games, "genres", "genre", stored_genres))
+    rows["bridge_game_genre"] = build_bridge(games, "appid", "genres", stored_genres.unionByName(rows["dim_genre"]))
+    return rows
+
+
 def _rejects(catalog: DataFrame, usage: DataFrame, known: DataFrame) -> DataFrame:
     def listing(feed: str, rows: DataFrame) -> DataFrame:
         whole_row = F.to_json(F.struct(*[name for name in rows.columns if name != "reason"]))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import Keys
+from tallyloom.runtime import concurrently
 from tallyloom.sources.catalog_tables import (
     TableDefinition,
     create_database,
@@ -60,14 +61,14 @@ class GameStar:
     def declare(self) -> None:
         """Put the stored tables into Spark's catalog. Without a metastore, each session has to do so again."""
         create_database(self.spark, self.database, self.warehouse.location)
-        for name, definition in TABLES.items():
-            declare_table(self.spark, self.table_name(name), definition, self.warehouse.folder(name))
+        names = {self.table_name(name): (TABLES[name], self.warehouse.folder(name)) for name in TABLES}
+        concurrently(self.spark, lambda table: declare_table(self.spark, table, *names[table]), names)
 
     def keys(self) -> dict[str, Keys]:
         """The keys on record for each table."""
         if not all(self.spark.catalog.tableExists(self.table_name(name)) for name in TABLES):
             self.declare()
-        return {name: recorded_keys(self.spark, self.table_name(name)) for name in TABLES}
+        return concurrently(self.spark, lambda name: recorded_keys(self.spark, self.table_name(name)), TABLES)
 
     def append(self, rows: Mapping[str, DataFrame], tag: str) -> None:
         """Add rows to some of the tables, skipping those that have this tag already."""

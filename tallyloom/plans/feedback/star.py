@@ -10,7 +10,7 @@ from tallyloom.operators.columns import rename_columns
 from tallyloom.operators.dimensions import build_dimensions, dimension_lookups, split_text_table
 from tallyloom.operators.numbering import number_rows
 from tallyloom.plans.feedback.posts import FIELDS, HEADER_KEYWORDS, SENTIMENT_NAMES, bind_fields, sentiment_id
-from tallyloom.runtime import staged
+from tallyloom.runtime import checkpoint_all, staged
 from tallyloom.sources.files import with_file_id
 from tallyloom.sources.tables import table_from_values
 from tallyloom.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def sentiment_dimension(spark: SparkSession) -> DataFrame:
 def build_star(sheet: DataFrame, order: Names = "row_no") -> dict[str, DataFrame]:
     """The seven tables of a sheet of posts, by name. Every row is a post, and ids follow the `order` columns."""
     posts = bind_fields(sheet, order)
-    dimensions = build_dimensions(posts, LABEL_COLUMNS)
+    dimensions = checkpoint_all(build_dimensions(posts, LABEL_COLUMNS))
     numbered = number_rows(posts, order, "feedback_id", start=FIRST_FEEDBACK_ID).withColumns(
         {"post_id": F.col("feedback_id") + (FIRST_POST_ID - FIRST_FEEDBACK_ID), "sentiment_id": sentiment_id()}
     )

@@ -16,12 +16,12 @@ from tallyloom.plans.reviews.documents import (
     REVIEW_KEY,
     explode_reviews,
     flatten_reviews,
-    invalid_payloads,
     last_copies,
     once_per_fetch,
     parse_documents,
+    parse_for_storing,
 )
-from tallyloom.runtime import stage
+from tallyloom.runtime import stage, staged
 from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.sources.workbooks import read_workbooks, write_workbooks
@@ -35,13 +35,18 @@ PAGE_SIZE = 200
 REVIEWS_PER_SHEET = 20_000
 
 
+def review_tables(documents: DataFrame) -> dict[str, DataFrame]:
+    """The flat reviews and the invalid fetches of parsed documents, by table name."""
+    return {
+        REVIEWS: explode_reviews(documents).select(*REVIEW_COLUMNS),
+        REJECTED_PAYLOADS: documents.where(~F.col("valid")).drop("valid", "reviews"),
+    }
+
+
 def store_reviews(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace `reviews` with every review of every fetch, and `rejected_payloads` with the invalid fetches."""
-    tables = {
-        REVIEWS: flatten_reviews(once_per_fetch(payloads)).select(*REVIEW_COLUMNS),
-        REJECTED_PAYLOADS: invalid_payloads(payloads),
-    }
-    return warehouse.replace_all(tables)[REVIEWS]
+    with staged(parse_for_storing(once_per_fetch(payloads))) as documents:
+        return warehouse.replace_all(review_tables(documents))[REVIEWS]
 
 
 def latest_reviews(warehouse: Warehouse) -> MergedTable:
@@ -57,11 +62,11 @@ def unmerged_reviews(warehouse: Warehouse) -> MergedTable:
 def merge_delivery(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Merge fetches into `latest_reviews`. Deliveries may come in any order, and any number of times."""
     fields = ["review_id", *REVIEW_FIELDS]
-    rows = stage(explode_reviews(parse_documents(payloads, fields), fields, keep_empty=True))
     without_id = F.col("review_no").isNotNull() & F.col("review_id").isNull()
     reason = F.when(~F.col("valid"), "invalid_payload").when(without_id, "no_review_id")
-    unmerged_reviews(warehouse).merge(rows.withColumn("reason", reason).dropna(subset="reason").drop("valid"))
-    latest_reviews(warehouse).merge(rows.drop("valid"))
+    with staged(explode_reviews(parse_documents(payloads, fields), fields, keep_empty=True)) as rows:
+        unmerged_reviews(warehouse).merge(rows.withColumn("reason", reason).dropna(subset="reason").drop("valid"))
+        latest_reviews(warehouse).merge(rows.drop("valid"))
 
 
 def export_reviews(payloads: DataFrame, folder: str, *, rows_per_sheet: int = REVIEWS_PER_SHEET) -> DataFrame:

@@ -98,9 +98,9 @@ def flatten_reviews(payloads: DataFrame, fields: Sequence[str] = REVIEW_FIELDS)
     return explode_reviews(parse_documents(payloads, fields), fields)
 
 
-def invalid_payloads(payloads: DataFrame) -> DataFrame:
-    """The fetches whose payload is missing, cut off or no JSON object, each once."""
-    return once_per_fetch(parse_documents(payloads).where(~F.col("valid")).select(*payloads.columns))
+def parse_for_storing(payloads: DataFrame) -> DataFrame:
+    """`parse_documents`, keeping the text of only the invalid payloads."""
+    return parse_documents(payloads).withColumn("payload", F.when(~F.col("valid"), F.col("payload")))
 
 
 def last_copies(reviews: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from tallyloom.sources.warehouse import Warehouse
 EDIT_KINDS = ("put", "set", "drop")
 REJECTED_ROWS = "rejected_roster_rows"
 
+_ROW = (LABEL, *CELLS)
 _STAMPED = (*CELLS, "present")
+_STAMP = "struct<edited_at: timestamp_ntz, edit_id: bigint>"
 
 
 def stored_roster(warehouse: Warehouse) -> MergedTable:
@@ -36,11 +38,10 @@ def rejected_edits(warehouse: Warehouse) -> MergedTable:
 
 def store_roster(roster: DataFrame, warehouse: Warehouse) -> None:
     """Start afresh from the first row of each label. The other rows go to `rejected_roster_rows`."""
-    # A stamp of two nulls sorts before that of any edit.
-    original = {"edit_kind": F.lit("put"), "edited_at": F.lit(None), "edit_id": F.lit(None)}
+    unedited = [F.lit(True).alias("present"), F.lit(None).cast(f"array<{_STAMP}>").alias("stamps")]
     warehouse.replace_all(
         {
-            stored_roster(warehouse).name: _writes(first_per_key(roster, LABEL, ORDER).withColumns(original)),
+            stored_roster(warehouse).name: first_per_key(nan_to_null(roster), LABEL, ORDER).select(*_ROW, *unedited),
             REJECTED_ROWS: rejected_by_key(roster, LABEL, ORDER),
         }
     )
@@ -55,23 +56,22 @@ def merge_edits(edits: DataFrame, warehouse: Warehouse, tag: str | None = None)
 
 def current_roster(warehouse: Warehouse) -> DataFrame:
     """The label and cells of every row that is there after all edits so far."""
-    return stored_roster(warehouse).read().where("present").select(LABEL, *CELLS)
+    return stored_roster(warehouse).read().where("present").select(*_ROW)
 
 
 def _writes(edits: DataFrame) -> DataFrame:
-    """Each edit's values, with its stamp on those that it writes."""
-    kind = F.col("edit_kind")
-    stamp = F.struct(F.col("edited_at").cast("timestamp_ntz").alias("at"), F.col("edit_id").cast("bigint").alias("id"))
+    """Each edit's values, and in `stamps` its time and id at the place of each value that it writes."""
+    kind, stamp = F.col("edit_kind"), F.struct("edited_at", "edit_id").cast(_STAMP)
     values = {cell: F.when(kind != "drop", F.col(cell)) for cell in CELLS} | {"present": kind != "drop"}
-    return nan_to_null(edits).select(
-        LABEL,
-        *[value.alias(name) for name, value in values.items()],
-        *[F.when((kind != "set") | value.isNotNull(), stamp).alias(f"{name}_stamp") for name, value in values.items()],
-    )
+    stamps = F.array(*[F.when((kind != "set") | values[name].isNotNull(), stamp) for name in _STAMPED])
+    return nan_to_null(edits).select(LABEL, *[values[name].alias(name) for name in _STAMPED], stamps.alias("stamps"))
 
 
 def _latest_writes(writes: DataFrame) -> DataFrame:
+    # A row that was never edited has no stamps. It gets one of two nulls, which sorts before that of any edit.
+    original = F.struct(F.lit(None), F.lit(None)).cast(_STAMP)
+    stamps = [F.when(F.col("stamps").isNull(), original).otherwise(F.col("stamps")[at]) for at in range(len(_STAMPED))]
     return writes.groupBy(LABEL).agg(
-        *[F.max_by(name, f"{name}_stamp").alias(name) for name in _STAMPED],
-        *[F.max(f"{name}_stamp").alias(f"{name}_stamp") for name in _STAMPED],
+        *[F.max_by(name, stamp).alias(name) for name, stamp in zip(_STAMPED, stamps)],
+        F.array(*map(F.max, stamps)).alias("stamps"),
     )

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import empty_to_null
+from tallyloom.operators.columns import compute_once
 from tallyloom.operators.missing import drop_missing_rows
 from tallyloom.plans.roster.tables import CELL_TYPES, CELLS, LABEL, MEASURES, ORDER
 from tallyloom.sources.delimited import read_delimited, write_delimited
-from tallyloom.sources.files import with_file_id
+from tallyloom.sources.files import landed_file_id
 from tallyloom.sources.lines import read_lines, record_lines, split_fields
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.sources.workbooks import DATA_ROWS_PER_SHEET, read_workbooks, write_workbooks
@@ -49,21 +50,17 @@ def read_records(
     def fields(line: str) -> Column:
         return F.when(F.col("file_path").endswith(".txt"), split_fields(line, "\t")).otherwise(split_fields(line, ","))
 
+    per_file = {"file_id": landed_file_id(), "header_fields": F.size(fields("first_line"))}
+    records = record_lines(read_lines(spark, folder, pattern, per_file=per_file), skip=skip)
     left_out = len(FILE_COLUMNS) - F.col("header_fields")
-    return (
-        with_file_id(record_lines(read_lines(spark, folder, pattern), skip=skip))
-        # As the output of a generator, the fields are split once however many filters look at them.
-        .select("*", F.inline(F.array(F.struct(fields("line"), F.size(fields("first_line"))))))
-        .withColumnsRenamed({"col1": "fields", "col2": "header_fields"})
-        .select(
-            "file_id",
-            "file_path",
-            "line_no",
-            *[empty_to_null(F.get("fields", at - left_out)).alias(name) for at, name in enumerate(FILE_COLUMNS)],
-            "line",
-            "header_fields",
-            F.size("fields").alias("line_fields"),
-        )
+    return compute_once(records, fields=fields("line")).select(
+        "file_id",
+        "file_path",
+        "line_no",
+        *[empty_to_null(F.get("fields", at - left_out)).alias(name) for at, name in enumerate(FILE_COLUMNS)],
+        "line",
+        "header_fields",
+        F.size("fields").alias("line_fields"),
     )
 
 

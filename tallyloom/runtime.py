@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -69,6 +71,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`checkpoint` one or more tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: checkpoint(tables[name]), tables)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: better for large results, whose readers can then skip columns."""
     return _written(df, scratch_folder(df.sparkSession, "stage"))

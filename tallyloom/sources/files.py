@@ -1,9 +1,10 @@
-"""Writing whole files from tasks, and landing a table of uploads as a folder of files."""
+"""Reading and writing whole files in tasks, and landing a table of uploads as a folder of files."""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from fnmatch import fnmatch
 from functools import cached_property
 from urllib.parse import quote
@@ -17,6 +18,7 @@ from tallyloom.functions.names import ColumnLike, col
 from tallyloom.functions.text import concat
 from tallyloom.operators.apply import expand_rows
 from tallyloom.sources.folders import Folders
+from tallyloom.sources.tables import table_from_values
 
 NAME_CHARACTERS = 48
 
@@ -25,15 +27,36 @@ def _open(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(folder, safe="/:@"))
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The matching files of no bytes at all, which Spark's readers pass over in silence."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The path and size of every file under the folder that Spark doesn't take for hidden."""
     qualified = Folders(spark, folder).qualified(folder)
     file_system, root = _open(qualified)
     found = [file_system.get_file_info(root)]
     if not found[0].is_file:
         found = file_system.get_file_info(FileSelector(root, recursive=True))
-    names = [entry.path.removeprefix(root) for entry in found if entry.size == 0 and fnmatch(entry.base_name, pattern)]
-    return [qualified + name for name in names if "/_" not in name and "/." not in name]
+    sizes = {entry.path.removeprefix(root): entry.size for entry in found if entry.is_file}
+    return {qualified + name: size for name, size in sizes.items() if not re.search("/[_.]", name)}
+
+
+def tasks_for(spark: SparkSession, sizes: Mapping[str, int], task_bytes: int = 128 << 20) -> int:
+    """How many tasks suit these files. Spark counts a file as 4 MB at least, which makes too many for uploads."""
+    return max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // task_bytes)
+
+
+def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, task_bytes: int) -> DataFrame:
+    """The `path` and `content` of each matching file, dealt evenly to tasks for decoding that costs far more.
+
+    On its own, Spark gives the largest files all to one task, and passes over empty files in silence.
+    """
+    sizes = file_sizes(spark, folder)
+    empty = [(path, b"") for path, size in sizes.items() if not size and fnmatch(path.rpartition("/")[2], pattern)]
+    return (
+        spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+        .select("path", "content")
+        .coalesce(tasks_for(spark, sizes))
+        .union(table_from_values(spark, empty, "path string, content binary"))
+        .repartition(tasks_for(spark, sizes, task_bytes), "path")
+    )
 
 
 class DraftWriter:
@@ -86,6 +109,11 @@ def land_uploads(uploads: DataFrame, content: str, folder: str) -> None:
         expand_rows(named, land, DataType.fromDDL("file_name string")).count()
 
 
+def landed_file_id() -> Column:
+    """The `file_id` that a row's `file_path` was landed under; null for a file that came some other way."""
+    return F.regexp_extract(F.substring_index("file_path", "/", -1), "^(-?[0-9]+)_", 1).try_cast("bigint")
+
+
 def with_file_id(rows: DataFrame) -> DataFrame:
-    """Put in front the `file_id` that each row's `file_path` was landed under; null for other file names."""
-    return rows.select(F.regexp_extract("file_path", "/(-?[0-9]+)_[^/]*$", 1).try_cast("bigint").alias("file_id"), "*")
+    """Put `landed_file_id` in front of the other columns."""
+    return rows.select(landed_file_id().alias("file_id"), "*")

@@ -4,35 +4,41 @@ header of each file's own. One line is one record.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, col
-from tallyloom.functions.text import concat, empty_to_null
+from tallyloom.functions.text import concat, empty_to_null, split
 from tallyloom.operators.ordering import rank_first_per_group
 from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import checkpoint, stage
+from tallyloom.sources.files import file_sizes, tasks_for
 
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", *, per_file: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Every line of the matching files: `file_path`, `line_no` from 0, `line` and the file's `first_line`.
 
     Lines end in LF or CRLF, and a leading byte-order mark is dropped. A large file is still read by many
     tasks: the scan stamps lines in reading order and is stored once, and a line's number is its place in
-    its split plus the lengths of the file's earlier splits.
+    its split plus the lengths of the file's earlier splits. `per_file` adds columns that depend only on
+    `file_path` and `first_line`, without computing them for every line.
     """
-    text = F.col("value")
+    text, per_file = F.col("value"), dict(per_file or {})
     scanned = stage(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+        .select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("stamp"),
             F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
         )
+        .coalesce(tasks_for(spark, file_sizes(spark, folder)))
     )
     so_far = Window.partitionBy("file_path").orderBy("split")
     splits = (
@@ -44,9 +50,10 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
             (F.sum("lines").over(so_far) - F.col("lines") - F.col("start")).alias("shift"),
             F.first("top").over(so_far).alias("first_line"),
         )
+        .withColumns(per_file)
     )
-    return scanned.join(splits, ["file_path", "split"]).select(
-        "file_path", (F.col("stamp") + F.col("shift")).alias("line_no"), "line", "first_line"
+    return lookup_join(scanned, checkpoint(splits), ["file_path", "split"]).select(
+        "file_path", (F.col("stamp") + F.col("shift")).alias("line_no"), "line", "first_line", *per_file
     )
 
 
@@ -60,7 +67,7 @@ def split_fields(line: ColumnLike, separator: str) -> Column:
         return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inside).otherwise(field)
 
     with_quotes = F.transform(F.regexp_extract_all(concat(separator, col(line)), F.lit(pattern)), unquoted)
-    return F.when(col(line).contains('"'), with_quotes).otherwise(F.split(col(line), mark))
+    return F.when(col(line).contains('"'), with_quotes).otherwise(split(line, separator))
 
 
 def record_lines(lines: DataFrame, *, skip: Sequence[int] = ()) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
@@ -17,12 +18,12 @@ from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.numbering import number_rows, running_total
 from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import checkpoint, parallelism
-from tallyloom.sources.files import DraftWriter, empty_files, safe_file_name
+from tallyloom.sources.files import DraftWriter, read_whole_files, safe_file_name
 from tallyloom.sources.folders import Folders
-from tallyloom.sources.tables import table_from_values
-from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, read_first_sheet, write_sheet
+from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, pack_sheet, row_xml
 
 DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
+DECODED_BYTES_PER_TASK = 16 << 20
 
 
 def scan_workbooks(
@@ -35,17 +36,19 @@ def scan_workbooks(
     lacks a field gives a single row, which states the `problem`.
     """
 
-    def bind(headers: dict[int, str], field: str) -> int | None:
+    def bind(headers: dict[str, str], field: str) -> str | None:
         wanted = first_containing(headers.values(), fields[field]) if isinstance(fields, Mapping) else field
-        return next((column_no for column_no, header in headers.items() if header == wanted), None)
+        return next((letters for letters, header in headers.items() if header == wanted), None)
 
     def decode(path: str, content: bytes) -> list[tuple[Any, ...]]:
         try:
-            rows = read_first_sheet(content)
-            row_no, headers = next(rows, (0, {}))
-            places = [bind(headers if row_no == 1 else {}, field) for field in fields]
+            sheet = FirstSheet(content)
+            rows = sheet.rows()
+            row_no, cells = next(rows, (0, {}))
+            headers = {letters: sheet.text(cell) or "" for letters, cell in cells.items() if row_no == 1}
+            places = [bind(headers, field) for field in fields]
             if None not in places:
-                return [(path, row_no, None, *map(cells.get, places)) for row_no, cells in rows]
+                return [(path, row_no, None, *[sheet.text(cells.get(at)) for at in places]) for row_no, cells in rows]
             problem = "no header for " + ", ".join(name for name, at in zip(fields, places) if at is None)
         except UNREADABLE as error:
             problem = f"unreadable: {type(error).__name__}: {error}"
@@ -54,11 +57,7 @@ def scan_workbooks(
     schema = DataType.fromDDL("file_path string, sheet_row bigint, problem string")
     for field in fields:
         schema.add(field, StringType())
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
-    files = files.select("path", "content")
-    if empty := [(path, b"") for path in empty_files(spark, folder, pattern)]:
-        files = files.union(table_from_values(spark, empty, "path string, content binary").coalesce(1))
-    return expand_rows(files, decode, schema)
+    return expand_rows(read_whole_files(spark, folder, pattern, task_bytes=DECODED_BYTES_PER_TASK), decode, schema)
 
 
 def read_workbooks(spark: SparkSession, folder: str, schema: str, *, pattern: str = "*.xlsx") -> DataFrame:
@@ -134,13 +133,19 @@ def _write_sheets(
 ) -> DataFrame:
     """Write the rows of each `__file`, and give one row per file with its labels and `row_count`."""
     listing = ["__file", *labels]
+    title_row = row_xml(F.lit(1), [(F.lit(name), StringType()) for name in header])
+    data_row = row_xml(F.col("__row") + 1, [(col(name), rows.schema[name].dataType) for name in header])
+    xml = (
+        rows.repartition(parallelism(rows.sparkSession), "__file")
+        .withColumn("__row", F.row_number().over(Window.partitionBy("__file").orderBy(*cols(order))))
+        .select(*cols(listing), "__row", F.concat_ws("", F.when(F.col("__row") == 1, title_row), data_row).alias("xml"))
+    )
 
     def write(sheet: pa.Table) -> pa.Table:
-        batches = sheet.sort_by([(name, "ascending") for name in order]).select(header).to_batches(10_000)
-        values = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-        most_xml_bytes = 7 * sheet.nbytes + 100 * sheet.num_rows * len(header)
-        writer.write(sheet["__file"][0].as_py(), write_sheet(header, values, large=most_xml_bytes >= 2**31))
+        ordered = sheet["xml"].cast(pa.large_string()).take(pc.sort_indices(sheet["__row"]))
+        content = pack_sheet((row.as_py() for row in ordered), large=ordered.nbytes > 2**30)
+        writer.write(sheet["__file"][0].as_py(), content)
         return sheet.select(listing).slice(0, 1).append_column("row_count", [[sheet.num_rows]])
 
     schema = StructType([*rows.select(*cols(listing)).schema.toNullable(), StructField("row_count", LongType())])
-    return rows.repartition(parallelism(rows.sparkSession), "__file").groupBy("__file").applyInArrow(write, schema)
+    return xml.groupBy("__file").applyInArrow(write, schema)

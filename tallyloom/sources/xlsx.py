@@ -1,4 +1,7 @@
-"""Cell values of one sheet to and from xlsx bytes: the per-file helper of `sources.workbooks`."""
+"""As much of the xlsx format as `sources.workbooks` needs: the cell values of one sheet.
+
+Spark expressions write the rows' XML. Python only zips them up, and reads a sheet back.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +13,14 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from typing import Any
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape
+from xml.etree.ElementTree import Element
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType
+
+from tallyloom.functions.text import concat
 
 SHEET_ROWS = 1_048_576
 
@@ -58,116 +66,129 @@ _FIXED_MEMBERS = {
 }
 
 # Characters that XML cannot hold are spelled _xHHHH_, and so is an underscore that would look like that.
-_NEEDS_SPELLING = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_LOOKS_SPELLED = "_(?=x[0-9A-Fa-f]{4})"
 _SPELLED = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """The number of each row that has a value, with its cells as text by column number from 1.
-
-    Whole numbers have no decimals and booleans read `true` or `false`. Styles are ignored, so a date is its
-    serial number.
-    """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = _links(archive, "")["officeDocument"]
-        links = _links(archive, book)
-        first_tab = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
-        sheet = links[{_local(name): value for name, value in first_tab.items()}["id"]]
-        shared = []
-        if "sharedStrings" in links:
-            shared = [_string(item) for item in _elements(archive, links["sharedStrings"], "si")]
-        row_no = 0
-        for row in _elements(archive, sheet, "row"):
-            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
-            for cell in row:
-                column_no = _column_number(cell.get("r", "")) or column_no + 1
-                if (text := _cell_text(cell, shared)) is not None:
-                    cells[column_no] = text
-            if cells:
-                yield row_no, cells
+def row_xml(number: Column, values: Sequence[tuple[Column, DataType]]) -> Column:
+    """The XML of the sheet row with this number. Numbers and booleans are typed, and null leaves a cell out."""
+    cells = [
+        concat(f'<c r="{_column_letters(column_no)}', number, _cell_body(value, kind))
+        for column_no, (value, kind) in enumerate(values, 1)
+    ]
+    return concat('<row r="', number, '">', F.concat_ws("", *cells), "</row>")
+
+
+def _cell_body(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, BooleanType):
+        return concat('" t="b"><v>', value.cast("int"), "</v></c>")
+    if isinstance(kind, NumericType):
+        cell_type = F.when(F.abs(value.cast("double")) == math.inf, '" t="str"><v>').otherwise('"><v>')
+        return concat(cell_type, value, "</v></c>")
+    return concat('" t="inlineStr"><is><t xml:space="preserve">', _escaped(value.cast("string")), "</t></is></c>")
 
 
-def write_sheet(header: Sequence[str], rows: Iterable[Sequence[Any]], *, large: bool = False) -> bytes:
-    """A workbook whose only sheet holds the header and the rows. Set `large` if its XML may pass 2 GB."""
-    letters = [_column_letters(number) for number in range(1, len(header) + 1)]
+def _escaped(text: Column) -> Column:
+    escaped = F.regexp_replace(text, _LOOKS_SPELLED, "_x005F_")
+    for character, entity in _ENTITIES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
 
-    def row_xml(number: int, values: Sequence[Any]) -> str:
-        cells = [_cell_xml(f"{at}{number}", value) for at, value in zip(letters, values) if value is not None]
-        return f'<row r="{number}">{"".join(cells)}</row>'
+    def spelled(piece: Column) -> Column:
+        rest = F.substr(piece, F.lit(2))
+        return F.when(piece.rlike(_NOT_IN_XML), F.format_string("_x%04X_%s", F.ascii(piece), rest)).otherwise(piece)
 
+    pieces = F.transform(F.split(escaped, f"(?={_NOT_IN_XML})"), spelled)
+    return F.when(text.rlike(f"[&<>\r_{_NOT_IN_XML}]"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _column_letters(number: int) -> str:
+    rest, last = divmod(number - 1, 26)
+    return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
+
+
+def pack_sheet(rows: Iterable[str], *, large: bool = False) -> bytes:
+    """A workbook whose only sheet holds these rows from `row_xml`. Set `large` if they may pass 2 GB."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_MEMBERS.items():
             archive.writestr(zipfile.ZipInfo(name), _PROLOG + xml)
         member = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=large)
         with io.TextIOWrapper(member, encoding="utf-8", newline="") as sheet:
-            sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>{row_xml(1, header)}')
-            sheet.writelines(row_xml(number, values) for number, values in enumerate(rows, 2))
+            sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
+            sheet.writelines(rows)
             sheet.write("</sheetData></worksheet>")
     return buffer.getvalue()
 
 
-def _local(tag: str) -> str:
-    return tag.rpartition("}")[2]
-
+class FirstSheet:
+    """A workbook's first tab. Rows are streamed, and a cell is decoded only when its `text` is asked for."""
 
-def _links(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
-    """The members that `member` points to, by link id and by kind of link."""
-    folder, name = posixpath.split(member)
-    links = {}
-    for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
-    return links
-
-
-def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[ElementTree.Element]:
-    with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if _local(element.tag) == name:
-                yield element
-                element.clear()
-
-
-def _string(item: ElementTree.Element) -> str:
-    parts = [part for child in item for part in (child if _local(child.tag) == "r" else [child])]
-    text = "".join(part.text or "" for part in parts if _local(part.tag) == "t")
-    return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text)
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    children = {_local(child.tag): child for child in cell}
-    if "is" in children:
-        return _string(children["is"])
-    value = children["v"].text if "v" in children else None
-    if value is None:
-        return None
-    match cell.get("t", "n"):
-        case "s":
-            return shared[int(value)]
-        case "b":
-            return "true" if value in ("1", "true") else "false"
-        case "n" if float(value).is_integer():
-            return str(int(Decimal(value)))
-    return value
-
-
-def _cell_xml(place: str, value: Any) -> str:
-    if isinstance(value, bool):
-        return f'<c r="{place}" t="b"><v>{value:d}</v></c>'
-    if isinstance(value, (int, float, Decimal)) and math.isfinite(value):
-        return f'<c r="{place}"><v>{value}</v></c>'
-    text = escape(_NEEDS_SPELLING.sub(lambda match: f"_x{ord(match[0]):04X}_", str(value)), {"\r": "&#13;"})
-    return f'<c r="{place}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-
-
-def _column_number(place: str) -> int:
-    number = 0
-    for letter in place.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+    def __init__(self, content: bytes) -> None:
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        book_member = self._links("")["officeDocument"]
+        book, links = ElementTree.fromstring(self._archive.read(book_member)), self._links(book_member)
+        first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/*")[0].items()}
+        self._member = links[first_tab["id"]]
+        self._tag = {name: book.tag.removesuffix("workbook") + name for name in ("row", "v", "is", "si", "r", "t")}
+        items = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else []
+        self._shared = [self._string(item) for item in items]
 
+    def rows(self) -> Iterator[tuple[int, dict[str, Element]]]:
+        """The number of each row that holds a value, and its cells by column letters from left to right."""
+        row_no = 0
+        for row in self._elements(self._member, "row"):
+            row_no, letters, cells = int(row.get("r", row_no + 1)), "", {}
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789") or _following(letters)
+                cells[letters] = cell
+            if any(self.text(cell) is not None for cell in row):
+                yield row_no, cells
 
-def _column_letters(number: int) -> str:
-    rest, last = divmod(number - 1, 26)
-    return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
+    def text(self, cell: Element | None) -> str | None:
+        """A cell's value. Whole numbers have no decimals, booleans are `true` or `false`, dates serial numbers."""
+        if cell is None:
+            return None
+        if (inline := cell.find(self._tag["is"])) is not None:
+            return self._string(inline)
+        if not (value := cell.findtext(self._tag["v"])):
+            return None
+        match cell.get("t", "n"):
+            case "s":
+                return self._shared[int(value)]
+            case "b":
+                return "true" if value in ("1", "true") else "false"
+            case "n" if not value.isdigit() and float(value).is_integer():
+                return str(int(Decimal(value)))
+        return value
+
+    def _links(self, member: str) -> dict[str, str]:
+        """The members that `member` points to, by link id and by kind of link."""
+        folder, name = posixpath.split(member)
+        links = {}
+        for link in ElementTree.fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+            target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+            links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
+        return links
+
+    def _elements(self, member: str, name: str) -> Iterator[Element]:
+        wanted = self._tag[name]
+        with self._archive.open(member) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == wanted:
+                    yield element
+                    element.clear()
+
+    def _string(self, item: Element) -> str:
+        text = item.findtext(self._tag["t"], "")
+        for run in item.findall(self._tag["r"]):
+            text += run.findtext(self._tag["t"], "")
+        return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+
+
+def _following(letters: str) -> str:
+    """The letters of the next column, for a cell that doesn't state its place."""
+    if letters.endswith("Z"):
+        return _following(letters[:-1]) + "A"
+    return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"

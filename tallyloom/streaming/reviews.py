@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import utc_day
-from tallyloom.plans.reviews.collection import REJECTED_PAYLOADS, REVIEW_COLUMNS, REVIEWS
+from tallyloom.plans.reviews.collection import REVIEWS, review_tables
 from tallyloom.plans.reviews.documents import (
     REVIEW_KEY,
-    explode_reviews,
     flatten_reviews,
     last_copies,
     once_per_fetch,
-    parse_documents,
+    parse_for_storing,
 )
 from tallyloom.runtime import staged
 from tallyloom.sources.merged import MergedTable
@@ -32,28 +31,22 @@ def start_ingest(payloads: DataFrame, warehouse: Warehouse, *, every: str | None
     The log tells which fetches are known, however late they come again. A batch writes it last, so its replay
     finds the same fetches new and completes the tables that it had not reached.
     """
-    for name, rows in _ingest_tables(parse_documents(payloads)).items():
+    parsed = parse_for_storing(payloads)
+    for name, rows in (review_tables(parsed) | {FETCH_LOG: _log_entries(parsed)}).items():
         warehouse.ensure(name, rows.schema)
 
     def store(batch: DataFrame, tag: str) -> None:
         unseen = once_per_fetch(batch).join(warehouse.read(FETCH_LOG), "fetch_id", "left_anti")
-        parsed = parse_documents(unseen).withColumn("payload", F.when(~F.col("valid"), F.col("payload")))
-        with staged(parsed) as documents:
-            tables = _ingest_tables(documents)
-            log = tables.pop(FETCH_LOG)
-            warehouse.append_all(tables, tag)
-            warehouse.append(FETCH_LOG, log, tag)
+        with staged(parse_for_storing(unseen)) as documents:
+            warehouse.append_all(review_tables(documents), tag)
+            warehouse.append(FETCH_LOG, _log_entries(documents), tag)
 
     return start_batches(payloads, store, warehouse, "ingest", every=every)
 
 
-def _ingest_tables(documents: DataFrame) -> dict[str, DataFrame]:
+def _log_entries(documents: DataFrame) -> DataFrame:
     status = F.when(~F.col("valid"), "invalid").when(F.size("reviews") > 0, "ok").otherwise("empty")
-    return {
-        REVIEWS: explode_reviews(documents).select(*REVIEW_COLUMNS),
-        REJECTED_PAYLOADS: documents.where(~F.col("valid")).drop("valid", "reviews"),
-        FETCH_LOG: documents.select("fetch_id", "appid", status.alias("status")),
-    }
+    return documents.select("fetch_id", "appid", status.alias("status"))
 
 
 def ingested_fetches(warehouse: Warehouse) -> DataFrame:

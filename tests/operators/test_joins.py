@@ -41,6 +41,12 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_too_big_to_broadcast(
     assert sum(per_task) == 200_000 and max(per_task) < 100_000
 
 
+def test_a_key_that_repeats_on_both_sides_is_spread_however_small_the_input(spark):
+    left, right = (spark.range(3_000, numPartitions=1).selectExpr("7 AS k", f"id AS {name}") for name in "ab")
+    per_task = column(skew.salted_join(left, right, "k").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 9_000_000 and max(per_task) < 3_000_000
+
+
 def test_broadcasting_is_decided_by_bytes(table, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)

@@ -7,9 +7,8 @@ from tallyloom.plans.feedback import complaints, queries, reports, star, views
 from tallyloom.plans.feedback.posts import POSTS, clean_posts
 from tallyloom.plans.feedback.themes import discover_themes
 from tallyloom.plans.recipes.storage import workbook_ingest
-from tallyloom.sources.xlsx import write_sheet
 from tests.plans.listing import SQL
-from tests.samples import HEADERS, NAN, post
+from tests.samples import HEADERS, NAN, post, workbook
 from tests.support import assert_matches_sql, column, data_folder, rows
 
 
@@ -49,11 +48,11 @@ def test_workbooks_load_in_file_order_and_bad_ones_are_set_aside(warehouse, tmp_
     folder = tmp_path / "uploads"
     folder.mkdir()
     first = [("1월", "국내", "a", "", True, "one", None, None), (None,) * 8, (None,) * 7 + ("only a note",)]
-    (folder / "9_first.xlsx").write_bytes(write_sheet([*HEADERS, "보관 기간"], first))
-    (folder / "10_second.xlsx").write_bytes(write_sheet(["title url", "부정", "분류", "출처 지역", "동향"], [("two", 0)]))
-    (folder / "11_no_url.xlsx").write_bytes(write_sheet(HEADERS[:-1], [("1월",)]))
+    (folder / "9_first.xlsx").write_bytes(workbook([*HEADERS, "보관 기간"], *first))
+    (folder / "10_second.xlsx").write_bytes(workbook(["title url", "부정", "분류", "출처 지역", "동향"], ("two", 0)))
+    (folder / "11_no_url.xlsx").write_bytes(workbook(HEADERS[:-1], ("1월",)))
     (folder / "12_empty.xlsx").write_bytes(b"")
-    (folder / "13_header_only.xlsx").write_bytes(write_sheet(HEADERS, []))
+    (folder / "13_header_only.xlsx").write_bytes(workbook(HEADERS))
     for _ in range(2):
         star.load_star_from_workbooks(str(folder), warehouse)
 

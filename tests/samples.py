@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from xml.sax.saxutils import escape
+
+from tallyloom.sources.xlsx import pack_sheet
 
 NAN = float("nan")
 FOCUS = "9월18일~10월2일"
@@ -41,3 +44,14 @@ def applicant(row_no, label, **cells):
 
 def edit(edit_id, hours, kind, label, **cells):
     return {"edit_id": edit_id, "edited_at": moment(hours), "edit_kind": kind, "applicant_no": label, **cells}
+
+
+def workbook(*sheet_rows) -> bytes:
+    """A workbook of these rows, whose cells don't state their places."""
+
+    def cell(value) -> str:
+        if isinstance(value, str):
+            return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        return "<c/>" if value is None else f'<c t="{"b" if isinstance(value, bool) else "n"}"><v>{value:d}</v></c>'
+
+    return pack_sheet(f"<row>{''.join(map(cell, values))}</row>" for values in sheet_rows)

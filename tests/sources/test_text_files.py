@@ -4,6 +4,7 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyloom.sources import delimited, files, lines
 from tests.samples import NAN
@@ -49,6 +50,13 @@ def test_a_large_file_is_split_and_still_numbered_in_order(spark, tmp_path, conf
     assert rows(found, "first_line", "line_no", "line") == expected
 
 
+def test_lines_stay_spread_over_tasks_however_well_they_compress(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("same\n" * 500)
+    per_task = column(lines.read_lines(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 20_000 and max(per_task) <= 10_000
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(st.lists(st.text(',\t|" \\a한', max_size=5), min_size=1, max_size=5), min_size=20, max_size=60),

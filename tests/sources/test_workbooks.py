@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyloom.sources import workbooks, xlsx
-from tests.samples import NAN
+from tests.samples import NAN, workbook
 from tests.support import column, rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -45,18 +45,21 @@ def test_cells_of_every_kind_are_read_from_the_first_tab():
         '<row r="1"><c r="A1" t="s"><v>1</v></c><c r="AB1" t="inlineStr"><is><t> a </t></is></c></row>'
         '<row r="2"><c r="A2" s="3"/></row>'
         '<row r="5"><c t="b"><v>1</v></c><c><v>1.0</v></c><c><v>2.5</v></c><c><v>9007199254740993</v></c></row>'
-        '<row><c r="B6" t="str"><f>A1</f><v>sum</v></c><c t="s"><v>0</v></c></row>',
+        '<row><c r="Z6" t="str"><f>A1</f><v>sum</v></c><c t="s"><v>0</v></c></row>',
         "<si><t/></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>reading aid</t></rPh></si>",
     )
-    assert list(xlsx.read_first_sheet(content)) == [
-        (1, {1: "rich", 28: " a "}),
-        (5, {1: "true", 2: "1", 3: "2.5", 4: "9007199254740993"}),
-        (6, {2: "sum", 3: ""}),
+    sheet = xlsx.FirstSheet(content)
+    assert [(row_no, {at: sheet.text(cell) for at, cell in cells.items()}) for row_no, cells in sheet.rows()] == [
+        (1, {"A": "rich", "AB": " a "}),
+        (5, {"A": "true", "B": "1", "C": "2.5", "D": "9007199254740993"}),
+        (6, {"Z": "sum", "AA": ""}),
     ]
 
 
-def test_written_cells_are_typed_and_never_formulas():
-    archive = zipfile.ZipFile(io.BytesIO(xlsx.write_sheet("abcde", [("=1+1", 2, None, 0.5, False)])))
+def test_written_cells_are_typed_and_never_formulas(table, tmp_path):
+    df = table("`a<` string, b int, c string, d double, e boolean", ("=1+1", 2, None, 0.5, False))
+    workbooks.write_workbooks(df, str(tmp_path / "out"), order="b")
+    archive = zipfile.ZipFile(io.BytesIO((tmp_path / "out" / "rows-1.xlsx").read_bytes()))
     members = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
     assert "[Content_Types].xml" in members and archive.testzip() is None
     cells = members["xl/worksheets/sheet1.xml"].findall(".//{*}row[@r='2']/{*}c")
@@ -106,9 +109,9 @@ def test_no_sheet_can_pass_the_limit_of_the_format(table, tmp_path):
 
 
 def test_bad_files_are_named_or_fail_the_job(spark, tmp_path):
-    good = xlsx.write_sheet(["x", "my title", "title"], [(1, "left", "right"), (2, None, None)])
+    good = workbook(["x", "my title", "title"], (1, "left", "right"), (2, None, None))
     # The damaged files are made up for the test.
-    contents = {"good": good, "cut": good[:200], "empty": b"", "foreign": b"%PDF", "other": xlsx.write_sheet("y", [])}
+    contents = {"good": good, "cut": good[:200], "empty": b"", "foreign": b"%PDF", "other": workbook(["y"])}
     for name, content in contents.items():
         (tmp_path / f"{name}.xlsx").write_bytes(content)
     scanned = workbooks.scan_workbooks(spark, str(tmp_path), {"title": ["title"]})
