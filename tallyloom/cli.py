@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.catalog import loading
 from tallyloom.plans.catalog import reports as catalog_reports
-from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, USAGE
+from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, USAGE, feed_from_workbooks
 from tallyloom.plans.catalog.schema import GameStar
 from tallyloom.plans.feedback import reports as feedback_reports
-from tallyloom.plans.feedback import star
+from tallyloom.plans.feedback import star, views
+from tallyloom.plans.feedback.labelling import complete_sentiment
 from tallyloom.plans.feedback.posts import FOCUS_PERIOD, OFFICIAL_FORUM, POSTS, clean_posts
 from tallyloom.plans.reviews import collection
 from tallyloom.plans.reviews.documents import PAYLOADS
 from tallyloom.plans.roster import corrections, edit_log, files
 from tallyloom.plans.roster.tables import EDITS, ROSTER, SCHOOL_RENAMES
-from tallyloom.runtime import build_session
+from tallyloom.runtime import build_session, stage
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.feedback import start_negative_rates, start_star_load
 from tallyloom.streaming.reviews import start_daily_votes, start_ingest
@@ -38,7 +39,11 @@ STREAMS = {
 def feedback_load(spark: SparkSession, args: Namespace) -> None:
     """Load the feedback star from the sheet of posts."""
     posts = POSTS.read(spark, args.data)
-    star.load_star(clean_posts(posts) if args.clean else posts, Warehouse(spark, args.target))
+    if args.clean:
+        posts = stage(clean_posts(posts))
+    if args.label:
+        posts = stage(complete_sentiment(posts))
+    star.load_star(posts, Warehouse(spark, args.target))
 
 
 def feedback_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -51,6 +56,13 @@ def feedback_report(spark: SparkSession, args: Namespace) -> None:
     feedback_reports.write_reports(Warehouse(spark, args.target), source=args.source, period=args.period)
 
 
+def feedback_sql(spark: SparkSession, args: Namespace) -> None:
+    """Store the answer to SQL over the feedback star and its views as a table."""
+    warehouse = Warehouse(spark, args.target)
+    views.offer_views(views.counts_from_star(warehouse))
+    warehouse.replace(args.into, warehouse.sql(args.sql, star.STAR_TABLES)).show(truncate=False)
+
+
 def catalog_reset(spark: SparkSession, args: Namespace) -> None:
     """Start the five tables of the game star afresh."""
     GameStar(spark, args.target, args.database).reset()
@@ -62,6 +74,12 @@ def catalog_load(spark: SparkSession, args: Namespace) -> None:
     loading.load_star(*feeds, GameStar(spark, args.target, args.database))
 
 
+def catalog_workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Load the game star from two folders of workbooks."""
+    feeds = feed_from_workbooks(spark, args.catalog, CATALOG), feed_from_workbooks(spark, args.usage, USAGE)
+    loading.load_star(*feeds, GameStar(spark, args.target, args.database))
+
+
 def catalog_append(spark: SparkSession, args: Namespace) -> None:
     """Append a later catalog delivery to the game star."""
     feeds = ADDITIONS.read(spark, args.data), USAGE.read(spark, args.data)
@@ -136,14 +154,17 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command(feedback_load, "--data").add_argument("--clean", action="store_true", help="tidy and de-duplicate first")
+    posts = command(feedback_load, "--data")
+    posts.add_argument("--clean", action="store_true", help="tidy the text and drop repeated posts first")
+    posts.add_argument("--label", action="store_true", help="predict the sentiment of unlabelled posts first")
+    command(feedback_sql, "--sql", "--into")
     command(feedback_workbooks, "--folder")
     report = command(feedback_report)
     report.add_argument("--source", default=OFFICIAL_FORUM, help="the site of the market matrix")
     report.add_argument("--period", default=FOCUS_PERIOD, help="the period of the complaint breakdown")
 
     reset, load, append = command(catalog_reset), command(catalog_load, "--data"), command(catalog_append, "--data")
-    for loader in (reset, load, append):
+    for loader in (reset, load, append, command(catalog_workbooks, "--catalog", "--usage")):
         loader.add_argument("--database", help="where the tables appear in Spark's catalog")
     append.add_argument("--load-no", type=int, required=True, help="the delivery's number, from 2")
     command(catalog_report).add_argument("--index", help="SQL over price, avg_playtime and positive_rate")

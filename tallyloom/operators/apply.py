@@ -7,7 +7,7 @@ same answer when it is called again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import batched, chain, islice, starmap
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 from tallyloom.functions.names import ColumnLike, col
 from tallyloom.operators.columns import reorder_columns
 
+Rows = Iterable[Sequence[Any]]
+
 OUTPUT_BATCH_ROWS = 5_000
 
 
@@ -48,23 +50,27 @@ def apply_multi_output(
     return applied.select("*", "__results.*").drop("__results")
 
 
-def expand_rows(df: DataFrame, function: Callable[..., Iterable[Sequence[Any]]], schema: StructType) -> DataFrame:
-    """Call `function` with the values of each row and stack the rows that it yields, a batch at a time."""
+def map_rows(df: DataFrame, function: Callable[[Rows], Rows], schema: StructType) -> DataFrame:
+    """Pass each task's rows through `function` as a stream of tuples, holding only one batch at a time."""
     arrow_schema = to_arrow_schema(schema)
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
-        outputs = (output for row in inputs for output in function(*row))
-        while chunk := list(islice(outputs, OUTPUT_BATCH_ROWS)):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        for chunk in batched(function(rows), OUTPUT_BATCH_ROWS):
             yield pa.record_batch([list(values) for values in zip(*chunk, strict=True)], schema=arrow_schema)
 
-    return df.toDF(*[f"argument{index}" for index in range(len(df.columns))]).mapInArrow(expand, schema)
+    return df.toDF(*[f"argument{index}" for index in range(len(df.columns))]).mapInArrow(run, schema)
+
+
+def expand_rows(df: DataFrame, function: Callable[..., Rows], schema: StructType) -> DataFrame:
+    """Call `function` with the values of each row and stack the rows that it gives."""
+    return map_rows(df, lambda rows: chain.from_iterable(starmap(function, rows)), schema)
 
 
 def expand_by_key(
     keys: DataFrame,
     key: str,
-    fetch: Callable[..., Iterable[Sequence[Any]]],
+    fetch: Callable[..., Rows],
     row_schema: str,
     *,
     page_size: int,

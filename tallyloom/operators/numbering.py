@@ -24,7 +24,7 @@ LARGEST_RANGE_ROWS = 4_000_000
 MOST_RANGES = 32_768
 PROBES_PER_RANGE = 32
 
-_RANGE = "__range"
+_RANGE, _CUT = "__range", "__cut"
 
 
 def number_rows(
@@ -99,14 +99,18 @@ def _cut_points(levels: DataFrame, keys: list[SortKey], rows: int) -> list[str]:
 
 
 def _with_range(keyed: DataFrame, keys: list[SortKey], cuts: list[str]) -> DataFrame:
-    """Add the number of cut points that precede each row, found by halving: one projection per step."""
-    cut_type = keyed.select(*[key.value for key in keys]).schema
-    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type))
+    """Add the number of cut points that precede each row, found by halving.
+
+    Each step is a projection that settles one bit, and holds only the cut points that it can reach, so the plan
+    contains every cut point once.
+    """
+    cut_type = ArrayType(keyed.select(*[key.value for key in keys]).schema)
     keyed = keyed.withColumn(_RANGE, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(_RANGE) + (1 << bit)
-        passed = (further <= len(cuts)) & _sorts_after(keys, F.get(table, further - 1))
-        keyed = keyed.withColumn(_RANGE, F.when(passed, further).otherwise(F.col(_RANGE)))
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cut_type)
+        passed = F.col(_CUT).isNotNull() & _sorts_after(keys, F.col(_CUT))
+        keyed = keyed.withColumn(_CUT, F.get(midpoints, _RANGE))
+        keyed = keyed.withColumn(_RANGE, 2 * F.col(_RANGE) + passed.cast("int"))
     return keyed
 
 

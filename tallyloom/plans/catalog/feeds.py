@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyloom.functions.arithmetic import safe_rate
 from tallyloom.operators.constraints import first_per_key
 from tallyloom.operators.dimensions import explode_tokens
 from tallyloom.operators.missing import nan_to_null
+from tallyloom.operators.numbering import number_rows
+from tallyloom.runtime import stage
 from tallyloom.sources.tables import InputTable
+from tallyloom.sources.workbooks import read_workbooks
 
 CATALOG = InputTable(
     "game_catalog", "row_no bigint, appid bigint, game_name string, release_date string, price double, genres string"
@@ -52,3 +56,15 @@ def match_feeds(catalog: DataFrame, usage: DataFrame) -> DataFrame:
 def genre_links(games: DataFrame, *, distinct: bool = False) -> DataFrame:
     """A game's row once per `genre_name` that it lists: repeats included, unless `distinct`."""
     return explode_tokens(games, "genres", "genre_name", distinct=distinct)
+
+
+def feed_from_workbooks(spark: SparkSession, folder: str, feed: InputTable) -> DataFrame:
+    """A feed that its provider delivers as workbooks, with `row_no` following the files' names and their rows.
+
+    The sheets have the feed's other columns in any order, and call the game's name just `name`.
+    """
+    columns = StructType.fromDDL(feed.schema)[1:]
+    sheet_schema = StructType([StructField(field.name.removeprefix("game_"), field.dataType) for field in columns])
+    sheets = stage(read_workbooks(spark, folder, sheet_schema.toDDL()))
+    numbered = number_rows(sheets, ["file_path", "sheet_row"], "row_no", start=1)
+    return numbered.select("row_no", *sheet_schema.names).toDF("row_no", *columns.names)

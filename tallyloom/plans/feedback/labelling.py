@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.learning.text import Labelling, label_texts
-from tallyloom.plans.feedback.posts import NEGATIVE, POSITIVE, sentiment_id
+from tallyloom.operators.edits import recode
+from tallyloom.plans.feedback.posts import NEGATIVE, POSITIVE, SENTIMENT_NAMES, sentiment_id
 from tallyloom.runtime import spread
 
 
@@ -20,3 +21,16 @@ def label_types(posts: DataFrame) -> Labelling:
     """Suggest a type for every titled post. Single words tell a topic, so word pairs are left out."""
     titles = posts.select("row_no", "post_title", F.col("type_label").alias("given_type"))
     return label_texts(spread(titles), "post_title", "given_type", "row_no", pairs=False)
+
+
+def complete_sentiment(posts: DataFrame) -> DataFrame:
+    """The posts with the model's sentiment as `negative_flag` where they had none, marked by `flag_predicted`.
+
+    Hand-made labels stay, and so do posts without a title. The result can be loaded like any sheet of posts.
+    """
+    predictions = label_sentiment(posts).predictions.where(F.col("split_name") == "unlabelled")
+    suggested = recode("predicted", SENTIMENT_NAMES)
+    completed = posts.join(predictions.select("row_no", "predicted"), "row_no", "left").withColumns(
+        {"negative_flag": F.coalesce(suggested, "negative_flag"), "flag_predicted": suggested.isNotNull()}
+    )
+    return completed.drop("predicted")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.feedback import complaints, labelling, reports, star, themes, views
 from tallyloom.plans.feedback.posts import POSTS, UPLOADED_WORKBOOKS, clean_posts
-from tallyloom.runtime import scratch_folder, spread
+from tallyloom.runtime import scratch_folder, spread, stage
 from tallyloom.sources.files import land_uploads
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import feedback as streams
@@ -171,6 +171,12 @@ def post_type_labelling(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.select("row_no", "split_name", "given_type", F.col("predicted").alias("predicted_type"))
 
 
+def labelled_region_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean the posts, let the model label the unlabelled ones, and compare the two markets over all of them."""
+    labelled = labelling.complete_sentiment(stage(feedback_cleaning(spark, sf_dir)))
+    return complaints.region_gap(views.counts_from_posts(labelled))
+
+
 def feedback_stream_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the posts into a star as a stream, and read back each post's ids and names."""
     warehouse = Warehouse.scratch(spark, "feedback")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arithmetic import settled
+from tallyloom.functions.arithmetic import percent, settled
 from tallyloom.functions.formats import percent_text
 from tallyloom.functions.periods import calendar_order
 from tallyloom.operators.aggregates import group_aggregate, means
 from tallyloom.operators.columns import reorder_columns
-from tallyloom.operators.edits import recode
 from tallyloom.operators.numbering import number_summary
 from tallyloom.operators.ordering import descending
 from tallyloom.operators.pivots import pivot_mean, pivot_strict
@@ -45,10 +44,11 @@ def volume_trend(period_summary: DataFrame) -> DataFrame:
 
 def region_mix(region_summary: DataFrame) -> DataFrame:
     """Each period's domestic, overseas and other share of posts, side by side."""
-    market = F.coalesce(recode("region_label", MARKET_HEADERS), F.lit("other")).alias("market")
-    by_market = region_summary.groupBy("period_label", market).agg(F.sum("share_pct").alias("share_pct"))
-    headers = {name: f"{name}_pct" for name in [*MARKET_HEADERS.values(), "other"]}
-    return number_periods(pivot_strict(by_market, "period_label", "market", "share_pct", headers))
+    totalled = region_summary.withColumn("total", F.sum("posts").over(Window.partitionBy("period_label")))
+    wide = pivot_strict(totalled, ["period_label", "total"], "region_label", "posts", MARKET_HEADERS)
+    wide = wide.withColumn("other", F.col("total") - F.col("domestic") - F.col("overseas"))
+    shares = [percent(market, "total").alias(f"{market}_pct") for market in ("domestic", "overseas", "other")]
+    return number_periods(wide.select("period_label", *shares))
 
 
 def sentiment_mix(sentiment_summary: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def cells(records: DataFrame, separator: str = ",") -> DataFrame:
     `field_no` counts from 0. Empty and missing cells are null, and cells beyond the header are ignored.
     """
     return (
-        records.withColumn("fields", split_fields("line", separator))
+        records.where(F.col("first_line") != "")
+        .withColumn("fields", split_fields("line", separator))
         .select("*", F.posexplode(split_fields("first_line", separator)).alias("field_no", "header_text"))
         .withColumn("header_text", empty_to_null("header_text"))
         .withColumn("cell_text", empty_to_null(F.get("fields", "field_no")))

@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import chain, groupby
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType
 
 from tallyloom.functions.names import Names, col, cols, first_containing, listed
 from tallyloom.functions.text import concat
-from tallyloom.operators.apply import expand_rows
+from tallyloom.operators.apply import Rows, expand_rows, map_rows
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.numbering import number_rows, running_total
 from tallyloom.operators.skew import lookup_join
-from tallyloom.runtime import checkpoint, parallelism
+from tallyloom.runtime import checkpoint
 from tallyloom.sources.files import DraftWriter, read_whole_files, safe_file_name
 from tallyloom.sources.folders import Folders
 from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, pack_sheet, row_xml
 
 DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
 DECODED_BYTES_PER_TASK = 16 << 20
+WRITTEN_ROWS_PER_TASK = 100_000
 
 
 def scan_workbooks(
@@ -86,30 +86,32 @@ def write_workbooks(
     """Replace `folder` with workbooks of the table's `columns`, and return their manifest.
 
     Each value of `by` gets its own workbook, or as few as hold its rows; without `by` the table as a whole
-    does. Rows follow `order`, whose columns must be filled and unique. A task holds one sheet at a time, so
+    does. Rows follow `order`, whose columns must be filled and unique. A task streams one sheet at a time, so
     a large group is shared among tasks. The manifest (`by`, `workbook_no`, `file_path`, `row_count`) is also
     stored in the folder, as the Parquet table `_manifest`.
     """
     if not 0 < rows_per_sheet <= DATA_ROWS_PER_SHEET:
         raise ValueError(f"a sheet holds 1 to {DATA_ROWS_PER_SHEET} data rows")
-    spark, header = df.sparkSession, listed(columns or df.columns)
-    folders = Folders(spark, folder)
+    spark, order, group = df.sparkSession, listed(order), listed(by or ())
+    folders, row_count = Folders(spark, folder), df.count()
     if by is None:
-        placed, stem, group = number_rows(df, listed(order), "__place"), F.lit("rows"), []
+        placed, stem = number_rows(df, order, "__place", rows=row_count), F.lit("rows")
     else:
-        placed, group = _place_within_groups(df, by, listed(order), rows_per_sheet), [by]
+        placed = _place_within_groups(df, by, order, rows_per_sheet)
         # The digest tells apart the names that cleaning or a case-blind file system would merge.
         digest = F.left(F.sha2(F.to_json(F.array(col(by))), 256), F.lit(24))
         stem = F.concat_ws("-", F.lit("rows"), safe_file_name(col(by).cast("string")), digest)
-    workbook_no = F.floor(F.col("__place") / rows_per_sheet) + 1
-    rows = nan_to_null(placed).withColumns({"__no": workbook_no, "__file": concat(stem, "-", workbook_no, ".xlsx")})
+    sheet_key = [*group, "__no"]
+    sheets = (
+        nan_to_null(placed)
+        .withColumn("__no", F.floor(F.col("__place") / rows_per_sheet) + 1)
+        .repartition(max(spark.sparkContext.defaultParallelism, row_count // WRITTEN_ROWS_PER_TASK), *cols(sheet_key))
+    )
+    file_name = F.format_string("%s-%06d.xlsx", stem, "__no")
     with folders.publishing(folder) as draft:
-        manifest = _write_sheets(rows, [*group, "__no"], listed(order), header, DraftWriter(draft)).select(
-            *cols(group),
-            F.col("__no").alias("workbook_no"),
-            concat(folders.qualified(folder), "/", F.col("__file")).alias("file_path"),
-            "row_count",
-        )
+        written = _write_sheets(sheets, sheet_key, order, listed(columns or df.columns), file_name, DraftWriter(draft))
+        file_path = concat(folders.qualified(folder), "/", F.col("__file")).alias("file_path")
+        manifest = written.select(*cols(group), F.col("__no").alias("workbook_no"), file_path, "row_count")
         manifest.write.parquet(f"{draft}/_manifest")
     return spark.read.schema(manifest.schema).parquet(f"{folder}/_manifest/*.parquet")
 
@@ -129,23 +131,31 @@ def _place_within_groups(df: DataFrame, by: str, order: list[str], rows_per_shee
 
 
 def _write_sheets(
-    rows: DataFrame, labels: list[str], order: list[str], header: list[str], writer: DraftWriter
+    rows: DataFrame, sheet_key: list[str], order: list[str], header: list[str], file_name: Column, writer: DraftWriter
 ) -> DataFrame:
-    """Write the rows of each `__file`, and give one row per file with its labels and `row_count`."""
-    listing = ["__file", *labels]
+    """Write a workbook per sheet key, and give a row for each with that key, its `__file` and its `row_count`."""
+    sheet = Window.partitionBy(*cols(sheet_key)).orderBy(*cols(order))
+    texts = [name for name, kind in rows.dtypes if name in header and kind == "string"]
+    # A cell's markup takes under 100 bytes, and escaping at most 7 for each byte of its text.
+    most_bytes = 100 * len(header) + 7 * F.octet_length(F.concat_ws("", *cols(texts))).cast("bigint")
+    large = F.sum(most_bytes).over(sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 2e9
+
+    on_top = F.col("__row") == 1
     title_row = row_xml(F.lit(1), [(F.lit(name), StringType()) for name in header])
     data_row = row_xml(F.col("__row") + 1, [(col(name), rows.schema[name].dataType) for name in header])
     xml = (
-        rows.repartition(parallelism(rows.sparkSession), "__file")
-        .withColumn("__row", F.row_number().over(Window.partitionBy("__file").orderBy(*cols(order))))
-        .select(*cols(listing), "__row", F.concat_ws("", F.when(F.col("__row") == 1, title_row), data_row).alias("xml"))
+        rows.withColumns({"__row": F.row_number().over(sheet), "__large": large})
+        .sortWithinPartitions(*cols(sheet_key + order))
+        .withColumn("__xml", F.concat_ws("", F.when(on_top, title_row), data_row))
+        .select("__xml", F.when(on_top, file_name), "__large", *cols(sheet_key))
     )
 
-    def write(sheet: pa.Table) -> pa.Table:
-        ordered = sheet["xml"].cast(pa.large_string()).take(pc.sort_indices(sheet["__row"]))
-        content = pack_sheet((row.as_py() for row in ordered), large=ordered.nbytes > 2**30)
-        writer.write(sheet["__file"][0].as_py(), content)
-        return sheet.select(listing).slice(0, 1).append_column("row_count", [[sheet.num_rows]])
+    def write(sorted_rows: Rows) -> Iterator[tuple[Any, ...]]:
+        for key, sheet_rows in groupby(sorted_rows, lambda row: row[3:]):
+            top, name, is_large, *_ = next(sheet_rows)
+            content, row_count = pack_sheet(chain([top], (row[0] for row in sheet_rows)), large=is_large)
+            writer.write(name, content)
+            yield *key, name, row_count
 
-    schema = StructType([*rows.select(*cols(listing)).schema.toNullable(), StructField("row_count", LongType())])
-    return xml.groupBy("__file").applyInArrow(write, schema)
+    listing = rows.select(*cols(sheet_key)).schema.toNullable()
+    return map_rows(xml, write, listing.add("__file", StringType()).add("row_count", LongType()))

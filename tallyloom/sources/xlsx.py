@@ -108,18 +108,20 @@ def _column_letters(number: int) -> str:
     return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
 
 
-def pack_sheet(rows: Iterable[str], *, large: bool = False) -> bytes:
-    """A workbook whose only sheet holds these rows from `row_xml`. Set `large` if they may pass 2 GB."""
-    buffer = io.BytesIO()
+def pack_sheet(rows: Iterable[str], *, large: bool = False) -> tuple[bytes, int]:
+    """A workbook whose only sheet holds these rows of XML, and their number. Set `large` if they may pass 2 GB."""
+    buffer, row_count = io.BytesIO(), 0
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_MEMBERS.items():
             archive.writestr(zipfile.ZipInfo(name), _PROLOG + xml)
         member = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=large)
         with io.TextIOWrapper(member, encoding="utf-8", newline="") as sheet:
             sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
-            sheet.writelines(rows)
+            for row in rows:
+                sheet.write(row)
+                row_count += 1
             sheet.write("</sheetData></worksheet>")
-    return buffer.getvalue()
+    return buffer.getvalue(), row_count
 
 
 class FirstSheet:

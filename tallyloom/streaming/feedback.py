@@ -12,12 +12,14 @@ from tallyloom.plans.feedback.complaints import sentiment_totals
 from tallyloom.plans.feedback.posts import sentiment_id
 from tallyloom.plans.feedback.star import FACT, LABEL_COLUMNS, sentiment_dimension
 from tallyloom.plans.feedback.views import counts_from_posts
+from tallyloom.runtime import session_setting
 from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.batches import start_batches
 
 FACT_COLUMNS = ("row_no", *[f"{role}_id" for role in LABEL_COLUMNS], "sentiment_id")
 RATE_KEY = ("period_label", "region_label")
+RATE_STATE_PARTITIONS = 8
 
 
 def start_star_load(posts: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
@@ -52,7 +54,9 @@ def start_negative_rates(posts: DataFrame, warehouse: Warehouse, *, every: str |
     totals = group_aggregate(counts_from_posts(posts), RATE_KEY, *sentiment_totals())
     table = _rate_counts(warehouse)
     warehouse.ensure(table.name, totals.schema)
-    return start_batches(totals, table.merge, warehouse, table.name, every=every, output_mode="update")
+    # A stream keeps the setting that it starts with, and commits that many state stores in every batch.
+    with session_setting(posts.sparkSession, "spark.sql.shuffle.partitions", str(RATE_STATE_PARTITIONS)):
+        return start_batches(totals, table.merge, warehouse, table.name, every=every, output_mode="update")
 
 
 def negative_rates(warehouse: Warehouse) -> DataFrame:

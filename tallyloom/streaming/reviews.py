@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import utc_day
+from tallyloom.operators.skew import lookup_join
 from tallyloom.plans.reviews.collection import REVIEWS, review_tables
 from tallyloom.plans.reviews.documents import (
     REVIEW_KEY,
@@ -36,7 +37,9 @@ def start_ingest(payloads: DataFrame, warehouse: Warehouse, *, every: str | None
         warehouse.ensure(name, rows.schema)
 
     def store(batch: DataFrame, tag: str) -> None:
-        unseen = once_per_fetch(batch).join(warehouse.read(FETCH_LOG), "fetch_id", "left_anti")
+        # Narrowing the log to the batch's ids first spares the shuffle of a log that only ever grows.
+        seen = lookup_join(warehouse.read(FETCH_LOG), batch.select("fetch_id"), "fetch_id", "left_semi")
+        unseen = once_per_fetch(batch).join(seen, "fetch_id", "left_anti")
         with staged(parse_for_storing(unseen)) as documents:
             warehouse.append_all(review_tables(documents), tag)
             warehouse.append(FETCH_LOG, _log_entries(documents), tag)

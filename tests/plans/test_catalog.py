@@ -3,10 +3,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import KeyViolationError
 from tallyloom.plans.catalog import loading, reports, views
-from tallyloom.plans.catalog.feeds import CATALOG, USAGE, match_feeds
+from tallyloom.plans.catalog.feeds import CATALOG, USAGE, feed_from_workbooks, match_feeds
 from tallyloom.plans.catalog.schema import TABLES, GameStar
 from tests.plans.listing import SQL
-from tests.samples import NAN, listed, played
+from tests.samples import NAN, listed, played, workbook
 from tests.support import assert_matches_sql, column, data_folder, rows
 
 
@@ -128,3 +128,16 @@ def test_a_short_ranking_with_equal_and_missing_scores(table):
         (2, "2위 | c", None, "2"),
         (3, "3위 | a", None, None),
     ]
+
+
+def test_a_feed_is_read_from_workbooks_in_file_order(spark, tmp_path):
+    header = ["genres", "name", "unused", "appid", "price", "release_date"]
+    (tmp_path / "b.xlsx").write_bytes(workbook(header, ("A", "late", "x", 7)))
+    (tmp_path / "a.xlsx").write_bytes(workbook(header[::-1], ("soon", 5, 8), (None, None, 7, None, "early", "B")))
+    feed = feed_from_workbooks(spark, str(tmp_path), CATALOG)
+    assert feed.dtypes == spark.createDataFrame([], CATALOG.schema).dtypes
+    assert rows(feed) == [
+        (1, 8, None, "soon", 5.0, None),
+        (2, 7, "early", None, None, "B"),
+        (3, 7, "late", None, None, "A"),
+    ]

@@ -4,6 +4,7 @@ import unicodedata
 import pytest
 
 from tallyloom.plans.feedback import complaints, queries, reports, star, views
+from tallyloom.plans.feedback.labelling import complete_sentiment
 from tallyloom.plans.feedback.posts import POSTS, clean_posts
 from tallyloom.plans.feedback.themes import discover_themes
 from tallyloom.plans.recipes.storage import workbook_ingest
@@ -110,3 +111,28 @@ def test_a_planted_theme_is_found_and_followed(table):
         ("ice cave", 2, 150, 50.0, 0.0),
         ("ice cave", 3, 150, 50.0, 50.0),
     ]
+
+
+def test_only_unlabelled_posts_with_a_title_get_the_models_sentiment(table):
+    examples = [post(5 * at + 1, flag=str(at % 2), title=["great fun", "so broken"][at % 2]) for at in range(40)]
+    others = [post(2, flag="?", title="broken"), post(3, flag=None, title=None), post(4, flag="0", title="broken")]
+    completed = complete_sentiment(table(POSTS.schema, *examples, *others))
+    assert completed.count() == 43
+    assert rows(completed.where("row_no BETWEEN 2 AND 4"), "row_no", "negative_flag", "flag_predicted") == [
+        (2, "부정", True),
+        (3, None, False),
+        (4, "0", False),
+    ]
+
+
+def test_the_labelled_comparison_counts_every_cleaned_post_with_a_flag_or_a_title(spark):
+    folder = data_folder("sf0.001")
+    expected = f"""
+    SELECT period_label, count(*) FILTER (region_label = '국내') AS domestic_posts,
+        count(*) FILTER (region_label = '해외') AS overseas_posts
+    FROM ({SQL["feedback_cleaning"]})
+    WHERE period_label IS NOT NULL AND region_label IN ('국내', '해외')
+        AND (post_title IS NOT NULL OR negative_flag IN ('0', '1', 'false', 'true', '긍정', '부정'))
+    GROUP BY 1"""
+    counted = queries.labelled_region_gap(spark, folder).select("period_label", "domestic_posts", "overseas_posts")
+    assert_matches_sql(counted, expected, folder)

@@ -54,4 +54,4 @@ def workbook(*sheet_rows) -> bytes:
             return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "<c/>" if value is None else f'<c t="{"b" if isinstance(value, bool) else "n"}"><v>{value:d}</v></c>'
 
-    return pack_sheet(f"<row>{''.join(map(cell, values))}</row>" for values in sheet_rows)
+    return pack_sheet(f"<row>{''.join(map(cell, values))}</row>" for values in sheet_rows)[0]

@@ -59,7 +59,7 @@ def test_cells_of_every_kind_are_read_from_the_first_tab():
 def test_written_cells_are_typed_and_never_formulas(table, tmp_path):
     df = table("`a<` string, b int, c string, d double, e boolean", ("=1+1", 2, None, 0.5, False))
     workbooks.write_workbooks(df, str(tmp_path / "out"), order="b")
-    archive = zipfile.ZipFile(io.BytesIO((tmp_path / "out" / "rows-1.xlsx").read_bytes()))
+    archive = zipfile.ZipFile(io.BytesIO((tmp_path / "out" / "rows-000001.xlsx").read_bytes()))
     members = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
     assert "[Content_Types].xml" in members and archive.testzip() is None
     cells = members["xl/worksheets/sheet1.xml"].findall(".//{*}row[@r='2']/{*}c")

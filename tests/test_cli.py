@@ -13,9 +13,12 @@ def run(warehouse):
 
 
 def test_feedback_commands(run, warehouse):
-    run("feedback-load", "--clean")
+    run("feedback-load", "--clean", "--label")
     run("feedback-report", "--period", "no such period", data=False)
     assert warehouse.read("negative_type_breakdown").isEmpty() and not warehouse.read("post_volume_trend").isEmpty()
+    question = "SELECT sum(posts) - (SELECT count(period_id) FROM fact_user_feedback) AS gap FROM vw_period_summary"
+    run("feedback-sql", "--sql", question, "--into", "answer", data=False)
+    assert rows(warehouse.read("answer")) == [(0,)]
 
 
 def test_catalog_commands(run, warehouse, spark, capsys):
