@@ -1,10 +1,13 @@
 import pytest
 
 from tallyloom.plans.roster import sql as roster_sql
+from tests import hostile
 from tests.plans.listing import QUERIES, SQL
 from tests.support import assert_matches_sql, data_folder
 
 SORTED = {"sort_single", "sort_multi", "sort_by_key", "sort_by_period", "head_rows", "tail_rows"}
+JOBS = [name for name in SQL if ".recipes." not in QUERIES[name].__module__]
+WHOLE_RUNS = ["feedback_report_run", "catalog_report_run", "review_workbook_export", "roster_files_ingest"]
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -13,6 +16,22 @@ def test_query_returns_what_its_sql_states(spark, name):
     assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder, ordered=name in SORTED)
 
 
+@pytest.fixture(scope="module")
+def awkward_tables(tmp_path_factory):
+    return hostile.write_tables(tmp_path_factory.mktemp("awkward"), rows=150, nulls=0.12)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_what_its_sql_states_on_awkward_tables(spark, awkward_tables, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_tables), SQL[name], awkward_tables)
+
+
+@pytest.mark.parametrize("name", WHOLE_RUNS)
+def test_a_run_over_empty_tables_succeeds(spark, tmp_path, name):
+    folder = hostile.write_tables(tmp_path, rows=0, nulls=0)
+    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+
+
 @pytest.mark.parametrize(
     ("name", "open_column", "sql"),
     [
