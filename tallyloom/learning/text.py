@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
 SIGNIFICANCE = 0.01
+FEWEST_TERMS_PER_CLASS = 8
 MOST_TERMS = 20_000
 MOST_MODEL_WEIGHTS = 1_000_000
 MOST_CLASSES = 2_048
@@ -107,7 +108,8 @@ def _telling_terms(train: DataFrame, class_terms: list[int]) -> dict[str, dict[i
     """The terms that are spread over the classes too unevenly for chance (G-test), with their uses per class.
 
     Names and filler words would each add a little noise, which in a long text drowns the few words that matter.
-    The most uneven terms are taken, as many as the model's fixed size allows.
+    The most uneven terms are taken, as many as the model's fixed size allows. If there are too few rows to prove
+    much, the best terms are taken on trust.
     """
     freedom = len(class_terms) - 1
     if not freedom or not any(class_terms):
@@ -118,14 +120,15 @@ def _telling_terms(train: DataFrame, class_terms: list[int]) -> dict[str, dict[i
 
     count, class_share = F.col("count"), F.lit(class_terms)[F.col("class")] / sum(class_terms)
     unevenness = 2 * (F.sum(count * F.ln(count / class_share)) - F.sum(count) * F.ln(F.sum(count)))
-    return dict(
+    ranked = (
         train.select("class", F.explode("__terms").alias("term"))
         .groupBy("term", "class")
         .count()
         .groupBy("term")
-        .agg(unevenness.alias("unevenness"), F.collect_list(F.struct("class", count)).alias("uses"))
-        .where(F.col("unevenness") > critical)
+        .agg(unevenness.alias("unevenness"), F.map_from_entries(F.collect_list(F.struct("class", count))))
         .orderBy(F.desc("unevenness"), "term")
-        .select("term", F.map_from_entries("uses"))
-        .take(min(MOST_TERMS, MOST_MODEL_WEIGHTS // len(class_terms)))
     )
+    most = min(MOST_TERMS, MOST_MODEL_WEIGHTS // len(class_terms))
+    fewest = min(most, FEWEST_TERMS_PER_CLASS * len(class_terms))
+    telling = ranked.where(F.col("unevenness") > critical).take(most)
+    return {term: uses for term, _, uses in (telling if len(telling) >= fewest else ranked.take(fewest))}

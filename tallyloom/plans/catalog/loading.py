@@ -50,6 +50,8 @@ def append_delivery(catalog: DataFrame, usage: DataFrame, star: GameStar, *, loa
     earlier = {name: star.warehouse.read(name).where(append_tag() != tag) for name in TABLES}
     known = earlier["dim_game"].select("appid")
     with staged(match_feeds(catalog, usage).join(known, "appid", "left_anti")) as games:
+        if star.warehouse.has_append("dim_game", tag) and not _all_stored(games, star):
+            raise ValueError(f"load {load_no} was another delivery; give this one a new number")
         # Genres that a stopped attempt stored keep their ids.
         earlier["dim_genre"] = star.warehouse.read("dim_genre")
         new = star_rows(games, earlier["dim_genre"])
@@ -73,6 +75,10 @@ def star_rows(games: DataFrame, stored_genres: DataFrame) -> dict[str, DataFrame
     return rows
 
 
+def _all_stored(games: DataFrame, star: GameStar) -> bool:
+    return games.join(star.warehouse.read("dim_game"), "appid", "left_anti").isEmpty()
+
+
 def _rejects(catalog: DataFrame, usage: DataFrame, known: DataFrame) -> DataFrame:
     def listing(feed: str, rows: DataFrame) -> DataFrame:
         whole_row = F.to_json(F.struct(*[name for name in rows.columns if name != "reason"]))
@@ -99,7 +105,7 @@ def stored_links(star: GameStar) -> DataFrame:
 
 
 def games_with_genres(star: GameStar) -> DataFrame:
-    """`stored_games` with `genre_ids` and `genre_names` as lists in id order, no longer than the feed's own list."""
+    """`stored_games` with `genre_ids` and `genre_names` in id order; a list is as long as the game's feed cell."""
 
     def joined(field: str) -> Column:
         return F.array_join(F.col("genres")[field].cast("array<string>"), ";").alias(f"{field}s")

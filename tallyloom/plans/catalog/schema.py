@@ -71,8 +71,8 @@ class GameStar:
         return concurrently(self.spark, lambda name: recorded_keys(self.spark, self.table_name(name)), TABLES)
 
     def append(self, rows: Mapping[str, DataFrame], tag: str) -> None:
-        """Add rows to some of the tables, skipping those that have this tag already."""
-        self.warehouse.append_all(rows, tag)
+        """Add rows by column name to those of the tables that don't have this tag yet."""
+        self.warehouse.append_all({name: TABLES[name].with_defaults(df) for name, df in rows.items()}, tag)
         for name in rows:
             self.spark.catalog.refreshTable(self.table_name(name))
 

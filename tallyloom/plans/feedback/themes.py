@@ -3,13 +3,15 @@
 Titles are too short for topic models, so a theme is a word or a word pair that passes three tests:
 
 - It stands on its own: no single neighbour precedes or follows most of its uses. That tells the name of a
-  boss, map or feature from greetings and stock phrases, in any language and without a stop list.
+  boss, map or feature from greetings and stock phrases in any language. Only English function words, which
+  go with anything, need a stop list.
 - The types miss it: no single type covers most of the negative posts that use it.
 - Enough negative posts use it.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,12 @@ def discover_themes(posts: DataFrame, *, themes: int = 20, fewest_posts: int = 5
         .withColumn("words", words("post_title"))
         .select("period_label", "type_label", "words", F.concat("words", word_pairs("words")).alias("terms"))
     )
-    candidates = _term_profiles(titles).where(
-        (F.col("theme_posts") >= fewest_posts) & (F.greatest("main_neighbour_pct", "main_type_pct") <= MOST_PCT)
+    function_words = StopWordsRemover.loadDefaultStopWords("english")
+    candidates = (
+        _term_profiles(titles)
+        .where(F.col("theme_posts") >= fewest_posts)
+        .where(F.greatest("main_neighbour_pct", "main_type_pct") <= MOST_PCT)
+        .where(F.exists(F.split("theme", " "), lambda word: ~word.isin(function_words)))
     )
     chosen = top_k(candidates, "theme_posts", themes, ties="theme").drop("main_neighbour_pct")
     uses = titles.select("period_label", F.explode(F.array_distinct("terms")).alias("theme"))

@@ -6,7 +6,8 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyloom.functions.names import quoted
@@ -17,7 +18,7 @@ KEYS_PROPERTY = "tallyloom.keys"
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """A table's columns as DDL, its keys, and the SQL value that an INSERT stores for an omitted column."""
+    """A table's columns as DDL, its keys, and the SQL value that is stored for an omitted column."""
 
     columns: str
     keys: Keys = Keys()
@@ -28,6 +29,11 @@ class TableDefinition:
         """The columns as a Spark schema."""
         return DataType.fromDDL(self.columns)
 
+    def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """Add the omitted columns that have a default. An explicit null stays null."""
+        omitted = [name for name in self.defaults if name not in rows.columns]
+        return rows.withColumns({name: F.expr(self.defaults[name]) for name in omitted})
+
 
 def qualified_name(database: str, table: str) -> str:
     """The table's name for SQL."""

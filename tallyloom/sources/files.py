@@ -85,8 +85,8 @@ class DraftWriter:
 
 
 def safe_file_name(text: ColumnLike) -> Column:
-    """A short part of a file name that resembles the text: only letters, digits, dots and dashes."""
-    return F.right(F.regexp_replace(col(text), r"[^\p{L}\p{N}.]", "-"), F.lit(NAME_CHARACTERS))
+    """A short part of a file name that any locale can list: the text's ASCII letters, digits and dots."""
+    return F.right(F.regexp_replace(col(text), "[^A-Za-z0-9.]+", "-"), F.lit(NAME_CHARACTERS))
 
 
 def land_uploads(uploads: DataFrame, content: str, folder: str) -> None:
@@ -94,9 +94,7 @@ def land_uploads(uploads: DataFrame, content: str, folder: str) -> None:
 
     Uploaded names may repeat or be hostile, so each file is called `<file_id>_<safe form of its name>`.
     """
-    named = uploads.select(
-        concat(F.col("file_id"), "_", safe_file_name("file_name")), col(content).cast("binary")
-    )
+    named = uploads.select(concat(F.col("file_id"), "_", safe_file_name("file_name")), col(content).cast("binary"))
     folders = Folders(uploads.sparkSession, folder)
     with folders.publishing(folder) as draft:
         folders.make(draft)

@@ -28,6 +28,10 @@ class Folders:
         """The paths that match a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 
+    def count_files(self, folder: str) -> int:
+        """How many files lie under a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getFileCount()
+
     def make(self, path: str) -> None:
         """Create a folder and its parents."""
         self._fs.mkdirs(self._path(path))

@@ -17,7 +17,8 @@ class MergedTable:
     """A stored table whose rows of one key are folded by `combine`, such as "latest wins" or "add up".
 
     A merge only appends its own rows, so it costs what the change costs and a stop cannot harm stored rows.
-    Readers fold the keys that were touched, and every `compact_after` merges the folded table is written anew.
+    Readers fold the keys that were touched. The folded table is written anew once there are `compact_after`
+    merges and they make up `compact_share` of its files, so a large table is rewritten as rarely as it is large.
     `combine` must give the same result however rows are ordered or batched, and keys must not be null.
     """
 
@@ -26,6 +27,7 @@ class MergedTable:
     key: Names
     combine: Callable[[DataFrame], DataFrame]
     compact_after: int = 64
+    compact_share: float = 0.2
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         """Fold rows into the table. Where folding them twice would matter, a `tag` makes a retry harmless."""
@@ -33,7 +35,7 @@ class MergedTable:
         if self.warehouse.has_append(self.name, tag):
             return
         # Compacting before the append, not after it, keeps the latest tag where a retry looks for it.
-        if self.warehouse.exists(self.name) and self.warehouse.count_appends(self.name) >= self.compact_after:
+        if self._due():
             self.compact()
         self.warehouse.append(self.name, self.combine(rows), tag)
 
@@ -54,3 +56,10 @@ class MergedTable:
     def compact(self) -> None:
         """Write the folded table as a new version, which readers then scan without a join."""
         self.warehouse.replace(self.name, self.read())
+
+    def _due(self) -> bool:
+        return (
+            self.warehouse.exists(self.name)
+            and self.warehouse.count_appends(self.name) >= self.compact_after
+            and self.warehouse.appended_share(self.name) >= self.compact_share
+        )

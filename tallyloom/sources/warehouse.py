@@ -64,6 +64,11 @@ class Warehouse:
         """How many appends the current version holds."""
         return len(self._folders.matching(f"{self.folder(name)}/add-*"))
 
+    def appended_share(self, name: str) -> float:
+        """The fraction of the current version's files that lie outside its base."""
+        version = self.folder(name)
+        return 1 - self._folders.count_files(f"{version}/base") / self._folders.count_files(version)
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
         return self._scan(self.folder(name))

@@ -100,7 +100,7 @@ def write_workbooks(
         placed = _place_within_groups(df, by, order, rows_per_sheet)
         # The digest tells apart the names that cleaning or a case-blind file system would merge.
         digest = F.left(F.sha2(F.to_json(F.array(col(by))), 256), F.lit(24))
-        stem = F.concat_ws("-", F.lit("rows"), safe_file_name(col(by).cast("string")), digest)
+        stem = safe_file_name(F.concat_ws(" ", F.lit("rows"), F.left(col(by).cast("string"), F.lit(16)), digest))
     sheet_key = [*group, "__no"]
     sheets = (
         nan_to_null(placed)

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyloom.plans.roster import sql as roster_sql
@@ -8,28 +10,29 @@ from tests.support import assert_matches_sql, data_folder
 SORTED = {"sort_single", "sort_multi", "sort_by_key", "sort_by_period", "head_rows", "tail_rows"}
 JOBS = [name for name in SQL if ".recipes." not in QUERIES[name].__module__]
 WHOLE_RUNS = ["feedback_report_run", "catalog_report_run", "review_workbook_export", "roster_files_ingest"]
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_query_returns_what_its_sql_states(spark, name):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder, ordered=name in SORTED)
+CASES = {"samples": list(SQL), "awkward": JOBS, "empty": WHOLE_RUNS}
 
 
 @pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    return hostile.write_tables(tmp_path_factory.mktemp("awkward"), rows=150, nulls=0.12)
+def comparisons(spark, request, tmp_path_factory):
+    """The outcome of each selected case. They run side by side, because each leaves most cores idle."""
+    folders = {
+        "samples": data_folder("sf0.01"),
+        "awkward": hostile.write_tables(tmp_path_factory.mktemp("awkward"), rows=150, nulls=0.12),
+        "empty": hostile.write_tables(tmp_path_factory.mktemp("empty"), rows=0, nulls=0),
+    }
 
+    def compare(tables, name):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), SQL[name], folders[tables], ordered=name in SORTED)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_returns_what_its_sql_states_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), SQL[name], awkward_tables)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
 
 
-@pytest.mark.parametrize("name", WHOLE_RUNS)
-def test_a_run_over_empty_tables_succeeds(spark, tmp_path, name):
-    folder = hostile.write_tables(tmp_path, rows=0, nulls=0)
-    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+@pytest.mark.parametrize(("tables", "name"), [(tables, name) for tables, names in CASES.items() for name in names])
+def test_query_returns_what_its_sql_states(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize(

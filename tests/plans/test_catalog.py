@@ -34,14 +34,15 @@ def contents(star):
     return {name: rows(star.spark.table(star.table_name(name))) for name in TABLES}
 
 
-def test_reset_empties_the_five_tables_and_no_other(star, catalog, spark):
+def test_reset_empties_the_five_tables_and_no_other(star, catalog, spark, table):
     star.warehouse.replace_all({"dim_game": catalog, "bystander": catalog})
     for _ in range(2):
         star.reset()
         assert contents(star) == dict.fromkeys(TABLES, [])
         spark.sql(f"INSERT INTO {star.table_name('dim_game')} (appid) VALUES (1)")
         spark.sql(f"INSERT INTO {star.table_name('dim_game')} (appid, price) VALUES (2, NULL)")
-        assert rows(star.warehouse.read("dim_game"), "appid", "price") == [(1, 0.0), (2, None)]
+        star.append({"dim_game": table("name string, release_date string, appid int", ("a", None, 3))}, "by-hand")
+        assert rows(star.warehouse.read("dim_game"), "appid", "price") == [(1, 0.0), (2, None), (3, 0.0)]
     assert star.warehouse.read("bystander").count() == 4
     assert star.keys() == {name: definition.keys for name, definition in TABLES.items()}
 
@@ -94,6 +95,8 @@ def test_a_delivery_under_a_new_number_adds_nothing_and_broken_keys_stop_it(spar
     loading.load_star(catalog, usage, star)
     stored = contents(star)
     assert loading.append_delivery(catalog, usage, star, load_no=2).matched_games == 0
+    with pytest.raises(ValueError, match="another delivery"):
+        loading.append_delivery(additions, usage, star, load_no=2)
     assert contents(star) == stored
 
     spark.sql(f"INSERT INTO {star.table_name('fact_review')} (appid) VALUES (3)")

@@ -75,6 +75,14 @@ def test_merges_add_up_across_compactions_and_retries(warehouse, table):
     assert rows(totals.read_keys(table("k int", (-1,), (99,)))) == [(-1, 5)]
 
 
+def test_small_merges_do_not_rewrite_a_large_table(warehouse, spark, table):
+    warehouse.replace("t", spark.range(0, 40, numPartitions=40))
+    ids = MergedTable(warehouse, "t", "id", lambda df: df.distinct(), compact_after=1)
+    for new_id in (1, 99):
+        ids.merge(table("id bigint", (new_id,)))
+    assert ids.read().count() == 41 and len(warehouse.versions("t")) == 1
+
+
 def test_publishing_keeps_what_was_there_and_leaves_no_draft(spark, tmp_path):
     folders, target = Folders(spark, str(tmp_path)), tmp_path / "out"
     target.mkdir()

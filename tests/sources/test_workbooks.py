@@ -3,6 +3,7 @@ import zipfile
 from xml.etree import ElementTree
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tallyloom.sources import workbooks, xlsx
@@ -103,6 +104,19 @@ def test_large_groups_fill_as_few_workbooks_as_hold_them(spark, table, tmp_path)
     assert back.count() == len(groups)
 
 
+def test_a_task_that_dies_after_writing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
+    class DyingWriter(workbooks.DraftWriter):
+        def write(self, name, content):
+            super().write(name, content)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+
+    monkeypatch.setattr(workbooks, "DraftWriter", DyingWriter)
+    manifest = workbooks.write_workbooks(spark.range(50), str(tmp_path / "out"), order="id", rows_per_sheet=2)
+    assert manifest.count() == len([path for path in tmp_path.glob("*/*") if path.is_file()]) == 25
+    assert rows(workbooks.read_workbooks(spark, str(tmp_path / "out"), "id int"), "id") == list(zip(range(50)))
+
+
 def test_no_sheet_can_pass_the_limit_of_the_format(table, tmp_path):
     with pytest.raises(ValueError, match="1048575"):
         workbooks.write_workbooks(table("id int"), str(tmp_path / "out"), order="id", rows_per_sheet=1_048_576)
