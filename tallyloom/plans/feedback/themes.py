@@ -40,12 +40,10 @@ def discover_themes(posts: DataFrame, *, themes: int = 20, fewest_posts: int = 5
         .select("period_label", "type_label", "words", F.concat("words", word_pairs("words")).alias("terms"))
     )
     function_words = StopWordsRemover.loadDefaultStopWords("english")
-    candidates = (
-        _term_profiles(titles)
-        .where(F.col("theme_posts") >= fewest_posts)
-        .where(F.greatest("main_neighbour_pct", "main_type_pct") <= MOST_PCT)
-        .where(F.exists(F.split("theme", " "), lambda word: ~word.isin(function_words)))
-    )
+    has_content = F.exists(F.split("theme", " "), lambda word: ~word.isin(function_words))
+    unbound = F.greatest("main_neighbour_pct", "main_type_pct") <= MOST_PCT
+    # As one expression, the stop list is tried on each term's totals rather than on each of its uses.
+    candidates = _term_profiles(titles).where(F.least(F.col("theme_posts") >= fewest_posts, unbound, has_content))
     chosen = top_k(candidates, "theme_posts", themes, ties="theme").drop("main_neighbour_pct")
     uses = titles.select("period_label", F.explode(F.array_distinct("terms")).alias("theme"))
     periods = number_periods(group_size(titles, "period_label", name="period_posts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from typing import Any
 
@@ -31,8 +32,10 @@ REVIEW_SCHEMA = "review_text string, voted_up boolean, playtime bigint, timestam
 REVIEW_COLUMNS = ("fetch_id", "review_no", "appid", *REVIEW_FIELDS)
 PAGE_SIZE = 200
 
-# Reviews run to 8,000 characters, so sheets far below the format's limit are what still opens quickly.
-REVIEWS_PER_SHEET = 20_000
+# An export aims at enough workbooks to write them in parallel. Reviews run to 8,000 characters, so even the
+# longest sheet stays far below the format's limit.
+WANTED_WORKBOOKS = 64
+SHORTEST_SHEET, LONGEST_SHEET = 1_000, 100_000
 
 
 def review_tables(documents: DataFrame) -> dict[str, DataFrame]:
@@ -69,13 +72,15 @@ def merge_delivery(payloads: DataFrame, warehouse: Warehouse) -> None:
         latest_reviews(warehouse).merge(rows.drop("valid"))
 
 
-def export_reviews(payloads: DataFrame, folder: str, *, rows_per_sheet: int = REVIEWS_PER_SHEET) -> DataFrame:
+def export_reviews(payloads: DataFrame, folder: str, *, rows_per_sheet: int | None = None) -> DataFrame:
     """Replace `folder` with workbooks of all fetched reviews, and return their manifest.
 
     Reviews run game by game through sheets of equal length, so a popular game fills many workbooks and many
     small games share one.
     """
     reviews = stage(flatten_reviews(once_per_fetch(payloads)).select(*REVIEW_COLUMNS))
+    if rows_per_sheet is None:
+        rows_per_sheet = min(max(math.ceil(reviews.count() / WANTED_WORKBOOKS), SHORTEST_SHEET), LONGEST_SHEET)
     order, columns = ["appid", "fetch_id", "review_no"], ["appid", *REVIEW_FIELDS]
     return write_workbooks(reviews, folder, order=order, columns=columns, rows_per_sheet=rows_per_sheet)
 

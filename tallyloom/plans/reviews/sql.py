@@ -45,8 +45,11 @@ REVIEW_EXPAND_BY_GAME = f"{WITH_REVIEWS} SELECT * FROM newest_pages WHERE appid
 REVIEW_WORKBOOK_EXPORT = f"""{WITH_REVIEWS}
 SELECT appid, count(*) AS reviews, count(*) FILTER (voted_up) AS up_votes,
     coalesce(sum(playtime), 0)::BIGINT AS playtime_sum, coalesce(sum(length(review_text)), 0)::BIGINT AS text_chars,
-    max(timestamp_created) AS last_created, count(DISTINCT (place - 1) // 20000) AS workbooks
-FROM (SELECT *, row_number() OVER (ORDER BY appid, fetch_id, review_no) AS place FROM fetched_reviews) GROUP BY 1
+    max(timestamp_created) AS last_created, count(DISTINCT (place - 1) // sheet_rows) AS workbooks
+FROM (SELECT *, row_number() OVER (ORDER BY appid, fetch_id, review_no) AS place,
+          least(greatest(ceil(count(*) OVER () / 64), 1000), 100000)::BIGINT AS sheet_rows
+      FROM fetched_reviews)
+GROUP BY 1
 """
 
 REVIEW_VS_FEED_RATING = f"""{WITH_REVIEWS}

@@ -80,12 +80,12 @@ def ingest_files(folder: str, warehouse: Warehouse) -> DataFrame:
     for name, number in numbers.items():
         reason = reason.when(F.col(name).isNotNull() & number.isNull(), f"{name} is not a whole number")
 
-    records = read_records(warehouse.spark, folder)
-    origin = ["file_id", "file_path", "line_no"]
+    records = compute_once(read_records(warehouse.spark, folder), reason=reason)
+    origin, sound = ["file_id", "file_path", "line_no"], F.col("reason").isNull()
     typed = [F.col(name).try_cast("bigint" if name in MEASURES else "string") for name in FILE_COLUMNS]
     tables = {
-        INGESTED: records.where(reason.isNull()).select(*origin, *typed),
-        REJECTED_LINES: records.where(reason.isNotNull()).select(*origin, reason.alias("reason"), "line"),
+        INGESTED: records.where(sound).select(*origin, *typed),
+        REJECTED_LINES: records.where(~sound).select(*origin, "reason", "line"),
     }
     return warehouse.replace_all(tables)[INGESTED]
 

@@ -42,6 +42,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that has the SQL settings of `spark`, except for these."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+        other.conf.set(name, value)
+    return other
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""

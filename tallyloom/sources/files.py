@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from fnmatch import fnmatch
 from functools import cached_property
 from urllib.parse import quote
@@ -27,7 +27,7 @@ def _open(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(folder, safe="/:@"))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The path and size of every file under the folder that Spark doesn't take for hidden."""
     qualified = Folders(spark, folder).qualified(folder)
     file_system, root = _open(qualified)
@@ -38,24 +38,18 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {qualified + name: size for name, size in sizes.items() if not re.search("/[_.]", name)}
 
 
-def tasks_for(spark: SparkSession, sizes: Mapping[str, int], task_bytes: int = 128 << 20) -> int:
-    """How many tasks suit these files. Spark counts a file as 4 MB at least, which makes too many for uploads."""
-    return max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // task_bytes)
-
-
 def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, task_bytes: int) -> DataFrame:
     """The `path` and `content` of each matching file, dealt evenly to tasks for decoding that costs far more.
 
     On its own, Spark gives the largest files all to one task, and passes over empty files in silence.
     """
-    sizes = file_sizes(spark, folder)
+    sizes = _file_sizes(spark, folder)
     empty = [(path, b"") for path, size in sizes.items() if not size and fnmatch(path.rpartition("/")[2], pattern)]
     return (
         spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
         .select("path", "content")
-        .coalesce(tasks_for(spark, sizes))
         .union(table_from_values(spark, empty, "path string, content binary"))
-        .repartition(tasks_for(spark, sizes, task_bytes), "path")
+        .repartition(max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // task_bytes), "path")
     )
 
 

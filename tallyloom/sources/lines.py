@@ -13,8 +13,10 @@ from tallyloom.functions.names import ColumnLike, col
 from tallyloom.functions.text import concat, empty_to_null, split
 from tallyloom.operators.ordering import rank_first_per_group
 from tallyloom.operators.skew import lookup_join
-from tallyloom.runtime import checkpoint, stage
-from tallyloom.sources.files import file_sizes, tasks_for
+from tallyloom.runtime import checkpoint, scratch_folder, session_with
+
+# Spark counts every file as 4 MB at least, which makes far too many tasks of a folder of small uploads.
+FILE_OPENING_BYTES = 4 << 10
 
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
@@ -29,17 +31,7 @@ def read_lines(
     its split plus the lengths of the file's earlier splits. `per_file` adds columns that depend only on
     `file_path` and `first_line`, without computing them for every line.
     """
-    text, per_file = F.col("value"), dict(per_file or {})
-    scanned = stage(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-        .select(
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("stamp"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
-        )
-        .coalesce(tasks_for(spark, file_sizes(spark, folder)))
-    )
+    scanned, per_file = _stamped_lines(spark, folder, pattern), dict(per_file or {})
     so_far = Window.partitionBy("file_path").orderBy("split")
     splits = (
         scanned.groupBy("file_path", "split")
@@ -57,6 +49,19 @@ def read_lines(
     )
 
 
+def _stamped_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    reader = session_with(spark, {"spark.sql.files.openCostInBytes": str(FILE_OPENING_BYTES)}).read
+    text, stored = F.col("value"), scratch_folder(spark, "lines")
+    stamped = reader.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("stamp"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+    )
+    stamped.write.parquet(stored)
+    return spark.read.schema(stamped.schema).parquet(stored)
+
+
 def split_fields(line: ColumnLike, separator: str) -> Column:
     """The untrimmed fields of a line, however many it has. A quote that wraps no whole field is plain text."""
     mark = rf"\x{{{ord(separator):x}}}"

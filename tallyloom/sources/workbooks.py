@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import checkpoint
 from tallyloom.sources.files import DraftWriter, read_whole_files, safe_file_name
 from tallyloom.sources.folders import Folders
-from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, pack_sheet, row_xml
+from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, header_xml, pack_sheet, row_xml
 
 DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
 DECODED_BYTES_PER_TASK = 16 << 20
@@ -101,17 +102,18 @@ def write_workbooks(
         # The digest tells apart the names that cleaning or a case-blind file system would merge.
         digest = F.left(F.sha2(F.to_json(F.array(col(by))), 256), F.lit(24))
         stem = safe_file_name(F.concat_ws(" ", F.lit("rows"), F.left(col(by).cast("string"), F.lit(16)), digest))
-    sheet_key = [*group, "__no"]
     sheets = (
         nan_to_null(placed)
         .withColumn("__no", F.floor(F.col("__place") / rows_per_sheet) + 1)
-        .repartition(max(spark.sparkContext.defaultParallelism, row_count // WRITTEN_ROWS_PER_TASK), *cols(sheet_key))
+        .withColumn("__sheet", F.concat_ws(":", *cols(group), "__no"))
+        .repartition(max(spark.sparkContext.defaultParallelism, row_count // WRITTEN_ROWS_PER_TASK), "__sheet")
     )
-    file_name = F.format_string("%s-%06d.xlsx", stem, "__no")
+    file_name = F.format_string("%s-%06d.xlsx", stem, "__no").alias("file_name")
+    entry = F.struct(*cols(group), F.col("__no").alias("workbook_no"), file_name)
     with folders.publishing(folder) as draft:
-        written = _write_sheets(sheets, sheet_key, order, listed(columns or df.columns), file_name, DraftWriter(draft))
-        file_path = concat(folders.qualified(folder), "/", F.col("__file")).alias("file_path")
-        manifest = written.select(*cols(group), F.col("__no").alias("workbook_no"), file_path, "row_count")
+        written = _write_sheets(sheets, order, listed(columns or df.columns), entry, DraftWriter(draft))
+        file_path = concat(folders.qualified(folder), "/", F.col("file_name")).alias("file_path")
+        manifest = written.select(*cols(group), "workbook_no", file_path, "row_count")
         manifest.write.parquet(f"{draft}/_manifest")
     return spark.read.schema(manifest.schema).parquet(f"{folder}/_manifest/*.parquet")
 
@@ -131,31 +133,29 @@ def _place_within_groups(df: DataFrame, by: str, order: list[str], rows_per_shee
 
 
 def _write_sheets(
-    rows: DataFrame, sheet_key: list[str], order: list[str], header: list[str], file_name: Column, writer: DraftWriter
+    rows: DataFrame, order: list[str], header: list[str], entry: Column, writer: DraftWriter
 ) -> DataFrame:
-    """Write a workbook per sheet key, and give a row for each with that key, its `__file` and its `row_count`."""
-    sheet = Window.partitionBy(*cols(sheet_key)).orderBy(*cols(order))
+    """Write a workbook per `__sheet` under its entry's `file_name`. Gives each entry's fields and `row_count`."""
+    sheet = Window.partitionBy("__sheet").orderBy(*cols(order))
     texts = [name for name, kind in rows.dtypes if name in header and kind == "string"]
     # A cell's markup takes under 100 bytes, and escaping at most 7 for each byte of its text.
     most_bytes = 100 * len(header) + 7 * F.octet_length(F.concat_ws("", *cols(texts))).cast("bigint")
     large = F.sum(most_bytes).over(sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 2e9
 
     on_top = F.col("__row") == 1
-    title_row = row_xml(F.lit(1), [(F.lit(name), StringType()) for name in header])
+    title_row = F.when(on_top, header_xml(header))
     data_row = row_xml(F.col("__row") + 1, [(col(name), rows.schema[name].dataType) for name in header])
     xml = (
         rows.withColumns({"__row": F.row_number().over(sheet), "__large": large})
-        .sortWithinPartitions(*cols(sheet_key + order))
-        .withColumn("__xml", F.concat_ws("", F.when(on_top, title_row), data_row))
-        .select("__xml", F.when(on_top, file_name), "__large", *cols(sheet_key))
+        .sortWithinPartitions("__sheet", *cols(order))
+        .select("__sheet", F.concat_ws("", title_row, data_row), F.when(on_top, entry), "__large")
     )
 
     def write(sorted_rows: Rows) -> Iterator[tuple[Any, ...]]:
-        for key, sheet_rows in groupby(sorted_rows, lambda row: row[3:]):
-            top, name, is_large, *_ = next(sheet_rows)
-            content, row_count = pack_sheet(chain([top], (row[0] for row in sheet_rows)), large=is_large)
-            writer.write(name, content)
-            yield *key, name, row_count
-
-    listing = rows.select(*cols(sheet_key)).schema.toNullable()
-    return map_rows(xml, write, listing.add("__file", StringType()).add("row_count", LongType()))
+        for _, sheet_rows in groupby(sorted_rows, itemgetter(0)):
+            _, top, fields, is_large = next(sheet_rows)
+            content, row_count = pack_sheet(chain([top], map(itemgetter(1), sheet_rows)), large=is_large)
+            writer.write(fields["file_name"], content)
+            yield *fields.values(), row_count
+
+    return map_rows(xml, write, rows.select(entry).schema[0].dataType.toNullable().add("row_count", LongType()))

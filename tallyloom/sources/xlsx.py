@@ -18,7 +18,7 @@ from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from tallyloom.functions.text import concat
 
@@ -72,6 +72,13 @@ _SPELLED = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
+def header_xml(names: Sequence[str]) -> Column:
+    """The XML of a sheet's first row."""
+    openings = F.lit([f'<c r="{_column_letters(column_no)}1' for column_no in range(1, len(names) + 1)])
+    cells = F.zip_with(openings, F.lit(list(names)), lambda start, name: concat(start, _cell_body(name, StringType())))
+    return concat('<row r="1">', F.array_join(cells, ""), "</row>")
+
+
 def row_xml(number: Column, values: Sequence[tuple[Column, DataType]]) -> Column:
     """The XML of the sheet row with this number. Numbers and booleans are typed, and null leaves a cell out."""
     cells = [
