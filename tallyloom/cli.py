@@ -51,6 +51,11 @@ def feedback_workbooks(spark: SparkSession, args: Namespace) -> None:
     star.load_star_from_workbooks(args.folder, Warehouse(spark, args.target))
 
 
+def feedback_declare(spark: SparkSession, args: Namespace) -> None:
+    """Put a loaded feedback star into Spark's catalog."""
+    star.declare_star(Warehouse(spark, args.target), args.database)
+
+
 def feedback_report(spark: SparkSession, args: Namespace) -> None:
     """Write the seven reports of a loaded feedback star."""
     feedback_reports.write_reports(Warehouse(spark, args.target), source=args.source, period=args.period)
@@ -159,6 +164,7 @@ def build_parser() -> ArgumentParser:
     posts.add_argument("--label", action="store_true", help="predict the sentiment of unlabelled posts first")
     command(feedback_sql, "--sql", "--into")
     command(feedback_workbooks, "--folder")
+    command(feedback_declare, "--database")
     report = command(feedback_report)
     report.add_argument("--source", default=OFFICIAL_FORUM, help="the site of the market matrix")
     report.add_argument("--period", default=FOCUS_PERIOD, help="the period of the complaint breakdown")

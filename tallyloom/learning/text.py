@@ -52,7 +52,8 @@ def label_texts(
     The model is naive Bayes over words and, with `pairs`, neighbouring word pairs, which catch negation. It needs
     no iterations: one count picks and weighs the terms that tell the classes apart. For a two-valued label,
     `yes_no` names the values: rows then also get the `probability` of the first, which is predicted above 0.5.
-    The text itself isn't returned.
+    The model's size is fixed, so only the MOST_CLASSES commonest labels are ever suggested. The text itself isn't
+    returned.
     """
     texts = df.where(col(text).isNotNull()).select(*cols(other_columns(df, text)), words(text).alias("__words"))
     terms = F.array_distinct(F.concat("__words", word_pairs("__words")) if pairs else "__words")
@@ -77,19 +78,18 @@ def label_texts(
 def _score(rows: DataFrame, label: str) -> tuple[list[Any], DataFrame]:
     """The train rows' classes, and all rows with each class's chance and the index of the best."""
     train = rows.where(F.col("split_name") == "train")
-    sizes = train.groupBy(col(label)).agg(F.count("*"), F.sum(F.size("__terms"))).take(MOST_CLASSES + 1)
-    if len(sizes) > MOST_CLASSES:
-        raise ValueError(f"{label} has more than {MOST_CLASSES} different values, too many to be classes")
+    per_class = train.groupBy(col(label)).agg(F.count("*").alias("__rows"), F.sum(F.size("__terms")))
+    sizes = per_class.orderBy(F.desc("__rows"), col(label)).take(MOST_CLASSES)
     if not sizes:
         return [], rows.withColumn("__best", F.lit(0))
     classes, class_rows, class_terms = map(list, zip(*sorted(sizes)))
 
     # No text has the empty term, so without a telling term the model answers with the class sizes.
     indexed = train.select((F.array_position(F.lit(classes), col(label)) - 1).alias("class"), "__terms")
-    uses = _telling_terms(indexed, class_terms) or {"": {}}
+    uses = _telling_terms(indexed.where(F.col("class") >= 0), class_terms) or {"": {}}
     # Naive Bayes sees only each class's totals. Its mean text, weighted by its rows, spares another pass.
     mean_texts = [
-        (index, weight, [per_class.get(index, 0) / weight for per_class in uses.values()])
+        (index, weight, [counts.get(index, 0) / weight for counts in uses.values()])
         for index, weight in enumerate(class_rows)
     ]
     summary = table_from_values(rows.sparkSession, mean_texts, "label int, weight bigint, uses array<double>")

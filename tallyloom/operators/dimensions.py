@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.names import Names, col, cols, listed
 from tallyloom.functions.text import tokens
@@ -18,8 +19,11 @@ from tallyloom.runtime import checkpoint, concurrently
 def explode_tokens(
     df: DataFrame, column: str, name: str, *, separator: str = ";", distinct: bool = False
 ) -> DataFrame:
-    """Replace a delimited list with one row per stripped token, or per different one. Null gives no rows."""
-    items = tokens(column, separator)
+    """Replace a delimited list with one row per stripped token, or per different one. Null gives no rows.
+
+    The column may also be an array of tokens already, which spares splitting it for each of several uses.
+    """
+    items = col(column) if isinstance(df.schema[column].dataType, ArrayType) else tokens(column, separator)
     exploded = df.withColumn(column, F.explode(F.array_distinct(items) if distinct else items))
     return exploded.withColumnRenamed(column, name)
 

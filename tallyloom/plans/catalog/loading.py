@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import tokens
 from tallyloom.operators.constraints import first_per_key, rejected_by_key, require_keys
 from tallyloom.operators.dimensions import build_bridge, build_token_dimension
 from tallyloom.plans.catalog.feeds import match_feeds
@@ -47,13 +48,13 @@ def append_delivery(catalog: DataFrame, usage: DataFrame, star: GameStar, *, loa
     Each table takes a `load_no` once, so the same call finishes a stopped load and is harmless after that.
     """
     tag = str(load_no)
-    earlier = {name: star.warehouse.read(name).where(append_tag() != tag) for name in TABLES}
+    # Genres that a stopped attempt stored keep their ids. Its other rows are set aside and worked out again.
+    earlier = {name: star.warehouse.read(name, without=None if name == "dim_genre" else tag) for name in TABLES}
     known = earlier["dim_game"].select("appid")
-    with staged(match_feeds(catalog, usage).join(known, "appid", "left_anti")) as games:
+    accepted = match_feeds(catalog, usage).join(known, "appid", "left_anti")
+    with staged(accepted.withColumn("genres", tokens("genres"))) as games:
         if star.warehouse.has_append("dim_game", tag) and not _all_stored(games, star):
             raise ValueError(f"load {load_no} was another delivery; give this one a new number")
-        # Genres that a stopped attempt stored keep their ids.
-        earlier["dim_genre"] = star.warehouse.read("dim_genre")
         new = star_rows(games, earlier["dim_genre"])
         require_keys({name: earlier[name].unionByName(rows) for name, rows in new.items()}, star.keys())
 

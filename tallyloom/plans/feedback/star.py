@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import Names
 from tallyloom.operators.columns import rename_columns
+from tallyloom.operators.constraints import Keys
 from tallyloom.operators.dimensions import build_dimensions, dimension_lookups, split_text_table
 from tallyloom.operators.numbering import number_rows
 from tallyloom.plans.feedback.posts import FIELDS, HEADER_KEYWORDS, SENTIMENT_NAMES, bind_fields, sentiment_id
 from tallyloom.runtime import checkpoint_all, staged
+from tallyloom.sources.catalog_tables import TableDefinition, create_database, declare_table, qualified_name
 from tallyloom.sources.files import with_file_id
 from tallyloom.sources.tables import table_from_values
 from tallyloom.sources.warehouse import Warehouse
@@ -54,6 +56,17 @@ def load_star(sheet: DataFrame, warehouse: Warehouse, order: Names = "row_no") -
     warehouse.replace_all(build_star(sheet, order))
 
 
+def declare_star(warehouse: Warehouse, database: str) -> None:
+    """Point Spark's catalog at the stored star and record its keys, for SQL users. Repeat this after each load."""
+    keys = {f"d_{role}": Keys(f"{role}_id", unique=(f"{role}_name",)) for role in ROLES}
+    keys[TEXTS] = Keys("post_id")
+    keys[FACT] = Keys("feedback_id", foreign={parent_keys.primary: name for name, parent_keys in keys.items()})
+    create_database(warehouse.spark, database, warehouse.location)
+    for name in STAR_TABLES:
+        definition = TableDefinition(warehouse.read(name).schema.toDDL(), keys[name])
+        declare_table(warehouse.spark, qualified_name(database, name), definition, warehouse.folder(name))
+
+
 def ingest_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
     """Store the posts of a folder of workbooks, with the file and sheet row of each, and return them.
 

@@ -69,9 +69,10 @@ class Warehouse:
         version = self.folder(name)
         return 1 - self._folders.count_files(f"{version}/base") / self._folders.count_files(version)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later writes don't change the returned DataFrame."""
-        return self._scan(self.folder(name))
+    def read(self, name: str, *, without: str | None = None) -> DataFrame:
+        """The table as it is now, optionally `without` the append of one tag. Later writes don't change it."""
+        table = self._scan(self.folder(name))
+        return table.where(append_tag() != without) if without and self.has_append(name, without) else table
 
     def read_base_and_appends(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the last `replace`, and those appended since, if any."""

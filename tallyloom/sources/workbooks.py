@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyloom.functions.names import Names, col, cols, first_containing, listed
 from tallyloom.functions.text import concat
@@ -17,7 +17,7 @@ from tallyloom.operators.apply import Rows, expand_rows, map_rows
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.numbering import number_rows, running_total
 from tallyloom.operators.skew import lookup_join
-from tallyloom.runtime import checkpoint
+from tallyloom.runtime import checkpoint, stage
 from tallyloom.sources.files import DraftWriter, read_whole_files, safe_file_name
 from tallyloom.sources.folders import Folders
 from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, header_xml, pack_sheet, row_xml
@@ -26,6 +26,12 @@ DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
 DECODED_BYTES_PER_TASK = 16 << 20
 WRITTEN_ROWS_PER_TASK = 100_000
 
+_TYPE_FORMS = {
+    "boolean": "true|false",
+    "bigint": "0|-?[1-9][0-9]{0,17}",
+    "double": r"-?(0|[1-9][0-9]{0,15})(\.[0-9]+)?([Ee][+-]?[0-9]+)?",
+}
+
 
 def scan_workbooks(
     spark: SparkSession, folder: str, fields: Mapping[str, Names] | list[str], *, pattern: str = "*"
@@ -55,24 +61,53 @@ def scan_workbooks(
             problem = f"unreadable: {type(error).__name__}: {error}"
         return [(path, None, problem, *[None] * len(fields))]
 
-    schema = DataType.fromDDL("file_path string, sheet_row bigint, problem string")
+    schema = StructType.fromDDL("file_path string, sheet_row bigint, problem string")
     for field in fields:
         schema.add(field, StringType())
     return expand_rows(read_whole_files(spark, folder, pattern, task_bytes=DECODED_BYTES_PER_TASK), decode, schema)
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: str, *, pattern: str = "*.xlsx") -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, folder: str, schema: str | None = None, *, pattern: str = "*.xlsx"
+) -> DataFrame:
     """Workbooks whose headers are the schema's names as one typed table, with `file_path` and `sheet_row`.
 
-    A bad file fails the job; use `scan_workbooks` to set such files aside instead.
+    Without a schema, the first file's headers are the columns and each gets the narrowest type that fits all its
+    cells, which means storing the cells once. A bad file fails the job; `scan_workbooks` sets such files aside.
     """
-    struct = DataType.fromDDL(schema)
+    declared = None if schema is None else StructType.fromDDL(schema)
+    names = _first_header(spark, folder, pattern) if declared is None else declared.names
     failure = F.raise_error(concat(F.col("file_path"), ": ", F.col("problem")))
-    return (
-        scan_workbooks(spark, folder, struct.names, pattern=pattern)
-        .where(F.when(F.col("problem").isNull(), True).otherwise(failure))
-        .select("file_path", "sheet_row", *[col(field.name).cast(field.dataType) for field in struct])
-    )
+    cells = scan_workbooks(spark, folder, names, pattern=pattern)
+    cells = cells.where(F.when(F.col("problem").isNull(), True).otherwise(failure))
+    if declared is None:
+        cells = stage(cells)
+        types = cells.agg(*map(_narrowest_type, cols(names))).first()
+    else:
+        types = [field.dataType for field in declared]
+    return cells.select("file_path", "sheet_row", *[col(name).cast(kind) for name, kind in zip(names, types)])
+
+
+def _first_header(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    first_path = files.agg(F.min("_metadata.file_path")).first()[0]
+
+    def header(content: bytes) -> Rows:
+        sheet = FirstSheet(content)
+        _, cells = next(sheet.rows(), (0, {}))
+        return zip(filter(None, map(sheet.text, cells.values())))
+
+    first = files.where(F.col("_metadata.file_path") == first_path).select("content")
+    names = [name for (name,) in expand_rows(first, header, StructType.fromDDL("name string")).collect()]
+    if not names:
+        raise ValueError(f"no header row to take the columns from in {first_path or folder}")
+    return list(dict.fromkeys(names))
+
+
+def _narrowest_type(text: Column) -> Column:
+    """Aggregate: the name of the first type that all the column's texts spell a value of."""
+    fitting = [F.when(F.every(text.rlike(rf"\A({form})\z")), kind) for kind, form in _TYPE_FORMS.items()]
+    return F.coalesce(*fitting, F.lit("string"))
 
 
 def write_workbooks(

@@ -31,6 +31,14 @@ def test_labelling_works_with_one_class_or_none(table, label, expected):
     assert result.accuracy is None
 
 
+def test_every_row_is_labelled_when_there_are_too_many_classes(table, monkeypatch):
+    monkeypatch.setattr("tallyloom.learning.text.MOST_CLASSES", 2)
+    texts = [(5 * at + 1, f"word{label}", label) for at, label in enumerate([7] * 9 + [8] * 9 + [1, 2, 3])]
+    predictions = label_texts(table(TEXTS, *texts), "text", "label", "id").predictions
+    assert predictions.count() == 21 and set(column(predictions, "predicted")) == {7, 8}
+    assert predictions.where("predicted = label").count() == 18
+
+
 @pytest.mark.parametrize("always", [[], ["everywhere"]])
 def test_ridge_equals_the_closed_form(table, always):
     chance, tags = random.Random(3), ["", "a", "b", "c", *always]

@@ -1,11 +1,16 @@
+import io
 import random
 import unicodedata
+import zipfile
+from itertools import count
+from string import ascii_uppercase
+from xml.dom import minidom
 
 import pytest
 
 from tallyloom.plans.feedback import complaints, queries, reports, star, views
 from tallyloom.plans.feedback.labelling import complete_sentiment
-from tallyloom.plans.feedback.posts import POSTS, clean_posts
+from tallyloom.plans.feedback.posts import HEADER_KEYWORDS, POSTS, SENTIMENT_CODES, UPLOADED_WORKBOOKS, clean_posts
 from tallyloom.plans.feedback.themes import discover_themes
 from tallyloom.plans.recipes.storage import workbook_ingest
 from tests.plans.listing import SQL
@@ -67,13 +72,49 @@ def test_workbooks_load_in_file_order_and_bad_ones_are_set_aside(warehouse, tmp_
     assert rejected.keys() == {11, 12} and rejected[11] == "no header for post_url"
 
 
+def posts_in(content: bytes) -> list[tuple]:
+    """The sheet row and seven fields of each post in a plain workbook, read without the library."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def elements(member, tag):
+        present = f"xl/{member}" in archive.namelist()
+        return minidom.parseString(archive.read(f"xl/{member}")).getElementsByTagName(tag) if present else []
+
+    def text(node):
+        return getattr(node, "data", None) or "".join(map(text, node.childNodes))
+
+    def value(cell):
+        spellings = {"s": strings, "b": ["false", "true"]}.get(cell.getAttribute("t"))
+        return spellings[int(text(cell))] if spellings else text(cell)
+
+    strings = [text(item) for item in elements("sharedStrings.xml", "si")]
+    links = {link.getAttribute("Id"): link for link in elements("_rels/workbook.xml.rels", "Relationship")}
+    member = links[elements("workbook.xml", "sheet")[0].getAttribute("r:id")].getAttribute("Target")
+    grid = {cell.getAttribute("r"): value(cell) for cell in elements(member, "c")}
+    bound = [
+        [letter for letter in ascii_uppercase if any(word in grid.get(f"{letter}1", "") for word in words)]
+        for words in HEADER_KEYWORDS.values()
+    ]
+    numbers = sorted({int(place[1:]) for place in grid} - {1}) if all(bound) else []
+    return [(number, *[grid.get(f"{letters[0]}{number}") or None for letters in bound]) for number in numbers]
+
+
 def test_the_sample_workbooks_reach_the_star_whole(spark):
-    folder = data_folder("sf0.01")
-    posts = rows(queries.feedback_workbook_ingest(spark, folder), "file_id", "sheet_row", "period_label", "post_title")
-    period_ids = {period: at for at, period in enumerate(sorted({period for _, _, period, _ in posts} - {None}), 1)}
-    expected = [(at, period_ids.get(period), title or "") for at, (*_, period, title) in enumerate(posts, 1)]
-    assert rows(queries.feedback_workbooks_to_star(spark, folder), "feedback_id", "period_id", "title") == expected
-    assert sum(column(workbook_ingest(spark, folder), "posts")) == len(posts) > 0
+    folder = data_folder("sf0.1")
+    uploads = rows(UPLOADED_WORKBOOKS.read(spark, folder))
+    posts = [(file_id, *fields) for file_id, _, content in uploads for fields in posts_in(content)]
+    assert posts and rows(queries.feedback_workbook_ingest(spark, folder)) == posts
+    assert sum(column(workbook_ingest(spark, folder), "posts")) == len(posts)
+
+    def ids(labels):
+        return map({label: at for at, label in enumerate(sorted(set(labels) - {None}), 1)}.get, labels)
+
+    _, _, periods, regions, sources, kinds, flags, titles, urls = zip(*posts)
+    keys = ids(periods), ids(regions), ids(sources), map(SENTIMENT_CODES.get, flags), ids(kinds)
+    texts = [[text or "" for text in field] for field in (titles, urls)]
+    assert rows(queries.feedback_workbooks_to_star(spark, folder)) == list(zip(count(1), count(3000), *keys, *texts))
 
 
 def test_the_written_reports_equal_those_from_the_flat_sheet(spark, table, warehouse):

@@ -81,6 +81,16 @@ def test_any_text_and_number_survives_export(spark, table, tmp_path):
     assert rows(back, "id", "text", "x", "ok") == [(0, "nan", None, None), *records]
 
 
+def test_columns_and_types_can_be_inferred(spark, tmp_path):
+    header = ["키", "rate", "ok", "code", "unused"]
+    (tmp_path / "a b.xlsx").write_bytes(workbook(header, (197, 1, True, "007")))
+    (tmp_path / "b.xlsx").write_bytes(workbook(["extra", *header], ("x", None, "2.5", False, 8)))
+    df = workbooks.read_workbooks(spark, str(tmp_path)).drop("file_path", "sheet_row")
+    assert df.dtypes == list(zip(header, ["bigint", "double", "boolean", "string", "string"]))
+    assert rows(df) == [(197, 1.0, True, "007", None), (None, 2.5, False, "8", None)]
+    assert workbooks.read_workbooks(spark, str(tmp_path / "b.xlsx")).columns[2] == "extra"
+
+
 def test_large_groups_fill_as_few_workbooks_as_hold_them(spark, table, tmp_path):
     groups = ["big"] * 7 + ["full"] * 3 + ["BIG", "../b/g", "", "." * 300] + [None] * 4
     df = table("id int, g string", *enumerate(groups)).repartition(4)

@@ -1,6 +1,9 @@
 import pytest
 
 from tallyloom.cli import main
+from tallyloom.operators.constraints import require_keys
+from tallyloom.plans.feedback.star import STAR_TABLES
+from tallyloom.sources.catalog_tables import recorded_keys
 from tests.support import data_folder, rows
 
 
@@ -12,7 +15,7 @@ def run(warehouse):
     return command
 
 
-def test_feedback_commands(run, warehouse):
+def test_feedback_commands(run, warehouse, spark):
     run("feedback-load", "--clean", "--label")
     run("feedback-report", "--period", "no such period", data=False)
     assert warehouse.read("negative_type_breakdown").isEmpty() and not warehouse.read("post_volume_trend").isEmpty()
@@ -20,6 +23,11 @@ def test_feedback_commands(run, warehouse):
     run("feedback-sql", "--sql", question, "--into", "answer", data=False)
     assert rows(warehouse.read("answer")) == [(0,)]
 
+    run("feedback-declare", "--database", "community", data=False)
+    tables = {name: spark.table(f"community.{name}") for name in STAR_TABLES}
+    assert not any(table.isEmpty() for table in tables.values())
+    require_keys(tables, {name: recorded_keys(spark, f"community.{name}") for name in tables})
+
 
 def test_catalog_commands(run, warehouse, spark, capsys):
     run("catalog-load", "--database", "shop")
