@@ -41,9 +41,7 @@ def select_columns(df: DataFrame, names: Names) -> DataFrame:
     return df.select(*cols(require_columns(df, names)))
 
 
-def select_column_positions(
-    df: DataFrame, positions: int | slice | Sequence[int], *, key: Names = ()
-) -> DataFrame:
+def select_column_positions(df: DataFrame, positions: int | slice | Sequence[int], *, key: Names = ()) -> DataFrame:
     """The key columns and the other columns at `positions`, which count from 0 or, negative, from the end."""
     names = other_columns(df, key)
     chosen = names[positions] if isinstance(positions, (int, slice)) else [names[at] for at in positions]

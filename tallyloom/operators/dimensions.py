@@ -16,9 +16,7 @@ from tallyloom.operators.skew import fits_broadcast, lookup_join
 from tallyloom.runtime import checkpoint, concurrently
 
 
-def explode_tokens(
-    df: DataFrame, column: str, name: str, *, separator: str = ";", distinct: bool = False
-) -> DataFrame:
+def explode_tokens(df: DataFrame, column: str, name: str, *, separator: str = ";", distinct: bool = False) -> DataFrame:
     """Replace a delimited list with one row per stripped token, or per different one. Null gives no rows.
 
     The column may also be an array of tokens already, which spares splitting it for each of several uses.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyloom.functions.formats import plain_text
-from tallyloom.functions.names import Names, col, cols, listed, quoted
+from tallyloom.functions.names import Names, col, cols, listed
 from tallyloom.operators.columns import drop_columns, floating_columns, other_columns, require_columns
 
 How = Literal["any", "all"]
@@ -51,9 +53,11 @@ def fill_from_column(df: DataFrame, column: str, fallback: str, *, name: str | N
 
 
 def drop_missing_rows(df: DataFrame, columns: Names | None = None, *, how: How = "any") -> DataFrame:
-    """Drop rows in which any, or all, of the columns are missing."""
+    """Drop rows in which any, or all, of the columns are missing. Unlike `dropna`, this reaches the scan."""
     tested = df.columns if columns is None else require_columns(df, columns)
-    return df.dropna(how=how, subset=[quoted(name) for name in tested])
+    floating = floating_columns(df)
+    filled = [(F.nanvl(col(name), F.lit(None)) if name in floating else col(name)).isNotNull() for name in tested]
+    return df.where(reduce({"any": operator.and_, "all": operator.or_}[how], filled, F.lit(how == "any")))
 
 
 @dataclass(frozen=True)

@@ -27,12 +27,10 @@ PROBES_PER_RANGE = 32
 _RANGE, _CUT = "__range", "__cut"
 
 
-def number_rows(
-    df: DataFrame, order: Order, name: str, *, start: int = 0, rows: int | None = None
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, name: str, *, start: int = 0, rows: int | None = None) -> DataFrame:
     """Add a leading column that counts the rows from `start` in the given order.
 
-    The order should tell all rows apart and `df` must be deterministic. Up to three small jobs run at once
+    The order should tell all rows apart and `df` must be deterministic. Up to three small jobs run right away
     over the order's columns; passing the table's length as `rows` saves one of them.
     """
     return _accumulate(df, order, None, name, start - 1, rows)
@@ -43,9 +41,7 @@ def number_summary(df: DataFrame, order: Order, name: str, *, start: int = 1) ->
     return number_rows(checkpoint(df), order, name, start=start)
 
 
-def running_total(
-    df: DataFrame, order: Order, count: str, name: str, *, rows: int | None = None
-) -> DataFrame:
+def running_total(df: DataFrame, order: Order, count: str, name: str, *, rows: int | None = None) -> DataFrame:
     """Add a leading column with the total of the filled integer column `count` up to and including a row."""
     return _accumulate(df, order, col(count), name, 0, rows)
 
@@ -62,7 +58,7 @@ def _accumulate(
     levels = {f"__level{depth}": key for depth, key in enumerate(sort_keys(df, order))}
     keys = [SortKey(level, key.descending) for level, key in levels.items()]
     keyed = df.withColumns({level: col(key.value) for level, key in levels.items()})
-    window = Window.orderBy(*[key.forwards() for key in keys])
+    window = Window.orderBy(*[key.forwards() for key in levels.values()])
     shift = F.lit(initial).cast("bigint")
 
     cuts = _cut_points(keyed.select(*levels), keys, df.count() if rows is None else rows)
@@ -101,8 +97,8 @@ def _cut_points(levels: DataFrame, keys: list[SortKey], rows: int) -> list[str]:
 def _with_range(keyed: DataFrame, keys: list[SortKey], cuts: list[str]) -> DataFrame:
     """Add the number of cut points that precede each row, found by halving.
 
-    Each step is a projection that settles one bit, and holds only the cut points that it can reach, so the plan
-    contains every cut point once.
+    Each step is a projection that settles one bit, and holds only the cut points that it can reach, which keeps
+    the plan small.
     """
     cut_type = ArrayType(keyed.select(*[key.value for key in keys]).schema)
     keyed = keyed.withColumn(_RANGE, F.lit(0))

@@ -90,9 +90,7 @@ def bottom_k(df: DataFrame, measure: ColumnLike, count: int, *, ties: ColumnLike
     return rank_first(df, [measure, ties], count)
 
 
-def rank_first_per_group(
-    df: DataFrame, by: Names, order: Order, count: int, *, name: str = "rank_no"
-) -> DataFrame:
+def rank_first_per_group(df: DataFrame, by: Names, order: Order, count: int, *, name: str = "rank_no") -> DataFrame:
     """The first rows of every group, ranked from 1.
 
     Spark applies the limit before the shuffle as well, for counts up to its window group limit threshold

@@ -37,7 +37,7 @@ def slice_by_key(df: DataFrame, key: str, first: Any, last: Any, *, order: str)
     """The rows from the first labelled `first` to the first labelled `last`, both included.
 
     Labels are never compared as text. There are no rows if either is absent or they are out of order. The
-    two ends are looked up at once, so that the returned plan can skip files by the order column.
+    two ends are looked up right away, so that the returned plan can skip files by the order column.
     """
     ends = [F.min(F.when(col(key) == label, col(order))) for label in (first, last)]
     start, stop = df.where(col(key).isin(first, last)).agg(*ends).first()

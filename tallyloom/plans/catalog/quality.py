@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.predicates import holds
-from tallyloom.operators.constraints import check_foreign_key, check_unique_key, first_per_key, key_counts
+from tallyloom.operators.constraints import check_foreign_key, first_per_key
+from tallyloom.operators.filters import tag_matches
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, USAGE
 
@@ -37,18 +38,33 @@ def reconcile_feeds(catalog: DataFrame, usage: DataFrame) -> DataFrame:
 
 
 def key_violations(catalog: DataFrame, additions: DataFrame, usage: DataFrame) -> DataFrame:
-    """Null and repeated appids in each feed, and additions that the catalog has `already_listed`."""
-    listed_again = key_counts(additions, "appid", "row_no").join(catalog.select("appid").distinct(), "appid")
-    breaches = [
-        (CATALOG.name, check_unique_key(catalog, "appid", "row_no")),
-        (USAGE.name, check_unique_key(usage, "appid", "row_no")),
-        (ADDITIONS.name, check_unique_key(additions, "appid", "row_no")),
-        (ADDITIONS.name, listed_again.withColumn("problem", F.lit("already_listed"))),
-    ]
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in breaches])
+    """Null and repeated appids in each feed, and additions that the catalog has `already_listed`, in one shuffle."""
+    feeds = {CATALOG.name: catalog, ADDITIONS.name: additions, USAGE.name: usage}
+    table, appid = F.col("table_name"), F.col("appid")
+
+    def tally(name: str) -> Column:
+        first = F.min(F.when(table == name, F.col("row_no"))).alias("first_row_no")
+        return F.struct(F.lit(name).alias("table_name"), F.count_if(table == name).alias("row_count"), first)
+
+    per_game = (
+        _stacked(feeds, "table_name", "row_no")
+        .groupBy(appid)
+        .agg(F.bool_or(table == CATALOG.name).alias("in_catalog"), F.array(*map(tally, feeds)).alias("tallies"))
+    )
+    problems = {
+        "null_key": appid.isNull(),
+        "repeated_key": appid.isNotNull() & (F.col("row_count") > 1),
+        "already_listed": appid.isNotNull() & (table == ADDITIONS.name) & F.col("in_catalog"),
+    }
+    counts = per_game.select(appid, "in_catalog", F.inline("tallies")).where(F.col("row_count") > 0)
+    return tag_matches(counts, problems, "problem").select(table, "problem", appid, "row_count", "first_row_no")
 
 
 def orphans(catalog: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """The appids of each child table that the catalog doesn't list, with their row counts."""
-    keys = [rows.select(F.lit(name).alias("child_table"), "appid") for name, rows in children.items()]
-    return check_foreign_key(reduce(DataFrame.union, keys), catalog, "appid", by="child_table")
+    return check_foreign_key(_stacked(children, "child_table"), catalog, "appid", by="child_table")
+
+
+def _stacked(tables: Mapping[str, DataFrame], label: str, *columns: str) -> DataFrame:
+    named = [rows.select(F.lit(name).alias(label), "appid", *columns) for name, rows in tables.items()]
+    return reduce(DataFrame.union, named)

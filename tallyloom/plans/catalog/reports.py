@@ -9,7 +9,7 @@ from tallyloom.functions.arithmetic import rescale, settled, smoothed_ratio
 from tallyloom.functions.formats import fixed_text
 from tallyloom.functions.text import concat
 from tallyloom.operators.ordering import bottom_k, top_k
-from tallyloom.plans.catalog.loading import load_star, stored_games
+from tallyloom.plans.catalog.loading import load_star
 from tallyloom.plans.catalog.schema import GameStar, row_counts
 from tallyloom.plans.catalog.views import liked_value_index, offer_views, value_score
 from tallyloom.runtime import checkpoint
@@ -66,7 +66,8 @@ def write_reports(star: GameStar, index: Column | None = None) -> DataFrame:
     """Offer the four views and replace the six report tables. Returns the row count of each of the ten."""
     views = offer_views(star, liked_value_index() if index is None else index)
     summary = checkpoint(views["view_genre_summary"])
-    with_genres = stored_games(star).join(star.warehouse.read("bridge_game_genre"), "appid", "left_semi")
+    games, playtimes, bridge = map(star.warehouse.read, ["dim_game", "fact_playtime", "bridge_game_genre"])
+    with_genres = games.join(playtimes, "appid").join(bridge.select("appid").distinct(), "appid", "left_semi")
     reports = star.warehouse.replace_all(
         {
             "genre_playtime_top15": most_played_genres(summary),

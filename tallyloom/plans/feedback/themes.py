@@ -12,7 +12,7 @@ Titles are too short for topic models, so a theme is a word or a word pair that
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arithmetic import percent
@@ -57,32 +57,29 @@ def discover_themes(posts: DataFrame, *, themes: int = 20, fewest_posts: int = 5
 
 
 def _term_profiles(titles: DataFrame) -> DataFrame:
-    """For each term: its posts, and the part of them taken by its most common neighbour and by its main type."""
+    """Each term's posts, its commonest neighbour's part of its uses, and its main type's part of its posts."""
     place, length = F.col("place"), F.size("words")
     is_pair = place >= length
     start = F.when(is_pair, place - length).otherwise(place)
-
-    def context(kind: str, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
-
-    contexts = F.array(
-        context("before", F.get("words", start - 1)),
-        context("after", F.get("words", start + 1 + is_pair.cast("int"))),
-        context("type", F.col("type_label")),
+    neighbours = F.create_map(
+        F.lit("before"), F.get("words", start - 1), F.lit("after"), F.get("words", start + 1 + is_pair.cast("int"))
     )
-    is_type, count = F.col("kind") == "type", F.col("count")
-    posts = F.sum(F.when(is_type, count))
-    main_type = F.max(F.when(is_type & F.col("value").isNotNull(), count).otherwise(0))
+    per_use = titles.select("words", F.posexplode("terms").alias("place", "theme"))
+    per_post = titles.select(F.explode(F.array_distinct("terms")), F.lit("type"), "type_label")
+
+    kind, count = F.col("key"), F.col("count")
+    uses, posts = (F.sum(F.when(kind == counted, count)) for counted in ("before", "type"))
+    main_neighbour = F.max(F.when(kind != "type", count))
+    main_type = F.max(F.when((kind == "type") & F.col("value").isNotNull(), count).otherwise(0))
     return (
-        titles.select("*", F.posexplode("terms").alias("place", "theme"))
-        .where(F.array_position("terms", F.col("theme")) == place + 1)
-        .select("theme", F.inline(contexts))
-        .groupBy("theme", "kind", "value")
+        per_use.select("theme", F.explode(neighbours))
+        .union(per_post)
+        .groupBy("theme", "key", "value")
         .count()
         .groupBy("theme")
         .agg(
             posts.alias("theme_posts"),
-            percent(F.max(F.when(~is_type, count)), posts).alias("main_neighbour_pct"),
+            percent(main_neighbour, uses).alias("main_neighbour_pct"),
             percent(main_type, posts).alias("main_type_pct"),
         )
     )

@@ -105,7 +105,8 @@ def parse_for_storing(payloads: DataFrame) -> DataFrame:
 
 def last_copies(reviews: DataFrame) -> DataFrame:
     """The newest copy of each review that has an id, whole. Fetches delivered twice make no difference."""
-    return keep_last(reviews.where(F.col("review_id").isNotNull()), REVIEW_KEY, COPY_ORDER)
+    # Spark sorts fastest by a leading column that tells rows apart, which a popular game's appid does not.
+    return keep_last(reviews.where(F.col("review_id").isNotNull()), ["review_id", "appid"], COPY_ORDER)
 
 
 def current_reviews(payloads: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:

@@ -22,6 +22,8 @@ from tallyloom.sources.files import DraftWriter, read_whole_files, safe_file_nam
 from tallyloom.sources.folders import Folders
 from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, header_xml, pack_sheet, row_xml
 
+Fields = Mapping[str, Names] | list[str]
+
 DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
 DECODED_BYTES_PER_TASK = 16 << 20
 WRITTEN_ROWS_PER_TASK = 100_000
@@ -34,13 +36,13 @@ _TYPE_FORMS = {
 
 
 def scan_workbooks(
-    spark: SparkSession, folder: str, fields: Mapping[str, Names] | list[str], *, pattern: str = "*"
+    spark: SparkSession, folder: str, fields: Fields, *, pattern: str = "*", strict: bool = False
 ) -> DataFrame:
     """The first sheet of every file in the folder: `file_path`, `sheet_row`, `problem` and the fields as text.
 
     Row 1 holds the headers, and each file binds the fields to its own. A list names exact headers; a mapping
     gives each field keywords, and the leftmost header that contains one wins. A file that is unreadable or
-    lacks a field gives a single row, which states the `problem`.
+    lacks a field gives a single row, which states the `problem`, or in `strict` mode fails the job.
     """
 
     def bind(headers: dict[str, str], field: str) -> str | None:
@@ -59,6 +61,8 @@ def scan_workbooks(
             problem = "no header for " + ", ".join(name for name, at in zip(fields, places) if at is None)
         except UNREADABLE as error:
             problem = f"unreadable: {type(error).__name__}: {error}"
+        if strict:
+            raise ValueError(f"{path}: {problem}")
         return [(path, None, problem, *[None] * len(fields))]
 
     schema = StructType.fromDDL("file_path string, sheet_row bigint, problem string")
@@ -77,9 +81,7 @@ def read_workbooks(
     """
     declared = None if schema is None else StructType.fromDDL(schema)
     names = _first_header(spark, folder, pattern) if declared is None else declared.names
-    failure = F.raise_error(concat(F.col("file_path"), ": ", F.col("problem")))
-    cells = scan_workbooks(spark, folder, names, pattern=pattern)
-    cells = cells.where(F.when(F.col("problem").isNull(), True).otherwise(failure))
+    cells = scan_workbooks(spark, folder, names, pattern=pattern, strict=True)
     if declared is None:
         cells = stage(cells)
         types = cells.agg(*map(_narrowest_type, cols(names))).first()

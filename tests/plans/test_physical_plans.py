@@ -45,6 +45,7 @@ def test_a_genre_ranking_shuffles_each_feed_once_and_reads_only_what_it_needs(pl
 def test_filters_reach_the_scan(plan):
     assert "GreaterThanOrEqual(height,185)" in plan("filter_rows")
     assert "EqualTo(source_label,공식포럼)" in plan("market_sentiment")
+    assert "IsNotNull(school)" in plan("roster_drop_missing_rows")
     assert "LessThanOrEqual(row_no," in plan("roster_slice_by_label")
 
 

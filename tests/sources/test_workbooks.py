@@ -143,4 +143,4 @@ def test_bad_files_are_named_or_fail_the_job(spark, tmp_path):
     problems = [problem.split(":")[0] for _, problem in rows(scanned.dropna(subset="problem"), "file_path", "problem")]
     assert problems == ["unreadable", "unreadable", "unreadable", "no header for title"]
     with pytest.raises(PySparkException, match="xlsx: "):
-        workbooks.read_workbooks(spark, str(tmp_path), "x int").collect()
+        workbooks.read_workbooks(spark, str(tmp_path), "x int").where("x > 1").collect()
