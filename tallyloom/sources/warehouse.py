@@ -87,14 +87,17 @@ class Warehouse:
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Make the table an empty one with this schema."""
-        version = self._start_version(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        version = self._start_version(name, _struct(schema))
         self._folders.make(f"{version}/base")
         self._folders.write_text(f"{version}/_READY", "")
 
     def ensure(self, name: str, schema: StructType | str) -> None:
-        """Create the table unless it exists."""
+        """Create the table unless it exists. One that exists with other columns is a ValueError."""
         if not self.exists(name):
             self.create(name, schema)
+        stored, wanted = self._schema(self.folder(name)).names, _struct(schema).names
+        if sorted(stored) != sorted(wanted):
+            raise ValueError(f"{name} has the columns {stored}, not {wanted}")
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make `df` the table, schema and all, and return it as read back."""
@@ -119,11 +122,8 @@ class Warehouse:
         if self.has_append(name, tag):
             return
         version = self.folder(name)
-        schema = self._schema(version)
-        if sorted(df.columns) != sorted(schema.names):
-            raise ValueError(f"{name} has the columns {schema.names}, not {df.columns}")
         with self._folders.publishing(f"{version}/add-{tag}") as draft:
-            df.to(schema).write.parquet(draft)
+            df.to(self._schema(version)).write.parquet(draft)
 
     def append_all(self, tables: Mapping[str, DataFrame], tag: str) -> None:
         """Append to several tables side by side. After a stop, the same call completes the rest."""
@@ -142,3 +142,7 @@ class Warehouse:
     def _scan(self, version: str, part: str = "") -> DataFrame:
         reader = self.spark.read.schema(self._schema(version)).option("recursiveFileLookup", True)
         return reader.parquet(f"{version}/{part}")
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -149,6 +149,8 @@ class FirstSheet:
         row_no = 0
         for row in self._elements(self._member, "row"):
             row_no, letters, cells = int(row.get("r", row_no + 1)), "", {}
+            if not 0 < row_no <= SHEET_ROWS:
+                raise ValueError(f"no sheet has a row {row_no}")
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789") or _following(letters)
                 cells[letters] = cell

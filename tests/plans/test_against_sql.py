@@ -2,6 +2,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tallyloom.operators import numbering, skew
 from tallyloom.plans.roster import sql as roster_sql
 from tests import hostile
 from tests.plans.listing import QUERIES, SQL
@@ -48,3 +49,16 @@ def test_all_but_one_column_are_stated_and_that_one_never_repeats(spark, name, o
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result.drop(open_column), sql, folder)
     assert result.select(open_column).dropna().distinct().count() == result.count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["feedback_star", "game_genre_stats", "roster_lookup_by_label", "roster_drop_low_scorers", "roster_describe"],
+)
+def test_the_routes_for_large_data_give_the_same_results(spark, tmp_path, monkeypatch, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for threshold, value in {"BROADCAST_BYTES": 0, "HOT_KEY_PROBE": 1.0, "HOT_KEY_ROWS": 4}.items():
+        monkeypatch.setattr(skew, threshold, value)
+    monkeypatch.setattr(numbering, "SMALLEST_RANGE_ROWS", 3)
+    folder = hostile.write_tables(tmp_path, rows=120, nulls=0.1, seed=1)
+    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)

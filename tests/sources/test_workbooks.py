@@ -57,6 +57,11 @@ def test_cells_of_every_kind_are_read_from_the_first_tab():
     ]
 
 
+def test_an_impossible_row_number_makes_a_file_unreadable():
+    with pytest.raises(xlsx.UNREADABLE):
+        list(xlsx.FirstSheet(handmade_workbook(f'<row r="{2**64}"><c><v>1</v></c></row>', "")).rows())
+
+
 def test_written_cells_are_typed_and_never_formulas(table, tmp_path):
     df = table("`a<` string, b int, c string, d double, e boolean", ("=1+1", 2, None, 0.5, False))
     workbooks.write_workbooks(df, str(tmp_path / "out"), order="b")

@@ -47,6 +47,13 @@ def test_the_star_grows_without_changing_ids(deliver, warehouse, stop_at):
     ]
 
 
+def test_the_stream_refuses_a_star_that_a_batch_load_numbered(deliver, warehouse, table):
+    star.load_star(table(POSTS.schema, post(1, "9월")), warehouse)
+    with pytest.raises(ValueError, match="has the columns"):
+        deliver(POSTS, feedback.start_star_load, post(2, "10월"))
+    assert rows(warehouse.read("d_period")) == [(1, "9월")]
+
+
 def test_the_streamed_star_joins_back_to_the_sample_posts(spark):
     folder = data_folder("sf0.01")
     loaded = queries.feedback_stream_star(spark, folder)
