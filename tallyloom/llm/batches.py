@@ -108,16 +108,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLI
         yield from (batch[start:end] for start, end in pairwise([*cuts.tolist(), len(batch)]))
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most `rows` rows."""
+    return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by an integer `key` into ones of about `rows` rows that split no group."""
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            joined = pa.concat_batches([*waiting, batch[start : start + rows]])
-            last_group = int(np.flatnonzero(changes(joined[key].to_numpy()))[-1])
-            waiting = [joined[last_group:]]
-            if last_group:
-                yield joined[:last_group]
+    for batch in row_slices(batches, rows):
+        joined = pa.concat_batches([*waiting, batch])
+        last_group = int(np.flatnonzero(changes(joined[key].to_numpy()))[-1])
+        waiting = [joined[last_group:]]
+        if last_group:
+            yield joined[:last_group]
     yield from waiting
 
 

@@ -12,7 +12,7 @@ import json
 import os
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers
 
-from tallyloom.functions.names import col, cols
-from tallyloom.llm.batches import Texts, changes, lists, map_batches, map_texts, offsets_of, ranges
+from tallyloom.functions.names import cols
+from tallyloom.llm.batches import Texts, changes, lists, map_batches, map_texts, offsets_of, ranges, row_slices
 
 # Scanning costs the square of a word's length, so longer words find their least rank in a heap instead.
 SHORT_WORD_BYTES = 64
@@ -101,13 +101,10 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, tokens: str = "tok
     Null decodes to the empty text. Null and unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
     kept = encoded.select(*cols([name for name in encoded.columns if name.lower() != "decoded"]))
-    position = kept.columns.index(encoded.select(col(tokens)).columns[0])
 
-    def decode(batches):
-        for batch in batches:
-            for start in range(0, len(batch), _DECODED_ROWS):
-                columns = batch[start : start + _DECODED_ROWS].columns
-                yield [*columns, _decode(columns[position], vocabulary)]
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in row_slices(batches, _DECODED_ROWS):
+            yield [*batch.columns, _decode(batch[tokens], vocabulary)]
 
     return map_batches(kept, decode, StructType([*kept.schema.fields]).add("decoded", "string"))
 

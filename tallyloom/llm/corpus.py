@@ -13,6 +13,7 @@ from tallyloom.runtime import session_setting, stage, staged
 from tallyloom.sources.tables import InputTable
 
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
+EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")
 CONVERSATIONS = InputTable("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 # A word is a run of anything but ASCII white space.
@@ -42,7 +43,7 @@ def one_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> Dat
     The ids are counted first, so a table with unique ids is never shuffled.
     """
     named = df.where(F.col(key).isNotNull())
-    if named.groupBy(key).count().where("count > 1").isEmpty():
+    if not named.groupBy(key).count().where("count > 1").count():
         return df
     # The whole row breaks ties, so that a retried task picks the same one.
     row = F.struct(*cols(df.columns))

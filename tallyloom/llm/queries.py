@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bpe import Vocabulary, decode_tokens, encode_texts
-from tallyloom.llm.corpus import DOCUMENTS
+from tallyloom.llm.corpus import DOCUMENTS, EMBEDDINGS
+from tallyloom.llm.embeddings import link_similar_vectors
+from tallyloom.llm.jaccard import link_similar_documents
 from tallyloom.llm.language import fit_language_model, identify_language
+from tallyloom.llm.lines import remove_repeated_lines
+from tallyloom.llm.mixing import Mix, plan_mix
 from tallyloom.llm.quality import assess_quality
+from tallyloom.llm.substrings import remove_repeated_substrings
 from tallyloom.runtime import spread
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -33,8 +38,47 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(spread(docs), fit_language_model(docs.where(~held_out)), carry=["doc_id", "held_out"])
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every repeat of 100 bytes or more; return what each document lost and a digest of what it kept."""
+    return remove_repeated_substrings(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's base statistics, its verdict and its probability of being good."""
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assessed = assess_quality(spread(DOCUMENTS.read(spark, data_dir)))
     return assessed.select("doc_id", *statistics, "base_failed", "kept", "p_good")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete repeated runs of lines; return every document's remaining text and the numbers of the deleted lines."""
+    shortened = remove_repeated_lines(DOCUMENTS.read(spark, data_dir))
+    removed = F.size("removed_lines").cast("bigint")
+    return shortened.select("doc_id", "text", removed.alias("n_removed"), "removed_lines")
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """Sources weigh 3, 1 and 2 in turn and share 150% of all words, with no text taken more than twice."""
+    return plan_mix(docs, (3, 1, 2), budget=1.5, max_epochs=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's size, its source's size and target, and the words that the standard mix takes of it."""
+    mix = standard_mix(DOCUMENTS.read(spark, data_dir))
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the vectors of each label that have a cosine of 0.98 or more, and keep the first of every class."""
+    return link_similar_vectors(EMBEDDINGS.read(spark, data_dir))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return link_similar_documents(DOCUMENTS.read(spark, data_dir))
