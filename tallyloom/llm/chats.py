@@ -25,6 +25,7 @@ ROLES = ("system", "user", "assistant", "tool")
 _FIELDS = ("role", "content", "tool_calls", "tool_call_id", "name")
 _ORDER = ("turn", "message", "wave", "place", "logged_turn", "logged_message")
 _LINK = ["conv_id", "tool_call_id"]
+_LAST_TURN = 2**63 - 1
 _ROWS = 256
 
 
@@ -49,7 +50,8 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema], *, part_messa
         (F.col(name) if name in messages.columns else F.lit(None)).cast("string").alias(name)
         for name in ("tool_calls", "tool_call_id")
     ]
-    logged = messages.select("conv_id", "turn", "role", F.col("text").alias("content"), *optional).distinct()
+    given = ["conv_id", F.col("turn").cast("bigint"), "role", F.col("text").alias("content")]
+    logged = messages.select(*given, *optional).distinct()
     with stored(logged.withColumn("message", F.unhex(F.md5(F.to_json(F.struct("*")))))) as rows:
         with stored(_waves(rows, tools)) as waves:
             events = store(_linked_events(rows, waves))
@@ -136,7 +138,8 @@ def _linked_events(rows: DataFrame, waves: DataFrame) -> DataFrame:
     spoken = rows.where(~is_result & ~_has_calls()).select(
         "conv_id", "turn", "message", "role", "content", _problems(role_problem, stray_calls)
     )
-    return asked.unionByName(replies, allowMissingColumns=True).unionByName(spoken, allowMissingColumns=True)
+    events = asked.unionByName(replies, allowMissingColumns=True).unionByName(spoken, allowMissingColumns=True)
+    return events.fillna({"turn": _LAST_TURN, "wave": 0, "place": -1, "logged_turn": _LAST_TURN})
 
 
 def _problems(*found: Column) -> Column:

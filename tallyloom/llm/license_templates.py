@@ -22,7 +22,13 @@ _NAMES = {
     "MPL-2.0": ("the Mozilla Public License 2.0",),
     "Unlicense": ("the Unlicense",),
 }
-_NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
+_NOTICES = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "This work is licensed under {}.",
+    "This code is distributed under {}.",
+    "This software is available under the terms of {}.",
+)
 
 # The standard texts and file headers, as their stewards publish them.
 _GNU = (
