@@ -7,7 +7,8 @@ from tests.llm.plain import sample_rows
 def documents(table):
     """Make documents from pairs of id and text, beside columns whose names the operators use too."""
     clashing = ("size", "id", "count", "tokens", "score", "kept", "n_words", "runs", "owner", "removed_lines", "__text")
-    return lambda *rows: table("doc_id bigint, text string", *rows).selectExpr("*", *[f"'x' {name}" for name in clashing])
+    extra = [f"'x' {name}" for name in clashing]
+    return lambda *rows: table("doc_id bigint, text string", *rows).selectExpr("*", *extra)
 
 
 @pytest.fixture(scope="session")

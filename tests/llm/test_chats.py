@@ -101,7 +101,8 @@ def test_independent_calls_share_a_wave():
         ({"enum": [1, "a"]}, [1, "a"], [True, "b"]),
         ({"minLength": 2, "pattern": "^a"}, ["ab", 5], ["a", "ba"]),
         ({"items": {"type": "string"}, "maxItems": 1}, [[], ["a"]], [[1], ["a", "b"]]),
-        ({"properties": {"a": {"required": ["b"]}}, "additionalProperties": False}, [{"a": {"b": 0}}], [{"a": {}}, {"c": 0}]),
+        ({"properties": {"a": {"required": ["b"]}}}, [{"a": {"b": 0}}], [{"a": {}}]),
+        ({"properties": {"a": {}}, "additionalProperties": False}, [{"a": 0}], [{"c": 0}]),
         ({"anyOf": [{"type": "boolean"}, {"type": "array"}]}, [False, []], [0]),
     ],
 )

@@ -45,7 +45,8 @@ def test_a_crowded_cell_counts_every_link_once(table, monkeypatch):
     random = np.random.default_rng(2)
     near = turned(random, np.tile(random.normal(size=16), (120, 1)), 0.999)
     values = np.concatenate([near, near[:10], 3 * near[:5], np.tile(near[0], (30, 1)), random.normal(size=(50, 16))])
-    vectors = [(int(vec_id), int(vec_id % 2), row) for vec_id, row in zip(random.permutation(999) - 500, values.tolist())]
+    ids = (random.permutation(999) - 500).tolist()
+    vectors = [(vec_id, vec_id % 2, row) for vec_id, row in zip(ids, values.tolist())]
     assert rows(link_similar_vectors(table(VECTORS, *vectors))) == brute_force(vectors)
 
 

@@ -30,7 +30,8 @@ def test_held_out_documents_get_their_language(spark):
 
 
 def test_the_whole_text_counts_and_not_just_its_beginning(documents, model):
-    text = {lang: " ".join(row["text"] for row in sample_rows("documents") if row["lang"] == lang) for lang in model.languages}
+    sample = sample_rows("documents")
+    text = {lang: " ".join(row["text"] for row in sample if row["lang"] == lang) for lang in model.languages}
     mixed = documents((1, text["en"][:5_000] + text["de"] * 20), (2, text["de"][:5_000] + text["en"]))
     assert rows(identify_language(mixed, model), "doc_id", "lang_pred") == [(1, "de"), (2, "en")]
 
@@ -61,7 +62,8 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     rough = ByteNetwork.untrained(3, random)
     embedding, *filters, output, bias = (weights.astype(float) for weights in rough.weights)
-    network, windows, labels = ByteNetwork(embedding, filters, output, bias), random.integers(9, size=(6, 20)), [0, 1, 2] * 2
+    network = ByteNetwork(embedding, filters, output, bias)
+    windows, labels = random.integers(9, size=(6, 20)), [0, 1, 2] * 2
 
     def loss():
         return -network.log_probabilities(windows)[np.arange(6), labels].mean()

@@ -18,11 +18,14 @@ def brute_force_cosine(passage: str, wording: str) -> float:
         return Counter(re.findall("[a-z0-9\x80-\U0010ffff]+", text.lower()))
 
     holders = Counter(term for _, template in TEMPLATES for term in terms(template))
-    left, right = (
-        {term: (1 + math.log(n)) * (1 + math.log((1 + len(TEMPLATES)) / (1 + holders[term]))) for term, n in own.items()}
-        for own in map(terms, (passage, wording))
-    )
-    return sum(left[term] * right.get(term, 0) for term in left) / math.hypot(*left.values()) / math.hypot(*right.values())
+
+    def vector(text):
+        rarity = {term: 1 + math.log((1 + len(TEMPLATES)) / (1 + holders[term])) for term in terms(text)}
+        return {term: (1 + math.log(count)) * rarity[term] for term, count in terms(text).items()}
+
+    left, right = vector(passage), vector(wording)
+    dot = sum(left[term] * right.get(term, 0) for term in left)
+    return dot / math.hypot(*left.values()) / math.hypot(*right.values())
 
 
 def test_headers_are_found_in_comments_with_the_brute_force_cosine(table):
@@ -32,7 +35,8 @@ def test_headers_are_found_in_comments_with_the_brute_force_cosine(table):
         for license_id, text in STANDARD_TEXTS.items()
         if len(text) > 100
     }
-    files = table(FILES, *((name, f"import os\n\n{header}\n\n" + "x = 1\n" * 20_000) for name, header in headers.items()))
+    code = "x = 1\n" * 20_000
+    files = table(FILES, *((name, f"import os\n\n{header}\n\n{code}") for name, header in headers.items()))
     assert rows(scan_licenses(files)) == [
         (name, name, pytest.approx(brute_force_cosine(header, STANDARD_TEXTS[name])), None)
         for name, header in sorted(headers.items())
@@ -74,7 +78,7 @@ def test_files_inherit_from_the_nearest_folder_with_a_licence_file(table):
         (None, "hello", None, None),
         (None, gpl, "GPL-3.0", None),
     ]
-    files = table(f"no int, {FILES}, license int", *((no, path, text, 0) for no, (path, text, *_) in enumerate(expected)))
+    files = table(f"no int, {FILES}, license int", *((no, *row[:2], 0) for no, row in enumerate(expected)))
     found = rows(scan_licenses(files, carry=["no", "license"]), "no", "license", "inherited_from")
     assert found == [(no, *row[2:]) for no, row in enumerate(expected)]
 

@@ -71,7 +71,8 @@ def test_blocks_are_full_and_take_no_word_twice_in_an_epoch(mix):
 def test_the_mixed_texts_hold_the_taken_words(table, corpus, mix):
     mixed = rows(mixed_documents(table(DOCS, *corpus), mix), "doc_id", "text")
     assert all(corpus[doc_id][2].startswith(text) for doc_id, text in mixed)
-    assert totals((doc_id, len(words(text))) for doc_id, text in mixed) == totals(rows(mix.documents, "doc_id", "taken"))
+    taken = totals(rows(mix.documents, "doc_id", "taken"))
+    assert totals((doc_id, len(words(text))) for doc_id, text in mixed) == taken
 
 
 def test_only_the_seed_changes_the_selection_and_no_python_runs(table, corpus, mix):

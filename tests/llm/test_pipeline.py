@@ -60,6 +60,7 @@ def test_every_stage_takes_awkward_and_empty_tables(spark, table, name, expected
         (None,) * 5,
     ]
     clashing = [f"'x' {column}" for column in ("key", "kept", "size", "taken", "tokens", "component_id")]
-    found = Counter(row.doc_id for row in STAGES[name](spark, table(DOCUMENTS.schema, *given).selectExpr("*", *clashing), "").collect())
+    docs = table(DOCUMENTS.schema, *given).selectExpr("*", *clashing)
+    found = Counter(row.doc_id for row in STAGES[name](spark, docs, "").collect())
     assert {doc_id: found[doc_id] for doc_id in (0, 100, 101, None) if found[doc_id]} == expected
     assert STAGES[name](spark, table(DOCUMENTS.schema), "").count() == 0

@@ -27,7 +27,8 @@ def clean_texts(sample_texts):
 
 
 def test_base_statistics_match_brute_force(documents, sample_texts):
-    texts = [*AWKWARD_TEXTS, "a\n \na\na \n \n<a>\r\n<a>", "\n".join(list(sample_texts.values()) * 2), *sample_texts.values()]
+    sample = list(sample_texts.values())
+    texts = [*AWKWARD_TEXTS, "a\n \na\na \n \n<a>\r\n<a>", "\n".join(sample * 2), *sample]
     found = assess_quality(documents(*enumerate(texts)))
     assert rows(found, "doc_id", *BASE) == [(index, *brute_force(text)) for index, text in enumerate(texts)]
     assert found.where("kept and base_failed or p_good not between 0 and 1").count() == 0
