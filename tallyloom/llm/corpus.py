@@ -37,6 +37,11 @@ def stored(df: DataFrame) -> Iterator[DataFrame]:
         yield written
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a lean table for its join to the texts. It grows with the corpus, so it is never broadcast."""
+    return table.hint("shuffle_hash")
+
+
 def one_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Of the rows that share an id, keep the one whose `content` sorts last. Rows without an id all stay.
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import WORD, store
+from tallyloom.llm.corpus import WORD, per_document, store
 from tallyloom.operators.numbering import number_rows, running_total
 from tallyloom.operators.ordering import descending
 from tallyloom.operators.skew import lookup_join
@@ -101,7 +101,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     beginning = F.when(F.col("__rest") > 0, F.array_join(F.slice(words, 1, F.col("__rest").cast("int")), ""))
     copy = F.explode(F.sequence(F.lit(1), F.col("__whole") + F.sign("__rest").cast("bigint")))
     return (
-        docs.join(shares, F.col("doc_id") == F.col("__doc"))
+        docs.join(per_document(shares), F.col("doc_id") == F.col("__doc"))
         .withColumn("__copy", copy)
         .withColumn("text", F.when(F.col("__copy") <= F.col("__whole"), F.col("text")).otherwise(beginning))
         .drop("__copy", *shares.columns)

@@ -83,22 +83,27 @@ class LabelModel:
 
 
 def assess_quality(
-    docs: DataFrame, *, rules: Mapping[str, Rule] = RULES, threshold: float = 0.5, carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    *,
+    rules: Mapping[str, Rule] = RULES,
+    model: LabelModel | None = None,
+    threshold: float = 0.5,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The `carry` columns of every row, its text statistics, `votes`, `p_good`, `base_failed` and `kept`.
 
     A text fails the base check with under LEAST_WORDS words, which covers null and empty texts, or with over
     MOST_REPEATED_PERCENT of them in repeated windows. Any other is kept if `p_good` reaches `threshold`. Repeated
-    rows each count and get the same verdict, and an empty table gives an empty one. Texts are read once and are
-    never shuffled.
+    rows each count and get the same verdict, and an empty table gives an empty one.
+
+    Nothing is shuffled. Without a `model`, the statistics and carried columns are stored while one is learned from
+    them. To carry the texts themselves, pass that of `learn_label_model`, at the price of a second reading.
     """
-    if not 0 < len(rules) <= MOST_RULES:
-        raise ValueError(f"give between 1 and {MOST_RULES} rules")
-    votes = F.array(*[rule.vote() for rule in rules.values()])
-    voted = store(text_statistics(docs, carry=carry)).withColumn("votes", votes)
-    patterns = voted.groupBy("votes").count().orderBy("votes").toArrow()
-    cast_votes = patterns["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(rules))
-    model = fit_label_model(cast_votes, patterns["count"].to_numpy())
+    votes, statistics = _votes(rules), text_statistics(docs, carry=carry)
+    if model is None:
+        statistics = store(statistics)
+        model = _fit_to_statistics(statistics, rules)
+    voted = statistics.withColumn("votes", votes)
 
     words = F.col("n_words")
     base_failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words)
@@ -106,6 +111,23 @@ def assess_quality(
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
 
 
+def learn_label_model(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> LabelModel:
+    """Estimate the rules' accuracies from their votes on all texts."""
+    return _fit_to_statistics(text_statistics(docs, carry=[]), rules)
+
+
+def _votes(rules: Mapping[str, Rule]) -> Column:
+    if not 0 < len(rules) <= MOST_RULES:
+        raise ValueError(f"give between 1 and {MOST_RULES} rules")
+    return F.array(*[rule.vote() for rule in rules.values()])
+
+
+def _fit_to_statistics(statistics: DataFrame, rules: Mapping[str, Rule]) -> LabelModel:
+    patterns = statistics.groupBy(_votes(rules).alias("votes")).count().orderBy("votes").toArrow()
+    votes = patterns["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(rules))
+    return fit_label_model(votes, patterns["count"].to_numpy())
+
+
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Estimate the accuracies from patterns of votes, one per row, and the number of documents with each."""
     rules = np.arange(votes.shape[1])
