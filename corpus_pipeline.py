@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bpe import Vocabulary, decode_tokens, encode_texts
-from tallyloom.llm.corpus import DOCUMENTS, WORD, one_per_id, store, stored
+from tallyloom.llm.corpus import DOCUMENTS, WORD, one_per_id, per_document, store, stored
 from tallyloom.llm.jaccard import link_similar_documents
 from tallyloom.llm.lines import remove_repeated_lines
 from tallyloom.llm.mixing import mixed_documents
-from tallyloom.llm.quality import assess_quality
+from tallyloom.llm.quality import assess_quality, learn_label_model
 from tallyloom.llm.queries import VOCABULARY_FILE, standard_mix
 from tallyloom.runtime import build_session
 
@@ -26,9 +26,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality rules reject, null and empty texts among them. Repeated rows share a verdict."""
-    keyed = docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("key"))
-    rejected = assess_quality(keyed, carry=["key"]).where(~F.col("kept"))
-    return keyed.join(rejected, "key", "left_anti").select(*COLUMNS)
+    return assess_quality(docs, model=learn_label_model(docs), carry=COLUMNS).where("kept").select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the first document of each linked group, and one row of each id. Rows without an id or words all stay."""
     docs = one_per_id(docs.select(*COLUMNS))
     later = link_similar_documents(docs).where("doc_id != component_id")
-    return docs.join(later, "doc_id", "left_anti")
+    return docs.join(per_document(later), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
