@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -16,8 +15,10 @@ def _real(value: ColumnLike) -> Column:
 
 
 def row_sum(*values: ColumnLike) -> Column:
-    """The total across columns as a double, missing if any of them is."""
-    return reduce(operator.add, map(_real, values))
+    """The total across columns, missing if any of them is. Whole numbers stay whole, and are null on overflow."""
+    # A zero of the widest type goes first, so that whole numbers cannot overflow on their way into a double.
+    zero = F.coalesce(F.lit(0).cast("bigint"), *map(col, values))
+    return reduce(F.try_add, map(col, values), zero)
 
 
 def linear(value: ColumnLike, *, times: float = 1, plus: float = 0) -> Column:
@@ -33,7 +34,7 @@ def percent(part: ColumnLike, whole: ColumnLike) -> Column:
 def safe_rate(positive: ColumnLike, negative: ColumnLike) -> Column:
     """The fraction of votes that are positive. No votes at all gives 0."""
     return F.coalesce(
-        F.try_divide(_real(positive), row_sum(positive, negative)),
+        F.try_divide(_real(positive), row_sum(_real(positive), negative)),
         F.when(col(negative).isNotNull(), _real(positive)),
     )
 

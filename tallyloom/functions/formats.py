@@ -25,11 +25,19 @@ def percent_text(share_pct: ColumnLike, digits: int = 0) -> Column:
 
 def plain_text(value: ColumnLike) -> Column:
     """A double with as many decimals as it needs, at least one, and no exponent: `4.0`, `0.0001`."""
-    text = col(value).cast("string")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*E", 1)) - exponent
-    spelled_out = F.printf(concat("%.", F.greatest(decimals, F.lit(1)), "f"), text.cast("double"))
-    return F.when(text.contains("E"), spelled_out).otherwise(text)
+    number, text = col(value), col(value).cast("string")
+    # Java may print more digits than a number needs, so the shortest form that reads back the same is searched for.
+    forms = F.transform(F.sequence(F.lit(0), F.lit(17)), lambda places: F.printf(concat("%.", places, "e"), number))
+
+    def spelled_out(form: Column) -> Column:
+        digits = F.translate(F.substring_index(form, "e", 1), "-.", "")
+        point = F.substring_index(form, "e", -1).cast("int") + 1
+        padded = concat(F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point + 1 - F.length(digits)))
+        sign = F.when(number < 0, "-").otherwise("")
+        return concat(sign, F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0))
+
+    exact = F.filter(forms, lambda form: form.cast("double") == number)
+    return F.when(text.contains("E"), F.get(F.transform(F.slice(exact, 1, 1), spelled_out), 0)).otherwise(text)
 
 
 def with_unit(value: ColumnLike, unit: str) -> Column:

@@ -22,9 +22,12 @@ def strip(text: ColumnLike) -> Column:
 
 
 def compose(text: ColumnLike) -> Column:
-    """The text in Unicode form NFC, through the ICU library that ships with Spark."""
+    """The text in Unicode form NFC, through the ICU library that ships with Spark.
+
+    That call is slow. It is skipped for Latin text and whole Hangul syllables, which are composed already.
+    """
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col(text), F.lit(False))
-    return F.when(col(text).isNotNull(), composed)
+    return F.when(col(text).rlike(r"[^\x00-\u02FF\uAC00-\uD7A3]"), composed).otherwise(col(text))
 
 
 def empty_to_null(text: ColumnLike) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import col
 
 MOST_TAGS = 1_000_000
+EXACT_COEFFICIENTS = 4_096
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,16 @@ def fit_tag_model(df: DataFrame, outcome: str, number: str, tags: str, *, penalt
 
     if telling:
         df = CountVectorizerModel.from_vocabulary(telling, tags, "__tags").transform(df)
-    # Spark averages the errors and applies its penalty to the standardised outcome; this factor undoes both.
+    # Spark averages the errors and applies its penalty to the standardised outcome; the factor below undoes both.
+    # Its exact solver standardises by the deviation of the population, and its iterative one by that of a sample.
+    exact = len(telling) + bool(number_varies) <= EXACT_COEFFICIENTS
+    deviation *= 1 if exact else (rows / (rows - 1)) ** 0.5
     regression = LinearRegression(
         featuresCol="__features",
         labelCol=outcome,
         regParam=penalty * deviation / rows,
         standardization=False,
+        solver="normal" if exact else "l-bfgs",
         tol=1e-14,
         maxIter=1_000,
     )

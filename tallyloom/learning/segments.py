@@ -22,7 +22,8 @@ def assign_segments(df: DataFrame, features: Sequence[str], segments: int, *, na
 
     Features are standardised, and a constant one is ignored. The model sees each different point once, with
     its count as weight, so a crowd of equal rows neither slows it nor takes several of the starting centres.
-    If a segment ends up empty although there are enough points, the search starts again from other centres.
+    If the centres don't settle, or a segment ends up empty although there are enough points, the search starts
+    again from other centres. It is a RuntimeError if no start succeeds.
     """
     values = cols(features)
     spreads = df.agg(*[F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in values]).first()
@@ -42,6 +43,8 @@ def assign_segments(df: DataFrame, features: Sequence[str], segments: int, *, na
     )
     for seed in range(MOST_STARTS):
         model = search.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+        if model.summary.numIter < MOST_ITERATIONS and sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
+    else:
+        raise RuntimeError(f"none of {MOST_STARTS} starts settled on {wanted} filled segments")
     return model.transform(df.withColumn("__point", point)).withColumn(name, F.col(name) + 1).drop("__point")

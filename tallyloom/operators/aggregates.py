@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import Names, col, cols, listed
 from tallyloom.operators.columns import numeric_columns, other_columns, reorder_columns
 from tallyloom.operators.missing import drop_missing_rows, nan_to_null
-from tallyloom.operators.numbering import number_summary
+from tallyloom.operators.numbering import number_rows, number_summary, running_total
+from tallyloom.operators.ordering import descending
 from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import checkpoint
 
@@ -73,13 +74,16 @@ def group_count(df: DataFrame, by: Names, columns: Names) -> DataFrame:
 def group_value_counts(df: DataFrame, by: Names, column: str) -> DataFrame:
     """How often each value occurs in each group: `row_count`, its fraction `share`, and `rank_no`.
 
-    The most frequent value ranks first, ties going to the lower value. The windows see only the counts.
+    The most frequent value ranks first, ties going to the lower value. All counts are numbered by ranges and each
+    group's start is subtracted, so a group may have any number of different values.
     """
-    group = Window.partitionBy(*cols(by))
-    return group_size(df, [*listed(by), column]).select(
-        "*",
-        (F.col("row_count") / F.sum("row_count").over(group)).alias("share"),
-        F.row_number().over(group.orderBy(F.desc("row_count"), col(column))).cast("bigint").alias("rank_no"),
+    counts = checkpoint(group_size(df, [*listed(by), column]))
+    sizes = counts.groupBy(*cols(by)).agg(F.sum("row_count").alias("__rows"), F.count("*").alias("__values"))
+    placed = number_rows(counts, [*listed(by), descending("row_count"), column], "__place", start=1)
+    return lookup_join(placed, running_total(checkpoint(sizes), by, "__values", "__end"), by).select(
+        *cols(counts.columns),
+        (F.col("row_count") / F.col("__rows")).alias("share"),
+        (F.col("__place") - F.col("__end") + F.col("__values")).alias("rank_no"),
     )
 
 

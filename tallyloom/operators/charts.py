@@ -28,7 +28,7 @@ def stacked_series(df: DataFrame, keep: Names, measures: Sequence[str]) -> DataF
     A missing amount leaves its segment without a top and all later ones without a place.
     """
     segments = [
-        _series(number, name, col(name).cast("double"), row_sum(F.lit(0), *measures[:number]).alias("bar_bottom"))
+        _series(number, name, col(name).cast("double"), row_sum(F.lit(0.0), *measures[:number]).alias("bar_bottom"))
         for number, name in enumerate(measures)
     ]
     stacked = nan_to_null(df).select(*cols(keep), F.inline(F.array(*segments)))

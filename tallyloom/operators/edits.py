@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import ColumnLike, Names, col
+from tallyloom.operators.aggregates import group_size
 from tallyloom.operators.columns import other_columns, rename_columns, require_columns
+from tallyloom.operators.constraints import KeyViolationError
 from tallyloom.operators.joins import drop_keys
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.skew import lookup_join
@@ -47,7 +49,12 @@ def update_where(df: DataFrame, condition: Column, values: Mapping[str, Any]) ->
 
 
 def update_by_key(df: DataFrame, changes: DataFrame, key: Names) -> DataFrame:
-    """Overwrite cells from a table with one row per label. Its nulls change nothing and it adds no rows."""
+    """Overwrite cells from a table with one row per label. Its nulls change nothing and it adds no rows.
+
+    A label that `changes` repeats is a KeyViolationError.
+    """
+    if repeated := group_size(changes, key).where(F.col("row_count") > 1).take(1):
+        raise KeyViolationError(f"the changes repeat the label {repeated[0][:-1]}")
     changed = {name: f"__new_{name}" for name in require_columns(df, other_columns(changes, key))}
     joined = lookup_join(df, rename_columns(nan_to_null(changes), changed), key)
     updated = {name: F.coalesce(col(new), col(name)) for name, new in changed.items()}

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import warnings
+from itertools import pairwise
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.names import Names, col, cols, listed
+from tallyloom.functions.names import Names, col, cols, listed, quoted
 from tallyloom.operators.columns import other_columns, rename_columns, reorder_columns
 from tallyloom.operators.numbering import number_rows
 from tallyloom.operators.ordering import Order
 from tallyloom.operators.skew import salted_join
 
+KEY_RANGES = 64
+
+_KEY_BUCKETS = 4_096
+
 
 class LengthMismatchWarning(UserWarning):
     """A list of values is longer or shorter than the table it is attached to."""
@@ -43,17 +48,34 @@ def join_suffixed(
     how: Literal["inner", "left"] = "inner",
     *,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    match_nulls: bool = True,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """Join on one or more keys, telling same-named columns apart by suffix.
 
-    A key in m left and n right rows gives m * n rows. Null keys match each other, unless `match_nulls` is
-    turned off for SQL's equality.
+    A key in m left and n right rows gives m * n rows. So does the null key with `match_nulls`; without it,
+    null matches nothing, as in SQL.
     """
     left, right = suffix_collisions(left, right, on, suffixes)
     return reorder_columns(salted_join(left, right, on, how, match_nulls=match_nulls), on)
 
 
+def near_keys(keys: DataFrame, column: str) -> Column:
+    """A filter that admits every value that an integer column has in `keys`, and little else.
+
+    It consists of at most KEY_RANGES ranges that leave out the widest gaps. Unlike a join it reaches the scan, which
+    skips the files and pages of a table that is stored in key order.
+    """
+    extremes = F.min(col(column)), F.max(col(column))
+    lowest, highest = keys.agg(*extremes).first()
+    if lowest is None:
+        return F.lit(False)
+    bucket = F.expr(f"{quoted(column)} div {(highest - lowest) // _KEY_BUCKETS + 1}")
+    spans = sorted(row[1:] for row in keys.where(col(column).isNotNull()).groupBy(bucket).agg(*extremes).collect())
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: KEY_RANGES - 1]
+    ranges = [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise([0, *sorted(widest), len(spans)])]
+    return F.expr(" OR ".join(f"{quoted(column)} >= {low} AND {quoted(column)} <= {high}" for low, high in ranges))
+
+
 def drop_keys(df: DataFrame, unwanted: DataFrame, key: Names) -> DataFrame:
     """Remove every row whose label occurs in `unwanted`. Null counts as a label like any other."""
     return salted_join(df, unwanted, key, "left_anti", match_nulls=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import col
 from tallyloom.operators.filters import tag_matches
 from tallyloom.operators.numbering import number_rows
-from tallyloom.operators.ordering import Order, rank_first
+from tallyloom.operators.ordering import Order, rank_first, tail_rows
 
 Positions = int | slice | Sequence[int]
 
@@ -19,7 +20,7 @@ SHALLOW_ROWS = 1_000
 
 
 def lookup_by_key(df: DataFrame, key: str, labels: Sequence[Any], *, strict: bool = False) -> DataFrame:
-    """The rows of a few labels, by a filter that reaches the scan, with the label's place as `request_no`.
+    """The rows of a few labels, by a filter that reaches the scan, in the order of their `request_no`.
 
     An unknown label gives no row, or a KeyError in `strict` mode. For a table of labels use
     `joins.reindex_by_keys`.
@@ -30,7 +31,7 @@ def lookup_by_key(df: DataFrame, key: str, labels: Sequence[Any], *, strict: boo
         if unknown := [label for label in labels if label not in known]:
             raise KeyError(f"unknown labels {unknown}")
     asked = F.posexplode(F.lit(list(labels))).alias("request_no", "__label")
-    return matching.select(asked, "*").where(col("__label") == col(key)).drop("__label")
+    return matching.select(asked, "*").where(col("__label") == col(key)).drop("__label").sort("request_no")
 
 
 def slice_by_key(df: DataFrame, key: str, first: Any, last: Any, *, order: str) -> DataFrame:
@@ -48,12 +49,16 @@ def take_positions(df: DataFrame, order: Order, positions: Positions, *, name: s
     """The rows at one place, listed places or a slice, with their place from 0.
 
     Negative places count from the end, a slice excludes its stop, and places beyond the table give nothing.
+    Places near either end need only the first or last rows of each task, not a numbering of the table.
     """
     rows = df.count()
     places = _resolve(positions, rows)
-    depth = places[-1] + 1 if places else 0
-    if depth <= SHALLOW_ROWS:
-        numbered = rank_first(df, order, depth, name=name).withColumn(name, col(name) - 1)
+    split = bisect_left(places, SHALLOW_ROWS)
+    head, tail = places[split - 1] + 1 if split else 0, rows - places[split] if split < len(places) else 0
+    if tail <= SHALLOW_ROWS:
+        first = rank_first(df, order, head, name=name)
+        last = rank_first(tail_rows(df, order, tail), order, tail, name=name)
+        numbered = first.withColumn(name, col(name) - 1).union(last.withColumn(name, col(name) + (rows - tail - 1)))
     else:
         numbered = number_rows(df, order, name, rows=rows)
     return numbered.where(_among(col(name), places))

@@ -20,7 +20,7 @@ from tallyloom.runtime import checkpoint
 def inner_join_suffixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The later catalog delivery joined to the usage feed by SQL's equality, under which null matches nothing."""
     feeds = ADDITIONS.read(spark, sf_dir), USAGE.read(spark, sf_dir)
-    return joins.join_suffixed(*feeds, "appid", suffixes=FEED_SUFFIXES, match_nulls=False)
+    return joins.join_suffixed(*feeds, "appid", suffixes=FEED_SUFFIXES)
 
 
 def left_join_composite(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ from tallyloom.plans.catalog.feeds import CATALOG, USAGE
 from tallyloom.plans.feedback.posts import POSTS
 from tallyloom.plans.roster.tables import ORDER, ROSTER
 
-GRADES = (1, 2, 3)
-
 
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact summary statistics of the usage feed's measures."""
@@ -87,13 +85,12 @@ def dedupe_keep_first(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pivot_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each school's applicants, with a column per grade."""
     sizes = aggregates.group_size(ROSTER.read(spark, sf_dir), ["school", "grade"])
-    return pivots.pivot_strict(sizes, "school", "grade", "row_count", {grade: f"grade_{grade}" for grade in GRADES})
+    return pivots.pivot_strict(sizes, "school", "grade", "row_count", prefix="grade_")
 
 
 def pivot_mean_multi(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each school's mean height of point guards and centres, with a column per position and grade."""
-    headers = {(role, grade): f"{role.lower()}_{grade}" for role in ("PG", "C") for grade in GRADES}
-    return pivots.pivot_mean(ROSTER.read(spark, sf_dir), "school", ["court_position", "grade"], "height", headers)
+    """Each school's mean height, with a column for every position and grade that occur together."""
+    return pivots.pivot_mean(ROSTER.read(spark, sf_dir), "school", ["court_position", "grade"], "height")
 
 
 def share_of_total(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,6 +70,7 @@ def test_halves_go_to_the_even_digit(evaluate):
 
 def test_plain_text_never_uses_an_exponent(evaluate):
     expected = ["4.0", "-0.5", "10000000.0", "12345678.25", "0.0001", "-0.000012345", "1000000000000000000000.0"]
+    expected += ["200000000000000000000000.0", "-8410000000000000000000.0", f"0.{'0' * 323}5"]
     assert evaluate("double", [*map(float, expected), None], formats.plain_text("x")) == [*expected, None]
 
 
@@ -83,10 +84,15 @@ def test_rates_and_ratios(table):
     )
     assert column(result, "rate") == [0.75, 0.0, None, None, 2.0, 4 / 3, 0.5]
     assert column(result, "ratio") == [1.5, 0.0, None, None, -2.0, None, 1.0]
-    assert column(result, "total") == [4.0, 0.0, None, None, 0.0, 3.0, 2.0**63]
+    assert column(result, "total") == [4, 0, None, None, 0, 3, None]
     assert column(result, "size") == [1500, 0, None, 0, 1000, 2000, None]
 
 
+def test_a_sum_of_whole_numbers_is_exact_and_one_with_a_double_cannot_overflow(evaluate):
+    assert evaluate("bigint", [2**53], arithmetic.row_sum("x", F.lit(1))) == [2**53 + 1]
+    assert evaluate("bigint", [2**62], arithmetic.row_sum("x", "x", F.lit(0.0))) == [2.0**63]
+
+
 def test_uniform_numbers_are_even_and_independent_of_partitioning(spark):
     draw = arithmetic.uniform_by_key("id", scale=1000).alias("y")
     draws = column(spark.range(0, 10_000, numPartitions=1).select(draw), "y")

@@ -58,10 +58,10 @@ def test_broadcasting_is_decided_by_bytes(table, configure, monkeypatch):
 def test_only_colliding_columns_get_suffixes_and_nulls_match(table):
     left = table("name string, k int, a int", ("x", 1, 0), ("y", None, 0), ("z", 2, 0))
     right = table("k int, Name string", (1, "p"), (1, "q"), (None, "r"))
-    joined = joins.join_suffixed(left, right, "k")
+    joined = joins.join_suffixed(left, right, "k", match_nulls=True)
     assert joined.columns == ["k", "name_x", "a", "Name_y"]
     assert rows(joined) == [(1, "x", 0, "p"), (1, "x", 0, "q"), (None, "y", 0, "r")]
-    by_sql_rules = joins.join_suffixed(left, right, "k", "left", match_nulls=False)
+    by_sql_rules = joins.join_suffixed(left, right, "k", "left")
     assert rows(by_sql_rules, "name_x", "Name_y") == [("x", "p"), ("x", "q"), ("y", None), ("z", None)]
 
 

@@ -73,6 +73,8 @@ def test_updating_by_key_skips_nulls_and_adds_no_rows(gappy, table):
     changes = table("id int, name string, blocks double", (1, None, 8.0), (3, "c", NAN), (9, "z", 1.0))
     updated = edits.update_by_key(gappy.where("id != 2"), changes, "id")
     assert rows(updated, "id", "name", "blocks") == [(1, "a", 8.0), (3, "c", None)]
+    with pytest.raises(ValueError, match="repeat the label"):
+        edits.update_by_key(gappy, changes.union(changes), "id")
 
 
 def test_an_upsert_replaces_all_rows_of_a_label(table):

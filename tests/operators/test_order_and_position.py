@@ -81,7 +81,7 @@ def labelled(table):
     return table("row_no int, label string", *[(10 * at, label) for at, label in enumerate(labels)]).repartition(3)
 
 
-@pytest.mark.parametrize("shallow", [0, math.inf])
+@pytest.mark.parametrize("shallow", [0, 4, math.inf])
 @pytest.mark.parametrize("places", [slice(2), slice(3, None), slice(-3, -1), slice(None, None, -2), slice(9, 20)])
 def test_slices_are_those_of_a_list(labelled, monkeypatch, shallow, places):
     monkeypatch.setattr(slicing, "SHALLOW_ROWS", shallow)
@@ -95,6 +95,11 @@ def test_places_beyond_the_table_give_nothing(labelled):
     assert rows(tagged, "tag", "pos") == [("end", 6), ("one", 4)]
 
 
+def test_places_near_both_ends_need_no_shuffle_of_the_table(spark):
+    ends = slicing.take_positions(spark.range(50_000).selectExpr("-id AS id"), "id", [0, 2, -1])
+    assert "Exchange" not in physical_plan(ends) and rows(ends) == [(0, -49_999), (2, -49_997), (49_999, 0)]
+
+
 def test_a_slice_of_labels_goes_by_position(labelled):
     def between(first, last):
         return sorted(column(slicing.slice_by_key(labelled, "label", first, last, order="row_no"), "row_no"))
@@ -106,5 +111,6 @@ def test_a_slice_of_labels_goes_by_position(labelled):
 def test_lookup_answers_in_request_order(labelled):
     answers = slicing.lookup_by_key(labelled, "label", ["5번", "9번", "1번", "5번"])
     assert rows(answers, "request_no", "row_no") == [(0, 40), (2, 0), (2, 50), (3, 40)]
+    assert column(answers, "request_no") == [0, 2, 2, 3]
     with pytest.raises(KeyError, match="9번"):
         slicing.lookup_by_key(labelled, "label", ["5번", "9번"], strict=True)
