@@ -5,23 +5,23 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.plans.catalog import loading
 from tallyloom.plans.catalog import reports as catalog_reports
 from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, USAGE, feed_from_workbooks
 from tallyloom.plans.catalog.schema import GameStar
+from tallyloom.plans.feedback import labelling, star
 from tallyloom.plans.feedback import reports as feedback_reports
-from tallyloom.plans.feedback import star, views
-from tallyloom.plans.feedback.labelling import complete_sentiment
 from tallyloom.plans.feedback.posts import FOCUS_PERIOD, OFFICIAL_FORUM, POSTS, clean_posts
 from tallyloom.plans.reviews import collection
 from tallyloom.plans.reviews.documents import PAYLOADS
 from tallyloom.plans.roster import corrections, edit_log, files
 from tallyloom.plans.roster.tables import EDITS, ROSTER, SCHOOL_RENAMES
-from tallyloom.runtime import build_session, stage
+from tallyloom.runtime import build_session, session_with, staged
+from tallyloom.sources.catalog_tables import open_database
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.feedback import start_negative_rates, start_star_load
 from tallyloom.streaming.reviews import start_daily_votes, start_ingest
@@ -39,11 +39,22 @@ STREAMS = {
 def feedback_load(spark: SparkSession, args: Namespace) -> None:
     """Load the feedback star from the sheet of posts."""
     posts = POSTS.read(spark, args.data)
-    if args.clean:
-        posts = stage(clean_posts(posts))
-    if args.label:
-        posts = stage(complete_sentiment(posts))
-    star.load_star(posts, Warehouse(spark, args.target))
+    with ExitStack() as working_files:
+        if args.clean:
+            posts = working_files.enter_context(staged(clean_posts(posts)))
+        if args.label:
+            posts = working_files.enter_context(staged(labelling.complete_sentiment(posts)))
+        star.load_star(posts, Warehouse(spark, args.target))
+
+
+def feedback_learn(spark: SparkSession, args: Namespace) -> None:
+    """Learn sentiment from the hand-labelled posts and store the model."""
+    labelling.store_sentiment_model(POSTS.read(spark, args.data), Warehouse(spark, args.target))
+
+
+def feedback_label(spark: SparkSession, args: Namespace) -> None:
+    """Label the posts of a folder of workbooks with a stored model."""
+    labelling.label_workbooks(Warehouse(spark, args.model), args.folder, Warehouse(spark, args.target))
 
 
 def feedback_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +63,7 @@ def feedback_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 
 def feedback_declare(spark: SparkSession, args: Namespace) -> None:
-    """Put a loaded feedback star into Spark's catalog."""
+    """Choose the database in which a loaded feedback star and its views appear."""
     star.declare_star(Warehouse(spark, args.target), args.database)
 
 
@@ -63,9 +74,9 @@ def feedback_report(spark: SparkSession, args: Namespace) -> None:
 
 def feedback_sql(spark: SparkSession, args: Namespace) -> None:
     """Store the answer to SQL over the feedback star and its views as a table."""
-    warehouse = Warehouse(spark, args.target)
-    views.offer_views(views.counts_from_star(warehouse))
-    warehouse.replace(args.into, warehouse.sql(args.sql, star.STAR_TABLES)).show(truncate=False)
+    reader = session_with(spark, {})
+    reader.catalog.setCurrentDatabase(open_database(reader, args.target))
+    Warehouse(reader, args.target).replace(args.into, reader.sql(args.sql)).show(truncate=False)
 
 
 def catalog_reset(spark: SparkSession, args: Namespace) -> None:
@@ -81,8 +92,9 @@ def catalog_load(spark: SparkSession, args: Namespace) -> None:
 
 def catalog_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Load the game star from two folders of workbooks."""
-    feeds = feed_from_workbooks(spark, args.catalog, CATALOG), feed_from_workbooks(spark, args.usage, USAGE)
-    loading.load_star(*feeds, GameStar(spark, args.target, args.database))
+    games = GameStar(spark, args.target, args.database)
+    catalog = feed_from_workbooks(args.catalog, CATALOG, games.warehouse)
+    loading.load_star(catalog, feed_from_workbooks(args.usage, USAGE, games.warehouse), games)
 
 
 def catalog_append(spark: SparkSession, args: Namespace) -> None:
@@ -93,8 +105,7 @@ def catalog_append(spark: SparkSession, args: Namespace) -> None:
 
 def catalog_report(spark: SparkSession, args: Namespace) -> None:
     """Write the six reports of a loaded game star."""
-    index = F.expr(args.index) if args.index else None
-    catalog_reports.write_reports(GameStar(spark, args.target), index).show(truncate=False)
+    catalog_reports.write_reports(GameStar(spark, args.target), args.index).show(truncate=False)
 
 
 def review_store(spark: SparkSession, args: Namespace) -> None:
@@ -162,6 +173,8 @@ def build_parser() -> ArgumentParser:
     posts = command(feedback_load, "--data")
     posts.add_argument("--clean", action="store_true", help="tidy the text and drop repeated posts first")
     posts.add_argument("--label", action="store_true", help="predict the sentiment of unlabelled posts first")
+    command(feedback_learn, "--data")
+    command(feedback_label, "--model", "--folder")
     command(feedback_sql, "--sql", "--into")
     command(feedback_workbooks, "--folder")
     command(feedback_declare, "--database")

@@ -1,42 +1,56 @@
-"""Learning labels from short texts in any language."""
+"""Learning labels from short texts in any language.
+
+The model is naive Bayes over words and, if wanted, neighbouring word pairs, which catch negation. It is an ordinary
+table with a row for each telling `term` and `label` that uses it, so it holds any number of both and is stored like
+any table. A text's score for a label is the label's `prior` plus the `weight` of each of its terms.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Any
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.names import ColumnLike, col, cols
+from tallyloom.functions.names import ColumnLike, col
 from tallyloom.functions.text import word_pairs, words
-from tallyloom.operators.columns import other_columns
-from tallyloom.runtime import stage, staged
+from tallyloom.operators.skew import lookup_join
+from tallyloom.runtime import checkpoint, stage, staged
 from tallyloom.sources.tables import table_from_values
+from tallyloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+YesNo = tuple[Any, Any]
+
 HOLD_OUT_EVERY = 5
-SIGNIFICANCE = 0.01
-FEWEST_TERMS_PER_CLASS = 8
-MOST_TERMS = 20_000
-MOST_MODEL_WEIGHTS = 1_000_000
-MOST_CLASSES = 2_048
+# The value that chi-squared with one degree of freedom exceeds one time in a hundred.
+CRITICAL_G = 6.635
+# The share of a label's terms that is taken to be drawn from all texts instead of its own.
+SMOOTHING = 0.1
+
+# Scores are whole numbers of this unit, so their sums don't depend on the order in which tasks add them.
+_SCORE_UNIT = 1e-9
+# Every text has this term. It stands for the two commonest labels, which compete even where no other term speaks.
+_ANY_TEXT = ""
 
 
 @dataclass(frozen=True)
 class Labelling:
-    """Predictions for all rows, and how the model did on the held-out ones (None if there are none)."""
+    """The model, its predictions for all rows, and how it did on the held-out ones (None if there are none)."""
 
+    model: DataFrame
     predictions: DataFrame
     test_rows: int
     accuracy: float | None
 
+    def store(self, warehouse: Warehouse, name: str) -> None:
+        """Replace the tables `<name>_model` and `<name>_accuracy`."""
+        report = table_from_values(warehouse.spark, [(self.test_rows, self.accuracy)], "rows bigint, accuracy double")
+        warehouse.replace_all({f"{name}_model": self.model, f"{name}_accuracy": report})
+
 
 def split_name(label: ColumnLike, row_id: ColumnLike) -> Column:
     """`unlabelled` without a label, else `test` for every fifth id and `train` for the others."""
@@ -44,91 +58,99 @@ def split_name(label: ColumnLike, row_id: ColumnLike) -> Column:
     return F.when(col(label).isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
+def learn_labels(df: DataFrame, text: str, label: str, *, pairs: bool = True) -> DataFrame:
+    """The model of all rows that have both a text and a label."""
+    with staged(_with_terms(df.select(col(text), col(label)).dropna(), text, pairs).drop(text)) as rows:
+        return _learn(rows, label)
+
+
+def predict_labels(
+    df: DataFrame, text: str, model: DataFrame, *, yes_no: YesNo | None = None, pairs: bool = True
+) -> DataFrame:
+    """Add the `predicted` label, which is null where the text is.
+
+    For a two-valued label, `yes_no` names the values: rows then also get the `probability` of the first, which is
+    predicted above 0.5.
+    """
+    with staged(_with_terms(df, text, pairs)) as rows:
+        return _predict(rows, model, yes_no)
+
+
+def accuracy_of(predictions: DataFrame, label: str, predicted: str = "predicted") -> DataFrame:
+    """One row: how many `rows` have both a label and a prediction, and the `accuracy` on them."""
+    right = (col(predicted) == col(label)).cast("int")
+    return predictions.agg(F.count(right).alias("rows"), F.avg(right).alias("accuracy"))
+
+
 def label_texts(
-    df: DataFrame, text: str, label: str, row_id: str, *, yes_no: tuple[Any, Any] | None = None, pairs: bool = True
+    df: DataFrame, text: str, label: str, row_id: str, *, yes_no: YesNo | None = None, pairs: bool = True
 ) -> Labelling:
-    """Learn `label` from `text` on the train rows, and give every row with a text a `predicted` label.
+    """Learn from the train rows, predict every row that has a text, and measure on the test rows.
 
-    The model is naive Bayes over words and, with `pairs`, neighbouring word pairs, which catch negation. It needs
-    no iterations: one count picks and weighs the terms that tell the classes apart. For a two-valued label,
-    `yes_no` names the values: rows then also get the `probability` of the first, which is predicted above 0.5.
-    The model's size is fixed, so only the MOST_CLASSES commonest labels are ever suggested. The text itself isn't
-    returned.
+    The text itself isn't returned; see `predict_labels` for the rest.
     """
-    texts = df.where(col(text).isNotNull()).select(*cols(other_columns(df, text)), words(text).alias("__words"))
-    terms = F.array_distinct(F.concat("__words", word_pairs("__words")) if pairs else "__words")
-    with staged(texts.withColumns({"split_name": split_name(label, row_id), "__terms": terms}).drop("__words")) as rows:
-        classes, scored = _score(rows, label)
-        if yes_no:
-            yes, no = yes_no
-            chance = F.col("__chances")[classes.index(yes)] if yes in classes else F.lit(0.0 if classes else 0.5)
-            scored = scored.withColumn("probability", chance)
-            predicted = F.when(F.col("probability") > 0.5, yes).otherwise(no)
-        else:
-            predicted = F.get(F.lit(classes), F.col("__best").cast("int"))
-        scored = scored.withColumn("predicted", predicted.cast(df.schema[label].dataType))
-        predictions = stage(scored.drop("__terms", "__features", "__scores", "__chances", "__best"))
-
-    right = (F.col("predicted") == col(label)).cast("int")
-    test_rows, accuracy = predictions.where(F.col("split_name") == "test").agg(F.count("*"), F.avg(right)).first()
+    texts = df.where(col(text).isNotNull()).withColumn("split_name", split_name(label, row_id))
+    with staged(_with_terms(texts, text, pairs).drop(text)) as rows:
+        model = _learn(rows.where(F.col("split_name") == "train"), label)
+        predictions = _predict(rows, model, yes_no)
+    test_rows, accuracy = accuracy_of(predictions.where(F.col("split_name") == "test"), label).first()
     log.info("%s from %s: accuracy %s on %d test rows", label, text, accuracy, test_rows)
-    return Labelling(predictions, test_rows, accuracy)
-
-
-def _score(rows: DataFrame, label: str) -> tuple[list[Any], DataFrame]:
-    """The train rows' classes, and all rows with each class's chance and the index of the best."""
-    train = rows.where(F.col("split_name") == "train")
-    per_class = train.groupBy(col(label)).agg(F.count("*").alias("__rows"), F.sum(F.size("__terms")))
-    sizes = per_class.orderBy(F.desc("__rows"), col(label)).take(MOST_CLASSES)
-    if not sizes:
-        return [], rows.withColumn("__best", F.lit(0))
-    classes, class_rows, class_terms = map(list, zip(*sorted(sizes)))
-
-    # No text has the empty term, so without a telling term the model answers with the class sizes.
-    indexed = train.select((F.array_position(F.lit(classes), col(label)) - 1).alias("class"), "__terms")
-    uses = _telling_terms(indexed.where(F.col("class") >= 0), class_terms) or {"": {}}
-    # Naive Bayes sees only each class's totals. Its mean text, weighted by its rows, spares another pass.
-    mean_texts = [
-        (index, weight, [counts.get(index, 0) / weight for counts in uses.values()])
-        for index, weight in enumerate(class_rows)
-    ]
-    summary = table_from_values(rows.sparkSession, mean_texts, "label int, weight bigint, uses array<double>")
-    model = NaiveBayes(
-        featuresCol="__features",
-        weightCol="weight",
-        rawPredictionCol="__scores",
-        probabilityCol="__chances",
-        predictionCol="__best",
-    ).fit(summary.withColumn("__features", array_to_vector(F.col("uses"))))
-    encoded = CountVectorizerModel.from_vocabulary(list(uses), "__terms", "__features").transform(rows)
-    return classes, model.transform(encoded).withColumn("__chances", vector_to_array(F.col("__chances")))
-
-
-def _telling_terms(train: DataFrame, class_terms: list[int]) -> dict[str, dict[int, int]]:
-    """The terms that are spread over the classes too unevenly for chance (G-test), with their uses per class.
+    return Labelling(model, predictions, test_rows, accuracy)
+
+
+def _with_terms(df: DataFrame, text: str, pairs: bool) -> DataFrame:
+    """Add each row's different `__terms`, and a `__row` number that holds once the result is stored."""
+    terms = F.array_distinct(F.concat("__words", word_pairs("__words")) if pairs else "__words")
+    worded = df.withColumn("__words", words(text))
+    return worded.withColumns({"__terms": terms, "__row": F.monotonically_increasing_id()}).drop("__words")
+
+
+def _learn(rows: DataFrame, label: str) -> DataFrame:
+    """A term is telling if some label uses it too much or too little for chance, against all others (G-test).
 
     Names and filler words would each add a little noise, which in a long text drowns the few words that matter.
-    The most uneven terms are taken, as many as the model's fixed size allows. If there are too few rows to prove
-    much, the best terms are taken on trust.
     """
-    freedom = len(class_terms) - 1
-    if not freedom or not any(class_terms):
-        return {}
-    # Wilson and Hilferty's approximation of the chi-squared quantile.
-    variance = 2 / (9 * freedom)
-    critical = freedom * NormalDist(1 - variance, variance**0.5).inv_cdf(1 - SIGNIFICANCE) ** 3
-
-    count, class_share = F.col("count"), F.lit(class_terms)[F.col("class")] / sum(class_terms)
-    unevenness = 2 * (F.sum(count * F.ln(count / class_share)) - F.sum(count) * F.ln(F.sum(count)))
-    ranked = (
-        train.select("class", F.explode("__terms").alias("term"))
-        .groupBy("term", "class")
-        .count()
-        .groupBy("term")
-        .agg(unevenness.alias("unevenness"), F.map_from_entries(F.collect_list(F.struct("class", count))))
-        .orderBy(F.desc("unevenness"), "term")
-    )
-    most = min(MOST_TERMS, MOST_MODEL_WEIGHTS // len(class_terms))
-    fewest = min(most, FEWEST_TERMS_PER_CLASS * len(class_terms))
-    telling = ranked.where(F.col("unevenness") > critical).take(most)
-    return {term: uses for term, _, uses in (telling if len(telling) >= fewest else ranked.take(fewest))}
+    train = rows.select(col(label).alias("label"), "__terms")
+    sizes = [F.count("*").alias("texts"), F.sum(F.size("__terms")).alias("label_uses")]
+    labels = checkpoint(train.groupBy("label").agg(*sizes))
+    all_uses = labels.agg(F.sum("label_uses")).first()[0] or 1
+
+    uses, term_uses = F.col("count"), F.col("term_uses")
+    expected = term_uses * (F.col("label_uses") / all_uses)
+    evidence = 2 * (_surprise(uses, expected) + _surprise(term_uses - uses, term_uses - expected))
+    weight = _score(F.log1p((1 - SMOOTHING) / SMOOTHING * uses / expected)).alias("weight")
+    prior = _score(F.ln("texts")).alias("prior")
+    commonest = labels.sort(F.desc("texts"), "label").limit(2).select(F.lit(_ANY_TEXT), "label", F.lit(0), prior)
+
+    with staged(train.select("label", F.explode("__terms").alias("term")).groupBy("term", "label").count()) as counts:
+        totals = counts.groupBy("term").agg(F.sum(uses).alias("term_uses"))
+        cells = lookup_join(counts, labels, "label").join(totals, "term")
+        telling = cells.join(cells.where(evidence > CRITICAL_G).select("term"), "term", "left_semi")
+        return stage(telling.select("term", "label", weight, prior).union(commonest))
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0)
+
+
+def _score(logarithm: Column) -> Column:
+    return F.rint(logarithm / _SCORE_UNIT).cast("bigint")
+
+
+def _predict(rows: DataFrame, model: DataFrame, yes_no: YesNo | None) -> DataFrame:
+    """Score only the labels that share a term with the text. No other can beat the commonest label."""
+    terms = rows.select("__row", F.explode(F.array_append("__terms", _ANY_TEXT)).alias("term"))
+    score = (F.sum("weight") + F.max("prior")).alias("score")
+    scores = lookup_join(terms, model, "term", "inner").groupBy("__row", "label").agg(score).groupBy("__row")
+    if not yes_no:
+        best = scores.agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted"))
+        return stage(rows.join(best, "__row", "left").drop("__row", "__terms"))
+
+    for_yes, for_no = (F.max(F.when(F.col("label") == value, F.col("score"))) for value in yes_no)
+    chance = F.coalesce(1 / (1 + F.exp((for_no - for_yes) * _SCORE_UNIT)), for_yes.isNotNull().cast("double"))
+    texts = rows.withColumn("__unknown", F.when(F.col("__terms").isNotNull(), 0.5)).drop("__terms")
+    scored = texts.join(scores.agg(chance.alias("__chance")), "__row", "left")
+    probability = F.coalesce("__chance", "__unknown")
+    predicted = F.when(probability > 0.5, yes_no[0]).when(probability <= 0.5, yes_no[1])
+    results = {"probability": probability, "predicted": predicted.cast(model.schema["label"].dataType)}
+    return stage(scored.withColumns(results).drop("__row", "__unknown", "__chance"))

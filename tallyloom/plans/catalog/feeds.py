@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.arithmetic import safe_rate
 from tallyloom.operators.constraints import first_per_key
 from tallyloom.operators.dimensions import explode_tokens
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.numbering import number_rows
-from tallyloom.runtime import stage
+from tallyloom.sources.files import ORIGIN, with_origin
 from tallyloom.sources.tables import InputTable
-from tallyloom.sources.workbooks import read_workbooks
+from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.workbooks import scan_workbooks
 
 CATALOG = InputTable(
     "game_catalog", "row_no bigint, appid bigint, game_name string, release_date string, price double, genres string"
@@ -24,28 +25,40 @@ USAGE = InputTable(
     "row_no bigint, appid bigint, game_name string, price double, average_forever bigint, median_forever bigint, "
     "owners string, positive bigint, negative bigint",
 )
+CATALOG_UPLOADS = InputTable("catalog_workbooks", "file_id bigint, file_name string, file_bytes binary")
+USAGE_UPLOADS = InputTable("usage_workbooks", CATALOG_UPLOADS.schema)
 
 # What the catalog's and the usage feed's columns end in where both have the same name.
 FEED_SUFFIXES = ("_kg", "_spy")
 
 
+def listing_columns(prefix: str = "") -> list[Column]:
+    """What the star takes from a catalog row: `name`, `release_date`, `price` and `genres`."""
+    names = {"game_name": "name", "release_date": "release_date", "price": "price", "genres": "genres"}
+    return [F.col(prefix + given).alias(stored) for given, stored in names.items()]
+
+
+def usage_columns(prefix: str = "") -> list[Column]:
+    """What the star takes from a usage row, under its own column names, and the row's `positive_rate`."""
+    names = {
+        "average_forever": "avg_playtime",
+        "median_forever": "median_playtime",
+        "owners": "owners_text",
+        "positive": "positive_cnt",
+        "negative": "negative_cnt",
+    }
+    rate = safe_rate(F.col(f"{prefix}positive"), F.col(f"{prefix}negative")).alias("positive_rate")
+    return [*[F.col(prefix + given).alias(stored) for given, stored in names.items()], rate]
+
+
 def listed_games(catalog: DataFrame) -> DataFrame:
-    """Each game's first catalog row: `appid`, `name`, `release_date`, `price` and `genres`."""
-    first = first_per_key(nan_to_null(catalog), "appid", "row_no")
-    return first.select("appid", F.col("game_name").alias("name"), "release_date", "price", "genres")
+    """Each game's first catalog row."""
+    return first_per_key(nan_to_null(catalog), "appid", "row_no").select("appid", *listing_columns())
 
 
 def played_games(usage: DataFrame) -> DataFrame:
-    """Each game's first usage row, under the star's column names and with its `positive_rate`."""
-    return first_per_key(usage, "appid", "row_no").select(
-        "appid",
-        F.col("average_forever").alias("avg_playtime"),
-        F.col("median_forever").alias("median_playtime"),
-        F.col("owners").alias("owners_text"),
-        F.col("positive").alias("positive_cnt"),
-        F.col("negative").alias("negative_cnt"),
-        safe_rate("positive", "negative").alias("positive_rate"),
-    )
+    """Each game's first usage row."""
+    return first_per_key(usage, "appid", "row_no").select("appid", *usage_columns())
 
 
 def match_feeds(catalog: DataFrame, usage: DataFrame) -> DataFrame:
@@ -58,13 +71,21 @@ def genre_links(games: DataFrame, *, distinct: bool = False) -> DataFrame:
     return explode_tokens(games, "genres", "genre_name", distinct=distinct)
 
 
-def feed_from_workbooks(spark: SparkSession, folder: str, feed: InputTable) -> DataFrame:
-    """A feed that its provider delivers as workbooks, with `row_no` following the files' names and their rows.
+def feed_from_workbooks(folder: str, feed: InputTable, warehouse: Warehouse) -> DataFrame:
+    """Store a feed that its provider delivers as workbooks, and return it with `row_no` in file and sheet order.
 
-    The sheets have the feed's other columns in any order, and call the game's name just `name`.
+    The sheets have the feed's other columns in any order, and call the game's name just `name`. Unusable files, and
+    rows with words for numbers, go to `rejected_<feed>` with their origin and the reason.
     """
     columns = StructType.fromDDL(feed.schema)[1:]
-    sheet_schema = StructType([StructField(field.name.removeprefix("game_"), field.dataType) for field in columns])
-    sheets = stage(read_workbooks(spark, folder, sheet_schema.toDDL()))
-    numbered = number_rows(sheets, ["file_path", "sheet_row"], "row_no", start=1)
-    return numbered.select("row_no", *sheet_schema.names).toDF("row_no", *columns.names)
+    headers = [name.removeprefix("game_") for name in columns.names]
+    scanned = with_origin(scan_workbooks(warehouse.spark, folder, headers), folder)
+    typed = {header: F.col(header).try_cast(field.dataType) for header, field in zip(headers, columns)}
+    faults = [F.when((F.trim(name) != "") & value.isNull(), f"{name} is not a number") for name, value in typed.items()]
+    rows = scanned.withColumn("reason", F.coalesce("problem", *faults))
+
+    rejected, kept = f"rejected_{feed.name}", [*ORIGIN, "sheet_row", *headers]
+    table = F.when(F.col("reason").isNull(), feed.name).otherwise(rejected)
+    sheets = warehouse.replace_routed(rows, table, {feed.name: kept, rejected: [*kept, "reason"]})[feed.name]
+    numbered = number_rows(sheets, ["file_id", "file_path", "sheet_row"], "row_no", start=1)
+    return nan_to_null(numbered.select("row_no", *typed.values()).toDF("row_no", *columns.names))

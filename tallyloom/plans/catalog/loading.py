@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import tokens
-from tallyloom.operators.constraints import first_per_key, rejected_by_key, require_keys
+from tallyloom.functions.names import cols
+from tallyloom.operators.constraints import require_keys
 from tallyloom.operators.dimensions import build_bridge, build_token_dimension
-from tallyloom.plans.catalog.feeds import match_feeds
+from tallyloom.operators.joins import near_keys
+from tallyloom.operators.missing import nan_to_null
+from tallyloom.operators.skew import fits_broadcast, lookup_join
+from tallyloom.plans.catalog.feeds import listing_columns, usage_columns
 from tallyloom.plans.catalog.schema import TABLES, GameStar, row_counts
-from tallyloom.runtime import checkpoint, staged
+from tallyloom.runtime import checkpoint, concurrently, staged
 from tallyloom.sources.warehouse import append_tag
 
 log = logging.getLogger(__name__)
 
-PARENT_TABLES = ("dim_game", "dim_genre")
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -36,8 +39,8 @@ def rejects_table(load_no: int) -> str:
 
 def load_star(catalog: DataFrame, usage: DataFrame, star: GameStar) -> LoadReport:
     """Reset the star and fill it, as load 1, with the games that are in both feeds."""
-    star.reset()
-    return append_delivery(catalog, usage, star, load_no=1)
+    star.clear()
+    return _load(catalog, usage, star, 1, {name: star.warehouse.read(name).limit(0) for name in TABLES})
 
 
 def append_delivery(catalog: DataFrame, usage: DataFrame, star: GameStar, *, load_no: int) -> LoadReport:
@@ -46,28 +49,59 @@ def append_delivery(catalog: DataFrame, usage: DataFrame, star: GameStar, *, loa
     New genres continue the numbering, and stored rows never change. All keys are checked over stored and new
     rows before anything is written. Feed rows with a null, repeated or stored appid go to `rejects_table`.
     Each table takes a `load_no` once, so the same call finishes a stopped load and is harmless after that.
+
+    The stored tables and the usage feed are first narrowed to the delivery's games, so an append costs what it brings.
     """
-    tag = str(load_no)
+    appids = checkpoint(catalog.select("appid").distinct())
+    nearby, small = near_keys(appids, "appid"), fits_broadcast(appids)
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.where(nearby), appids, "appid", "left_semi", small=small)
+
     # Genres that a stopped attempt stored keep their ids. Its other rows are set aside and worked out again.
-    earlier = {name: star.warehouse.read(name, without=None if name == "dim_genre" else tag) for name in TABLES}
-    known = earlier["dim_game"].select("appid")
-    accepted = match_feeds(catalog, usage).join(known, "appid", "left_anti")
-    with staged(accepted.withColumn("genres", tokens("genres"))) as games:
+    read = star.warehouse.read
+    earlier = {name: narrowed(read(name, without=str(load_no))) for name in TABLES if name != "dim_genre"}
+    return _load(catalog, narrowed(usage), star, load_no, earlier | {"dim_genre": read("dim_genre")})
+
+
+def _load(
+    catalog: DataFrame, usage: DataFrame, star: GameStar, load_no: int, earlier: Mapping[str, DataFrame]
+) -> LoadReport:
+    tag, feeds = str(load_no), {"catalog": nan_to_null(catalog), "usage": usage}
+    with staged(_first_rows(feeds, earlier["dim_game"])) as firsts:
+        matched = firsts.where("catalog.row_no IS NOT NULL AND usage.row_no IS NOT NULL AND stored IS NULL")
+        games = matched.select("appid", *listing_columns("catalog."), *usage_columns("usage."))
         if star.warehouse.has_append("dim_game", tag) and not _all_stored(games, star):
             raise ValueError(f"load {load_no} was another delivery; give this one a new number")
-        new = star_rows(games, earlier["dim_genre"])
-        require_keys({name: earlier[name].unionByName(rows) for name, rows in new.items()}, star.keys())
 
-        star.warehouse.replace(rejects_table(load_no), _rejects(catalog, usage, known))
-        # Parents go first, so that readers never meet a row whose game or genre is missing.
-        star.append({name: rows for name, rows in new.items() if name in PARENT_TABLES}, tag)
-        star.append({name: rows for name, rows in new.items() if name not in PARENT_TABLES}, tag)
+        def checked_rows() -> dict[str, DataFrame]:
+            new = star_rows(games, earlier["dim_genre"])
+            keys = {name: definition.keys for name, definition in TABLES.items()}
+            require_keys({name: earlier[name].unionByName(rows) for name, rows in new.items()}, keys)
+            return new
+
+        steps = {"rows": checked_rows, "rejects": lambda: _rejects(feeds, firsts)}
+        prepared = concurrently(star.spark, lambda step: steps[step](), steps)
+        star.warehouse.replace(rejects_table(load_no), prepared["rejects"])
+        star.append(prepared["rows"], tag)
         counts = dict(row_counts({name: star.warehouse.read(name) for name in TABLES} | {"matched": games}).collect())
     report = LoadReport(counts.pop("matched"), counts)
     log.info("load %d: %s", load_no, report)
     return report
 
 
+def _first_rows(feeds: Mapping[str, DataFrame], known: DataFrame) -> DataFrame:
+    """For each appid, every feed's first row and number of rows, and whether it is `stored`: one shuffle per feed."""
+    catalog, usage = (
+        rows.where(F.col("appid").isNotNull())
+        .groupBy("appid")
+        .agg(F.min_by(F.struct(*cols(rows.columns)), "row_no").alias(feed), F.count("*").alias(f"{feed}_rows"))
+        for feed, rows in feeds.items()
+    )
+    stored = known.select("appid", F.lit(True).alias("stored"))
+    return catalog.join(stored, "appid", "left").join(usage, "appid", "full")
+
+
 def star_rows(games: DataFrame, stored_genres: DataFrame) -> dict[str, DataFrame]:
     """What matched games add to each of the five tables."""
     rows = {name: games.select(*TABLES[name].schema.names) for name in ("dim_game", "fact_playtime", "fact_review")}
@@ -80,17 +114,20 @@ def _all_stored(games: DataFrame, star: GameStar) -> bool:
     return games.join(star.warehouse.read("dim_game"), "appid", "left_anti").isEmpty()
 
 
-def _rejects(catalog: DataFrame, usage: DataFrame, known: DataFrame) -> DataFrame:
-    def listing(feed: str, rows: DataFrame) -> DataFrame:
-        whole_row = F.to_json(F.struct(*[name for name in rows.columns if name != "reason"]))
-        return rows.select(F.lit(feed).alias("feed"), "row_no", "appid", "reason", whole_row.alias("feed_row"))
+def _rejects(feeds: Mapping[str, DataFrame], firsts: DataFrame) -> DataFrame:
+    """The feeds' rejected rows. They are found through the few appids that repeat, without another de-duplication."""
 
-    stored_before = first_per_key(catalog.join(known, "appid", "left_semi"), "appid", "row_no")
-    return (
-        listing("catalog", rejected_by_key(catalog, "appid", "row_no"))
-        .union(listing("usage", rejected_by_key(usage, "appid", "row_no")))
-        .union(listing("catalog", stored_before.withColumn("reason", F.lit("already_stored"))))
-    )
+    def listing(feed: str, rows: DataFrame, reason: Column) -> DataFrame:
+        whole_row = F.to_json(F.struct(*cols(feeds[feed].columns))).alias("feed_row")
+        return rows.select(F.lit(feed).alias("feed"), "row_no", "appid", reason.alias("reason"), whole_row)
+
+    def with_bad_keys(feed: str) -> DataFrame:
+        repeated = firsts.where(f"{feed}_rows > 1").select("appid", F.col(feed)["row_no"].alias("first_row_no"))
+        rows = lookup_join(feeds[feed], repeated, "appid").where("appid IS NULL OR row_no != first_row_no")
+        return listing(feed, rows, F.when(F.col("appid").isNull(), "null_key").otherwise("repeated_key"))
+
+    stored_before = listing("catalog", firsts.where("stored").select("catalog.*"), F.lit("already_stored"))
+    return reduce(DataFrame.union, concurrently(firsts.sparkSession, with_bad_keys, feeds).values(), stored_before)
 
 
 def stored_games(star: GameStar) -> DataFrame:
@@ -101,8 +138,8 @@ def stored_games(star: GameStar) -> DataFrame:
 
 
 def stored_links(star: GameStar) -> DataFrame:
-    """One row per bridge row: `genre_id`, `appid` and `genre_name`."""
-    return star.warehouse.read("bridge_game_genre").join(star.warehouse.read("dim_genre"), "genre_id")
+    """One row per bridge row: `appid`, `genre_id` and `genre_name`."""
+    return lookup_join(star.warehouse.read("bridge_game_genre"), star.warehouse.read("dim_genre"), "genre_id", "inner")
 
 
 def games_with_genres(star: GameStar) -> DataFrame:

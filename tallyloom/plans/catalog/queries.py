@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_suffixed
-from tallyloom.plans.catalog import loading, market, quality, reports, views
+from tallyloom.plans.catalog import feeds, loading, market, quality, reports, views
 from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, FEED_SUFFIXES, USAGE, genre_links, match_feeds
-from tallyloom.plans.catalog.schema import GameStar
+from tallyloom.plans.catalog.schema import LIKED_VALUE_INDEX, GameStar
 from tallyloom.plans.reviews.documents import PAYLOADS
-from tallyloom.runtime import scratch_folder
+from tallyloom.runtime import scratch_folder, session_with, stage
+from tallyloom.sources.files import land_uploads
+from tallyloom.sources.tables import InputTable
 
 
 def _feeds(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,8 +42,34 @@ def catalog_append_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loading.games_with_genres(star).select("appid", "load_no", "name", "price", "avg_playtime", "genre_ids")
 
 
+def catalog_uploads_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the star from the providers' uploaded workbooks, and read back each game with its facts and genres."""
+    star = GameStar(spark, scratch_folder(spark, "games"))
+
+    def delivered(uploads: InputTable, feed: InputTable) -> DataFrame:
+        folder = scratch_folder(spark, uploads.name)
+        land_uploads(uploads.read(spark, sf_dir), "file_bytes", folder)
+        return feeds.feed_from_workbooks(folder, feed, star.warehouse)
+
+    loading.load_star(delivered(feeds.CATALOG_UPLOADS, CATALOG), delivered(feeds.USAGE_UPLOADS, USAGE), star)
+    return loading.games_with_genres(star).drop("load_no")
+
+
+def catalog_stored_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a new session finds in the four stored views, per genre, after the first load and after the append."""
+    star = _loaded_star(spark, sf_dir)
+
+    def as_read_now(load_no: int) -> DataFrame:
+        reader = GameStar(session_with(spark, {}), star.warehouse.location)
+        return stage(views.view_totals(reader.views()).select(F.lit(load_no).alias("load_no"), "*"))
+
+    first = as_read_now(1)
+    loading.append_delivery(ADDITIONS.read(spark, sf_dir), USAGE.read(spark, sf_dir), star, load_no=2)
+    return first.union(as_read_now(2))
+
+
 def catalog_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the star, offer its views and write the six reports; returns the row count of each."""
+    """Load the star with its views and write the six reports; returns the row count of each."""
     return reports.run_analysis(*_feeds(spark, sf_dir), GameStar(spark, scratch_folder(spark, "games")))
 
 
@@ -66,7 +95,7 @@ def game_genre_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def market_opportunity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each game's price, playtime and rating, with liked playtime per dollar as its opportunity index."""
-    return views.market_opportunity(matched_games(spark, sf_dir), views.liked_value_index())
+    return views.market_opportunity(matched_games(spark, sf_dir), F.expr(LIKED_VALUE_INDEX))
 
 
 def genre_playtime_top15(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,7 +155,7 @@ def game_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_join_suffixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw feeds joined on appid, with a suffix on the columns that both have."""
-    return join_suffixed(*_feeds(spark, sf_dir), "appid", suffixes=FEED_SUFFIXES)
+    return join_suffixed(*_feeds(spark, sf_dir), "appid", suffixes=FEED_SUFFIXES, match_nulls=True)
 
 
 def feed_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arithmetic import rescale, settled, smoothed_ratio
@@ -11,7 +11,7 @@ from tallyloom.functions.text import concat
 from tallyloom.operators.ordering import bottom_k, top_k
 from tallyloom.plans.catalog.loading import load_star
 from tallyloom.plans.catalog.schema import GameStar, row_counts
-from tallyloom.plans.catalog.views import liked_value_index, offer_views, value_score
+from tallyloom.plans.catalog.views import value_score
 from tallyloom.runtime import checkpoint
 
 # What stands between rank and name in a chart label; 위 means "place".
@@ -62,9 +62,12 @@ def best_value_games(games: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
-def write_reports(star: GameStar, index: Column | None = None) -> DataFrame:
-    """Offer the four views and replace the six report tables. Returns the row count of each of the ten."""
-    views = offer_views(star, liked_value_index() if index is None else index)
+def write_reports(star: GameStar, index: str | None = None) -> DataFrame:
+    """Replace the six report tables from the four stored views. Returns the row count of each of the ten.
+
+    An `index`, as SQL over price, avg_playtime and positive_rate, becomes that of the stored opportunity view.
+    """
+    views = star.views(index)
     summary = checkpoint(views["view_genre_summary"])
     games, playtimes, bridge = map(star.warehouse.read, ["dim_game", "fact_playtime", "bridge_game_genre"])
     with_genres = games.join(playtimes, "appid").join(bridge.select("appid").distinct(), "appid", "left_semi")
@@ -81,7 +84,7 @@ def write_reports(star: GameStar, index: Column | None = None) -> DataFrame:
     return row_counts(views | {"view_genre_summary": summary} | reports)
 
 
-def run_analysis(catalog: DataFrame, usage: DataFrame, star: GameStar, index: Column | None = None) -> DataFrame:
+def run_analysis(catalog: DataFrame, usage: DataFrame, star: GameStar, index: str | None = None) -> DataFrame:
     """From the two feeds to the stored star and its reports; see `write_reports`."""
     load_star(catalog, usage, star)
     return write_reports(star, index)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 from functools import reduce
 
@@ -11,13 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import Keys
 from tallyloom.runtime import concurrently
-from tallyloom.sources.catalog_tables import (
-    TableDefinition,
-    create_database,
-    declare_table,
-    qualified_name,
-    recorded_keys,
-)
+from tallyloom.sources.catalog_tables import TableDefinition, database_name, publish, qualified_name, recorded_keys
 from tallyloom.sources.tables import table_from_values
 from tallyloom.sources.warehouse import Warehouse
 
@@ -39,42 +32,87 @@ TABLES = {
     ),
 }
 
+# An example of an opportunity index: minutes played per dollar, weighed by how well the game is liked.
+LIKED_VALUE_INDEX = "try_divide(avg_playtime, price + 1) * positive_rate"
+
+
+def view_definitions(index: str = LIKED_VALUE_INDEX) -> dict[str, str]:
+    """The four views of `views` as SQL over the star. `index` is SQL over price, avg_playtime and positive_rate."""
+    links = "bridge_game_genre JOIN dim_genre USING (genre_id) JOIN dim_game USING (appid)"
+    facts = "LEFT JOIN fact_playtime USING (appid) LEFT JOIN fact_review USING (appid)"
+    return {
+        "view_genre_summary": f"""
+            SELECT genre_name, links, avg_playtime, avg_price, avg_positive_rate
+            FROM (SELECT genre_id, count(*) AS links, avg(avg_playtime) AS avg_playtime, avg(price) AS avg_price,
+                      avg(positive_rate) AS avg_positive_rate
+                  FROM bridge_game_genre JOIN dim_game USING (appid) {facts} GROUP BY genre_id)
+            JOIN dim_genre USING (genre_id)""",
+        "view_playtime_stats": f"""
+            SELECT appid, genre_id, genre_name, name, price, avg_playtime, median_playtime
+            FROM {links} JOIN fact_playtime USING (appid)""",
+        "view_review_stats": f"""
+            SELECT appid, genre_id, genre_name, name, positive_cnt, negative_cnt, positive_rate
+            FROM {links} JOIN fact_review USING (appid)""",
+        "view_market_opportunity": f"""
+            SELECT appid, price, avg_playtime, positive_rate,
+                if(abs(score) < double('infinity'), score, NULL) AS market_opportunity_index
+            FROM (SELECT *, double({index}) AS score FROM dim_game {facts})""",
+    }
+
 
 class GameStar:
-    """The star stored under `location`. SQL users find its tables in `database`, by default named after it."""
+    """The star stored under `location`. SQL users find its tables and views in `database`.
+
+    A name that is given once holds for later loads; without one, the database is named after the location.
+    """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = spark
         self.warehouse = Warehouse(spark, location)
-        self.database = database or "games_" + hashlib.sha256(self.warehouse.location.encode()).hexdigest()[:12]
+        self._chosen_name = database
+
+    @property
+    def database(self) -> str:
+        """Where the star is in Spark's catalog."""
+        return self._chosen_name or database_name(self.warehouse)
 
     def table_name(self, name: str) -> str:
-        """A table's name in SQL."""
+        """A table's or view's name in SQL."""
         return qualified_name(self.database, name)
 
+    def clear(self) -> None:
+        """Make the five stored tables, and no others, typed and empty, all at once."""
+        self.warehouse.create_all({name: definition.schema for name, definition in TABLES.items()})
+
     def reset(self) -> None:
-        """Drop the five tables, and no others, and create them typed and empty, with their keys on record."""
-        for name, definition in TABLES.items():
-            self.warehouse.create(name, definition.schema)
+        """Drop the five tables and create them anew, with their keys on record."""
+        self.clear()
         self.declare()
 
-    def declare(self) -> None:
-        """Put the stored tables into Spark's catalog. Without a metastore, each session has to do so again."""
-        create_database(self.spark, self.database, self.warehouse.location)
-        names = {self.table_name(name): (TABLES[name], self.warehouse.folder(name)) for name in TABLES}
-        concurrently(self.spark, lambda table: declare_table(self.spark, table, *names[table]), names)
+    def declare(self, index: str | None = None) -> None:
+        """Bring the catalog up to date with the stored tables. An `index` redefines the opportunity view."""
+        views = view_definitions(index or LIKED_VALUE_INDEX)
+        publish(self.warehouse, TABLES, views, database=self._chosen_name, redefine=index is not None)
+
+    def views(self, index: str | None = None) -> dict[str, DataFrame]:
+        """The four stored views by name; see `declare`."""
+        self.declare(index)
+        return {name: self.spark.table(self.table_name(name)) for name in view_definitions()}
 
     def keys(self) -> dict[str, Keys]:
         """The keys on record for each table."""
-        if not all(self.spark.catalog.tableExists(self.table_name(name)) for name in TABLES):
-            self.declare()
+        self.declare()
         return concurrently(self.spark, lambda name: recorded_keys(self.spark, self.table_name(name)), TABLES)
 
     def append(self, rows: Mapping[str, DataFrame], tag: str) -> None:
-        """Add rows by column name to those of the tables that don't have this tag yet."""
-        self.warehouse.append_all({name: TABLES[name].with_defaults(df) for name, df in rows.items()}, tag)
-        for name in rows:
-            self.spark.catalog.refreshTable(self.table_name(name))
+        """Add rows by column name to those of the tables that don't have this tag yet, and update the catalog.
+
+        Parents go first, so that readers never meet a row whose game or genre is missing.
+        """
+        for children in (False, True):
+            names = [name for name in rows if bool(TABLES[name].keys.foreign) == children]
+            self.warehouse.append_all({name: TABLES[name].with_defaults(rows[name]) for name in names}, tag)
+        self.declare()
 
     def describe(self) -> DataFrame:
         """One row per column of the five tables as Spark's catalog has them, with each table's row count."""

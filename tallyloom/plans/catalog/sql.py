@@ -40,19 +40,36 @@ SELECT * EXCLUDE (genres, value_score) FROM games LEFT JOIN (
     FROM links GROUP BY 1) USING (appid)
 """
 
-CATALOG_APPEND_LOAD = f"""{WITH_GAMES},
+_WITH_LOADS = f"""{WITH_GAMES},
 loaded AS (
-    SELECT appid, 1 AS load_no, name, price, avg_playtime, genres FROM games
+    SELECT appid, 1 AS load_no, name, price, avg_playtime, positive_rate, genres FROM games
     UNION ALL
-    SELECT appid, 2, a.game_name, a.price, average_forever, genres
+    SELECT appid, 2, a.game_name, a.price, average_forever, positive_rate, genres
     FROM (SELECT * FROM added_rows {_FIRST_ROW}) a JOIN played USING (appid)
     WHERE appid NOT IN (SELECT appid FROM games)),
 loaded_tokens AS (
     SELECT appid, load_no, {stripped("token")} AS genre_name
-    FROM (SELECT appid, load_no, unnest(string_split(genres, ';')) AS token FROM loaded)),
+    FROM (SELECT appid, load_no, unnest(string_split(genres, ';')) AS token FROM loaded))
+"""
+
+CATALOG_STORED_VIEWS = f"""{_WITH_LOADS},
+seen AS (SELECT * EXCLUDE (load_no), unnest(range(load_no, 3))::INT AS load_no FROM loaded),
+seen_links AS (SELECT seen.*, genre_name FROM seen JOIN loaded_tokens USING (appid))
+SELECT load_no, 'view_genre_summary' AS view_name, genre_name, 1::BIGINT AS view_rows, avg(price) AS avg_price,
+    avg(avg_playtime) AS avg_playtime, avg(positive_rate) AS avg_positive_rate
+FROM seen_links GROUP BY load_no, genre_name
+UNION ALL SELECT load_no, 'view_playtime_stats', genre_name, count(*), avg(price), avg(avg_playtime), NULL
+FROM seen_links GROUP BY load_no, genre_name
+UNION ALL SELECT load_no, 'view_review_stats', genre_name, count(*), NULL, NULL, avg(positive_rate)
+FROM seen_links GROUP BY load_no, genre_name
+UNION ALL SELECT load_no, 'view_market_opportunity', '', count(*), avg(price), avg(avg_playtime), avg(positive_rate)
+FROM seen GROUP BY load_no
+"""
+
+CATALOG_APPEND_LOAD = f"""{_WITH_LOADS},
 ids AS (
     SELECT genre_name, row_number() OVER (ORDER BY min(load_no), genre_name) AS genre_id FROM loaded_tokens GROUP BY 1)
-SELECT * EXCLUDE (genres) FROM loaded LEFT JOIN (
+SELECT * EXCLUDE (positive_rate, genres) FROM loaded LEFT JOIN (
     SELECT appid, string_agg(genre_id::VARCHAR, ';' ORDER BY genre_id) AS genre_ids
     FROM loaded_tokens JOIN ids USING (genre_name) GROUP BY 1) USING (appid)
 """

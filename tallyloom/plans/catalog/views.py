@@ -1,11 +1,14 @@
 """Four views of the games.
 
-They take `games`, with one row per game, or `links`, with a game's row once per genre that it lists. Both can
-come straight from the feeds or from the stored star.
+They take `games`, with one row per game, or `links`, with a game's row once per genre that it lists. These forms
+work straight from the feeds; `schema` has the same views as they are stored with the star.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,6 @@ from tallyloom.functions.text import tokens
 from tallyloom.operators.aggregates import group_aggregate, means
 from tallyloom.operators.dimensions import build_token_dimension
 from tallyloom.operators.skew import lookup_join
-from tallyloom.plans.catalog.loading import stored_games, stored_links
-from tallyloom.plans.catalog.schema import GameStar
 from tallyloom.runtime import stage
 
 LINK_COLUMNS = ("appid", "genre_id", "genre_name", "name")
@@ -28,11 +29,6 @@ def value_score() -> Column:
     return smoothed_ratio("avg_playtime", "price")
 
 
-def liked_value_index() -> Column:
-    """An example of an opportunity index: the value score, weighed by how well the game is liked."""
-    return value_score() * F.col("positive_rate")
-
-
 def genre_summary(links: DataFrame) -> DataFrame:
     """Each genre's number of links and their unweighted mean playtime, price and positive rate."""
     playtime = F.avg("avg_playtime").alias("avg_playtime")
@@ -76,16 +72,12 @@ def game_genre_stats(games: DataFrame) -> DataFrame:
     return matched.select(*LINK_COLUMNS, *PLAYTIME_COLUMNS, *REVIEW_COLUMNS)
 
 
-def offer_views(star: GameStar, index: Column) -> dict[str, DataFrame]:
-    """Register the four views of the stored star for this session's SQL, and return them by name."""
-    read, games, links = star.warehouse.read, stored_games(star), stored_links(star)
-    named = links.join(read("dim_game"), "appid")
-    views = {
-        "view_genre_summary": genre_summary(links.join(games, "appid")),
-        "view_playtime_stats": playtime_stats(named.join(read("fact_playtime"), "appid")),
-        "view_review_stats": review_stats(named.join(read("fact_review"), "appid")),
-        "view_market_opportunity": market_opportunity(games, index),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
+def view_totals(views: Mapping[str, DataFrame]) -> DataFrame:
+    """Control totals: each view's rows and mean measures per genre, with the empty name where it has no genres."""
+    measures = {"price": "avg_price", "avg_playtime": "avg_playtime", "positive_rate": "avg_positive_rate"}
+    named = [view.withColumnsRenamed(measures).withColumn("view_name", F.lit(name)) for name, view in views.items()]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+        .groupBy("view_name", F.coalesce("genre_name", F.lit("")).alias("genre_name"))
+        .agg(F.count("*").alias("view_rows"), *[F.avg(name).alias(name) for name in measures.values()])
+    )

@@ -18,15 +18,15 @@ from tallyloom.sources.warehouse import Warehouse
 
 SUBTOTAL_LETTERS = {"period_label": "p", "region_label": "r", "source_label": "s"}
 
+# As a scalar subquery rather than a join, the period's id reaches the scan of the facts.
 POSTS_OF_SENTIMENT = """
 SELECT f.post_id, r.region_name, s.source_name, t.type_name, x.title, x.url
 FROM fact_user_feedback f
-JOIN d_period p ON p.period_id = f.period_id
 JOIN raw_post x ON x.post_id = f.post_id
 LEFT JOIN d_region r ON r.region_id = f.region_id
 LEFT JOIN d_source s ON s.source_id = f.source_id
 LEFT JOIN d_type t ON t.type_id = f.type_id
-WHERE p.period_name = :period AND f.sentiment_id = :sentiment
+WHERE f.period_id = (SELECT period_id FROM d_period WHERE period_name = :period) AND f.sentiment_id = :sentiment
 """
 
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.learning.text import Labelling, label_texts
+from tallyloom.learning.text import Labelling, accuracy_of, label_texts, learn_labels, predict_labels
 from tallyloom.operators.edits import recode
 from tallyloom.plans.feedback.posts import NEGATIVE, POSITIVE, SENTIMENT_NAMES, sentiment_id
+from tallyloom.plans.feedback.star import ingest_workbooks
 from tallyloom.runtime import spread
+from tallyloom.sources.warehouse import Warehouse
+
+SENTIMENT_MODEL, LABELLED_POSTS, LABELLING_ACCURACY = "sentiment_model", "labelled_posts", "labelling_accuracy"
 
 
 def label_sentiment(posts: DataFrame) -> Labelling:
@@ -34,3 +38,27 @@ def complete_sentiment(posts: DataFrame) -> DataFrame:
         {"negative_flag": F.coalesce(suggested, "negative_flag"), "flag_predicted": suggested.isNotNull()}
     )
     return completed.drop("predicted")
+
+
+def store_sentiment_model(posts: DataFrame, models: Warehouse) -> None:
+    """Learn sentiment from the titles of all hand-labelled posts, and replace the stored model."""
+    titles = posts.select("post_title", sentiment_id().cast("int").alias("given_sentiment"))
+    models.replace(SENTIMENT_MODEL, learn_labels(spread(titles), "post_title", "given_sentiment"))
+
+
+def label_workbooks(models: Warehouse, folder: str, target: Warehouse) -> DataFrame:
+    """Label the posts of a folder of workbooks with the stored model, and return them.
+
+    They go to `labelled_posts`, whose `negative_flag` is the hand-made label or else the predicted one, so the star
+    load can take it. `labelling_accuracy` compares the two, and unusable files go to `rejected_workbooks`. A rerun
+    replaces all three.
+    """
+    posts = ingest_workbooks(folder, target).withColumn("given_sentiment", sentiment_id().cast("int"))
+    labelled = (
+        predict_labels(posts, "post_title", models.read(SENTIMENT_MODEL), yes_no=(NEGATIVE, POSITIVE))
+        .withColumnsRenamed({"predicted": "predicted_sentiment", "probability": "negative_probability"})
+        .withColumn("sentiment_id", F.coalesce("given_sentiment", "predicted_sentiment"))
+        .withColumn("negative_flag", recode("sentiment_id", SENTIMENT_NAMES))
+    )
+    accuracy = accuracy_of(labelled, "given_sentiment", "predicted_sentiment")
+    return target.replace_all({LABELLED_POSTS: labelled, LABELLING_ACCURACY: accuracy})[LABELLED_POSTS]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.feedback import complaints, labelling, reports, star, themes, views
+from tallyloom.plans.feedback import bars, complaints, labelling, reports, star, themes, views
 from tallyloom.plans.feedback.posts import POSTS, UPLOADED_WORKBOOKS, clean_posts
-from tallyloom.runtime import scratch_folder, spread, stage
+from tallyloom.runtime import scratch_folder, session_with, spread, stage, staged
 from tallyloom.sources.files import land_uploads
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import feedback as streams
@@ -33,7 +33,7 @@ def _loaded_star(spark: SparkSession, sf_dir: str) -> Warehouse:
 def feedback_workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The posts of all usable uploaded workbooks, with the file and sheet row of each."""
     warehouse = Warehouse.scratch(spark, "feedback")
-    return star.ingest_workbooks(landed_workbooks(spark, sf_dir), warehouse).drop("file_path")
+    return star.ingest_workbooks(landed_workbooks(spark, sf_dir), warehouse).drop("file_name", "file_path")
 
 
 def feedback_workbooks_to_star(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def feedback_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feedback_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The star's fact table, built without storing anything."""
-    return star.build_star(POSTS.read(spark, sf_dir))[star.FACT]
+    posts, _ = star.number_posts(POSTS.read(spark, sf_dir))
+    return posts.drop("title", "url")
 
 
 def feedback_star_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,6 +65,20 @@ def feedback_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.stack_views(reports.run_analysis(POSTS.read(spark, sf_dir), Warehouse.scratch(spark, "feedback")))
 
 
+def feedback_stored_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a new session finds in the six stored views after a load, and after a reload with the cleaned posts."""
+    warehouse = _loaded_star(spark, sf_dir)
+
+    def as_read_now(load_no: int) -> DataFrame:
+        found = views.stored_views(session_with(spark, {}), warehouse.location)
+        return stage(views.stack_views(found).select(F.lit(load_no).alias("load_no"), "*"))
+
+    first = as_read_now(1)
+    with staged(feedback_cleaning(spark, sf_dir)) as cleaned:
+        star.load_star(cleaned, warehouse)
+    return first.union(as_read_now(2))
+
+
 def period_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Posts per period."""
     return views.period_summary(_counts(spark, sf_dir))
@@ -124,6 +139,11 @@ def market_sentiment_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.market_matrix(market_sentiment(spark, sf_dir))
 
 
+def feedback_report_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every bar of the stacked region mix and of the official forum's sentiment by region."""
+    return bars.market_bars(region_summary(spark, sf_dir), market_sentiment(spark, sf_dir))
+
+
 def negative_type_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complaint types of the update under study, ranked and labelled."""
     return reports.type_breakdown(negative_type(spark, sf_dir))
@@ -150,13 +170,15 @@ def feedback_subtotals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def complaint_topic_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The main themes of negative posts that no hand-made type covers, period by period."""
+    """The themes of negative posts that no hand-made type covers, ranked and followed period by period."""
     return themes.discover_themes(POSTS.read(spark, sf_dir))
 
 
 def post_sentiment_labelling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every titled post's sentiment as learned from the hand-labelled titles."""
-    return labelling.label_sentiment(POSTS.read(spark, sf_dir)).predictions.select(
+    """Every titled post's sentiment as learned from the hand-labelled titles. The model and its accuracy are stored."""
+    result = labelling.label_sentiment(POSTS.read(spark, sf_dir))
+    result.store(Warehouse.scratch(spark, "feedback"), "sentiment")
+    return result.predictions.select(
         "row_no",
         "split_name",
         "given_sentiment",
@@ -166,9 +188,19 @@ def post_sentiment_labelling(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def post_type_labelling(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A suggested type for every titled post."""
-    predictions = labelling.label_types(POSTS.read(spark, sf_dir)).predictions
-    return predictions.select("row_no", "split_name", "given_type", F.col("predicted").alias("predicted_type"))
+    """A suggested type for every titled post. The model and its accuracy are stored."""
+    result = labelling.label_types(POSTS.read(spark, sf_dir))
+    result.store(Warehouse.scratch(spark, "feedback"), "type")
+    return result.predictions.select("row_no", "split_name", "given_type", F.col("predicted").alias("predicted_type"))
+
+
+def stored_model_labelling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store a sentiment model of the sheet of posts, and label the posts of the uploaded workbooks from it alone."""
+    models = Warehouse.scratch(spark, "models")
+    labelling.store_sentiment_model(POSTS.read(spark, sf_dir), models)
+    posts = labelling.label_workbooks(models, landed_workbooks(spark, sf_dir), Warehouse.scratch(spark, "feedback"))
+    sentiments = ["given_sentiment", "predicted_sentiment", "negative_probability", "sentiment_id"]
+    return posts.select("file_id", "sheet_row", *sentiments)
 
 
 def labelled_region_gap(spark: SparkSession, sf_dir: str) -> DataFrame:

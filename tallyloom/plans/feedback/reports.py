@@ -22,9 +22,11 @@ from tallyloom.plans.feedback.posts import (
     POSITIVE,
     SENTIMENT_NAMES,
 )
+from tallyloom.plans.feedback.schema import TABLES, view_definitions
 from tallyloom.plans.feedback.star import load_star
-from tallyloom.plans.feedback.views import counts_from_star, is_negative, offer_views
+from tallyloom.plans.feedback.views import all_views, counts_from_star, is_negative
 from tallyloom.runtime import checkpoint, concurrently
+from tallyloom.sources.catalog_tables import publish
 from tallyloom.sources.warehouse import Warehouse
 
 MARKET_HEADERS = {DOMESTIC: "domestic", OVERSEAS: "overseas"}
@@ -101,8 +103,12 @@ REPORTS = {
 def write_reports(
     warehouse: Warehouse, *, source: str = OFFICIAL_FORUM, period: str = FOCUS_PERIOD
 ) -> dict[str, DataFrame]:
-    """Replace the seven report tables from one scan of the stored facts. Returns the six views by name."""
-    views = offer_views(checkpoint(counts_from_star(warehouse)), source=source, period=period)
+    """Replace the seven report tables from one scan of the stored facts. Returns the six views by name.
+
+    The stored views are set to the same `source` and `period`.
+    """
+    publish(warehouse, TABLES, view_definitions(source, period), redefine=True)
+    views = all_views(checkpoint(counts_from_star(warehouse)), source=source, period=period)
 
     def build(name: str) -> DataFrame:
         report, view = REPORTS[name]

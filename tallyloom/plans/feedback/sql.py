@@ -158,3 +158,29 @@ SELECT period_label, region_label, count(*) AS posts, count(sentiment_name) AS l
     100 * avg((sentiment_name = '부정')::INT) AS negative_pct
 FROM labelled_posts WHERE period_label IS NOT NULL AND region_label IS NOT NULL GROUP BY 1, 2
 """
+
+FEEDBACK_STORED_VIEWS = f"""
+WITH cleaned_posts AS ({FEEDBACK_CLEANING})
+SELECT 1 AS load_no, * FROM ({FEEDBACK_REPORT_RUN})
+UNION ALL SELECT 2, * FROM ({FEEDBACK_REPORT_RUN.replace("feedback_posts", "cleaned_posts")})
+"""
+
+FEEDBACK_REPORT_BARS = f"""{WITH_POSTS},
+cells AS (
+    SELECT 'region_mix' AS chart_name, period_label, {MONTH} AS month, [region_label] AS series, share_pct FROM regions
+    UNION ALL
+    SELECT 'market_sentiment', period_label, {START_MONTH}, [region_label, sentiment_name], share_pct FROM markets),
+grid AS (
+    SELECT chart_name, period_label,
+        dense_rank() OVER (PARTITION BY chart_name ORDER BY month, {START_DAY}, period_label) - 1 AS pos,
+        (dense_rank() OVER (PARTITION BY chart_name ORDER BY series) - 1)::INT AS series_no,
+        array_to_string(series, '-') AS series_name, coalesce(share_pct, 0) AS share_pct
+    FROM (SELECT DISTINCT chart_name, period_label, month FROM cells)
+    JOIN (SELECT DISTINCT chart_name, series FROM cells) USING (chart_name)
+    LEFT JOIN cells USING (chart_name, period_label, month, series))
+SELECT *, pos + if(chart_name = 'region_mix', 0, (series_no - 1.5::DOUBLE) * 0.18) AS bar_x,
+    coalesce(sum(share_pct) FILTER (chart_name = 'region_mix') OVER below, 0) AS bar_bottom,
+    bar_bottom + share_pct AS bar_top
+FROM grid
+WINDOW below AS (PARTITION BY chart_name, pos ORDER BY series_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import Names
-from tallyloom.operators.columns import rename_columns
-from tallyloom.operators.constraints import Keys
 from tallyloom.operators.dimensions import build_dimensions, dimension_lookups, split_text_table
 from tallyloom.operators.numbering import number_rows
 from tallyloom.plans.feedback.posts import FIELDS, HEADER_KEYWORDS, SENTIMENT_NAMES, bind_fields, sentiment_id
+from tallyloom.plans.feedback.schema import FACT, ROLES, TABLES, TEXTS, view_definitions
 from tallyloom.runtime import checkpoint_all, staged
-from tallyloom.sources.catalog_tables import TableDefinition, create_database, declare_table, qualified_name
-from tallyloom.sources.files import with_file_id
+from tallyloom.sources.catalog_tables import publish
+from tallyloom.sources.files import ORIGIN, with_origin
 from tallyloom.sources.tables import table_from_values
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.sources.workbooks import scan_workbooks
@@ -22,9 +21,7 @@ FIRST_FEEDBACK_ID = 1
 FIRST_POST_ID = 3000
 
 LABEL_COLUMNS = {role: f"{role}_label" for role in ("period", "region", "source", "type")}
-ROLES = ("period", "region", "source", "sentiment", "type")
-FACT, TEXTS = "fact_user_feedback", "raw_post"
-STAR_TABLES = (*[f"d_{role}" for role in ROLES], TEXTS, FACT)
+STAR_TABLES = tuple(TABLES)
 INGESTED, REJECTED_FILES = "workbook_posts", "rejected_workbooks"
 
 
@@ -33,38 +30,35 @@ def sentiment_dimension(spark: SparkSession) -> DataFrame:
     return table_from_values(spark, list(SENTIMENT_NAMES.items()), "sentiment_id bigint, sentiment_name string")
 
 
-def build_star(sheet: DataFrame, order: Names = "row_no") -> dict[str, DataFrame]:
-    """The seven tables of a sheet of posts, by name. Every row is a post, and ids follow the `order` columns."""
+def number_posts(sheet: DataFrame, order: Names = "row_no") -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Every row of a sheet with its ids, title and URL, and the five dimensions. Ids follow the `order` columns."""
     posts = bind_fields(sheet, order)
     dimensions = checkpoint_all(build_dimensions(posts, LABEL_COLUMNS))
     numbered = number_rows(posts, order, "feedback_id", start=FIRST_FEEDBACK_ID).withColumns(
         {"post_id": F.col("feedback_id") + (FIRST_POST_ID - FIRST_FEEDBACK_ID), "sentiment_id": sentiment_id()}
     )
-    numbered = rename_columns(numbered, {"post_title": "title", "post_url": "url"})
-    facts, texts = split_text_table(numbered, "post_id", ["title", "url"])
-    facts = dimension_lookups(facts, {LABEL_COLUMNS[role]: dimension for role, dimension in dimensions.items()})
-    return {
-        **{f"d_{role}": dimension for role, dimension in dimensions.items()},
-        "d_sentiment": sentiment_dimension(sheet.sparkSession),
-        TEXTS: texts,
-        FACT: facts.select("feedback_id", "post_id", *[f"{role}_id" for role in ROLES]),
-    }
+    coded = dimension_lookups(numbered, {LABEL_COLUMNS[role]: dimension for role, dimension in dimensions.items()})
+    texts = [F.col("post_title").alias("title"), F.col("post_url").alias("url")]
+    dimensions["sentiment"] = sentiment_dimension(sheet.sparkSession)
+    return coded.select(*TABLES[FACT].schema.names, *texts), {f"d_{role}": dimensions[role] for role in ROLES}
 
 
 def load_star(sheet: DataFrame, warehouse: Warehouse, order: Names = "row_no") -> None:
-    """Replace the stored star with that of the sheet. The old one stays until all seven tables are written."""
-    warehouse.replace_all(build_star(sheet, order))
+    """Replace the stored star with that of the sheet, all seven tables at once, and bring its views up to date.
+
+    The posts are numbered once. Facts are sorted by period within their files, so a question about one period skips
+    the pages of all others.
+    """
+    posts, dimensions = number_posts(sheet, order)
+    with staged(posts) as numbered:
+        facts, texts = split_text_table(numbered, "post_id", ["title", "url"])
+        warehouse.replace_all(dimensions | {TEXTS: texts, FACT: facts.sortWithinPartitions("period_id", "feedback_id")})
+    declare_star(warehouse)
 
 
-def declare_star(warehouse: Warehouse, database: str) -> None:
-    """Point Spark's catalog at the stored star and record its keys, for SQL users. Repeat this after each load."""
-    keys = {f"d_{role}": Keys(f"{role}_id", unique=(f"{role}_name",)) for role in ROLES}
-    keys[TEXTS] = Keys("post_id")
-    keys[FACT] = Keys("feedback_id", foreign={parent_keys.primary: name for name, parent_keys in keys.items()})
-    create_database(warehouse.spark, database, warehouse.location)
-    for name in STAR_TABLES:
-        definition = TableDefinition(warehouse.read(name).schema.toDDL(), keys[name])
-        declare_table(warehouse.spark, qualified_name(database, name), definition, warehouse.folder(name))
+def declare_star(warehouse: Warehouse, database: str | None = None) -> str:
+    """Publish the star's tables, keys and views, and return their database. A name given once holds for later loads."""
+    return publish(warehouse, TABLES, view_definitions(), database=database)
 
 
 def ingest_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
@@ -73,13 +67,11 @@ def ingest_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
     Files that are unreadable or lack a field go to `rejected_workbooks` with the reason. Each file is decoded
     once, and a rerun replaces both tables.
     """
-    origin, usable = ["file_id", "file_path"], F.col("problem").isNull()
-    with staged(with_file_id(scan_workbooks(warehouse.spark, folder, HEADER_KEYWORDS))) as scanned:
-        tables = {
-            INGESTED: scanned.where(usable).select(*origin, "sheet_row", *FIELDS).replace("", None, list(FIELDS)),
-            REJECTED_FILES: scanned.where(~usable).select(*origin, F.col("problem").alias("reason")),
-        }
-        return warehouse.replace_all(tables)[INGESTED]
+    scanned = with_origin(scan_workbooks(warehouse.spark, folder, HEADER_KEYWORDS), folder)
+    rows = scanned.withColumnRenamed("problem", "reason").replace("", None, list(FIELDS))
+    table = F.when(F.col("reason").isNull(), INGESTED).otherwise(REJECTED_FILES)
+    columns = {INGESTED: [*ORIGIN, "sheet_row", *FIELDS], REJECTED_FILES: [*ORIGIN, "reason"]}
+    return warehouse.replace_routed(rows, table, columns)[INGESTED]
 
 
 def load_star_from_workbooks(folder: str, warehouse: Warehouse) -> None:

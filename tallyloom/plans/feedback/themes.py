@@ -1,12 +1,14 @@
 """Finding what negative posts are about beyond the hand-made types, and following it from period to period.
 
-Titles are too short for topic models, so a theme is a word or a word pair that passes three tests:
+Titles are too short for topic models, so a theme is a word or a word pair that passes two tests:
 
 - It stands on its own: no single neighbour precedes or follows most of its uses. That tells the name of a
   boss, map or feature from greetings and stock phrases in any language. Only English function words, which
   go with anything, need a stop list.
 - The types miss it: no single type covers most of the negative posts that use it.
-- Enough negative posts use it.
+
+Themes are ranked by how much more negative their posts are than posts in general, so a name that is just as common
+in praise comes after a rarer one that draws mostly complaints.
 """
 
 from __future__ import annotations
@@ -18,41 +20,57 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arithmetic import percent
 from tallyloom.functions.text import word_pairs, words
 from tallyloom.operators.aggregates import group_size
-from tallyloom.operators.ordering import top_k
+from tallyloom.operators.numbering import number_summary
+from tallyloom.operators.ordering import descending
+from tallyloom.operators.skew import lookup_join
 from tallyloom.plans.feedback.complaints import previous_share
 from tallyloom.plans.feedback.posts import NEGATIVE, sentiment_id
 from tallyloom.plans.feedback.reports import number_periods
-from tallyloom.runtime import spread, stage
+from tallyloom.runtime import spread, stage, staged
 
 MOST_PCT = 50
 
 
-def discover_themes(posts: DataFrame, *, themes: int = 20, fewest_posts: int = 5) -> DataFrame:
-    """The most used themes, with one row for each period in which negative posts use them.
+def discover_themes(posts: DataFrame) -> DataFrame:
+    """Every theme with its `rank_no`, and one row for each period in which negative posts use it.
 
-    `share_pct` is the theme's part of the period's titled negative posts, and `previous_share_pct` the same one
-    period earlier. `main_type_pct` says how much of the theme its closest hand-made type covers.
+    `negative_lift` is the negative share of the theme's labelled posts over that of all labelled posts.
+    `negative_score` is that excess in standard errors; it ranks the themes, and their `largest_rise` breaks ties.
+    `main_type_pct` says how much of the theme its closest hand-made type covers. `share_pct` is the theme's part of
+    the period's titled negative posts, and `change_points` its difference from `previous_share_pct`.
     """
-    negative = posts.where((sentiment_id() == NEGATIVE) & F.col("post_title").isNotNull())
-    titles = stage(
-        spread(negative.select("period_label", "type_label", "post_title"))
-        .withColumn("words", words("post_title"))
-        .select("period_label", "type_label", "words", F.concat("words", word_pairs("words")).alias("terms"))
-    )
+    labelled = posts.select("period_label", "type_label", "post_title", (sentiment_id() == NEGATIVE).alias("negative"))
+    worded = spread(labelled.dropna(subset=["post_title", "negative"])).withColumn("words", words("post_title"))
+    with staged(worded.withColumn("terms", F.concat("words", word_pairs("words"))).drop("post_title")) as titles:
+        themes, complaints = stage(_scored_themes(titles)), titles.where("negative")
+        uses = complaints.select("period_label", F.explode(F.array_distinct("terms")).alias("theme"))
+        periods = number_periods(group_size(complaints, "period_label", name="period_posts"))
+        counts = group_size(uses, ["theme", "period_label"], name="posts").join(themes, "theme", "left_semi")
+        history = stage(
+            lookup_join(counts, periods, "period_label")
+            .withColumn("share_pct", percent("posts", "period_posts"))
+            .withColumn("previous_share_pct", previous_share("theme"))
+            .select("theme", "period_label", "period_no", "posts", "share_pct", "previous_share_pct")
+            .withColumn("change_points", F.col("share_pct") - F.col("previous_share_pct"))
+        )
+    rises = history.groupBy("theme").agg(F.max("change_points").alias("largest_rise"))
+    order = [descending("negative_score"), descending("largest_rise"), "theme"]
+    return number_summary(themes.join(rises, "theme", "left"), order, "rank_no").join(history, "theme", "left")
+
+
+def _scored_themes(titles: DataFrame) -> DataFrame:
     function_words = StopWordsRemover.loadDefaultStopWords("english")
     has_content = F.exists(F.split("theme", " "), lambda word: ~word.isin(function_words))
     unbound = F.greatest("main_neighbour_pct", "main_type_pct") <= MOST_PCT
     # As one expression, the stop list is tried on each term's totals rather than on each of its uses.
-    candidates = _term_profiles(titles).where(F.least(F.col("theme_posts") >= fewest_posts, unbound, has_content))
-    chosen = top_k(candidates, "theme_posts", themes, ties="theme").drop("main_neighbour_pct")
-    uses = titles.select("period_label", F.explode(F.array_distinct("terms")).alias("theme"))
-    periods = number_periods(group_size(titles, "period_label", name="period_posts"))
-    return (
-        group_size(uses.join(F.broadcast(chosen), "theme"), [*chosen.columns, "period_label"], name="posts")
-        .join(periods, "period_label")
-        .withColumn("share_pct", percent("posts", "period_posts"))
-        .withColumn("previous_share_pct", previous_share("theme"))
-        .select(*chosen.columns, "period_label", "period_no", "posts", "share_pct", "previous_share_pct")
+    themes = _term_profiles(titles.where("negative")).where(F.least(unbound, has_content)).drop("main_neighbour_pct")
+
+    mentions = titles.select(F.explode(F.array_distinct("terms")).alias("theme"))
+    overall = titles.agg(F.avg(F.col("negative").cast("int"))).first()[0] or 0.0
+    expected = F.col("labelled_posts") * overall
+    score = F.coalesce(F.try_divide(F.col("theme_posts") - expected, F.sqrt(expected * (1 - overall))), F.lit(0.0))
+    return themes.join(group_size(mentions, "theme", name="labelled_posts"), "theme").withColumns(
+        {"negative_lift": F.try_divide("theme_posts", expected), "negative_score": score}
     )
 
 

@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arithmetic import percent
 from tallyloom.operators.aggregates import group_aggregate
 from tallyloom.operators.edits import recode
 from tallyloom.plans.feedback.posts import FOCUS_PERIOD, NEGATIVE, OFFICIAL_FORUM, SENTIMENT_NAMES, sentiment_id
-from tallyloom.plans.feedback.star import FACT, LABEL_COLUMNS, ROLES, with_names
+from tallyloom.plans.feedback.schema import FACT, ROLES, view_definitions
+from tallyloom.plans.feedback.star import LABEL_COLUMNS, with_names
+from tallyloom.sources.catalog_tables import open_database, qualified_name
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -79,9 +81,9 @@ def negative_type(counts: DataFrame, period: str = FOCUS_PERIOD) -> DataFrame:
     return shares(counts.where(is_negative() & (F.col("period_label") == period)), ["period_label"], "type_label")
 
 
-def offer_views(counts: DataFrame, *, source: str = OFFICIAL_FORUM, period: str = FOCUS_PERIOD) -> dict[str, DataFrame]:
-    """Register the six views for this session's SQL, and return them by name."""
-    views = {
+def all_views(counts: DataFrame, *, source: str = OFFICIAL_FORUM, period: str = FOCUS_PERIOD) -> dict[str, DataFrame]:
+    """The six views by name, all from the same post counts."""
+    return {
         "vw_period_summary": period_summary(counts),
         "vw_region_summary": region_summary(counts),
         "vw_sentiment_summary": sentiment_summary(counts),
@@ -89,9 +91,12 @@ def offer_views(counts: DataFrame, *, source: str = OFFICIAL_FORUM, period: str
         "vw_market_sentiment": market_sentiment(counts, source),
         "vw_negative_type": negative_type(counts, period),
     }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
+
+
+def stored_views(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The six views that are stored with the star at `location`, by name."""
+    database = open_database(spark, location)
+    return {name: spark.table(qualified_name(database, name)) for name in view_definitions()}
 
 
 def stack_views(views: Mapping[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,12 @@ SELECT row_no, court_position, CASE WHEN court_position IN ('PG', 'SG') THEN 'gu
     THEN 'wing' WHEN court_position IN ('PF', 'C') THEN 'big' END AS role
 FROM roster
 """
-RANGE_SOURCE = f"{_ROSTER} SELECT pos, applicant_name FROM placed"
+RANGE_SOURCE = """
+WITH binned AS (SELECT 5 * floor(height / 5)::BIGINT AS bin FROM roster)
+SELECT from_cm, count(bin) AS applicants
+FROM (SELECT unnest(generate_series(min(bin), max(bin), 5)) AS from_cm FROM binned) LEFT JOIN binned ON bin = from_cm
+GROUP BY 1
+"""
 CSV_SKIP_LEADING = f"""{roster.WITH_LINES},
 headers AS (SELECT * FROM csv_lines WHERE line_no >= 1 QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id))
 SELECT l.file_id, l.line_no, {roster.CELLS_OF_RECORD}
@@ -164,20 +169,6 @@ SELECT source_label, type_label, count(*) AS row_count,
 FROM feedback_posts WHERE source_label IS NOT NULL AND type_label IS NOT NULL GROUP BY source_label, type_label
 """
 DEDUPE_KEEP_FIRST = f"{_FEEDS} SELECT * FROM catalog_rows QUALIFY row_no = min(row_no) OVER (PARTITION BY appid)"
-PIVOT_STRICT = """
-SELECT school, count(*) FILTER (grade = 1) AS grade_1, count(*) FILTER (grade = 2) AS grade_2,
-    count(*) FILTER (grade = 3) AS grade_3
-FROM roster WHERE school IS NOT NULL AND grade IS NOT NULL GROUP BY 1
-"""
-_HEIGHT_CELLS = ", ".join(
-    f"coalesce(avg(height) FILTER (court_position = '{role}' AND grade = {grade}), 0) AS {role.lower()}_{grade}"
-    for role in ("PG", "C")
-    for grade in (1, 2, 3)
-)
-PIVOT_MEAN_MULTI = f"""
-SELECT school, {_HEIGHT_CELLS} FROM roster
-WHERE school IS NOT NULL AND court_position IS NOT NULL AND grade IS NOT NULL GROUP BY 1
-"""
 SHARE_OF_TOTAL = """
 SELECT source_label, count(*) AS posts, 100 * count(*) / sum(count(*)) OVER () AS share_pct
 FROM feedback_posts WHERE source_label IS NOT NULL GROUP BY source_label

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.numbering import number_rows
+from tallyloom.operators.aggregates import group_size
 from tallyloom.operators.skew import lookup_join
 from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, USAGE
 from tallyloom.plans.feedback.posts import HEADER_KEYWORDS
 from tallyloom.plans.feedback.queries import landed_workbooks
 from tallyloom.plans.roster.queries import landed_files
 from tallyloom.plans.roster.tables import ORDER, ROSTER
-from tallyloom.runtime import scratch_folder
+from tallyloom.runtime import checkpoint, scratch_folder
 from tallyloom.sources import delimited, lines, tables, workbooks
 from tallyloom.sources.files import with_file_id
 from tallyloom.sources.warehouse import Warehouse
 
+BIN_CM = 5
+
 
 def table_from_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each applicant's role, from a lookup table written out in code."""
@@ -26,16 +28,17 @@ def table_from_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def range_source(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ticks of an axis with a place for every applicant, named where the applicant has a name."""
-    roster = ROSTER.read(spark, sf_dir)
-    applicants = roster.count()
-    names = number_rows(roster, ORDER, "pos", rows=applicants).select("pos", "applicant_name")
-    return tables.range_source(spark, 0, applicants).join(names, "pos", "left")
+    """A histogram of heights from the shortest to the tallest, in which a range supplies the bins that are empty."""
+    bins = ROSTER.read(spark, sf_dir).select(F.floor(F.col("height") / BIN_CM).alias("bin_no"))
+    counts = checkpoint(group_size(bins, "bin_no", name="applicants"))
+    start, stop = counts.agg(F.min("bin_no"), F.max("bin_no") + 1).first()
+    filled = tables.range_source(spark, start or 0, stop or 0, name="bin_no").join(counts, "bin_no", "left")
+    return filled.select((F.col("bin_no") * BIN_CM).alias("from_cm"), "applicants").fillna(0)
 
 
 def csv_skip_leading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cell of the uploaded CSV files, read with each file's second line as its header."""
-    records = lines.skip_leading(lines.read_lines(spark, landed_files(spark, sf_dir), "*.csv"), 1)
+    records = lines.skip_lines(lines.read_lines(spark, landed_files(spark, sf_dir), "*.csv"), 1)
     return with_file_id(lines.cells(records)).drop("file_path")
 
 
@@ -47,8 +50,8 @@ def csv_skip_listed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_scan_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cells of the first four records of every uploaded CSV file."""
-    records = lines.first_records(lines.read_lines(spark, landed_files(spark, sf_dir), "*.csv"), 4)
-    return with_file_id(lines.cells(records)).drop("file_path")
+    records = lines.first_records(spark, landed_files(spark, sf_dir), "*.csv", 4)
+    return with_file_id(lines.cells(records)).drop("file_path", "line_no")
 
 
 def workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

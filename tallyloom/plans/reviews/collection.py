@@ -22,7 +22,7 @@ from tallyloom.plans.reviews.documents import (
     parse_documents,
     parse_for_storing,
 )
-from tallyloom.runtime import stage, staged
+from tallyloom.runtime import staged
 from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.sources.workbooks import read_workbooks, write_workbooks
@@ -47,9 +47,15 @@ def review_tables(documents: DataFrame) -> dict[str, DataFrame]:
 
 
 def store_reviews(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace `reviews` with every review of every fetch, and `rejected_payloads` with the invalid fetches."""
-    with staged(parse_for_storing(once_per_fetch(payloads))) as documents:
-        return warehouse.replace_all(review_tables(documents))[REVIEWS]
+    """Replace `reviews` with every review of every fetch, and `rejected_payloads` with the invalid fetches.
+
+    Payloads are parsed once, and each row is written straight to its table.
+    """
+    documents = parse_for_storing(once_per_fetch(payloads)).withColumnRenamed("payload", "rejected")
+    rows = explode_reviews(documents, keep_empty=True).where(~F.col("valid") | F.col("review_no").isNotNull())
+    table = F.when(F.col("valid"), REVIEWS).otherwise(REJECTED_PAYLOADS)
+    columns = {REVIEWS: REVIEW_COLUMNS, REJECTED_PAYLOADS: payloads.columns}
+    return warehouse.replace_routed(rows.withColumnRenamed("rejected", "payload"), table, columns)[REVIEWS]
 
 
 def latest_reviews(warehouse: Warehouse) -> MergedTable:
@@ -78,11 +84,11 @@ def export_reviews(payloads: DataFrame, folder: str, *, rows_per_sheet: int | No
     Reviews run game by game through sheets of equal length, so a popular game fills many workbooks and many
     small games share one.
     """
-    reviews = stage(flatten_reviews(once_per_fetch(payloads)).select(*REVIEW_COLUMNS))
-    if rows_per_sheet is None:
-        rows_per_sheet = min(max(math.ceil(reviews.count() / WANTED_WORKBOOKS), SHORTEST_SHEET), LONGEST_SHEET)
     order, columns = ["appid", "fetch_id", "review_no"], ["appid", *REVIEW_FIELDS]
-    return write_workbooks(reviews, folder, order=order, columns=columns, rows_per_sheet=rows_per_sheet)
+    with staged(flatten_reviews(once_per_fetch(payloads)).select(*REVIEW_COLUMNS)) as reviews:
+        if rows_per_sheet is None:
+            rows_per_sheet = min(max(math.ceil(reviews.count() / WANTED_WORKBOOKS), SHORTEST_SHEET), LONGEST_SHEET)
+        return write_workbooks(reviews, folder, order=order, columns=columns, rows_per_sheet=rows_per_sheet)
 
 
 def exported_totals(spark: SparkSession, folder: str) -> DataFrame:

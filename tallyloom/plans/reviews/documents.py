@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.predicates import holds
 from tallyloom.functions.text import concat
 from tallyloom.operators.aggregates import keep_last
+from tallyloom.operators.skew import fits_broadcast, lookup_join
+from tallyloom.runtime import checkpoint
 from tallyloom.sources.folders import Folders
 from tallyloom.sources.tables import InputTable
 
@@ -45,26 +48,31 @@ def scan_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def once_per_fetch(payloads: DataFrame) -> DataFrame:
-    """Drop the second delivery of a fetch."""
-    return payloads.dropDuplicates(["fetch_id"])
+    """Drop the second delivery of a fetch. Ids are counted first, so only repeated payloads need a shuffle."""
+    repeated = checkpoint(payloads.groupBy("fetch_id").count().where("count > 1").select("fetch_id"))
+    small = fits_broadcast(repeated)
+    copies = lookup_join(payloads, repeated, "fetch_id", "left_semi", small=small).dropDuplicates(["fetch_id"])
+    return lookup_join(payloads, repeated, "fetch_id", "left_anti", small=small).union(copies)
 
 
 def parse_documents(payloads: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """Add `valid`, true for one complete JSON object, and its `reviews` with just the members that `fields` need.
 
     `from_json` stops at the end of the first value and would overlook rubbish behind it. So the payload is
-    parsed as the first of two array elements, and counts only if the second is reached. The parse sits in a
-    generator, which keeps Spark from repeating it inside every filter on its results.
+    parsed as the first of two array elements, and counts only if the second is reached. The array and that element
+    go by a random name, which no payload can forge. The parse sits in a generator, which keeps Spark from repeating
+    it inside every filter on its results.
     """
     review = ", ".join(dict.fromkeys(MEMBERS[field] for field in fields))
-    schema = f"documents array<struct<reviews: array<struct<{review}>>, end_of_payload: boolean>>, broken string"
-    framed = concat('{"documents":[', F.col("payload"), ',{"end_of_payload":true}]}')
-    document, end = F.get("documents", 0), F.get("documents", 1)
-    valid = holds(F.col("broken").isNull() & document.isNotNull() & end["end_of_payload"] & (F.size("documents") == 2))
+    frame = f"frame_{secrets.token_hex(16)}"
+    schema = f"{frame} array<struct<reviews: array<struct<{review}>>, {frame}: boolean>>, broken string"
+    framed = concat(f'{{"{frame}":[', F.col("payload"), f',{{"{frame}":true}}]}}')
+    document, end = F.get(frame, 0), F.get(frame, 1)
+    valid = holds(F.col("broken").isNull() & document.isNotNull() & end[frame] & (F.size(frame) == 2))
     return (
         payloads.select("*", F.inline_outer(F.array(F.from_json(framed, schema, _STRICT_JSON))))
         .withColumns({"valid": valid, "reviews": F.when(valid, document["reviews"])})
-        .drop("documents", "broken")
+        .drop(frame, "broken")
     )
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.periods import utc_day
 from tallyloom.learning.text import Labelling, label_texts
 from tallyloom.operators.aggregates import group_aggregate
+from tallyloom.operators.numbering import running_total
+from tallyloom.operators.skew import lookup_join
 from tallyloom.plans.catalog.feeds import genre_links, listed_games, played_games
 from tallyloom.plans.reviews.documents import current_reviews, flatten_reviews
+from tallyloom.runtime import checkpoint, staged
 
 # 2^15 registers give a standard error of 0.6%.
 SKETCH_LOG_SIZE = 15
@@ -60,6 +63,28 @@ def genre_trend(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def votes_by_playtime(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each genre's current reviews and share of up-votes per decile of playtime. Equal playtimes share a decile.
+
+    The deciles come from a running total over a histogram of playtimes, so no genre is sorted in one task.
+    """
+    votes = current_reviews(payloads, ["voted_up", "playtime"]).where(F.col("voted_up").isNotNull())
+    counts = [F.count("*").alias("reviews"), F.count_if("voted_up").alias("up_votes")]
+    totals = [F.sum(name).alias(name) for name in ("reviews", "up_votes")]
+    with staged(group_aggregate(votes, ["appid", "playtime"], *counts)) as per_game:
+        listed = lookup_join(per_game, checkpoint(listed_games(catalog).select("appid", "genres")), "appid", "inner")
+        histogram = checkpoint(genre_links(listed, distinct=True).groupBy("genre_name", "playtime").agg(*totals))
+    sizes = checkpoint(histogram.groupBy("genre_name").agg(F.sum("reviews").alias("genre_reviews")))
+    genres = running_total(sizes, "genre_name", "genre_reviews", "genre_end")
+    decile = F.expr("1 + 10 * (reached - reviews - (genre_end - genre_reviews)) div genre_reviews").cast("int")
+    return (
+        lookup_join(running_total(histogram, ["genre_name", "playtime"], "reviews", "reached"), genres, "genre_name")
+        .groupBy("genre_name", decile.alias("decile"))
+        .agg(totals[0], F.min("playtime").alias("min_playtime"), F.max("playtime").alias("max_playtime"), totals[1])
+        .withColumn("up_rate", F.col("up_votes") / F.col("reviews"))
+    )
+
+
 def genre_audiences(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each genre's reviewed games and an estimate of their different authors, from one sketch per game."""
     authors = flatten_reviews(payloads, ["author_id"]).where(F.col("author_id").isNotNull())

@@ -56,14 +56,21 @@ def genre_review_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return insights.genre_trend(_payloads(spark, sf_dir), CATALOG.read(spark, sf_dir))
 
 
+def genre_vote_by_playtime(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each genre's share of up-votes changes with the time that its reviewers played."""
+    return insights.votes_by_playtime(_payloads(spark, sf_dir), CATALOG.read(spark, sf_dir))
+
+
 def genre_reviewers_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of how many different people reviewed each genre's games."""
     return insights.genre_audiences(_payloads(spark, sf_dir), CATALOG.read(spark, sf_dir))
 
 
 def review_vote_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each review's vote as predicted from its text."""
-    return insights.predict_votes(_payloads(spark, sf_dir)).predictions.select(
+    """Each review's vote as predicted from its text. The model and its accuracy are stored."""
+    labelling = insights.predict_votes(_payloads(spark, sf_dir))
+    labelling.store(Warehouse.scratch(spark, "reviews"), "vote")
+    return labelling.predictions.select(
         "appid",
         "review_id",
         "split_name",

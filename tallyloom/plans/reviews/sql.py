@@ -85,3 +85,12 @@ EXACT_GENRE_AUDIENCES = f"""{WITH_REVIEWS}
 SELECT genre_name, count(DISTINCT appid) AS games, count(DISTINCT author_id) AS authors
 FROM fetched_reviews JOIN listed_genres USING (appid) WHERE author_id IS NOT NULL GROUP BY 1
 """
+
+GENRE_VOTE_BY_PLAYTIME = f"""{WITH_REVIEWS}
+SELECT genre_name, decile::INT AS decile, count(*) AS reviews, min(playtime) AS min_playtime,
+    max(playtime) AS max_playtime, count(*) FILTER (voted_up) AS up_votes, avg(voted_up::INT) AS up_rate
+FROM (SELECT *, 1 + 10 * (rank() OVER (genre ORDER BY playtime) - 1) // count(*) OVER genre AS decile
+      FROM current_reviews JOIN listed_genres USING (appid) WHERE playtime IS NOT NULL AND voted_up IS NOT NULL
+      WINDOW genre AS (PARTITION BY genre_name))
+GROUP BY 1, 2
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from tallyloom.functions.text import empty_to_null
 from tallyloom.operators.columns import compute_once
 from tallyloom.operators.missing import drop_missing_rows
 from tallyloom.plans.roster.tables import CELL_TYPES, CELLS, LABEL, MEASURES, ORDER
-from tallyloom.sources.delimited import read_delimited, write_delimited
-from tallyloom.sources.files import landed_file_id
-from tallyloom.sources.lines import read_lines, record_lines, split_fields
+from tallyloom.sources.delimited import read_delimited, read_delimited_part, write_delimited
+from tallyloom.sources.files import ORIGIN, landed_file_id, with_file_id, with_origin
+from tallyloom.sources.lines import Skip, read_lines, record_lines, split_fields
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.sources.workbooks import DATA_ROWS_PER_SHEET, read_workbooks, write_workbooks
 
@@ -64,6 +65,13 @@ def read_records(
     )
 
 
+def read_part(spark: SparkSession, folder: str, *, skip: Skip = 0, records: int | None = None) -> DataFrame:
+    """Part of every roster file as a typed table, with `file_id` and `line_no`; see `read_delimited_part`."""
+    schema = ", ".join(f"{name} {'bigint' if name in MEASURES else 'string'}" for name in FILE_COLUMNS)
+    read = partial(read_delimited_part, spark, folder, schema, skip=skip, records=records, optional_columns=1)
+    return with_file_id(read(pattern="*.csv").union(read(pattern="*.txt", separator="\t"))).drop("file_path")
+
+
 def has_roster_header() -> Column:
     """Whether a record's file has a header of all roster columns, with or without the label."""
     return F.col("header_fields").isin(len(FILE_COLUMNS), len(FILE_COLUMNS) - 1)
@@ -80,8 +88,8 @@ def ingest_files(folder: str, warehouse: Warehouse) -> DataFrame:
     for name, number in numbers.items():
         reason = reason.when(F.col(name).isNotNull() & number.isNull(), f"{name} is not a whole number")
 
-    records = compute_once(read_records(warehouse.spark, folder), reason=reason)
-    origin, sound = ["file_id", "file_path", "line_no"], F.col("reason").isNull()
+    records = compute_once(with_origin(read_records(warehouse.spark, folder), folder), reason=reason)
+    origin, sound = [*ORIGIN, "line_no"], F.col("reason").isNull()
     typed = [F.col(name).try_cast("bigint" if name in MEASURES else "string") for name in FILE_COLUMNS]
     tables = {
         INGESTED: records.where(sound).select(*origin, *typed),

@@ -49,13 +49,30 @@ def landed_files(spark: SparkSession, sf_dir: str) -> str:
 
 def roster_files_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sound records of all uploaded roster files, typed, with the file and line of each."""
-    return files.ingest_files(landed_files(spark, sf_dir), Warehouse.scratch(spark, "roster")).drop("file_path")
+    stored = files.ingest_files(landed_files(spark, sf_dir), Warehouse.scratch(spark, "roster"))
+    return stored.drop("file_name", "file_path")
+
+
+def delimited_partial_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All uploaded roster files as a typed table, read in four ways that skip lines or limit the records."""
+    folder = landed_files(spark, sf_dir)
+    ways = {
+        "skip_1": {"skip": 1},
+        "skip_listed": {"skip": [1, 3, 5]},
+        "first_4": {"records": 4},
+        "skip_2_first_4": {"skip": 2, "records": 4},
+    }
+
+    def read(way: str) -> DataFrame:
+        return files.read_part(spark, folder, **ways[way]).select(F.lit(way).alias("read_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, read, ways).values())
 
 
 def roster_csv_skip_leading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A preview of every uploaded CSV file: two lines skipped, the next as header, then four records."""
-    records = lines.first_records(lines.read_lines(spark, landed_files(spark, sf_dir), "*.csv"), 4, skip=2)
-    return with_file_id(lines.cells(records)).drop("file_path")
+    records = lines.first_records(spark, landed_files(spark, sf_dir), "*.csv", 4, skip=2)
+    return with_file_id(lines.cells(records)).drop("file_path", "line_no")
 
 
 def roster_csv_skip_listed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -271,3 +271,21 @@ SELECT row_no, points AS x, rebounds AS y, grade * 500 AS marker_size,
     (grade - min(grade) OVER ()) / nullif(max(grade) OVER () - min(grade) OVER (), 0) AS colour_value
 FROM roster QUALIFY points IS NOT NULL AND rebounds IS NOT NULL
 """
+
+_TYPED_CELLS = ", ".join(
+    f"try_cast(regexp_extract(cell[{at}], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS {name}"
+    if name in MEASURES
+    else f"cell[{at}] AS {name}"
+    for at, name in enumerate(FILE_COLUMNS, 1)
+)
+DELIMITED_PARTIAL_READ = f"""{WITH_LINES},
+ways(read_name, skipped, most) AS (VALUES
+    ('skip_1', [0], NULL), ('skip_listed', [1, 3, 5], NULL), ('first_4', [], 4), ('skip_2_first_4', [0, 1], 4)),
+remaining AS (
+    SELECT *, row_number() OVER file - 1 AS record_no, first(len(fields)) OVER file AS width
+    FROM file_lines JOIN ways ON NOT list_contains(skipped, line_no)
+    WINDOW file AS (PARTITION BY read_name, file_id ORDER BY line_no))
+SELECT read_name, file_id, line_no, {_TYPED_CELLS}
+FROM (SELECT *, if(width = 9, list_prepend(NULL, fields), fields) AS cell FROM remaining)
+WHERE width IN (9, 10) AND record_no BETWEEN 1 AND coalesce(most, record_no)
+"""

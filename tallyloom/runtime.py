@@ -50,6 +50,17 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return other
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a `session_with` these settings, so that the caller's session stays as it is."""
+    name = f"handover_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        other = session_with(df.sparkSession, settings)
+        return other.table(f"{other.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        df.sparkSession.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""

@@ -1,8 +1,13 @@
-"""Declaring stored tables in Spark's catalog, so that SQL users find them by name and can read their keys."""
+"""Stored tables, and views over them, in Spark's catalog, where SQL users find them by name and can read their keys.
+
+The definitions are kept beside the tables, so a later program needs only the location, with or without a metastore.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -12,6 +17,9 @@ from pyspark.sql.types import DataType, StructType
 
 from tallyloom.functions.names import quoted
 from tallyloom.operators.constraints import Keys
+from tallyloom.runtime import concurrently
+from tallyloom.sources.folders import Folders
+from tallyloom.sources.warehouse import Warehouse
 
 KEYS_PROPERTY = "tallyloom.keys"
 
@@ -40,34 +48,130 @@ def qualified_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
+def database_name(warehouse: Warehouse) -> str:
+    """The name that the warehouse was published under, or else one made from its location."""
+    return _definitions(warehouse)["database"] or f"star_{_digest(warehouse.location)}"
+
+
+def publish(
+    warehouse: Warehouse,
+    tables: Mapping[str, TableDefinition],
+    views: Mapping[str, str],
+    *,
+    database: str | None = None,
+    redefine: bool = False,
+) -> str:
+    """Store the definitions of tables and views, bring the catalog up to date, and return the database's name.
+
+    A view is a SELECT over the tables' plain names. One that is stored already stays as it is, unless `redefine`.
+    """
+    before = _definitions(warehouse)
+    after = {
+        "database": database or before["database"],
+        "tables": before["tables"] | {name: _table_clauses(definition) for name, definition in tables.items()},
+        "views": {**before["views"], **views} if redefine else {**views, **before["views"]},
+    }
+    if after != before:
+        folders = Folders(warehouse.spark, warehouse.location)
+        number = len(folders.matching(f"{warehouse.location}/_catalog/v*")) + 1
+        with folders.publishing(f"{warehouse.location}/_catalog/v{number:08d}") as draft:
+            folders.write_text(draft, json.dumps(after, indent=1))
+    return open_database(warehouse.spark, warehouse.location)
+
+
+def open_database(spark: SparkSession, location: str) -> str:
+    """Have the catalog show what is published at `location` as it stands, and return the database's name.
+
+    Views read the tables through entries that are named after one state of them all. A view thus moves from one load
+    to the next in a single step, and no session can combine tables that it has cached with newer ones.
+    """
+    warehouse = Warehouse(spark, location)
+    definitions, database = _definitions(warehouse), database_name(warehouse)
+    tables, views = definitions["tables"], definitions["views"]
+    if not tables:
+        raise KeyError(f"nothing is published under {location}")
+    folders = warehouse.folders(tables)
+    state = _digest(json.dumps([definitions, folders, list(map(warehouse.count_appends, tables))]))
+    pinned = {f"{name}_{state}": name for name in tables}
+
+    create_database(spark, database, warehouse.location)
+    present = {row.tableName for row in spark.sql(f"SHOW TABLES IN {quoted(database)}").collect() if row.namespace}
+    outdated = {entry for entry in present - set(pinned) if re.sub("_[0-9a-f]{12}$", "", entry) in tables}
+    if outdated == set(tables) and present >= {*pinned, *views}:
+        concurrently(spark, lambda name: spark.catalog.refreshTable(qualified_name(database, name)), tables)
+        return database
+
+    def declare(entry: str) -> None:
+        name = pinned.get(entry, entry)
+        _create_table(spark, qualified_name(database, entry), tables[name], folders[name])
+
+    def define(view: str) -> None:
+        used = [entry for entry, name in pinned.items() if name in views[view]]
+        sources = ", ".join(f"{quoted(pinned[entry])} AS (TABLE {qualified_name(database, entry)})" for entry in used)
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(database, view)} AS WITH {sources} {views[view]}")
+
+    def drop(entry: str) -> None:
+        _drop_table(spark, qualified_name(database, entry))
+
+    # All plain names go before any comes back, so a stop leaves some missing but never old ones beside new ones.
+    concurrently(spark, drop, outdated & set(tables))
+    concurrently(spark, declare, set(pinned) - present)
+    concurrently(spark, define, views)
+    concurrently(spark, drop, outdated - set(tables))
+    concurrently(spark, declare, tables)
+    return database
+
+
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Make the catalog namespace unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(folder)}")
 
 
 def declare_table(spark: SparkSession, table: str, definition: TableDefinition, folder: str) -> None:
     """Drop the catalog's entry for `table`, if any, and declare it anew over the Parquet files under `folder`."""
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType == "MANAGED":
-            raise ValueError(f"{table} is a managed table, and dropping it would delete its files")
-        spark.sql(f"DROP TABLE {table}")
+        _drop_table(spark, table)
+    _create_table(spark, table, _table_clauses(definition), folder)
+
+
+def recorded_keys(spark: SparkSession, table: str) -> Keys:
+    """The keys that `declare_table` recorded."""
+    recorded = json.loads(spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEYS_PROPERTY}')").first()["value"])
+    return Keys(recorded["primary"], tuple(recorded["unique"]), recorded["foreign"])
+
+
+def _definitions(warehouse: Warehouse) -> dict:
+    folders = Folders(warehouse.spark, warehouse.location)
+    stored = folders.matching(f"{warehouse.location}/_catalog/v*")
+    return json.loads(folders.read_text(stored[-1])) if stored else {"database": None, "tables": {}, "views": {}}
+
+
+def _table_clauses(definition: TableDefinition) -> str:
     defaults = {name: f" DEFAULT {value}" for name, value in definition.defaults.items()}
     columns = [
         f"{quoted(column.name)} {column.dataType.simpleString()}{defaults.get(column.name, '')}"
         for column in definition.schema
     ]
-    spark.sql(
-        f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-        f"LOCATION {_literal(folder)} "
-        f"TBLPROPERTIES ('{KEYS_PROPERTY}' = {_literal(json.dumps(asdict(definition.keys)))})"
+    return (
+        f"({', '.join(columns)}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+        f"TBLPROPERTIES ('{KEYS_PROPERTY}' = {literal(json.dumps(asdict(definition.keys)))})"
     )
 
 
-def recorded_keys(spark: SparkSession, table: str) -> Keys:
-    """The keys that `declare_table` recorded."""
-    recorded = json.loads(spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEYS_PROPERTY}')").first()["value"])
-    return Keys(recorded["primary"], tuple(recorded["unique"]), recorded["foreign"])
+def _create_table(spark: SparkSession, table: str, clauses: str, folder: str) -> None:
+    spark.sql(f"CREATE TABLE {table} {clauses} LOCATION {literal(folder)}")
+
+
+def _drop_table(spark: SparkSession, table: str) -> None:
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table, and dropping it would delete its files")
+    spark.sql(f"DROP TABLE {table}")
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """The text as a SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

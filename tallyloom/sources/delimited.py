@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
 
 from tallyloom.functions.names import col
-from tallyloom.operators.columns import rename_columns, set_key
+from tallyloom.functions.text import empty_to_null
+from tallyloom.operators.columns import compute_once, rename_columns, set_key
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.sources.folders import Folders
+from tallyloom.sources.lines import Skip, first_records, read_lines, skip_lines, split_fields
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -24,7 +27,7 @@ def read_delimited(
 ) -> DataFrame:
     """Read files that share one header, with the `key` column first. Empty fields are null.
 
-    A line that doesn't fit the schema fails the job; `sources.lines` is for files that need more care.
+    A line that doesn't fit the schema fails the job; `read_delimited_part` is for files that need more care.
     Without a schema, inferring one costs a scan. Files with `line_breaks_in_fields` cannot be split between
     tasks, and their records must end in LF, as those of `write_delimited` do.
     """
@@ -40,6 +43,44 @@ def read_delimited(
     return nan_to_null(df if key is None else set_key(df, key))
 
 
+def read_delimited_part(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    *,
+    separator: str = ",",
+    pattern: str = "*",
+    skip: Skip = 0,
+    records: int | None = None,
+    optional_columns: int = 0,
+) -> DataFrame:
+    """Read files as one typed table with `file_path` and `line_no`, leaving out lines and records of each file.
+
+    `skip` is a count of leading lines or a list of line numbers from 0. The first non-empty line that is left is the
+    header, and at most `records` of the non-empty lines below it are read. Fields match the schema by position. A
+    file may lack up to `optional_columns` leading ones; if its header has any other width, it gives no rows. A field
+    that is missing, empty or not of its column's type is null, and surplus fields are ignored.
+    """
+    if records is None:
+        lines = skip_lines(read_lines(spark, folder, pattern), skip)
+    else:
+        lines = first_records(spark, folder, pattern, records, skip=skip)
+    columns = StructType.fromDDL(schema)
+    left_out = len(columns) - F.size(split_fields("first_line", separator))
+
+    def typed(place: int, column: StructField) -> Column:
+        text = empty_to_null(F.get("fields", place - F.col("left_out")))
+        if isinstance(column.dataType, IntegralType):
+            text = F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text)
+        return text.try_cast(column.dataType).alias(column.name)
+
+    return nan_to_null(
+        compute_once(lines, fields=split_fields("line", separator), left_out=left_out)
+        .where(F.col("left_out").between(0, optional_columns))
+        .select("file_path", "line_no", *[typed(place, column) for place, column in enumerate(columns)])
+    )
+
+
 def write_delimited(
     df: DataFrame,
     folder: str,

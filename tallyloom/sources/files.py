@@ -4,53 +4,98 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from fnmatch import fnmatch
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from fnmatch import fnmatchcase
+from functools import cached_property, reduce
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tallyloom.functions.names import ColumnLike, col
 from tallyloom.functions.text import concat
-from tallyloom.operators.apply import expand_rows
+from tallyloom.operators.apply import Rows, expand_rows
+from tallyloom.operators.skew import lookup_join
+from tallyloom.runtime import stage
 from tallyloom.sources.folders import Folders
-from tallyloom.sources.tables import table_from_values
 
 NAME_CHARACTERS = 48
+ORIGIN = ("file_id", "file_name", "file_path")
+
+# What Spark and this library keep beside the files of a folder. Any other name counts, however it begins.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|_temporary|_manifest|_uploads|_replaced|_draft-[0-9a-f]+")
+_UPLOADS = "file_id bigint, file_name string"
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(folder, safe="/:@"))
 
 
-def _file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The path and size of every file under the folder that Spark doesn't take for hidden."""
-    qualified = Folders(spark, folder).qualified(folder)
-    file_system, root = _open(qualified)
-    found = [file_system.get_file_info(root)]
-    if not found[0].is_file:
-        found = file_system.get_file_info(FileSelector(root, recursive=True))
-    sizes = {entry.path.removeprefix(root): entry.size for entry in found if entry.is_file}
-    return {qualified + name: size for name, size in sizes.items() if not re.search("/[_.]", name)}
+class _TaskFiles:
+    """Lists and opens paths under one root from inside tasks, connecting once per task."""
+
+    def __init__(self, root: str) -> None:
+        self._root = root
+
+    @cached_property
+    def _target(self) -> tuple[FileSystem, str]:
+        return _open(self._root)
+
+    def entries(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """The path and size of each entry of a folder, or of a single file. Folders have no size."""
+        file_system, inner = self._target[0], self._target[1] + path.removeprefix(self._root)
+        itself = file_system.get_file_info(inner)
+        for entry in [itself] if itself.is_file else file_system.get_file_info(FileSelector(inner)):
+            if not _BOOKKEEPING.fullmatch(entry.base_name):
+                yield path + entry.path.removeprefix(inner), entry.size
 
+    def open(self, path: str) -> NativeFile:
+        """The file, for reading."""
+        return self._target[0].open_input_file(self._target[1] + path.removeprefix(self._root))
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str, *, task_bytes: int) -> DataFrame:
-    """The `path` and `content` of each matching file, dealt evenly to tasks for decoding that costs far more.
 
-    On its own, Spark gives the largest files all to one task, and passes over empty files in silence.
+class FileListing:
+    """The `files` under a folder whose names match a glob pattern, as a table of `path` and `size`.
+
+    Tasks list the tree, a level at a time. Unlike Spark's readers, they pass over neither empty files nor those
+    whose names begin with an underscore or a dot.
     """
-    sizes = _file_sizes(spark, folder)
-    empty = [(path, b"") for path, size in sizes.items() if not size and fnmatch(path.rpartition("/")[2], pattern)]
-    return (
-        spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-        .select("path", "content")
-        .union(table_from_values(spark, empty, "path string, content binary"))
-        .repartition(max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // task_bytes), "path")
-    )
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str) -> None:
+        root = Folders(spark, folder).qualified(folder)
+        self._tree = tree = _TaskFiles(root)
+
+        def matching(path: str) -> Rows:
+            found = tree.entries(path)
+            return ((at, size) for at, size in found if size is None or fnmatchcase(at.rpartition("/")[2], pattern))
+
+        levels, folders, waiting, self._bytes = [], spark.range(1, numPartitions=1).select(F.lit(root)), 1, 0
+        while waiting:
+            levels.append(stage(expand_rows(folders, matching, DataType.fromDDL("path string, size bigint"))))
+            waiting, size = levels[-1].agg(F.count("*") - F.count("size"), F.sum("size")).first()
+            self._bytes += size or 0
+            folders = levels[-1].where("size IS NULL").select("path").repartition(spark.sparkContext.defaultParallelism)
+        self.files = reduce(DataFrame.union, levels).where("size IS NOT NULL")
+
+    def read(
+        self, decode: Callable[[str, NativeFile], Rows], schema: StructType, *, task_bytes: int, first: bool = False
+    ) -> DataFrame:
+        """The rows that `decode(path, open file)` gives for every file, or for only the `first`.
+
+        Only paths are dealt out, about `task_bytes` of files to a task, so no file's content is shuffled.
+        """
+        tree, paths = self._tree, self.files.select("path")
+        tasks = max(paths.sparkSession.sparkContext.defaultParallelism, self._bytes // task_bytes)
+
+        def decoded(path: str) -> Rows:
+            with tree.open(path) as file:
+                yield from decode(path, file)
+
+        return expand_rows(paths.sort("path").limit(1) if first else paths.repartition(tasks, "path"), decoded, schema)
 
 
 class DraftWriter:
@@ -69,12 +114,13 @@ class DraftWriter:
         file_system.create_dir(folder)
         return file_system, folder
 
-    def write(self, name: str, content: bytes) -> None:
-        """Store one file under its final name."""
+    @contextmanager
+    def open(self, name: str) -> Iterator[NativeFile]:
+        """A stream whose content is stored under `name` when the block succeeds."""
         file_system, folder = self._target
         attempt = f"{folder}-attempt-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(attempt, compression=None) as stream:
-            stream.write(content)
+        with file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 16) as stream:
+            yield stream
         file_system.move(attempt, f"{folder}/{name}")
 
 
@@ -86,19 +132,20 @@ def safe_file_name(text: ColumnLike) -> Column:
 def land_uploads(uploads: DataFrame, content: str, folder: str) -> None:
     """Unpack a table of uploads (`file_id`, `file_name` and the `content` column) into a folder.
 
-    Uploaded names may repeat or be hostile, so each file is called `<file_id>_<safe form of its name>`.
+    Uploaded names may repeat or be hostile, so each file is called `<file_id>_<safe form of its name>`. The real
+    names are kept in the folder, as the Parquet table `_uploads`.
     """
-    named = uploads.select(concat(F.col("file_id"), "_", safe_file_name("file_name")), col(content).cast("binary"))
-    folders = Folders(uploads.sparkSession, folder)
-    with folders.publishing(folder) as draft:
-        folders.make(draft)
+    landed_name = concat(F.col("file_id"), "_", safe_file_name("file_name"))
+    named = uploads.select("file_id", "file_name", landed_name, col(content).cast("binary"))
+    with Folders(uploads.sparkSession, folder).publishing(folder) as draft:
         writer = DraftWriter(draft)
 
-        def land(name: str, data: bytes) -> Iterator[tuple[str]]:
-            writer.write(name, data)
-            yield (name,)
+        def land(file_id: int, file_name: str, name: str, data: bytes) -> Rows:
+            with writer.open(name) as stream:
+                stream.write(data)
+            yield file_id, file_name
 
-        expand_rows(named, land, DataType.fromDDL("file_name string")).count()
+        expand_rows(named, land, DataType.fromDDL(_UPLOADS)).write.parquet(f"{draft}/_uploads")
 
 
 def landed_file_id() -> Column:
@@ -109,3 +156,12 @@ def landed_file_id() -> Column:
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Put `landed_file_id` in front of the other columns."""
     return rows.select(landed_file_id().alias("file_id"), "*")
+
+
+def with_origin(rows: DataFrame, folder: str) -> DataFrame:
+    """Complete the ORIGIN of rows read from `folder`: `file_name` is the name as uploaded, or else the file's own."""
+    rows, own_name = rows.withColumn("file_id", landed_file_id()), F.substring_index("file_path", "/", -1)
+    if not Folders(rows.sparkSession, folder).exists(f"{folder}/_uploads"):
+        return rows.withColumn("file_name", own_name)
+    uploads = rows.sparkSession.read.schema(_UPLOADS).parquet(f"{folder}/_uploads/*.parquet")
+    return lookup_join(rows, uploads, "file_id").withColumn("file_name", F.coalesce("file_name", own_name))

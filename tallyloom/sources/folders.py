@@ -46,7 +46,8 @@ class Folders:
         with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
-    def _move(self, source: str, target: str) -> None:
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is free."""
         self.make(target.rpartition("/")[0])
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
@@ -73,5 +74,5 @@ class Folders:
         with self.temporary(f"{parent}/_draft") as workshop:
             yield f"{workshop}/output"
             if self.exists(folder):
-                self._move(folder, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
-            self._move(f"{workshop}/output", folder)
+                self.move(folder, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+            self.move(f"{workshop}/output", folder)

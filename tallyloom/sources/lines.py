@@ -4,17 +4,26 @@ header of each file's own. One line is one record.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
+from pyarrow import NativeFile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.names import ColumnLike, col
 from tallyloom.functions.text import concat, empty_to_null, split
-from tallyloom.operators.ordering import rank_first_per_group
+from tallyloom.operators.apply import Rows
 from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import checkpoint, scratch_folder, session_with
+from tallyloom.sources.files import FileListing
 
+# A count of leading lines, or a list of line numbers.
+Skip = int | Sequence[int]
+
+PREVIEWED_BYTES_PER_TASK = 1 << 30
 # Spark counts every file as 4 MB at least, which makes far too many tasks of a folder of small uploads.
 FILE_OPENING_BYTES = 4 << 10
 
@@ -80,13 +89,14 @@ def record_lines(lines: DataFrame, *, skip: Sequence[int] = ()) -> DataFrame:
     return lines.where((F.col("line") != "") & ~F.col("line_no").isin([0, *skip]))
 
 
-def skip_leading(lines: DataFrame, count: int) -> DataFrame:
-    """Drop the first `count` lines of every file, its header with them.
+def skip_lines(lines: DataFrame, skip: Skip) -> DataFrame:
+    """Drop the same lines of every file, even its header.
 
-    The next non-empty line becomes the file's `first_line`, whatever it holds, and the non-empty lines below it
-    are returned.
+    The first non-empty line that is left becomes the file's `first_line`, whatever it holds, and the non-empty lines
+    below it are returned.
     """
-    remaining = _non_empty_from(lines, count)
+    skipped = F.col("line_no") < skip if isinstance(skip, int) else F.col("line_no").isin(list(skip))
+    remaining = lines.where(~skipped & (F.col("line") != "")).drop("first_line")
     headers = remaining.groupBy("file_path").agg(
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("first_line")
     )
@@ -94,15 +104,22 @@ def skip_leading(lines: DataFrame, count: int) -> DataFrame:
     return headed.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
 
-def first_records(lines: DataFrame, records: int, *, skip: int = 0) -> DataFrame:
-    """`skip_leading` cut to each file's first records, with their `record_no` from 0. Only those are shuffled."""
-    header = F.first("line").over(Window.partitionBy("file_path").orderBy("line_no"))
-    return (
-        rank_first_per_group(_non_empty_from(lines, skip), "file_path", "line_no", 1 + records)
-        .withColumns({"first_line": header, "record_no": (F.col("rank_no") - 2).cast("int")})
-        .where(F.col("record_no") >= 0)
-        .drop("rank_no", "line_no")
-    )
+def first_records(spark: SparkSession, folder: str, pattern: str, records: int, *, skip: Skip = 0) -> DataFrame:
+    """What `skip_lines` would give, cut to each file's first records, with their `record_no` from 0.
+
+    A task stops reading a file after its last wanted line, so the length of the files doesn't matter.
+    """
+    skipped = range(skip) if isinstance(skip, int) else frozenset(skip)
+
+    def leading(path: str, file: NativeFile) -> Rows:
+        text = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="\n")
+        lines = enumerate(line.removesuffix("\n").removesuffix("\r") for line in text)
+        remaining = ((line_no, line) for line_no, line in lines if line and line_no not in skipped)
+        _, header = next(remaining, (None, None))
+        return ((path, *record, header, record_no) for record_no, record in enumerate(islice(remaining, records)))
+
+    schema = StructType.fromDDL("file_path string, line_no bigint, line string, first_line string, record_no int")
+    return FileListing(spark, folder, pattern).read(leading, schema, task_bytes=PREVIEWED_BYTES_PER_TASK)
 
 
 def cells(records: DataFrame, separator: str = ",") -> DataFrame:
@@ -118,7 +135,3 @@ def cells(records: DataFrame, separator: str = ",") -> DataFrame:
         .withColumn("cell_text", empty_to_null(F.get("fields", "field_no")))
         .drop("line", "first_line", "fields")
     )
-
-
-def _non_empty_from(lines: DataFrame, line_no: int) -> DataFrame:
-    return lines.where((F.col("line_no") >= line_no) & (F.col("line") != "")).drop("first_line")

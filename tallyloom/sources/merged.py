@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.names import Names, cols, listed
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.operators.joins import near_keys
+from tallyloom.operators.skew import lookup_join
+from tallyloom.sources.warehouse import COMPACT_AFTER, COMPACT_SHARE, Warehouse
 
 
 @dataclass(frozen=True)
@@ -20,24 +22,27 @@ class MergedTable:
     Readers fold the keys that were touched. The folded table is written anew once there are `compact_after`
     merges and they make up `compact_share` of its files, so a large table is rewritten as rarely as it is large.
     `combine` must give the same result however rows are ordered or batched, and keys must not be null.
+
+    Files are kept in the order of the integer key columns `sorted_by`, so a lookup reads only ranges near its keys.
     """
 
     warehouse: Warehouse
     name: str
     key: Names
     combine: Callable[[DataFrame], DataFrame]
-    compact_after: int = 64
-    compact_share: float = 0.2
+    sorted_by: tuple[str, ...] = ()
+    compact_after: int = COMPACT_AFTER
+    compact_share: float = COMPACT_SHARE
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         """Fold rows into the table. Where folding them twice would matter, a `tag` makes a retry harmless."""
         tag = tag or uuid.uuid4().hex
         if self.warehouse.has_append(self.name, tag):
             return
-        # Compacting before the append, not after it, keeps the latest tag where a retry looks for it.
-        if self._due():
+        if self.warehouse.is_fragmented(self.name, self.compact_after, self.compact_share):
             self.compact()
-        self.warehouse.append(self.name, self.combine(rows), tag)
+        rows = self.combine(rows)
+        self.warehouse.append(self.name, rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows, tag)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -50,16 +55,15 @@ class MergedTable:
         return base.join(touched, key, "left_anti").unionByName(folded)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of only these keys."""
-        return self.combine(self.warehouse.read(self.name).join(keys, listed(self.key), "left_semi"))
+        """The current rows of only these keys. `keys` is read several times."""
+        stored = self.warehouse.read(self.name)
+        for column in self.sorted_by:
+            stored = stored.where(near_keys(keys, column))
+        return self.combine(lookup_join(stored, keys.select(*cols(self.key)), self.key, "left_semi"))
 
     def compact(self) -> None:
-        """Write the folded table as a new version, which readers then scan without a join."""
-        self.warehouse.replace(self.name, self.read())
-
-    def _due(self) -> bool:
-        return (
-            self.warehouse.exists(self.name)
-            and self.warehouse.count_appends(self.name) >= self.compact_after
-            and self.warehouse.appended_share(self.name) >= self.compact_share
-        )
+        """Write the folded table as a new version, which readers then scan without a join. Tags stay known."""
+        rows = self.read()
+        if self.sorted_by:
+            rows = rows.repartitionByRange(*self.sorted_by).sortWithinPartitions(*self.sorted_by)
+        self.warehouse.compact(self.name, rows)

@@ -2,25 +2,32 @@
 
     <location>/<table>/v00000003/base/          the rows of the last `replace`
     <location>/<table>/v00000003/add-<tag>/     the rows of one `append` since
+    <location>/_commits/_commit-<id>            makes all versions of one `replace_all` count at once
 
-A table is its newest version that is marked ready. Nothing is overwritten or deleted, so a job can replace a
-table that it is reading, and running queries keep their files. Each table has one writer at a time.
+A table is its newest committed version. Nothing is overwritten or deleted, so a job can replace a table that it is
+reading, and running queries keep their files. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.names import cols
 from tallyloom.runtime import concurrently, scratch_folder
 from tallyloom.sources.folders import Folders
 
+# A table is due for compaction when it has this many appends, and they make up this share of its files.
+COMPACT_AFTER, COMPACT_SHARE = 64, 0.2
+
 
 def append_tag() -> Column:
     """On a table from `Warehouse.read`: the tag of the append that brought each row, empty for base rows."""
@@ -41,33 +48,41 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, purpose))
 
     def versions(self, name: str) -> list[str]:
-        """The table's finished version folders, oldest first. All but the last may be expired."""
-        markers = self._folders.matching(f"{self.location}/{name}/v[0-9]*/_READY")
-        return [marker.removesuffix("/_READY") for marker in markers]
+        """The table's committed version folders, oldest first. All but the last may be expired."""
+        return list(self._committed(name))[::-1]
 
     def folder(self, name: str) -> str:
         """The folder of the table's current version."""
-        versions = self.versions(name)
-        if not versions:
-            raise KeyError(f"no table {name} under {self.location}")
-        return versions[-1]
+        if version := next(self._committed(name), None):
+            return version
+        raise KeyError(f"no table {name} under {self.location}")
+
+    def folders(self, names: Iterable[str]) -> dict[str, str]:
+        """The current folders of several tables at one moment, even while they are being replaced."""
+        found = {name: self.folder(name) for name in names}
+        return found if all(self.folder(name) == found[name] for name in found) else self.folders(found)
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written."""
-        return bool(self.versions(name))
+        return any(self._committed(name))
 
     def has_append(self, name: str, tag: str) -> bool:
-        """Whether the current version holds the append with this tag."""
-        return self.exists(name) and self._folders.exists(f"{self.folder(name)}/add-{tag}")
+        """Whether the table holds the append with this tag, as it came or compacted."""
+        if not self.exists(name):
+            return False
+        version = self.folder(name)
+        return self._folders.exists(f"{version}/add-{tag}") or tag in self._compacted_tags(version)
 
     def count_appends(self, name: str) -> int:
         """How many appends the current version holds."""
-        return len(self._folders.matching(f"{self.folder(name)}/add-*"))
+        return len(self._appended_tags(self.folder(name)))
 
-    def appended_share(self, name: str) -> float:
-        """The fraction of the current version's files that lie outside its base."""
+    def is_fragmented(self, name: str, appends: int = COMPACT_AFTER, share: float = COMPACT_SHARE) -> bool:
+        """Whether the table is due for compaction. The `share` has a large table rewritten as rarely as it is large."""
+        if not self.exists(name) or self.count_appends(name) < appends:
+            return False
         version = self.folder(name)
-        return 1 - self._folders.count_files(f"{version}/base") / self._folders.count_files(version)
+        return 1 - self._folders.count_files(f"{version}/base") / self._folders.count_files(version) >= share
 
     def read(self, name: str, *, without: str | None = None) -> DataFrame:
         """The table as it is now, optionally `without` the append of one tag. Later writes don't change it."""
@@ -81,15 +96,19 @@ class Warehouse:
 
     def sql(self, text: str, tables: Iterable[str], args: Mapping[str, Any] | None = None) -> DataFrame:
         """Answer SQL that names stored tables; `args` fill its `:name` parameters."""
-        for name in tables:
-            self.read(name).createOrReplaceTempView(name)
+        for name, version in self.folders(tables).items():
+            self._scan(version).createOrReplaceTempView(name)
         return self.spark.sql(text, dict(args or {}))
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Make the table an empty one with this schema."""
-        version = self._start_version(name, _struct(schema))
-        self._folders.make(f"{version}/base")
-        self._folders.write_text(f"{version}/_READY", "")
+        self.create_all({name: _struct(schema)})
+
+    def create_all(self, schemas: Mapping[str, StructType]) -> None:
+        """Empty several tables at once."""
+        with self._new_versions(schemas) as versions:
+            for version in versions.values():
+                self._folders.make(f"{version}/base")
 
     def ensure(self, name: str, schema: StructType | str) -> None:
         """Create the table unless it exists. One that exists with other columns is a ValueError."""
@@ -104,11 +123,24 @@ class Warehouse:
         return self.replace_all({name: df})[name]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side. None of them changes until all are written."""
-        versions = {name: self._start_version(name, df.schema) for name, df in tables.items()}
-        concurrently(self.spark, lambda name: tables[name].write.parquet(f"{versions[name]}/base"), tables)
-        for version in versions.values():
-            self._folders.write_text(f"{version}/_READY", "")
+        """Replace several tables side by side. They all change at once, when the last is written."""
+        with self._new_versions({name: df.schema for name, df in tables.items()}) as versions:
+            concurrently(self.spark, lambda name: tables[name].write.parquet(f"{versions[name]}/base"), tables)
+        return {name: self._scan(version) for name, version in versions.items()}
+
+    def replace_routed(
+        self, df: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, DataFrame]:
+        """`replace_all` in one pass over rows that are costly to compute.
+
+        `table` gives the name of each row's table, and `columns` lists the columns of every table.
+        """
+        schemas = {name: df.select(*cols(own)).schema for name, own in columns.items()}
+        with self._new_versions(schemas) as versions, self._folders.temporary(f"{self.location}/_draft") as draft:
+            df.withColumn("__table", table).write.partitionBy("__table").parquet(f"{draft}/rows")
+            for name, version in versions.items():
+                self._folders.make(f"{draft}/rows/__table={name}")
+                self._folders.move(f"{draft}/rows/__table={name}", f"{version}/base")
         return {name: self._scan(version) for name, version in versions.items()}
 
     def append(self, name: str, df: DataFrame, tag: str) -> None:
@@ -129,12 +161,45 @@ class Warehouse:
         """Append to several tables side by side. After a stop, the same call completes the rest."""
         concurrently(self.spark, lambda name: self.append(name, tables[name], tag), tables)
 
-    def _start_version(self, name: str, schema: StructType) -> str:
-        started = self._folders.matching(f"{self.location}/{name}/v[0-9]*")
-        number = int(started[-1].rpartition("/v")[2]) + 1 if started else 1
-        version = f"{self.location}/{name}/v{number:08d}"
-        self._folders.write_text(f"{version}/_schema.json", schema.toNullable().json())
-        return version
+    def compact(self, name: str, rows: DataFrame | None = None) -> None:
+        """Write the table, or `rows` that stand for it, as one new version that still knows all its tags."""
+        old, rows = self.folder(name), self.read(name) if rows is None else rows
+        with self._new_versions({name: rows.schema}) as versions:
+            tags = self._compacted_tags(old) + self._appended_tags(old)
+            self._folders.write_text(f"{versions[name]}/_tags", "\n".join(tags))
+            rows.write.parquet(f"{versions[name]}/base")
+
+    def _appended_tags(self, version: str) -> list[str]:
+        return [folder.rpartition("/add-")[2] for folder in self._folders.matching(f"{version}/add-*")]
+
+    def _compacted_tags(self, version: str) -> list[str]:
+        return self._folders.read_text(f"{version}/_tags").split() if self._folders.exists(f"{version}/_tags") else []
+
+    @contextmanager
+    def _new_versions(self, schemas: Mapping[str, StructType]) -> Iterator[dict[str, str]]:
+        """Yield a new folder for each table, and commit them with a single file when the block succeeds."""
+        commit = f"_commit-{uuid.uuid4().hex}"
+        versions = {}
+        for name, schema in schemas.items():
+            started = self._folders.matching(f"{self.location}/{name}/v[0-9]*")
+            number = int(started[-1].rpartition("/v")[2]) + 1 if started else 1
+            versions[name] = f"{self.location}/{name}/v{number:08d}"
+            self._folders.write_text(f"{versions[name]}/_schema.json", schema.toNullable().json())
+            self._folders.write_text(f"{versions[name]}/{commit}", "")
+        yield versions
+        self._folders.write_text(f"{self.location}/_commits/{commit}", "")
+        # These only repeat the commit, so that a table's folder can be copied on its own.
+        for version in versions.values():
+            self._folders.write_text(f"{version}/_READY", "")
+
+    def _committed(self, name: str) -> Iterator[str]:
+        """The table's committed versions, newest first."""
+        for version in reversed(self._folders.matching(f"{self.location}/{name}/v[0-9]*")):
+            if self._folders.exists(f"{version}/_READY") or any(
+                self._folders.exists(f"{self.location}/_commits/{commit.rpartition('/')[2]}")
+                for commit in self._folders.matching(f"{version}/_commit-*")
+            ):
+                yield version
 
     def _schema(self, version: str) -> StructType:
         return StructType.fromJson(json.loads(self._folders.read_text(f"{version}/_schema.json")))

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Mapping
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
+from pyarrow import NativeFile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyloom.functions.names import Names, col, cols, first_containing, listed
 from tallyloom.functions.text import concat
-from tallyloom.operators.apply import Rows, expand_rows, map_rows
+from tallyloom.operators.apply import Rows, map_rows
 from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.numbering import number_rows, running_total
 from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import checkpoint, stage
-from tallyloom.sources.files import DraftWriter, read_whole_files, safe_file_name
+from tallyloom.sources.files import DraftWriter, FileListing, safe_file_name
 from tallyloom.sources.folders import Folders
-from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, header_xml, pack_sheet, row_xml
+from tallyloom.sources.xlsx import SHEET_ROWS, UNREADABLE, FirstSheet, header_xml, row_xml, write_sheet
 
 Fields = Mapping[str, Names] | list[str]
 
 DATA_ROWS_PER_SHEET = SHEET_ROWS - 1
 DECODED_BYTES_PER_TASK = 16 << 20
 WRITTEN_ROWS_PER_TASK = 100_000
+HELD_ROWS = 50_000
 
 _TYPE_FORMS = {
     "boolean": "true|false",
@@ -35,6 +38,10 @@ _TYPE_FORMS = {
 }
 
 
+class _MissingHeader(Exception):
+    """A sheet has no header for the named fields."""
+
+
 def scan_workbooks(
     spark: SparkSession, folder: str, fields: Fields, *, pattern: str = "*", strict: bool = False
 ) -> DataFrame:
@@ -49,26 +56,39 @@ def scan_workbooks(
         wanted = first_containing(headers.values(), fields[field]) if isinstance(fields, Mapping) else field
         return next((letters for letters, header in headers.items() if header == wanted), None)
 
-    def decode(path: str, content: bytes) -> list[tuple[Any, ...]]:
+    def records(content: bytes) -> Rows:
+        sheet = FirstSheet(content)
+        rows = sheet.rows()
+        row_no, cells = next(rows, (0, {}))
+        headers = {letters: sheet.text(cell) or "" for letters, cell in cells.items() if row_no == 1}
+        places = [bind(headers, field) for field in fields]
+        if None in places:
+            raise _MissingHeader(", ".join(name for name, at in zip(fields, places) if at is None))
+        return ((row_no, None, *[sheet.text(cells.get(at)) for at in places]) for row_no, cells in rows)
+
+    def decode(path: str, file: NativeFile) -> Rows:
+        content = file.read()
         try:
-            sheet = FirstSheet(content)
-            rows = sheet.rows()
-            row_no, cells = next(rows, (0, {}))
-            headers = {letters: sheet.text(cell) or "" for letters, cell in cells.items() if row_no == 1}
-            places = [bind(headers, field) for field in fields]
-            if None not in places:
-                return [(path, row_no, None, *[sheet.text(cells.get(at)) for at in places]) for row_no, cells in rows]
-            problem = "no header for " + ", ".join(name for name, at in zip(fields, places) if at is None)
+            rows = records(content)
+            if not strict:
+                # A file that breaks halfway must give no rows. A sheet that is too long to hold is therefore read to
+                # its end, and then streamed in a second reading.
+                held = list(islice(rows, HELD_ROWS))
+                rows = records(content) if deque(rows, maxlen=1) else held
+            yield from ((path, *row) for row in rows)
+            return
+        except _MissingHeader as error:
+            problem = f"no header for {error}"
         except UNREADABLE as error:
             problem = f"unreadable: {type(error).__name__}: {error}"
         if strict:
             raise ValueError(f"{path}: {problem}")
-        return [(path, None, problem, *[None] * len(fields))]
+        yield path, None, problem, *[None] * len(fields)
 
     schema = StructType.fromDDL("file_path string, sheet_row bigint, problem string")
     for field in fields:
         schema.add(field, StringType())
-    return expand_rows(read_whole_files(spark, folder, pattern, task_bytes=DECODED_BYTES_PER_TASK), decode, schema)
+    return FileListing(spark, folder, pattern).read(decode, schema, task_bytes=DECODED_BYTES_PER_TASK)
 
 
 def read_workbooks(
@@ -91,18 +111,15 @@ def read_workbooks(
 
 
 def _first_header(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    first_path = files.agg(F.min("_metadata.file_path")).first()[0]
-
-    def header(content: bytes) -> Rows:
-        sheet = FirstSheet(content)
+    def header(_: str, file: NativeFile) -> Rows:
+        sheet = FirstSheet(file.read())
         _, cells = next(sheet.rows(), (0, {}))
         return zip(filter(None, map(sheet.text, cells.values())))
 
-    first = files.where(F.col("_metadata.file_path") == first_path).select("content")
-    names = [name for (name,) in expand_rows(first, header, StructType.fromDDL("name string")).collect()]
+    listing, schema = FileListing(spark, folder, pattern), StructType.fromDDL("name string")
+    names = [name for (name,) in listing.read(header, schema, task_bytes=DECODED_BYTES_PER_TASK, first=True).collect()]
     if not names:
-        raise ValueError(f"no header row to take the columns from in {first_path or folder}")
+        raise ValueError(f"no header row to take the columns from in the first file of {folder}")
     return list(dict.fromkeys(names))
 
 
@@ -174,25 +191,20 @@ def _write_sheets(
 ) -> DataFrame:
     """Write a workbook per `__sheet` under its entry's `file_name`. Gives each entry's fields and `row_count`."""
     sheet = Window.partitionBy("__sheet").orderBy(*cols(order))
-    texts = [name for name, kind in rows.dtypes if name in header and kind == "string"]
-    # A cell's markup takes under 100 bytes, and escaping at most 7 for each byte of its text.
-    most_bytes = 100 * len(header) + 7 * F.octet_length(F.concat_ws("", *cols(texts))).cast("bigint")
-    large = F.sum(most_bytes).over(sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 2e9
-
     on_top = F.col("__row") == 1
     title_row = F.when(on_top, header_xml(header))
     data_row = row_xml(F.col("__row") + 1, [(col(name), rows.schema[name].dataType) for name in header])
     xml = (
-        rows.withColumns({"__row": F.row_number().over(sheet), "__large": large})
+        rows.withColumn("__row", F.row_number().over(sheet))
         .sortWithinPartitions("__sheet", *cols(order))
-        .select("__sheet", F.concat_ws("", title_row, data_row), F.when(on_top, entry), "__large")
+        .select("__sheet", F.concat_ws("", title_row, data_row), F.when(on_top, entry))
     )
 
     def write(sorted_rows: Rows) -> Iterator[tuple[Any, ...]]:
         for _, sheet_rows in groupby(sorted_rows, itemgetter(0)):
-            _, top, fields, is_large = next(sheet_rows)
-            content, row_count = pack_sheet(chain([top], map(itemgetter(1), sheet_rows)), large=is_large)
-            writer.write(fields["file_name"], content)
+            _, top, fields = next(sheet_rows)
+            with writer.open(fields["file_name"]) as file:
+                row_count = write_sheet(chain([top], map(itemgetter(1), sheet_rows)), file)
             yield *fields.values(), row_count
 
     return map_rows(xml, write, rows.select(entry).schema[0].dataType.toNullable().add("row_count", LongType()))

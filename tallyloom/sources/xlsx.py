@@ -12,7 +12,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime, time, timedelta
 from decimal import Decimal
+from itertools import batched, chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -23,6 +26,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 from tallyloom.functions.text import concat
 
 SHEET_ROWS = 1_048_576
+PLAIN_ZIP_BYTES = 32 << 20
 
 # What damaged, encrypted and foreign files raise on the way through zip and XML.
 UNREADABLE = (
@@ -71,6 +75,11 @@ _LOOKS_SPELLED = "_(?=x[0-9A-Fa-f]{4})"
 _SPELLED = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
+# The built-in number formats that show a date or time (ECMA-376), and the parts of a custom one that are only text.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+_LAST_SERIAL_DAY = 2_957_003
+
 
 def header_xml(names: Sequence[str]) -> Column:
     """The XML of a sheet's first row."""
@@ -115,20 +124,27 @@ def _column_letters(number: int) -> str:
     return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
 
 
-def pack_sheet(rows: Iterable[str], *, large: bool = False) -> tuple[bytes, int]:
-    """A workbook whose only sheet holds these rows of XML, and their number. Set `large` if they may pass 2 GB."""
-    buffer, row_count = io.BytesIO(), 0
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+def write_sheet(rows: Iterable[str], target: BinaryIO) -> int:
+    """Stream a workbook whose only sheet holds these rows of XML to `target`, and return their number.
+
+    A zip member has to say beforehand whether it may pass 2 GB. Not every program reads that form, so it is used
+    only for a sheet that doesn't end within PLAIN_ZIP_BYTES.
+    """
+    encoded, leading, size = (row.encode() for row in rows), [], 0
+    while size <= PLAIN_ZIP_BYTES and (row := next(encoded, None)) is not None:
+        leading.append(row)
+        size += len(row)
+    row_count = 0
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_MEMBERS.items():
-            archive.writestr(zipfile.ZipInfo(name), _PROLOG + xml)
-        member = archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=large)
-        with io.TextIOWrapper(member, encoding="utf-8", newline="") as sheet:
-            sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
-            for row in rows:
-                sheet.write(row)
-                row_count += 1
-            sheet.write("</sheetData></worksheet>")
-    return buffer.getvalue(), row_count
+            archive.writestr(zipfile.ZipInfo(name), _PROLOG + xml, zipfile.ZIP_DEFLATED)
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=size > PLAIN_ZIP_BYTES) as sheet:
+            sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for chunk in batched(chain(leading, encoded), 256):
+                sheet.write(b"".join(chunk))
+                row_count += len(chunk)
+            sheet.write(b"</sheetData></worksheet>")
+    return row_count
 
 
 class FirstSheet:
@@ -143,6 +159,8 @@ class FirstSheet:
         self._tag = {name: book.tag.removesuffix("workbook") + name for name in ("row", "v", "is", "si", "r", "t")}
         items = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else []
         self._shared = [self._string(item) for item in items]
+        self._date_styles = _date_styles(self._archive.read(links["styles"])) if "styles" in links else set()
+        self._from_1904 = any(part.get("date1904") in ("1", "true") for part in book.findall("{*}workbookPr"))
 
     def rows(self) -> Iterator[tuple[int, dict[str, Element]]]:
         """The number of each row that holds a value, and its cells by column letters from left to right."""
@@ -158,7 +176,11 @@ class FirstSheet:
                 yield row_no, cells
 
     def text(self, cell: Element | None) -> str | None:
-        """A cell's value. Whole numbers have no decimals, booleans are `true` or `false`, dates serial numbers."""
+        """A cell's value, or None for a blank or an error.
+
+        Whole numbers have no decimals, booleans are `true` or `false`, and dates read like `2020-01-31`, followed by
+        their time of day if they have one.
+        """
         if cell is None:
             return None
         if (inline := cell.find(self._tag["is"])) is not None:
@@ -170,10 +192,21 @@ class FirstSheet:
                 return self._shared[int(value)]
             case "b":
                 return "true" if value in ("1", "true") else "false"
+            case "e":
+                return None
+            case "d" if value[4:5] == "-":
+                return _date_text(datetime.fromisoformat(value))
+            case "n" if cell.get("s", "0") in self._date_styles and 0 <= float(value) < _LAST_SERIAL_DAY:
+                return _date_text(self._moment(float(value)))
             case "n" if not value.isdigit() and float(value).is_integer():
                 return str(int(Decimal(value)))
         return value
 
+    def _moment(self, serial: float) -> datetime:
+        # The 1900 system counts a 29 February 1900, day 60, that never was.
+        origin = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if serial < 60 else 30)
+        return origin + timedelta(seconds=round(serial * 86_400))
+
     def _links(self, member: str) -> dict[str, str]:
         """The members that `member` points to, by link id and by kind of link."""
         folder, name = posixpath.split(member)
@@ -198,6 +231,21 @@ class FirstSheet:
         return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
+def _date_styles(styles_xml: bytes) -> set[str]:
+    """The numbers of the cell styles whose format shows a date or time."""
+    styles = ElementTree.fromstring(styles_xml)
+    shows_date = dict.fromkeys(_DATE_FORMATS, True) | {
+        int(custom.attrib["numFmtId"]): re.search("(?i)[dmyhs]", _FORMAT_TEXT.sub("", custom.attrib["formatCode"]))
+        for custom in styles.findall("{*}numFmts/*")
+    }
+    formats = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/*")]
+    return {str(number) for number, format_id in enumerate(formats) if shows_date.get(format_id)}
+
+
+def _date_text(moment: datetime) -> str:
+    return str(moment.date()) if moment.time() == time.min else moment.replace(tzinfo=None).isoformat(" ", "seconds")
+
+
 def _following(letters: str) -> str:
     """The letters of the next column, for a cell that doesn't state its place."""
     if letters.endswith("Z"):

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.sources.folders import Folders
 from tallyloom.sources.warehouse import Warehouse
 
 
+class StreamMismatchError(RuntimeError):
+    """A stream's checkpoint and its tables don't belong together, so going on would lose or double rows."""
+
+
 def start_batches(
     stream: DataFrame,
     store: Callable[[DataFrame, str], None],
     warehouse: Warehouse,
     name: str,
     *,
+    merged: Sequence[str] = (),
+    appended: Sequence[str] = (),
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -23,11 +31,33 @@ def start_batches(
 
     The stream takes what is there and ends, or with `every` (such as "1 minute") keeps running. Its progress is
     kept in the warehouse, so starting it again resumes it.
+
+    `store` merges into the tables `merged` and appends to the tables `appended`, which are compacted here when due.
+    Tags only mean something under one checkpoint, so all these tables record the stream's id, and the stream
+    refuses to start if either side was lost or replaced.
     """
+    folders, checkpoint = Folders(warehouse.spark, warehouse.location), f"{warehouse.location}/_streams/{name}"
+    claims = {table: f"{warehouse.location}/{table}/_stream-{name}=" for table in [*merged, *appended]}
+
+    def stream_id() -> str | None:
+        metadata = f"{checkpoint}/metadata"
+        return json.loads(folders.read_text(metadata))["id"] if folders.exists(metadata) else None
+
+    for table, claim in claims.items():
+        writers = [path.rpartition("=")[2] for path in folders.matching(f"{claim}*")]
+        if writers != [stream_id()] and (writers or folders.matching(f"{checkpoint}/commits/[0-9]*")):
+            raise StreamMismatchError(f"{table} was not written under {checkpoint}; restore both or use a new target")
+
+    def store_batch(batch: DataFrame, batch_no: int) -> None:
+        for table, claim in claims.items():
+            if warehouse.has_append(table, f"{name}-{batch_no + 1}"):
+                raise StreamMismatchError(f"{table} is ahead of {checkpoint}; restore both or use a new target")
+            if not folders.matching(f"{claim}*"):
+                folders.write_text(f"{claim}{stream_id()}", "")
+        for table in filter(warehouse.is_fragmented, appended):
+            warehouse.compact(table)
+        store(batch, f"{name}-{batch_no}")
+
     writer = stream.writeStream.outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return (
-        writer.option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
-        .foreachBatch(lambda batch, batch_no: store(batch, f"{name}-{batch_no}"))
-        .start()
-    )
+    return writer.option("checkpointLocation", checkpoint).foreachBatch(store_batch).start()

@@ -12,7 +12,7 @@ from tallyloom.plans.feedback.complaints import sentiment_totals
 from tallyloom.plans.feedback.posts import sentiment_id
 from tallyloom.plans.feedback.star import FACT, LABEL_COLUMNS, sentiment_dimension
 from tallyloom.plans.feedback.views import counts_from_posts
-from tallyloom.runtime import session_setting
+from tallyloom.runtime import with_settings
 from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.batches import start_batches
@@ -41,7 +41,8 @@ def start_star_load(posts: DataFrame, warehouse: Warehouse, *, every: str | None
         warehouse.append(FACT, dimension_lookups(batch, dimensions), tag)
 
     labelled = posts.select("row_no", *LABEL_COLUMNS.values(), sentiment_id().alias("sentiment_id"))
-    return start_batches(labelled, store, warehouse, "star", every=every)
+    tables = [FACT, *[f"d_{role}" for role in LABEL_COLUMNS]]
+    return start_batches(labelled, store, warehouse, "star", appended=tables, every=every)
 
 
 def _rate_counts(warehouse: Warehouse) -> MergedTable:
@@ -55,8 +56,10 @@ def start_negative_rates(posts: DataFrame, warehouse: Warehouse, *, every: str |
     table = _rate_counts(warehouse)
     warehouse.ensure(table.name, totals.schema)
     # A stream keeps the setting that it starts with, and commits that many state stores in every batch.
-    with session_setting(posts.sparkSession, "spark.sql.shuffle.partitions", str(RATE_STATE_PARTITIONS)):
-        return start_batches(totals, table.merge, warehouse, table.name, every=every, output_mode="update")
+    totals = with_settings(totals, {"spark.sql.shuffle.partitions": str(RATE_STATE_PARTITIONS)})
+    return start_batches(
+        totals, table.merge, warehouse, table.name, merged=[table.name], every=every, output_mode="update"
+    )
 
 
 def negative_rates(warehouse: Warehouse) -> DataFrame:

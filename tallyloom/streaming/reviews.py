@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.periods import utc_day
 from tallyloom.operators.skew import lookup_join
-from tallyloom.plans.reviews.collection import REVIEWS, review_tables
+from tallyloom.plans.reviews.collection import REJECTED_PAYLOADS, REVIEWS, review_tables
 from tallyloom.plans.reviews.documents import (
     REVIEW_KEY,
     flatten_reviews,
@@ -35,16 +35,17 @@ def start_ingest(payloads: DataFrame, warehouse: Warehouse, *, every: str | None
     parsed = parse_for_storing(payloads)
     for name, rows in (review_tables(parsed) | {FETCH_LOG: _log_entries(parsed)}).items():
         warehouse.ensure(name, rows.schema)
+    log = MergedTable(warehouse, FETCH_LOG, "fetch_id", DataFrame.distinct, sorted_by=("fetch_id",))
 
     def store(batch: DataFrame, tag: str) -> None:
-        # Narrowing the log to the batch's ids first spares the shuffle of a log that only ever grows.
-        seen = lookup_join(warehouse.read(FETCH_LOG), batch.select("fetch_id"), "fetch_id", "left_semi")
-        unseen = once_per_fetch(batch).join(seen, "fetch_id", "left_anti")
-        with staged(parse_for_storing(unseen)) as documents:
-            warehouse.append_all(review_tables(documents), tag)
-            warehouse.append(FETCH_LOG, _log_entries(documents), tag)
+        with staged(log.read_keys(batch).select("fetch_id")) as seen:
+            unseen = lookup_join(once_per_fetch(batch), seen, "fetch_id", "left_anti")
+            with staged(parse_for_storing(unseen)) as documents:
+                warehouse.append_all(review_tables(documents), tag)
+                log.merge(_log_entries(documents), tag)
 
-    return start_batches(payloads, store, warehouse, "ingest", every=every)
+    tables = [REVIEWS, REJECTED_PAYLOADS]
+    return start_batches(payloads, store, warehouse, "ingest", merged=[FETCH_LOG], appended=tables, every=every)
 
 
 def _log_entries(documents: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def start_daily_votes(payloads: DataFrame, warehouse: Warehouse, *, every: str |
     out the same change only as long as the copies are still the old ones.
     """
     reviews = flatten_reviews(payloads, ["review_id", "voted_up", "timestamp_created"])
-    counts, counted = daily_votes(warehouse), MergedTable(warehouse, "counted_reviews", REVIEW_KEY, last_copies)
+    counts = daily_votes(warehouse)
+    counted = MergedTable(warehouse, "counted_reviews", REVIEW_KEY, last_copies, sorted_by=REVIEW_KEY)
     warehouse.ensure(counts.name, _votes(reviews, 1).schema)
     warehouse.ensure(counted.name, reviews.schema)
 
@@ -83,7 +85,7 @@ def start_daily_votes(payloads: DataFrame, warehouse: Warehouse, *, every: str |
             counts.merge(_votes(after, 1).union(_votes(before, -1)), tag)
             counted.merge(arrivals, tag)
 
-    return start_batches(reviews, store, warehouse, counts.name, every=every)
+    return start_batches(reviews, store, warehouse, counts.name, merged=[counts.name, counted.name], every=every)
 
 
 def _votes(reviews: DataFrame, sign: int) -> DataFrame:

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.plans.roster.edit_log import merge_edits
+from tallyloom.plans.roster.edit_log import merge_edits, rejected_edits, stored_roster
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.batches import start_batches
 
 
 def start_edits(edits: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
     """Keep a stored roster current. Every cell carries the time of its write, so arrival order doesn't matter."""
-    return start_batches(edits, lambda batch, tag: merge_edits(batch, warehouse, tag), warehouse, "edits", every=every)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        merge_edits(batch, warehouse, tag)
+
+    tables = [stored_roster(warehouse).name, rejected_edits(warehouse).name]
+    return start_batches(edits, store, warehouse, "edits", merged=tables, every=every)

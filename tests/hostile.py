@@ -9,13 +9,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, USAGE
+from tallyloom.plans.catalog.feeds import ADDITIONS, CATALOG, CATALOG_UPLOADS, USAGE, USAGE_UPLOADS
 from tallyloom.plans.feedback.posts import POSTS, UPLOADED_WORKBOOKS
 from tallyloom.plans.reviews.documents import PAYLOADS
 from tallyloom.plans.roster.tables import EDITS, GRADE_LIST, ROSTER, SCHOOL_RENAMES, UPLOADED_FILES
 from tests.samples import FOCUS, HEADERS, NAN, moment, workbook
 
-TABLES = (POSTS, UPLOADED_WORKBOOKS, CATALOG, ADDITIONS, USAGE, PAYLOADS, ROSTER, GRADE_LIST, EDITS, UPLOADED_FILES)
+UPLOADS = (UPLOADED_WORKBOOKS, CATALOG_UPLOADS, USAGE_UPLOADS, UPLOADED_FILES)
+TABLES = (POSTS, CATALOG, ADDITIONS, USAGE, PAYLOADS, ROSTER, GRADE_LIST, EDITS, *UPLOADS)
 ARROW_TYPES = {"bigint": "int64", "timestamp_ntz": "timestamp[us]"}
 ALWAYS_FILLED = {"file_name", "file_bytes", "file_text", "fetched_at", "edited_at"}
 
@@ -32,7 +33,7 @@ CHOICES = {
     "blocks": [NAN, 0.0, -0.25, 0.5, 2.5, 0.0001, 12345678.0],
     "applicant_no": ["1번", "2번", "5번", "10번", "7번", " 7번", "", *[f"{number}번" for number in range(20, 40)]],
     "applicant_name": [*TEXTS, "송태", "태"],
-    "court_position": ["PG", "C", "pf", " C", "élan SF", ""],
+    "court_position": ["PG", "pg", "C", "pf", " C", "élan SF", ""],
     "school": SCHOOLS,
     "grade": [1, 2, 3, -1],
     "file_name": ["a.csv", "a.csv", "_b.txt", ".csv", "c.CSV", "d.csv.gz", "e/f.txt", "csv"],

@@ -31,12 +31,21 @@ def test_labelling_works_with_one_class_or_none(table, label, expected):
     assert result.accuracy is None
 
 
-def test_every_row_is_labelled_when_there_are_too_many_classes(table, monkeypatch):
-    monkeypatch.setattr("tallyloom.learning.text.MOST_CLASSES", 2)
-    texts = [(5 * at + 1, f"word{label}", label) for at, label in enumerate([7] * 9 + [8] * 9 + [1, 2, 3])]
-    predictions = label_texts(table(TEXTS, *texts), "text", "label", "id").predictions
-    assert predictions.count() == 21 and set(column(predictions, "predicted")) == {7, 8}
-    assert predictions.where("predicted = label").count() == 18
+def test_the_rarest_of_thousands_of_labels_is_predicted(table):
+    texts = [(5 * at + 1, f"about word{label}", label) for at, label in enumerate([*range(2_048)] * 3 + [2_048])]
+    predictions = label_texts(table(TEXTS, *texts, (2, "word2048", None)), "text", "label", "id").predictions
+    assert predictions.where("predicted = coalesce(label, 2048)").count() == len(texts) + 1
+
+
+def test_both_ridge_solvers_agree(table, monkeypatch):
+    chance = random.Random(5)
+    data = [(chance.gauss(5, 3), chance.random(), chance.sample("abcdef", at % 4)) for at in range(60)]
+    df = table("y double, x double, tags array<string>", *data).coalesce(1)
+    exact = fit_tag_model(df, "y", "x", "tags")
+    monkeypatch.setattr("tallyloom.learning.ridge.EXACT_COEFFICIENTS", 0)
+    iterated = fit_tag_model(df, "y", "x", "tags")
+    assert (iterated.base, iterated.slope) == pytest.approx((exact.base, exact.slope), abs=1e-5)
+    assert iterated.tag_effects == pytest.approx(exact.tag_effects, abs=1e-5)
 
 
 @pytest.mark.parametrize("always", [[], ["everywhere"]])
@@ -66,3 +75,10 @@ def test_five_points_give_five_segments_however_crowded_one_is(table):
 def test_fewer_points_than_segments(table, values):
     segmented = assign_segments(table("x double", *zip(values)), ["x"], 5)
     assert set(column(segmented, "segment")) == set(range(1, len(set(values)) + 1))
+
+
+def test_a_search_that_never_settles_is_an_error(table, monkeypatch):
+    monkeypatch.setattr("tallyloom.learning.segments.MOST_ITERATIONS", 1)
+    monkeypatch.setattr("tallyloom.learning.segments.MOST_STARTS", 2)
+    with pytest.raises(RuntimeError, match="settled"):
+        assign_segments(table("x double", *zip(map(float, range(50)))), ["x"], 5)

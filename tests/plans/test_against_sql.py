@@ -1,17 +1,16 @@
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pytest
 
 from tallyloom.operators import numbering, skew
 from tallyloom.plans.roster import sql as roster_sql
 from tests import hostile
 from tests.plans.listing import QUERIES, SQL
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, assert_same_rows, data_folder
 
 SORTED = {"sort_single", "sort_multi", "sort_by_key", "sort_by_period", "head_rows", "tail_rows"}
-JOBS = [name for name in SQL if ".recipes." not in QUERIES[name].__module__]
-WHOLE_RUNS = ["feedback_report_run", "catalog_report_run", "review_workbook_export", "roster_files_ingest"]
-CASES = {"samples": list(SQL), "awkward": JOBS, "empty": WHOLE_RUNS}
+CASES = {"samples": list(SQL), "awkward": list(QUERIES), "empty": list(QUERIES)}
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +23,11 @@ def comparisons(spark, request, tmp_path_factory):
     }
 
     def compare(tables, name):
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), SQL[name], folders[tables], ordered=name in SORTED)
+        result = QUERIES[name](spark, folders[tables])
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], folders[tables], ordered=name in SORTED)
+        else:
+            result.collect()
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -32,10 +35,24 @@ def comparisons(spark, request, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("tables", "name"), [(tables, name) for tables, names in CASES.items() for name in names])
-def test_query_returns_what_its_sql_states(comparisons, tables, name):
+def test_query_runs_and_returns_what_any_sql_for_it_states(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
+@pytest.mark.parametrize(
+    ("name", "across", "value", "function"),
+    [
+        ("pivot_strict", ["grade"], "row_no", "count"),
+        ("pivot_mean_multi", ["court_position", "grade"], "height", "mean"),
+    ],
+)
+def test_pivots_have_a_column_for_everything_observed(spark, tmp_path, name, across, value, function):
+    folder = hostile.write_tables(tmp_path, rows=300, nulls=0.1)
+    roster = pd.read_parquet(f"{folder}/roster.parquet")
+    expected = roster.groupby(["school", *across])[value].agg(function).unstack(across).sort_index(axis=1).fillna(0)
+    assert_same_rows(QUERIES[name](spark, folder).collect(), list(expected.itertuples()))
+
+
 @pytest.mark.parametrize(
     ("name", "open_column", "sql"),
     [

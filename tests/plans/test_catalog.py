@@ -1,13 +1,16 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import KeyViolationError
-from tallyloom.plans.catalog import loading, reports, views
+from tallyloom.plans.catalog import loading, queries, reports, views
 from tallyloom.plans.catalog.feeds import CATALOG, USAGE, feed_from_workbooks, match_feeds
 from tallyloom.plans.catalog.schema import TABLES, GameStar
+from tallyloom.sources.warehouse import Warehouse
 from tests.plans.listing import SQL
 from tests.samples import NAN, listed, played, workbook
-from tests.support import assert_matches_sql, column, data_folder, rows
+from tests.support import assert_matches_sql, column, data_folder, rows, scanned_rows
 
 
 @pytest.fixture
@@ -106,12 +109,32 @@ def test_a_delivery_under_a_new_number_adds_nothing_and_broken_keys_stop_it(spar
     assert contents(star) == stored
 
 
+def test_an_append_checks_only_the_stored_rows_near_its_games(spark, star, additions, usage, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    star.reset()
+    history = spark.range(10, 500_000).selectExpr("id appid", "'x' name", "'' release_date")
+    star.append({"dim_game": history}, "history")
+    read, name = [], "dim_game"
+    monkeypatch.setattr(loading, "require_keys", lambda tables, _: read.append(scanned_rows(tables[name], name)))
+    assert loading.append_delivery(additions, usage, star, load_no=2).matched_games == 2
+    assert read[0] <= 25_000
+
+
+def test_the_providers_workbooks_load_with_dates_instead_of_serial_numbers(spark):
+    games = queries.catalog_uploads_to_star(spark, data_folder("sf0.01")).collect()
+    dates = [game.release_date or "" for game in games]
+    assert len({game.appid for game in games}) == len(games) > 500
+    assert sum(bool(re.fullmatch(r"(19|20)\d\d-\d\d-\d\d( \d\d:\d\d:\d\d)?", date)) for date in dates) > len(dates) / 2
+    assert not any(re.fullmatch(r"\d{5}(\.\d+)?|190\d-.*", date) for date in dates)
+
+
 def test_the_written_reports_equal_those_from_the_feeds(spark, star):
     folder = data_folder("sf0.001")
     made = reports.run_analysis(CATALOG.read(spark, folder), USAGE.read(spark, folder), star)
     assert rows(reports.write_reports(star)) == rows(made)
     for name in column(made, "output_name"):
-        output = spark.sql(f"SELECT * FROM {name}") if name.startswith("view_") else star.warehouse.read(name)
+        is_view = name.startswith("view_")
+        output = spark.newSession().table(star.table_name(name)) if is_view else star.warehouse.read(name)
         assert_matches_sql(output, SQL[name.removeprefix("view_")], folder)
 
 
@@ -133,11 +156,15 @@ def test_a_short_ranking_with_equal_and_missing_scores(table):
     ]
 
 
-def test_a_feed_is_read_from_workbooks_in_file_order(spark, tmp_path):
+def test_a_feed_is_read_from_workbooks_in_file_order(spark, tmp_path, tmp_path_factory):
     header = ["genres", "name", "unused", "appid", "price", "release_date"]
-    (tmp_path / "b.xlsx").write_bytes(workbook(header, ("A", "late", "x", 7)))
+    (tmp_path / "b.xlsx").write_bytes(workbook(header, ("A", "late", "x", 7), ("A", "odd", "x", 9, "free")))
     (tmp_path / "a.xlsx").write_bytes(workbook(header[::-1], ("soon", 5, 8), (None, None, 7, None, "early", "B")))
-    feed = feed_from_workbooks(spark, str(tmp_path), CATALOG)
+    (tmp_path / "_empty.XLSX").write_bytes(b"")
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("feeds")))
+    feed = feed_from_workbooks(str(tmp_path), CATALOG, warehouse)
+    rejected = rows(warehouse.read("rejected_game_catalog"), "file_name", "sheet_row", "reason")
+    assert rejected[0][:2] == ("_empty.XLSX", None) and rejected[1:] == [("b.xlsx", 3, "price is not a number")]
     assert feed.dtypes == spark.createDataFrame([], CATALOG.schema).dtypes
     assert rows(feed) == [
         (1, 8, None, "soon", 5.0, None),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.plans.catalog import queries as catalog
 from tallyloom.plans.catalog.sql import WITH_GAMES
 from tallyloom.plans.feedback import queries as feedback
+from tallyloom.plans.recipes import expressions
 from tallyloom.plans.reviews import queries as reviews
 from tallyloom.plans.reviews.sql import EXACT_GENRE_AUDIENCES
 from tallyloom.plans.roster import queries as roster
@@ -36,6 +37,16 @@ def test_held_out_accuracy(spark, folder, query, given, predicted, lowest):
     assert result.where(F.col(predicted).isNull()).isEmpty()
 
 
+def test_a_stored_model_gets_the_workbooks_hand_labels_right(spark, folder):
+    right = (F.col("given_sentiment") == F.col("predicted_sentiment")).cast("int")
+    assert feedback.stored_model_labelling(spark, folder).agg(F.avg(right)).first()[0] >= 0.78
+
+
+def test_the_random_column_is_the_same_in_every_run(spark, folder):
+    first, second = (rows(expressions.random_column(spark, folder)) for _ in range(2))
+    assert first == second and len({row[-1] for row in first}) == len(first)
+
+
 def test_roster_quartiles(spark, folder):
     estimates = rows(roster.roster_quartiles_approx(spark, folder))
     assert len(estimates) == 21

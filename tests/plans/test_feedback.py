@@ -9,13 +9,16 @@ from xml.dom import minidom
 import pytest
 
 from tallyloom.plans.feedback import complaints, queries, reports, star, views
-from tallyloom.plans.feedback.labelling import complete_sentiment
+from tallyloom.plans.feedback.labelling import complete_sentiment, label_workbooks, store_sentiment_model
 from tallyloom.plans.feedback.posts import HEADER_KEYWORDS, POSTS, SENTIMENT_CODES, UPLOADED_WORKBOOKS, clean_posts
 from tallyloom.plans.feedback.themes import discover_themes
 from tallyloom.plans.recipes.storage import workbook_ingest
+from tallyloom.sources.catalog_tables import database_name
+from tallyloom.sources.files import land_uploads
+from tallyloom.sources.warehouse import Warehouse
 from tests.plans.listing import SQL
 from tests.samples import HEADERS, NAN, post, workbook
-from tests.support import assert_matches_sql, column, data_folder, rows
+from tests.support import assert_matches_sql, column, data_folder, rows, scanned_rows
 
 
 def test_cleaning_merges_posts_by_url_and_is_idempotent(table):
@@ -121,9 +124,35 @@ def test_the_written_reports_equal_those_from_the_flat_sheet(spark, table, wareh
     folder = data_folder("sf0.001")
     reports.run_analysis(table(POSTS.schema, post(1, "an earlier run")), warehouse)
     reports.run_analysis(POSTS.read(spark, folder), warehouse)
+    reader, database = spark.newSession(), database_name(warehouse)
     for name, (_, view) in reports.REPORTS.items():
         assert_matches_sql(warehouse.read(name), SQL[name], folder)
-        assert_matches_sql(spark.sql(f"SELECT * FROM {view}"), SQL[view.removeprefix("vw_")], folder)
+        assert_matches_sql(reader.sql(f"SELECT * FROM {database}.{view}"), SQL[view.removeprefix("vw_")], folder)
+
+
+def test_another_session_sees_each_reload_and_a_later_program_needs_only_the_location(spark, table, warehouse):
+    reader = spark.newSession()
+    star.load_star(table(POSTS.schema, post(1, "9월")), warehouse)
+    star.declare_star(warehouse, "reloaded")
+    assert rows(reader.table("reloaded.vw_period_summary")) == [("9월", 1)]
+    star.load_star(table(POSTS.schema, post(1, "9월"), post(2, "10월"), post(3, "10월")), warehouse)
+    assert rows(reader.table("reloaded.vw_period_summary")) == [("10월", 2), ("9월", 1)]
+    assert spark.newSession().table("reloaded.fact_user_feedback").count() == 3
+
+    for entry in spark.catalog.listTables("reloaded"):
+        if not entry.isTemporary:
+            spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} reloaded.{entry.name}")
+    reopened = views.stored_views(spark.newSession(), warehouse.location)
+    assert rows(reopened["vw_period_summary"]) == [("10월", 2), ("9월", 1)]
+
+
+def test_a_question_about_one_period_skips_the_facts_of_others(spark, warehouse, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr("tallyloom.operators.numbering.SMALLEST_RANGE_ROWS", 100_000)
+    others = [f"'1' {field}" for field in HEADER_KEYWORDS if field != "period_label"]
+    star.load_star(spark.range(200_000).selectExpr("id row_no", "string(id % 10) period_label", *others), warehouse)
+    posts = complaints.negative_posts(warehouse, "0").groupBy().count()
+    assert scanned_rows(posts, star.FACT) <= 50_000 and rows(posts) == [(20_000,)]
 
 
 def test_a_leader_that_skipped_a_period_had_no_share_in_it(table):
@@ -154,6 +183,35 @@ def test_a_planted_theme_is_found_and_followed(table):
     ]
 
 
+def test_a_rare_complaint_outranks_a_name_that_is_as_common_in_praise(table):
+    mentions = [("hero", "0"), ("hero", "1")] * 100 + [("lag", "1")] * 18 + [("lag", "0"), ("art", "0")] * 2
+    mentions += [(f"item{number}", flag) for number in range(30) for flag in "0011"]
+    posts = [post(at, kind=None, flag=flag, title=f"a{at} {name} b{at}") for at, (name, flag) in enumerate(mentions)]
+    ranked = rows(discover_themes(table(POSTS.schema, *posts)), "rank_no", "theme")
+    assert ranked[0] == (1, "lag") and len(ranked) == 32 and "hero" in dict(ranked).values()
+
+
+def test_all_sample_themes_are_ranked_by_their_negative_excess(spark):
+    found = queries.complaint_topic_discovery(spark, data_folder("sf0.01"))
+    ranks, scores = zip(*rows(found.select("rank_no", "negative_score").distinct()))
+    assert len(ranks) > 100 and ranks == tuple(range(1, len(ranks) + 1)) and list(scores) == sorted(scores)[::-1]
+
+
+def test_a_stored_model_labels_uploads_for_the_star_and_a_rerun_adds_nothing(spark, table, warehouse, tmp_path):
+    examples = [post(at, flag=str(at % 2), title=["great fun", "so broken"][at % 2]) for at in range(40)]
+    store_sentiment_model(table(POSTS.schema, *examples), Warehouse(spark, str(tmp_path / "models")))
+    sheet = [post(0, flag=flag, title=title)[1:] for flag, title in [(None, "broken"), ("0", "broken"), ("?", None)]]
+    uploads = table(UPLOADED_WORKBOOKS.schema, (1, "새 글.xlsx", workbook(HEADERS, *sheet)), (2, "빈 파일.xlsx", b""))
+    land_uploads(uploads, "file_bytes", str(tmp_path / "uploads"))
+    for _ in range(2):
+        labelled = label_workbooks(Warehouse(spark, str(tmp_path / "models")), str(tmp_path / "uploads"), warehouse)
+    assert rows(labelled, "sheet_row", "predicted_sentiment", "sentiment_id") == [(2, 1, 1), (3, 1, 0), (4, None, None)]
+    assert rows(warehouse.read("labelling_accuracy")) == [(1, 0.0)]
+    assert rows(warehouse.read(star.REJECTED_FILES), "file_id", "file_name") == [(2, "빈 파일.xlsx")]
+    star.load_star(labelled, warehouse, order=["file_id", "sheet_row"])
+    assert rows(warehouse.read(star.FACT), "feedback_id", "sentiment_id") == [(1, 1), (2, 0), (3, None)]
+
+
 def test_only_unlabelled_posts_with_a_title_get_the_models_sentiment(table):
     examples = [post(5 * at + 1, flag=str(at % 2), title=["great fun", "so broken"][at % 2]) for at in range(40)]
     others = [post(2, flag="?", title="broken"), post(3, flag=None, title=None), post(4, flag="0", title="broken")]

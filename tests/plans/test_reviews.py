@@ -6,7 +6,7 @@ from tallyloom.plans.catalog.feeds import CATALOG
 from tallyloom.plans.reviews import collection, documents, insights
 from tallyloom.plans.reviews.documents import PAYLOADS
 from tests.samples import fetch, listed, moment, review
-from tests.support import column, rows
+from tests.support import column, physical_plan, rows
 
 GOOD = '{"reviews":[{"review":"a"}]}'
 
@@ -20,6 +20,8 @@ INVALID = [
     "<html><body>busy</body></html>",
     *[GOOD[:length] for length in range(1, len(GOOD))],
     *[GOOD + rubbish for rubbish in (" x", "}", "]", "]}", ",", ",{}", GOOD, '],"more":[{}')],
+    GOOD + ',{"end_of_payload":true}]}<html>',
+    '{}],"documents":[' + GOOD,
     f"[{GOOD}]",
     GOOD.replace('"', "'"),
     GOOD.replace("a", "line\nbreak"),
@@ -36,6 +38,13 @@ def test_only_one_complete_json_object_is_valid(table, warehouse):
     assert rows(warehouse.read(collection.REJECTED_PAYLOADS)) == fetches[len(valid) :]
 
 
+def test_only_repeated_fetches_cross_a_shuffle(table):
+    payloads = table(PAYLOADS.schema, fetch(1, 7, 0), fetch(2, 7, 0), fetch(2, 7, 0))
+    singles, _, copies = physical_plan(documents.once_per_fetch(payloads)).partition("Aggregate")
+    assert "LeftAnti" in singles and "Exchange hash" not in singles
+    assert copies.index("Exchange hash") < copies.index("LeftSemi")
+
+
 def test_playtime_is_zero_unless_stated(table):
     authors = ["", '"author":null', '"author":{}', '"author":{"playtime_forever":null}']
     elements = [*[f"{{{author}}}" for author in authors], '{"author":{"playtime_forever":7,"nick":"x"}}', "null"]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 from datetime import datetime, timedelta
 from xml.sax.saxutils import escape
 
-from tallyloom.sources.xlsx import pack_sheet
+from tallyloom.sources.xlsx import write_sheet
 
 NAN = float("nan")
 FOCUS = "9월18일~10월2일"
@@ -54,4 +55,6 @@ def workbook(*sheet_rows) -> bytes:
             return f'<c t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "<c/>" if value is None else f'<c t="{"b" if isinstance(value, bool) else "n"}"><v>{value:d}</v></c>'
 
-    return pack_sheet(f"<row>{''.join(map(cell, values))}</row>" for values in sheet_rows)[0]
+    content = io.BytesIO()
+    write_sheet((f"<row>{''.join(map(cell, values))}</row>" for values in sheet_rows), content)
+    return content.getvalue()

@@ -79,8 +79,9 @@ def test_skipping_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text("h1,h2\nskipped\n\nn1,\nshort\n\n1,2,3\n4,5\n")
     found = lines.read_lines(spark, str(tmp_path))
     assert rows(lines.record_lines(found, skip=[1, 3, 5]), "line_no") == [(4,), (6,), (7,)]
-    assert rows(lines.skip_leading(found, 2), "line_no", "first_line") == [(4, "n1,"), (6, "n1,"), (7, "n1,")]
-    assert rows(lines.cells(lines.first_records(found, 2, skip=2)).drop("file_path")) == [
+    assert rows(lines.skip_lines(found, 2), "line_no", "first_line") == [(4, "n1,"), (6, "n1,"), (7, "n1,")]
+    preview = lines.first_records(spark, str(tmp_path), "*", 2, skip=2)
+    assert rows(lines.cells(preview).drop("file_path", "line_no")) == [
         (0, 0, "n1", "short"),
         (0, 1, None, None),
         (1, 0, "n1", "1"),
@@ -88,6 +89,24 @@ def test_skipping_lines(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("records", [None, 9])
+def test_part_of_a_file_is_an_ordinary_typed_table(spark, tmp_path, records):
+    (tmp_path / "a.csv").write_bytes("\ufeffnote\r\n\r\nid;n;x\r\nskipped\r\na; +7 ;0.5;more\r\nb;7.0\r\n".encode())
+    (tmp_path / "b.csv").write_text("note\nn;x\n8;word")
+    (tmp_path / "c.csv").write_text("note\nx\n1")
+    options = {"separator": ";", "skip": [0, 3], "records": records, "optional_columns": 1}
+    found = delimited.read_delimited_part(spark, str(tmp_path), "id string, n bigint, x double", **options)
+    assert rows(found.drop("file_path")) == [(2, None, 8, None), (4, "a", 7, 0.5), (5, "b", None, None)]
+
+
+def test_a_preview_never_reads_the_rest_of_a_file(spark, tmp_path):
+    with open(tmp_path / "huge.csv", "wb") as file:
+        file.write(b"h\n1\n2\n")
+        # A hole makes a last line that takes no disk space and is too long for any string in Spark.
+        file.truncate(3 << 30)
+    assert rows(lines.first_records(spark, str(tmp_path), "*", 2), "line") == [("1",), ("2",)]
+
+
 def test_hostile_upload_names_land_inside_the_folder(spark, table, tmp_path):
     names = ["../../up.csv", "_hidden.csv", "same.csv", "same.csv", "한 글*[x]:%20.csv", "𠮷" * 300 + ".csv", ".csv"]
     uploads = table("file_id bigint, file_name string, body string", *[(at - 1, n, n) for at, n in enumerate(names)])

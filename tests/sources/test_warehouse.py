@@ -9,7 +9,7 @@ from tallyloom.sources.folders import Folders
 from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.tables import range_source, table_from_values
 from tallyloom.sources.warehouse import Warehouse, append_tag
-from tests.support import rows
+from tests.support import rows, scanned_rows
 
 
 def failing(spark):
@@ -39,6 +39,30 @@ def test_a_failed_replacement_changes_no_table(warehouse, table, spark):
     assert rows(warehouse.replace("b", table("k int", (3,)))) == [(3,)]
 
 
+@pytest.mark.parametrize(
+    ("last_file", "expected"), [("/_commits/", 1), ("/a/v00000002/_READY", 2), ("/b/v00000002/_READY", 2)]
+)
+def test_tables_that_are_replaced_together_change_together(warehouse, table, monkeypatch, last_file, expected):
+    warehouse.replace_all(dict.fromkeys("ab", table("k int", (1,))))
+    write_text = Folders.write_text
+
+    def stopping(self, path, text):
+        if last_file in path:
+            raise InterruptedError
+        write_text(self, path, text)
+
+    monkeypatch.setattr(Folders, "write_text", stopping)
+    with pytest.raises(InterruptedError):
+        warehouse.replace_all(dict.fromkeys("ab", table("k int", (2,))))
+    assert rows(warehouse.read("a")) == rows(warehouse.read("b")) == [(expected,)]
+
+
+def test_routed_rows_reach_their_own_tables(warehouse, table):
+    df = table("k int, v string", (1, "a"), (2, "b"))
+    stored = warehouse.replace_routed(df, F.col("v"), {"a": ["k"], "b": ["v", "k"], "unused": ["v"]})
+    assert {name: rows(rows_of) for name, rows_of in stored.items()} == {"a": [(1,)], "b": [("b", 2)], "unused": []}
+
+
 def test_appends_match_by_name_and_count_once(warehouse, table):
     warehouse.replace("t", table("k bigint, v string", (1, "a")))
     for _ in range(2):
@@ -75,6 +99,26 @@ def test_merges_add_up_across_compactions_and_retries(warehouse, table):
     assert rows(totals.read_keys(table("k int", (-1,), (99,)))) == [(-1, 5)]
 
 
+def test_a_replay_after_compactions_counts_nothing_twice(warehouse, table):
+    totals = MergedTable(warehouse, "t", "k", lambda df: df.groupBy("k").agg(F.sum("n").alias("n")))
+    for _ in range(3):
+        totals.merge(table("k int, n bigint", (1, 10)), "batch-0")
+        totals.compact()
+    assert rows(totals.read()) == [(1, 10)]
+
+
+def test_a_lookup_reads_no_more_when_history_grows_tenfold(warehouse, spark, table, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    keys, read = table("id bigint", (7,), (8,), (150_000,), (-(2**63),), (None,)), []
+    for size in (200_000, 2_000_000):
+        history = MergedTable(warehouse, f"t{size}", "id", lambda df: df.distinct(), sorted_by=("id",))
+        history.merge(spark.range(size))
+        history.compact()
+        assert rows(history.read_keys(keys)) == [(7,), (8,), (150_000,)]
+        read.append(scanned_rows(history.read_keys(keys.where("id > 0")), history.name))
+    assert max(read) <= 45_000
+
+
 def test_small_merges_do_not_rewrite_a_large_table(warehouse, spark, table):
     warehouse.replace("t", spark.range(0, 40, numPartitions=40))
     ids = MergedTable(warehouse, "t", "id", lambda df: df.distinct(), compact_after=1)

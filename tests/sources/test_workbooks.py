@@ -1,5 +1,6 @@
 import io
 import zipfile
+from contextlib import contextmanager
 from xml.etree import ElementTree
 
 import pytest
@@ -8,13 +9,13 @@ from pyspark.errors import PySparkException
 
 from tallyloom.sources import workbooks, xlsx
 from tests.samples import NAN, workbook
-from tests.support import column, rows
+from tests.support import column, physical_plan, rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def handmade_workbook(sheet_rows: str, strings: str) -> bytes:
+def handmade_workbook(sheet_rows: str, strings: str, styles: str = "", settings: str = "") -> bytes:
     """A workbook whose first tab is the member sheet2.xml."""
 
     def links(*targets):
@@ -24,15 +25,17 @@ def handmade_workbook(sheet_rows: str, strings: str) -> bytes:
     tabs = '<sheet name="posts" sheetId="2" r:id="b"/><sheet name="notes" sheetId="1" r:id="a"/>'
     members = {
         "_rels/.rels": links(("w", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
             ("a", "worksheet", "worksheets/sheet1.xml"),
             ("b", "worksheet", "/xl/worksheets/sheet2.xml"),
             ("s", "sharedStrings", "sharedStrings.xml"),
+            ("t", "styles", "styles.xml"),
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData><row><c><v>9</v></c></row></sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{sheet_rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {MAIN}>{strings}</sst>",
+        "xl/styles.xml": f"<styleSheet {MAIN}>{styles}</styleSheet>",
     }
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
@@ -57,6 +60,37 @@ def test_cells_of_every_kind_are_read_from_the_first_tab():
     ]
 
 
+@pytest.mark.parametrize(("settings", "day"), [("", "2020-01-01"), ('<workbookPr date1904="1"/>', "2024-01-02")])
+def test_date_cells_read_as_dates(settings, day):
+    formats = '<numFmt numFmtId="164" formatCode="d.m.yy"/><numFmt numFmtId="165" formatCode="[Red]0&quot;d&quot;"/>'
+    uses = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    cells = "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in enumerate([43831, 43831, 43831.75, 43831]))
+    others = '<c t="d"><v>2020-03-04T00:00:00Z</v></c><c t="e"><v>#N/A</v></c>'
+    styles = f"<numFmts>{formats}</numFmts><cellXfs>{uses}</cellXfs>"
+    sheet = xlsx.FirstSheet(handmade_workbook(f"<row>{cells}{others}</row>", "", styles, settings))
+    texts = [sheet.text(cell) for _, row in sheet.rows() for cell in row.values()]
+    assert texts == ["43831", day, f"{day} 18:00:00", "43831", "2020-03-04", None]
+
+
+def test_files_of_any_name_and_depth_are_read_and_only_their_paths_are_shuffled(spark, tmp_path):
+    for name in ("_x.xlsx", ".hidden.xlsx", "_old/deep/100% [a].xlsx", "_replaced/gone.xlsx"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(workbook(["name"], (name,)))
+    found = workbooks.read_workbooks(spark, str(tmp_path), "name string")
+    assert rows(found, "name") == [(".hidden.xlsx",), ("_old/deep/100% [a].xlsx",), ("_x.xlsx",)]
+    assert "content" not in physical_plan(found)
+
+
+def test_a_long_sheet_is_streamed_and_gives_no_rows_if_its_end_is_broken(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "HELD_ROWS", 2)
+    monkeypatch.setattr(xlsx, "PLAIN_ZIP_BYTES", 50)
+    (tmp_path / "long.xlsx").write_bytes(workbook([0], *zip(range(9))))
+    # Made up for the test: the last cell points at a string that the workbook lacks.
+    broken = "<row><c><v>0</v></c></row>" * 9 + '<row><c t="s"><v>5</v></c></row>'
+    (tmp_path / "broken.xlsx").write_bytes(handmade_workbook(broken, ""))
+    assert rows(workbooks.scan_workbooks(spark, str(tmp_path), ["0"]), "0") == [*zip("012345678"), (None,)]
+
+
 def test_an_impossible_row_number_makes_a_file_unreadable():
     with pytest.raises(xlsx.UNREADABLE):
         list(xlsx.FirstSheet(handmade_workbook(f'<row r="{2**64}"><c><v>1</v></c></row>', "")).rows())
@@ -121,8 +155,10 @@ def test_large_groups_fill_as_few_workbooks_as_hold_them(spark, table, tmp_path)
 
 def test_a_task_that_dies_after_writing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
     class DyingWriter(workbooks.DraftWriter):
-        def write(self, name, content):
-            super().write(name, content)
+        @contextmanager
+        def open(self, name):
+            with super().open(name) as file:
+                yield file
             if TaskContext.get().attemptNumber() == 0:
                 raise ConnectionError("made-up loss of an executor")
 

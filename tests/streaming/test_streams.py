@@ -1,6 +1,8 @@
 """Each stream is fed in several deliveries, stopped in the middle of a batch, and resumed."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +12,9 @@ from tallyloom.plans.feedback.posts import POSTS
 from tallyloom.plans.reviews.documents import PAYLOADS
 from tallyloom.plans.roster import edit_log
 from tallyloom.plans.roster.tables import EDITS, ROSTER
+from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import feedback, reviews, roster
+from tallyloom.streaming.batches import StreamMismatchError
 from tests import replay
 from tests.samples import fetch, moment, post, review
 from tests.support import data_folder, rows
@@ -83,6 +87,23 @@ def test_each_fetch_is_stored_once(deliver, warehouse, stop_at):
     assert rows(warehouse.read("rejected_payloads")) == [broken]
 
 
+@pytest.mark.parametrize("lost", ["_streams", "fetch_log"])
+def test_a_stream_refuses_a_partly_restored_target(spark, deliver, warehouse, tmp_path, lost):
+    deliver(PAYLOADS, reviews.start_ingest, fetch(1, 7, 0, review(1)))
+    restored = tmp_path / "restored"
+    shutil.copytree(Path(warehouse.location.removeprefix("file:")), restored, ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(StreamMismatchError):
+        reviews.start_ingest(PAYLOADS.stream(spark, str(tmp_path)), Warehouse(spark, str(restored)))
+
+
+def test_compacting_appended_tables_loses_and_doubles_nothing(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "is_fragmented", lambda self, name, *_: self.count_appends(name) > 0)
+    deliver(PAYLOADS, reviews.start_ingest, fetch(1, 7, 0, review(1)))
+    deliver(PAYLOADS, reviews.start_ingest, fetch(1, 7, 0, review(1)), fetch(2, 7, 1, review(2)), stop_at="fetch_log")
+    assert rows(reviews.ingested_fetches(warehouse), "fetch_id", "stored_reviews") == [(1, 1), (2, 1)]
+    assert warehouse.count_appends("reviews") + warehouse.count_appends("fetch_log") == 1
+
+
 @pytest.mark.parametrize("stop_at", ["daily_votes", "counted_reviews"])
 def test_daily_counts_follow_changed_votes_and_days(deliver, warehouse, stop_at):
     day, start = 86_400, reviews.start_daily_votes

@@ -74,3 +74,13 @@ def assert_within_rank(estimate: float, values: list[float], pct: int, error: fl
     assert estimate in values
     assert sum(value < estimate for value in values) <= (pct / 100 + error) * len(values) + 1
     assert sum(value <= estimate for value in values) >= (pct / 100 - error) * len(values) - 1
+
+
+def scanned_rows(df: DataFrame, table: str) -> int:
+    """Run the query, with adaptive execution off, and count the rows that its scans read from a stored table."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if f"/{table}/" in scan.relation().location().rootPaths().head().toString()]
+    assert own, f"no scan of {table}"
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)

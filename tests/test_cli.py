@@ -36,7 +36,7 @@ def test_catalog_commands(run, warehouse, spark, capsys):
     assert spark.table("shop.dim_game").count() > loaded
     run("catalog-report", "--index", "7", data=False)
     assert "game_value_top20" in capsys.readouterr().out
-    assert rows(spark.sql("SELECT DISTINCT market_opportunity_index FROM view_market_opportunity")) == [(7.0,)]
+    assert rows(spark.sql("SELECT DISTINCT market_opportunity_index FROM shop.view_market_opportunity")) == [(7.0,)]
     run("catalog-reset", "--database", "shop", data=False)
     assert spark.table("shop.dim_game").isEmpty()
 
