@@ -66,7 +66,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return store(edges.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _are_stars(edges: DataFrame) -> bool:

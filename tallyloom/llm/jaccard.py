@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Texts, changes, lists, map_batches, map_texts, offsets_of, whole_groups
 from tallyloom.llm.components import LINK_SUMMARY, classes_of, summarise_links
-from tallyloom.llm.corpus import one_per_id, store, stored
+from tallyloom.llm.corpus import one_per_id, per_document, store, stored
 from tallyloom.llm.hashing import ascii_lower, ngram_hashes, span_hashes, word_spans
 from tallyloom.llm.set_relations import Sets, join_sets
 from tallyloom.operators.skew import salted_join
@@ -57,8 +57,8 @@ def link_similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent:
     screened_share = min(_SCREEN_MARGIN * (100 - percent) / 100, 1)
     with stored(_shingled(texts, shingle_words, screened_share, ["doc_id"])) as profiles:
         members = store(_with_first_copy(profiles))
-        open_sets = store(_open_sets(profiles, members, percent))
-    with stored(_shingled(texts.join(open_sets, "doc_id"), shingle_words, 1, ["doc_id", "copies"])) as shingled:
+        open_texts = texts.join(per_document(store(_open_sets(profiles, members, percent))), "doc_id")
+    with stored(_shingled(open_texts, shingle_words, 1, ["doc_id", "copies"])) as shingled:
         sets = _in_stripes(store(_in_families(shingled.withColumnRenamed("doc_id", "id"), percent)))
     links = store(map_batches(_tiles(sets, percent), partial(_join_tiles, percent=percent), LINK_SUMMARY))
     return classes_of(members, links).select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
@@ -94,7 +94,7 @@ def _with_first_copy(profiles: DataFrame) -> DataFrame:
     comparable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     digests = profiles.select("doc_id", "size", F.when(comparable, F.col("digest")).alias("digest"))
     groups = digests.dropna().groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    return salted_join(digests, groups.where("copies > 1"), "digest", "left").select(
+    return salted_join(digests, store(groups.where("copies > 1")), "digest", "left").select(
         "doc_id", "size", F.coalesce("id", "doc_id").alias("id"), F.coalesce("copies", F.lit(1)).alias("copies")
     )
 
@@ -153,7 +153,7 @@ def _in_prefix(percent: int) -> Column:
 def _in_stripes(sets: DataFrame) -> DataFrame:
     """Add the family's number of `stripes` and the set's own `stripe`."""
     stripes = F.ceil(F.greatest(F.count("*") / STRIPE_SETS, F.sum(F.size("atoms")) / STRIPE_ATOMS))
-    families = sets.groupBy("family").agg(stripes.alias("stripes"))
+    families = store(sets.groupBy("family").agg(stripes.alias("stripes")))
     return store(salted_join(sets, families, "family").withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes")))
 
 
