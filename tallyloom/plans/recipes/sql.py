@@ -18,10 +18,8 @@ SELECT row_no, court_position, CASE WHEN court_position IN ('PG', 'SG') THEN 'gu
 FROM roster
 """
 RANGE_SOURCE = """
-WITH binned AS (SELECT 5 * floor(height / 5)::BIGINT AS bin FROM roster)
-SELECT from_cm, count(bin) AS applicants
-FROM (SELECT unnest(generate_series(min(bin), max(bin), 5)) AS from_cm FROM binned) LEFT JOIN binned ON bin = from_cm
-GROUP BY 1
+SELECT from_cm, count(height) AS applicants
+FROM range(0, 250, 5) bins(from_cm) LEFT JOIN roster ON from_cm = least(greatest(height // 5 * 5, 0), 245) GROUP BY 1
 """
 CSV_SKIP_LEADING = f"""{roster.WITH_LINES},
 headers AS (SELECT * FROM csv_lines WHERE line_no >= 1 QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id))

@@ -12,12 +12,12 @@ from tallyloom.plans.feedback.posts import HEADER_KEYWORDS
 from tallyloom.plans.feedback.queries import landed_workbooks
 from tallyloom.plans.roster.queries import landed_files
 from tallyloom.plans.roster.tables import ORDER, ROSTER
-from tallyloom.runtime import checkpoint, scratch_folder
+from tallyloom.runtime import scratch_folder
 from tallyloom.sources import delimited, lines, tables, workbooks
 from tallyloom.sources.files import with_file_id
 from tallyloom.sources.warehouse import Warehouse
 
-BIN_CM = 5
+BIN_CM, BINS = 5, 50
 
 
 def table_from_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,11 +28,11 @@ def table_from_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def range_source(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A histogram of heights from the shortest to the tallest, in which a range supplies the bins that are empty."""
-    bins = ROSTER.read(spark, sf_dir).select(F.floor(F.col("height") / BIN_CM).alias("bin_no"))
-    counts = checkpoint(group_size(bins, "bin_no", name="applicants"))
-    start, stop = counts.agg(F.min("bin_no"), F.max("bin_no") + 1).first()
-    filled = tables.range_source(spark, start or 0, stop or 0, name="bin_no").join(counts, "bin_no", "left")
+    """A histogram of heights, in which a range supplies the empty bins. The first and last bin are open-ended."""
+    heights = ROSTER.read(spark, sf_dir).dropna(subset="height")
+    bin_no = F.least(F.greatest(F.floor(F.col("height") / BIN_CM), F.lit(0)), F.lit(BINS - 1))
+    counts = group_size(heights.withColumn("bin_no", bin_no), "bin_no", name="applicants")
+    filled = tables.range_source(spark, 0, BINS, name="bin_no").join(counts, "bin_no", "left")
     return filled.select((F.col("bin_no") * BIN_CM).alias("from_cm"), "applicants").fillna(0)
 
 
