@@ -13,7 +13,6 @@ from tallyloom.runtime import session_setting, stage, staged
 from tallyloom.sources.tables import InputTable
 
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
-EMBEDDINGS = InputTable("embeddings", "vec_id bigint, embedding array<float>, label int")
 CONVERSATIONS = InputTable("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 # A word is a run of anything but ASCII white space.

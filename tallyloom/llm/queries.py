@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bpe import Vocabulary, decode_tokens, encode_texts
-from tallyloom.llm.corpus import DOCUMENTS, EMBEDDINGS
+from tallyloom.llm.corpus import DOCUMENTS
 from tallyloom.llm.embeddings import link_similar_vectors
 from tallyloom.llm.jaccard import link_similar_documents
 from tallyloom.llm.language import fit_language_model, identify_language
@@ -19,10 +19,10 @@ from tallyloom.runtime import spread
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; return its number of tokens and digests of the ids and the decoded text."""
     vocabulary = Vocabulary.load(VOCABULARY_FILE)
-    encoded = encode_texts(spread(DOCUMENTS.read(spark, data_dir)), vocabulary, packed=True)
+    encoded = encode_texts(spread(DOCUMENTS.read(spark, sf_dir)), vocabulary, packed=True)
     return decode_tokens(encoded, vocabulary).select(
         "doc_id",
         F.expr("octet_length(tokens) div 4").alias("n_tokens"),
@@ -31,16 +31,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language with a model that never saw the held-out fifth."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
-    docs = DOCUMENTS.read(spark, data_dir).withColumn("held_out", held_out)
+    docs = DOCUMENTS.read(spark, sf_dir).withColumn("held_out", held_out)
     return identify_language(spread(docs), fit_language_model(docs.where(~held_out)), carry=["doc_id", "held_out"])
 
 
-def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every repeat of 100 bytes or more; return what each document lost and a digest of what it kept."""
-    return remove_repeated_substrings(DOCUMENTS.read(spark, data_dir)).select(
+    return remove_repeated_substrings(DOCUMENTS.read(spark, sf_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -49,16 +49,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document's base statistics, its verdict and its probability of being good."""
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    assessed = assess_quality(spread(DOCUMENTS.read(spark, data_dir)))
+    assessed = assess_quality(spread(DOCUMENTS.read(spark, sf_dir)))
     return assessed.select("doc_id", *statistics, "base_failed", "kept", "p_good")
 
 
-def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines; return every document's remaining text and the numbers of the deleted lines."""
-    shortened = remove_repeated_lines(DOCUMENTS.read(spark, data_dir))
+    shortened = remove_repeated_lines(DOCUMENTS.read(spark, sf_dir))
     removed = F.size("removed_lines").cast("bigint")
     return shortened.select("doc_id", "text", removed.alias("n_removed"), "removed_lines")
 
@@ -68,17 +68,17 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, (3, 1, 2), budget=1.5, max_epochs=2)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every document's size, its source's size and target, and the words that the standard mix takes of it."""
-    mix = standard_mix(DOCUMENTS.read(spark, data_dir))
+    mix = standard_mix(DOCUMENTS.read(spark, sf_dir))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class the vectors of each label that have a cosine of 0.98 or more, and keep the first of every class."""
-    return link_similar_vectors(EMBEDDINGS.read(spark, data_dir))
+    return link_similar_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return link_similar_documents(DOCUMENTS.read(spark, data_dir))
+    return link_similar_documents(DOCUMENTS.read(spark, sf_dir))

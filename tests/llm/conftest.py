@@ -1,5 +1,6 @@
 import pytest
 
+from tallyloom.operators import skew
 from tests.llm.plain import sample_rows
 
 
@@ -15,3 +16,10 @@ def documents(table):
 def sample_texts():
     """The small sample's texts by id."""
     return {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+
+
+@pytest.fixture
+def salting(monkeypatch):
+    """Join as if every key with a few rows were hot and no table were small enough to broadcast."""
+    for threshold, value in {"BROADCAST_BYTES": 0, "HOT_KEY_PROBE": 1.0, "HOT_KEY_ROWS": 2}.items():
+        monkeypatch.setattr(skew, threshold, value)

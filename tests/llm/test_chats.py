@@ -52,7 +52,7 @@ def test_results_follow_their_calls_in_dependency_order(table):
     assert rows(format_chats(messages, TOOLS)) == [(conv_id, 0, 6, 2, [], True, expected) for conv_id in (0, 1)]
 
 
-def test_each_fault_is_reported_and_no_message_is_dropped(table):
+def test_each_fault_is_reported_and_no_message_is_dropped(table, salting):
     faults = {
         "unknown_role": [says("hi", "narrator"), says(None, None)],
         "malformed_calls": [("assistant", "x", "[{", None), ("assistant", "y", '[{"id": 1}]', None)],
@@ -63,7 +63,7 @@ def test_each_fault_is_reported_and_no_message_is_dropped(table):
         "unmet_dependency": [asks(call("a", "b")), answers("a"), asks(call("b", "nowhere")), answers("b")],
         "repeated_call_id": [asks(call("a")), answers("a"), asks(call("a"))],
         "unanswered_call": [asks(call("a"))],
-        "repeated_result": [asks(call("a")), answers("a"), answers("a")],
+        "repeated_result": [asks(call("a")), *[answers("a")] * 5],
         "orphan_result": [answers("a"), answers(None)],
         None: [asks(call("a")), answers("a"), asks(call("b", "a")), answers("b"), asks(text="Done.")],
     }

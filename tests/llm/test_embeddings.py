@@ -40,7 +40,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(table):
     assert len(later) >= 990 and set(later) <= {(1_500 + index, 1, index) for index in range(1_000)}
 
 
-def test_a_crowded_cell_counts_every_link_once(table, monkeypatch):
+def test_a_crowded_cell_counts_every_link_once(table, monkeypatch, salting):
     monkeypatch.setattr(embeddings, "STRIPE_VECTORS", 16)
     random = np.random.default_rng(2)
     near = turned(random, np.tile(random.normal(size=16), (120, 1)), 0.999)

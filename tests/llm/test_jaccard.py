@@ -25,7 +25,7 @@ def brute_force(texts: dict, width: int = 5, percent: int = 80) -> list[tuple]:
 
 
 @pytest.mark.parametrize("width, percent", [(5, 80), (1, 50)])
-def test_made_up_families_match_brute_force(documents, monkeypatch, width, percent):
+def test_made_up_families_match_brute_force(documents, monkeypatch, salting, width, percent):
     monkeypatch.setattr(jaccard, "STRIPE_SETS", 12)
     draw = random.Random(width)
 

@@ -60,7 +60,7 @@ def test_notices_are_found_at_the_end_of_prose_and_nowhere_else(table, sample_te
     assert [row[1] for row in rows(found)] == [notices.get((text or "").split("\n")[-1]) for text in texts]
 
 
-def test_files_inherit_from_the_nearest_folder_with_a_licence_file(table):
+def test_files_inherit_from_the_nearest_folder_with_a_licence_file(table, salting):
     mit, apache, gpl = (STANDARD_TEXTS[name] for name in ("MIT", "Apache-2.0", "GPL-3.0"))
     expected = [
         ("LICENSE", mit, "MIT", None),

@@ -26,7 +26,7 @@ def brute_force(texts: dict, min_lines: int, min_bytes: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("min_lines, min_bytes", [(1, 100), (3, 12), (5, 1_000)])
-def test_made_up_runs_match_brute_force(documents, min_lines, min_bytes):
+def test_made_up_runs_match_brute_force(documents, salting, min_lines, min_bytes):
     draw = random.Random(min_lines)
     lines = ["", "  ", "a", " a\r", "b", "cc", "ééé", "seven b", "a line of some length"]
     texts = [*AWKWARD_TEXTS, "x\n" * 40, *("\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(150))]
