@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.corpus import one_per_id, store, stored
+from tallyloom.llm.corpus import one_per_id, per_document, store, stored
 from tallyloom.operators.skew import salted_join
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_bytes: int
         raise ValueError("min_lines and min_bytes must be positive")
     docs = one_per_id(docs.drop("removed_lines"))
     with stored(select_fingerprints(docs, min_lines, min_bytes)) as fingerprints:
-        removals = store(_later_lines(fingerprints))
+        removals = per_document(store(_later_lines(fingerprints)))
 
     left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "removed_lines")
     shortened = F.array_join(F.transform(left, lambda number: F.col("__lines")[number]), "\n")
