@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import Names
 from tallyloom.operators.dimensions import build_dimensions, dimension_lookups, split_text_table
 from tallyloom.operators.numbering import number_rows
+from tallyloom.operators.skew import fits_broadcast, lookup_join
 from tallyloom.plans.feedback.posts import FIELDS, HEADER_KEYWORDS, SENTIMENT_NAMES, bind_fields, sentiment_id
 from tallyloom.plans.feedback.schema import FACT, ROLES, TABLES, TEXTS, view_definitions
 from tallyloom.runtime import checkpoint_all, staged
@@ -80,14 +81,14 @@ def load_star_from_workbooks(folder: str, warehouse: Warehouse) -> None:
 
 
 def with_names(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Put each dimension's name beside its id. Spark broadcasts the dimensions whose files are small enough."""
-    names = {f"{role}_id": role for role in ROLES if f"{role}_id" in facts.columns}
+    """Put each dimension's name beside its id. Dimensions are measured side by side, and broadcast only if small."""
+    dimensions = {f"{role}_id": warehouse.read(f"d_{role}") for role in ROLES if f"{role}_id" in facts.columns}
+    small = concurrently(warehouse.spark, lambda column: fits_broadcast(dimensions[column]), dimensions)
     named, columns = facts, []
     for column in facts.columns:
-        columns.append(column)
-        if column in names:
-            named = named.join(warehouse.read(f"d_{names[column]}"), column, "left")
-            columns.append(f"{names[column]}_name")
+        if column in dimensions:
+            named = lookup_join(named, dimensions[column], column, small=small[column])
+        columns += dimensions[column].columns if column in dimensions else [column]
     return named.select(*columns)
 
 

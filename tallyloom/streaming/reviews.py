@@ -38,7 +38,8 @@ def start_ingest(payloads: DataFrame, warehouse: Warehouse, *, every: str | None
     log = MergedTable(warehouse, FETCH_LOG, "fetch_id", DataFrame.distinct, sorted_by=("fetch_id",))
 
     def store(batch: DataFrame, tag: str) -> None:
-        with staged(log.read_keys(batch).select("fetch_id")) as seen:
+        # Every job on a batch reads it whole, so the lookup gets a table of just the ids.
+        with staged(batch.select("fetch_id")) as ids, staged(log.read_keys(ids).select("fetch_id")) as seen:
             unseen = lookup_join(once_per_fetch(batch), seen, "fetch_id", "left_anti")
             with staged(parse_for_storing(unseen)) as documents:
                 warehouse.append_all(review_tables(documents), tag)
