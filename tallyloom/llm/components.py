@@ -49,8 +49,8 @@ def classes_of(members: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two id columns: each `node` that can reach a smaller id, and the smallest as `component_id`.
 
-    Large and small stars alternate (Kiveris and others, 2014). The rounds grow with the logarithm of the longest chain
-    and never add edges. Neighbourhoods are aggregated or salted, never gathered, and every round is stored.
+    Large and small stars alternate (Kiveris and others, 2014). The passes grow with the logarithm of the longest chain
+    and never add edges. Neighbourhoods are aggregated or salted, never gathered, and every pass is stored.
     """
     node, parent = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     edges = store(links.select(node, parent).where("node != parent").distinct())
