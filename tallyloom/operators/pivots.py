@@ -18,45 +18,30 @@ Headers = Mapping[Any, str]
 
 
 def pivot_strict(
-    df: DataFrame,
-    index: Names,
-    across: Names,
-    value: str,
-    headers: Headers | None = None,
-    *,
-    prefix: str = "",
-    fill: Any = 0,
+    df: DataFrame, index: Names, across: Names, value: str, headers: Headers | None = None, *, fill: Any = 0
 ) -> DataFrame:
     """One row per `index` and one column per value of `across`. A repeated cell fails the job.
 
     `headers` maps each wanted value, a tuple if `across` has several levels, to its column name. Without it
-    a job looks all values up and joins their levels with `_`, after the `prefix`. A name that Spark, which ignores
-    case, would take for an earlier one gets `_2`, `_3` and so on. Cells without a value get `fill`.
+    a job looks the values up and joins their levels with `_`. Cells without a value get `fill`.
     """
     cell = F.to_json(F.struct(*cols(index), *cols(across)))
     repeated = F.raise_error(concat("cannot pivot: repeated cell ", cell))
     only_value = F.when(F.count("*") > 1, repeated).otherwise(F.max(col(value)))
-    return _pivot(df, listed(index), listed(across), only_value, headers, prefix, fill)
+    return _pivot(df, listed(index), listed(across), only_value, headers, fill)
 
 
 def pivot_mean(
-    df: DataFrame,
-    index: Names,
-    across: Names,
-    value: str,
-    headers: Headers | None = None,
-    *,
-    prefix: str = "",
-    fill: Any = 0,
+    df: DataFrame, index: Names, across: Names, value: str, headers: Headers | None = None, *, fill: Any = 0
 ) -> DataFrame:
     """Like `pivot_strict`, but repeated cells are averaged."""
-    return _pivot(df, listed(index), listed(across), F.avg(col(value)), headers, prefix, fill)
+    return _pivot(df, listed(index), listed(across), F.avg(col(value)), headers, fill)
 
 
 def _pivot(
-    df: DataFrame, index: list[str], across: list[str], cell: Column, headers: Headers | None, prefix: str, fill: Any
+    df: DataFrame, index: list[str], across: list[str], cell: Column, headers: Headers | None, fill: Any
 ) -> DataFrame:
-    headers = _observed_headers(df, index, across, prefix) if headers is None else headers
+    headers = observed_headers(df, index, across) if headers is None else headers
     names = [name.lower() for name in [*index, *headers.values()]]
     if len(set(names)) < len(names):
         raise ValueError(f"pivoted column names collide: {names}")
@@ -73,15 +58,20 @@ def _pivot(
     return cells.groupBy(*cols(index)).agg(*[column_for(value, name) for value, name in headers.items()])
 
 
-def _observed_headers(df: DataFrame, index: list[str], across: list[str], prefix: str) -> Headers:
+def observed_headers(df: DataFrame, index: Names, across: Names, *, prefix: str = "") -> Headers:
+    """A column name for every value of `across` in the rows that have an `index`: its levels joined with `_`."""
     most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    observed = drop_missing_rows(df, index + across).select(*cols(across)).distinct().take(most + 1)
+    observed = drop_missing_rows(df, listed(index) + listed(across)).select(*cols(across)).distinct().take(most + 1)
     if len(observed) > most:
         raise ValueError(f"{across} has more than {most} values; name the wanted ones in `headers`")
-    headers, taken = {}, {name.lower() for name in index}
-    for row in sorted(observed):
-        plain = prefix + "_".join(map(str, row))
+    return {tuple(row): prefix + "_".join(map(str, row)) for row in sorted(observed)}
+
+
+def told_apart(headers: Headers) -> Headers:
+    """Add `_2`, `_3` and so on to each name that Spark, which ignores case, would take for an earlier one."""
+    renamed, taken = {}, set()
+    for value, plain in headers.items():
         names = chain([plain], (f"{plain}_{number}" for number in count(2)))
-        headers[tuple(row)] = next(name for name in names if name.lower() not in taken)
-        taken.add(headers[tuple(row)].lower())
-    return headers
+        renamed[value] = next(name for name in names if name.lower() not in taken)
+        taken.add(renamed[value].lower())
+    return renamed

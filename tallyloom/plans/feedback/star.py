@@ -11,7 +11,7 @@ from tallyloom.operators.numbering import number_rows
 from tallyloom.operators.skew import fits_broadcast, lookup_join
 from tallyloom.plans.feedback.posts import FIELDS, HEADER_KEYWORDS, SENTIMENT_NAMES, bind_fields, sentiment_id
 from tallyloom.plans.feedback.schema import FACT, ROLES, TABLES, TEXTS, view_definitions
-from tallyloom.runtime import checkpoint_all, staged
+from tallyloom.runtime import checkpoint_all, concurrently, staged
 from tallyloom.sources.catalog_tables import publish
 from tallyloom.sources.files import ORIGIN, with_origin
 from tallyloom.sources.tables import table_from_values

@@ -85,12 +85,15 @@ def dedupe_keep_first(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pivot_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each school's applicants, with a column per grade."""
     sizes = aggregates.group_size(ROSTER.read(spark, sf_dir), ["school", "grade"])
-    return pivots.pivot_strict(sizes, "school", "grade", "row_count", prefix="grade_")
+    headers = pivots.observed_headers(sizes, "school", "grade", prefix="grade_")
+    return pivots.pivot_strict(sizes, "school", "grade", "row_count", headers)
 
 
 def pivot_mean_multi(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each school's mean height, with a column for every position and grade that occur together."""
-    return pivots.pivot_mean(ROSTER.read(spark, sf_dir), "school", ["court_position", "grade"], "height")
+    roster, across = ROSTER.read(spark, sf_dir), ["court_position", "grade"]
+    headers = pivots.told_apart(pivots.observed_headers(roster, "school", across))
+    return pivots.pivot_mean(roster, "school", across, "height", headers)
 
 
 def share_of_total(spark: SparkSession, sf_dir: str) -> DataFrame:

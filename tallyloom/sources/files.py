@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import fnmatch
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from fnmatch import fnmatchcase
 from functools import cached_property, reduce
+from itertools import product
 from urllib.parse import quote
 
 from pyarrow import NativeFile
@@ -23,6 +24,8 @@ from tallyloom.operators.skew import lookup_join
 from tallyloom.runtime import stage
 from tallyloom.sources.folders import Folders
 
+Decoder = Callable[[str, NativeFile], Rows]
+
 NAME_CHARACTERS = 48
 ORIGIN = ("file_id", "file_name", "file_path")
 
@@ -35,6 +38,12 @@ def _open(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(folder, safe="/:@"))
 
 
+def _alternatives(pattern: str) -> list[str]:
+    """The plain glob patterns that one with choices, such as `*.{csv,txt}`, stands for."""
+    parts = re.split(r"\{([^}]*)}", pattern)
+    return list(map("".join, product(*[part.split(",") if at % 2 else [part] for at, part in enumerate(parts)])))
+
+
 class _TaskFiles:
     """Lists and opens paths under one root from inside tasks, connecting once per task."""
 
@@ -66,12 +75,13 @@ class FileListing:
     """
 
     def __init__(self, spark: SparkSession, folder: str, pattern: str) -> None:
-        root = Folders(spark, folder).qualified(folder)
+        self._root = root = Folders(spark, folder).qualified(folder)
         self._tree = tree = _TaskFiles(root)
+        wanted = re.compile("|".join(map(fnmatch.translate, _alternatives(pattern))))
 
         def matching(path: str) -> Rows:
             found = tree.entries(path)
-            return ((at, size) for at, size in found if size is None or fnmatchcase(at.rpartition("/")[2], pattern))
+            return ((at, size) for at, size in found if size is None or wanted.match(at.rpartition("/")[2]))
 
         levels, folders, waiting, self._bytes = [], spark.range(1, numPartitions=1).select(F.lit(root)), 1, 0
         while waiting:
@@ -81,21 +91,23 @@ class FileListing:
             folders = levels[-1].where("size IS NULL").select("path").repartition(spark.sparkContext.defaultParallelism)
         self.files = reduce(DataFrame.union, levels).where("size IS NOT NULL")
 
-    def read(
-        self, decode: Callable[[str, NativeFile], Rows], schema: StructType, *, task_bytes: int, first: bool = False
-    ) -> DataFrame:
-        """The rows that `decode(path, open file)` gives for every file, or for only the `first`.
+    def hidden_from_spark(self) -> DataFrame:
+        """The files that Spark's readers pass over because of their own name or that of a folder on the way."""
+        return self.files.where(F.substr("path", F.lit(len(self._root) + 1)).rlike(r"/(_[^/=]*|\.[^/]*)(/|\z)"))
+
+    def read(self, decode: Decoder, schema: StructType, *, task_bytes: int, only: DataFrame | None = None) -> DataFrame:
+        """The rows that `decode(path, open file)` gives for all `files`, or for `only` some of them.
 
         Only paths are dealt out, about `task_bytes` of files to a task, so no file's content is shuffled.
         """
-        tree, paths = self._tree, self.files.select("path")
+        tree, paths = self._tree, (self.files if only is None else only).select("path")
         tasks = max(paths.sparkSession.sparkContext.defaultParallelism, self._bytes // task_bytes)
 
         def decoded(path: str) -> Rows:
             with tree.open(path) as file:
                 yield from decode(path, file)
 
-        return expand_rows(paths.sort("path").limit(1) if first else paths.repartition(tasks, "path"), decoded, schema)
+        return expand_rows(paths.repartition(tasks, "path"), decoded, schema)
 
 
 class DraftWriter:

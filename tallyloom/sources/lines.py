@@ -5,7 +5,7 @@ header of each file's own. One line is one record.
 from __future__ import annotations
 
 import io
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
 from pyarrow import NativeFile
@@ -23,7 +23,7 @@ from tallyloom.sources.files import FileListing
 # A count of leading lines, or a list of line numbers.
 Skip = int | Sequence[int]
 
-PREVIEWED_BYTES_PER_TASK = 1 << 30
+OPENED_BYTES_PER_TASK = 1 << 30
 # Spark counts every file as 4 MB at least, which makes far too many tasks of a folder of small uploads.
 FILE_OPENING_BYTES = 4 << 10
 
@@ -68,7 +68,19 @@ def _stamped_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
     )
     stamped.write.parquet(stored)
-    return spark.read.schema(stamped.schema).parquet(stored)
+    lines, listing = spark.read.schema(stamped.schema).parquet(stored), FileListing(spark, folder, pattern)
+    if (hidden := listing.hidden_from_spark()).isEmpty():
+        return lines
+
+    def as_one_split(path: str, file: NativeFile) -> Rows:
+        return ((path, 0, *line) for line in _numbered_lines(file))
+
+    return lines.union(listing.read(as_one_split, lines.schema, task_bytes=OPENED_BYTES_PER_TASK, only=hidden))
+
+
+def _numbered_lines(file: NativeFile) -> Iterator[tuple[int, str]]:
+    text = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="\n")
+    return enumerate(line.removesuffix("\n").removesuffix("\r") for line in text)
 
 
 def split_fields(line: ColumnLike, separator: str) -> Column:
@@ -112,14 +124,12 @@ def first_records(spark: SparkSession, folder: str, pattern: str, records: int,
     skipped = range(skip) if isinstance(skip, int) else frozenset(skip)
 
     def leading(path: str, file: NativeFile) -> Rows:
-        text = io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace", newline="\n")
-        lines = enumerate(line.removesuffix("\n").removesuffix("\r") for line in text)
-        remaining = ((line_no, line) for line_no, line in lines if line and line_no not in skipped)
+        remaining = ((line_no, line) for line_no, line in _numbered_lines(file) if line and line_no not in skipped)
         _, header = next(remaining, (None, None))
         return ((path, *record, header, record_no) for record_no, record in enumerate(islice(remaining, records)))
 
     schema = StructType.fromDDL("file_path string, line_no bigint, line string, first_line string, record_no int")
-    return FileListing(spark, folder, pattern).read(leading, schema, task_bytes=PREVIEWED_BYTES_PER_TASK)
+    return FileListing(spark, folder, pattern).read(leading, schema, task_bytes=OPENED_BYTES_PER_TASK)
 
 
 def cells(records: DataFrame, separator: str = ",") -> DataFrame:

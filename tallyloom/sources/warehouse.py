@@ -30,7 +30,7 @@ COMPACT_AFTER, COMPACT_SHARE = 64, 0.2
 
 
 def append_tag() -> Column:
-    """On a table from `Warehouse.read`: the tag of the append that brought each row, empty for base rows."""
+    """On a table from `Warehouse.read`: the tag of the append that brought each row; empty in the base."""
     return F.regexp_extract("_metadata.file_path", "/add-([^/]+)/[^/]+$", 1)
 
 

@@ -117,7 +117,8 @@ def _first_header(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         return zip(filter(None, map(sheet.text, cells.values())))
 
     listing, schema = FileListing(spark, folder, pattern), StructType.fromDDL("name string")
-    names = [name for (name,) in listing.read(header, schema, task_bytes=DECODED_BYTES_PER_TASK, first=True).collect()]
+    first = listing.files.sort("path").limit(1)
+    names = [name for (name,) in listing.read(header, schema, task_bytes=DECODED_BYTES_PER_TASK, only=first).collect()]
     if not names:
         raise ValueError(f"no header row to take the columns from in the first file of {folder}")
     return list(dict.fromkeys(names))

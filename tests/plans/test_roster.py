@@ -39,7 +39,7 @@ def test_bad_lines_are_set_aside_with_their_reason(warehouse, tmp_path):
     (folder / "3_c.csv").write_text("too,narrow\n1,2\n")
     (folder / "4_d.bak").write_text("\n".join(lines))
 
-    assert rows(files.ingest_files(str(folder), warehouse).drop("file_path")) == [
+    assert rows(files.ingest_files(str(folder), warehouse).drop("file_name", "file_path")) == [
         (1, 1, "1번", ' a, "b"', None, -180, "C", 1, 2, 3, 4, 5),
         (1, 2, "1번", ' a, "b"', None, None, "C", 1, 2, 3, 4, 5),
         (2, 2, None, "x,y", "s", 170, None, 1, 2, 3, 4, None),

@@ -99,6 +99,15 @@ def test_part_of_a_file_is_an_ordinary_typed_table(spark, tmp_path, records):
     assert rows(found.drop("file_path")) == [(2, None, 8, None), (4, "a", 7, 0.5), (5, "b", None, None)]
 
 
+def test_files_whose_names_spark_would_hide_are_read_once(spark, tmp_path):
+    names = [".dot.csv", "_a=b.csv", "_old/plain.txt", "_under.txt", "plain.csv"]
+    for name in [*names, "_other.bak"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"header\r\n{name}\n")
+    found = lines.record_lines(lines.read_lines(spark, str(tmp_path), "*.{csv,txt}"))
+    assert rows(found, "line", "line_no", "first_line") == [(name, 1, "header") for name in names]
+
+
 def test_a_preview_never_reads_the_rest_of_a_file(spark, tmp_path):
     with open(tmp_path / "huge.csv", "wb") as file:
         file.write(b"h\n1\n2\n")
