@@ -4,12 +4,13 @@ A window is a stretch of `length` bytes. Its anchor is the least hash of the sho
 have equal anchors, and neighbouring windows mostly share one. The anchors partition the corpus's suffix array:
 
 1. A run of windows whose anchor occurs nowhere else is new text. That settles most of a corpus.
-2. Every other run is cut out as a fragment. Equal fragments collapse to the earliest before they are shuffled.
+2. Every other run is cut out as a fragment, unless its whole text is a later copy. Equal fragments collapse to the
+   earliest before they are shuffled.
 3. Fragments meet by anchor, and a suffix array over them finds the first occurrence of each window. The fragments
    of a crowded anchor are cut into single windows, which meet by their own hash instead.
 4. Each document loses the bytes of all windows that neither step 1 nor step 3 found to be first.
 
-Hashes only decide where bytes are compared, so a collision cannot change the result.
+Anchors only decide where bytes are compared, so a collision cannot change the result.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Texts, changes, covered, lists, map_batches, offsets_of, ranges, slices, whole_groups
-from tallyloom.llm.corpus import one_per_id, store, stored
+from tallyloom.llm.corpus import one_per_id, per_document, store, stored
 from tallyloom.llm.hashing import GOLDEN, eight_bytes, scramble
 from tallyloom.llm.suffix_array import Q, equals_previous, sort_suffixes
 from tallyloom.operators.skew import lookup_join
@@ -55,7 +56,7 @@ def remove_repeated_substrings(docs: DataFrame, *, length: int = 100) -> DataFra
         raise ValueError(f"length must be at least {Q} bytes")
     texts = one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
     with stored(_lone_runs(texts, length)) as lone:
-        located = texts.join(lone, "doc_id", "left")
+        located = texts.join(per_document(_first_copies(texts)), "doc_id", "left_semi").join(lone, "doc_id", "left")
         with stored(_distinct_fragments(located, length)) as fragments:
             firsts = _first_occurrences(fragments, length)
             found = firsts.groupBy("doc_id").agg(F.collect_list("run").alias("first"))
@@ -83,6 +84,12 @@ def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """The smallest id of each different text."""
+    digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    return digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+
+
 def _distinct_fragments(located: DataFrame, length: int) -> DataFrame:
     """The bytes of the runs that aren't lone, each with its anchor and the earliest place where it stands."""
 
@@ -96,9 +103,8 @@ def _distinct_fragments(located: DataFrame, length: int) -> DataFrame:
                 cut = texts.cut(places[part], runs.sizes[part] + length - 1).to_arrow()
                 yield [runs.anchors[part], cut, batch["doc_id"].take(runs.owners[part]), runs.starts[part]]
 
-    named = located.where(F.col("doc_id").isNotNull())
     return (
-        map_batches(named, fragments, "anchor bigint, fragment binary, doc_id bigint, start bigint")
+        map_batches(located, fragments, "anchor bigint, fragment binary, doc_id bigint, start bigint")
         .groupBy("anchor", "fragment")
         .agg(F.min(F.struct("doc_id", "start")).alias("place"))
         .select("anchor", "fragment", "place.*")
