@@ -123,7 +123,7 @@ def scan_licenses(
     inheritance = store(_inheritance(scanned.select("__folder").distinct(), scanned.where(is_license_file)))
     own = F.struct("license", "similarity", F.lit(None).cast("string").alias("inherited_from"))
     return (
-        salted_join(scanned, inheritance, "__folder", "left")
+        salted_join(scanned, inheritance.hint("shuffle_hash"), "__folder", "left")
         .withColumn("__terms", F.when(F.col("license").isNotNull(), own).otherwise(F.col("__terms")))
         .select(*cols(carry), "path", "__terms.*")
     )
