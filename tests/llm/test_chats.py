@@ -76,7 +76,7 @@ def test_each_fault_is_reported_and_no_message_is_dropped(table, salting):
 def test_long_conversations_continue_in_parts_and_null_turns_come_last(table):
     turns = [(conv_id, turn, "user", str(turn)) for conv_id in (None, 1) for turn in [None, *range(6_000)]]
     short = [(2, None, "user", "last"), (2, 0, "user", "x" * 1_000_000), (2, 0, "user", "tied")]
-    found = format_chats(table("conv_id bigint, turn bigint, role string, text string", *turns, *short), {})
+    found = format_chats(table("conv_id bigint, turn bigint, role string, text string", *turns * 2, *short), {})
     contents = {}
     for conv_id, _, chat in rows(found, "conv_id", "part", "chat"):
         assert len(messages := json.loads(chat)["messages"]) <= 1_024
