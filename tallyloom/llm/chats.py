@@ -109,7 +109,8 @@ def _linked_events(rows: DataFrame, waves: DataFrame) -> DataFrame:
 
     call, answered = F.col("call"), F.col("answers").isNotNull()
     needs = waves.select("conv_id", "turn", "message", "wave", F.explode("needs").alias("tool_call_id"))
-    met = answered & F.coalesce(call["turn"] < F.col("turn"), call["turn"].isNotNull())
+    earlier = F.coalesce(call["turn"] < F.col("turn"), call["turn"].isNotNull())
+    met = answered & (earlier | (call["message"] == F.col("message")))
     call_problem = F.when(call != position, "repeated_call_id").when(~answered, "unanswered_call")
     findings = (
         linked(calls)

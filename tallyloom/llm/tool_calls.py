@@ -37,7 +37,7 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
 
 
 class Wave(NamedTuple):
-    """Calls that can run together. `needs` are the ids that they depend on and that their message doesn't define."""
+    """Calls that can run together. `needs` are the ids that they depend on."""
 
     tool_calls: str | None
     calls: list[dict]
@@ -111,9 +111,9 @@ def call_waves(tool_calls: str, tools: Mapping[str, Schema]) -> Iterator[Wave]:
 
     def wave(members: list[int], *problems: str) -> Wave:
         checked, found = zip(*(_checked(calls[place], tools) for place in members))
-        outside = {need for place in members for need in needs[place] if need not in places}
+        needed = {need for place in members for need in needs[place]}
         names = [{"tool_call_id": call["id"], "name": call["name"]} for call in checked]
-        return Wave(canonical_json(checked), names, sorted(outside), sorted({*problems, *filter(None, found)}))
+        return Wave(canonical_json(checked), names, sorted(needed), sorted({*problems, *filter(None, found)}))
 
     # After a CycleError the sorter still gives out everything that no cycle blocks.
     with suppress(CycleError):
