@@ -18,7 +18,8 @@ from tallyloom.operators.missing import nan_to_null
 from tallyloom.operators.skew import fits_broadcast, lookup_join
 from tallyloom.plans.catalog.feeds import listing_columns, usage_columns
 from tallyloom.plans.catalog.schema import TABLES, GameStar, row_counts
-from tallyloom.runtime import checkpoint, concurrently, staged
+from tallyloom.runtime import checkpoint, side_by_side, staged
+from tallyloom.sources.tables import table_from_values
 from tallyloom.sources.warehouse import append_tag
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,8 @@ def rejects_table(load_no: int) -> str:
 def load_star(catalog: DataFrame, usage: DataFrame, star: GameStar) -> LoadReport:
     """Reset the star and fill it, as load 1, with the games that are in both feeds."""
     star.clear()
-    return _load(catalog, usage, star, 1, {name: star.warehouse.read(name).limit(0) for name in TABLES})
+    empty = {name: table_from_values(star.spark, [], table.columns).limit(0) for name, table in TABLES.items()}
+    return _load(catalog, usage, star, 1, empty)
 
 
 def append_delivery(catalog: DataFrame, usage: DataFrame, star: GameStar, *, load_no: int) -> LoadReport:
@@ -73,17 +75,15 @@ def _load(
         games = matched.select("appid", *listing_columns("catalog."), *usage_columns("usage."))
         if star.warehouse.has_append("dim_game", tag) and not _all_stored(games, star):
             raise ValueError(f"load {load_no} was another delivery; give this one a new number")
-
-        def checked_rows() -> dict[str, DataFrame]:
-            new = star_rows(games, earlier["dim_genre"])
-            keys = {name: definition.keys for name, definition in TABLES.items()}
-            require_keys({name: earlier[name].unionByName(rows) for name, rows in new.items()}, keys)
-            return new
-
-        steps = {"rows": checked_rows, "rejects": lambda: _rejects(feeds, firsts)}
-        prepared = concurrently(star.spark, lambda step: steps[step](), steps)
-        star.warehouse.replace(rejects_table(load_no), prepared["rejects"])
-        star.append(prepared["rows"], tag)
+        new = star_rows(games, earlier["dim_genre"])
+        keys = {name: definition.keys for name, definition in TABLES.items()}
+        require_keys({name: earlier[name].unionByName(rows) for name, rows in new.items()}, keys)
+
+        side_by_side(
+            star.spark,
+            lambda: star.warehouse.replace(rejects_table(load_no), _rejects(feeds, firsts)),
+            lambda: star.append(new, tag),
+        )
         counts = dict(row_counts({name: star.warehouse.read(name) for name in TABLES} | {"matched": games}).collect())
     report = LoadReport(counts.pop("matched"), counts)
     log.info("load %d: %s", load_no, report)
@@ -127,7 +127,7 @@ def _rejects(feeds: Mapping[str, DataFrame], firsts: DataFrame) -> DataFrame:
         return listing(feed, rows, F.when(F.col("appid").isNull(), "null_key").otherwise("repeated_key"))
 
     stored_before = listing("catalog", firsts.where("stored").select("catalog.*"), F.lit("already_stored"))
-    return reduce(DataFrame.union, concurrently(firsts.sparkSession, with_bad_keys, feeds).values(), stored_before)
+    return reduce(DataFrame.union, map(with_bad_keys, feeds), stored_before)
 
 
 def stored_games(star: GameStar) -> DataFrame:

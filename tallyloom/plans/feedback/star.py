@@ -11,7 +11,7 @@ from tallyloom.operators.numbering import number_rows
 from tallyloom.operators.skew import fits_broadcast, lookup_join
 from tallyloom.plans.feedback.posts import FIELDS, HEADER_KEYWORDS, SENTIMENT_NAMES, bind_fields, sentiment_id
 from tallyloom.plans.feedback.schema import FACT, ROLES, TABLES, TEXTS, view_definitions
-from tallyloom.runtime import checkpoint_all, concurrently, staged
+from tallyloom.runtime import checkpoint_all, concurrently, side_by_side, staged
 from tallyloom.sources.catalog_tables import publish
 from tallyloom.sources.files import ORIGIN, with_origin
 from tallyloom.sources.tables import table_from_values
@@ -34,8 +34,12 @@ def sentiment_dimension(spark: SparkSession) -> DataFrame:
 def number_posts(sheet: DataFrame, order: Names = "row_no") -> tuple[DataFrame, dict[str, DataFrame]]:
     """Every row of a sheet with its ids, title and URL, and the five dimensions. Ids follow the `order` columns."""
     posts = bind_fields(sheet, order)
-    dimensions = checkpoint_all(build_dimensions(posts, LABEL_COLUMNS))
-    numbered = number_rows(posts, order, "feedback_id", start=FIRST_FEEDBACK_ID).withColumns(
+    dimensions, numbered = side_by_side(
+        sheet.sparkSession,
+        lambda: checkpoint_all(build_dimensions(posts, LABEL_COLUMNS)),
+        lambda: number_rows(posts, order, "feedback_id", start=FIRST_FEEDBACK_ID),
+    )
+    numbered = numbered.withColumns(
         {"post_id": F.col("feedback_id") + (FIRST_POST_ID - FIRST_FEEDBACK_ID), "sentiment_id": sentiment_id()}
     )
     coded = dimension_lookups(numbered, {LABEL_COLUMNS[role]: dimension for role, dimension in dimensions.items()})

@@ -9,10 +9,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import contextmanager, suppress
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import Folders
@@ -45,7 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster that has the SQL settings of `spark`, except for these."""
     other = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - other.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # A second `getOrCreate` can leave settings of the whole application in a session, and those cannot be copied.
+        with suppress(AnalysisException):
+            other.conf.set(name, value)
+    for name, value in settings.items():
         other.conf.set(name, value)
     return other
 
@@ -143,3 +148,9 @@ def concurrently(spark: SparkSession, job: Callable[[str], T], names: Iterable[s
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
         return {name: future.result() for name, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs `concurrently`, and return their results in order."""
+    numbered = {str(number): job for number, job in enumerate(jobs)}
+    return list(concurrently(spark, lambda number: numbered[number](), numbered).values())

@@ -150,6 +150,15 @@ def test_working_files_lie_in_the_configured_folder_and_are_removed(spark, table
     assert files and not any(path.exists() for path in files)
 
 
+def test_a_derived_session_has_the_sql_settings_and_leaves_its_parent_alone(spark):
+    parent = spark.newSession()
+    parent.conf.set("spark.sql.pivotMaxValues", "7")
+    parent._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "1g")
+    derived = runtime.with_settings(parent.range(1), {"spark.sql.shuffle.partitions": "3"}).sparkSession
+    assert derived.conf.get("spark.sql.pivotMaxValues") == "7"
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (parent, derived)] == ["8", "3"]
+
+
 def test_a_cluster_never_gets_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
