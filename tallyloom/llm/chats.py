@@ -3,12 +3,16 @@
 A message's calls are split into waves by their dependencies. Calls and results are hash-joined by identifier, and
 each result moves to just after its wave, wherever it was logged. A transcript thus never shows a result before its
 call, nor a call before the results that it needs.
+
+A conversation that fits one part has to meet in one task anyway, so it is shuffled once and linked there. Longer
+ones are linked by joins across the cluster and numbered by ranges, to the same result, so they may be any size.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Mapping
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import map_batches, row_slices
 from tallyloom.llm.corpus import store, stored
-from tallyloom.llm.tool_calls import Schema, call_waves, canonical_json, require_supported
+from tallyloom.llm.tool_calls import Schema, call_waves, require_supported
+from tallyloom.llm.transcripts import ROLES, Logged, chat_json, link_conversation, message_json
 from tallyloom.operators.numbering import number_rows
 from tallyloom.operators.skew import lookup_join, salted_join
+from tallyloom.runtime import parallelism
 
-ROLES = ("system", "user", "assistant", "tool")
-
+_RESULT = "part bigint, n_messages bigint, n_calls bigint, problems array<string>, valid boolean, chat string"
 _FIELDS = ("role", "content", "tool_calls", "tool_call_id", "name")
 _ORDER = ("turn", "message", "wave", "place", "logged_turn", "logged_message")
 _LINK = ["conv_id", "tool_call_id"]
@@ -44,15 +49,52 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema], *, part_messa
     Repeated rows count once. Null turns come last, and tied turns in an order fixed by their content. A null text or
     role stays null, the rows without a `conv_id` form one conversation, and an empty table gives an empty one.
     """
+    if part_messages < 1:
+        raise ValueError("part_messages must be positive")
     for schema in tools.values():
         require_supported(schema)
     optional = [
         (F.col(name) if name in messages.columns else F.lit(None)).cast("string").alias(name)
         for name in ("tool_calls", "tool_call_id")
     ]
-    given = ["conv_id", F.col("turn").cast("bigint"), "role", F.col("text").alias("content")]
-    logged = messages.select(*given, *optional).distinct()
-    with stored(logged.withColumn("message", F.unhex(F.md5(F.to_json(F.struct("*")))))) as rows:
+    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn")
+    logged = messages.select("conv_id", turn, "role", F.col("text").alias("content"), *optional)
+    long = store(logged.groupBy("conv_id").count().where(F.col("count") > part_messages))
+    if long.isEmpty():
+        return _linked_in_tasks(logged, tools, part_messages)
+    marked = lookup_join(logged, long, "conv_id", match_nulls=True)
+    short_rows, long_rows = (marked.where(test).drop("count") for test in ("count is null", "count is not null"))
+    return _linked_in_tasks(short_rows, tools, part_messages).union(_linked_by_joins(long_rows, tools, part_messages))
+
+
+def _digest() -> Column:
+    """What tells a message from all others, and orders those with the same turn."""
+    return F.unhex(F.md5(F.to_json(F.struct("conv_id", *Logged._fields))))
+
+
+def _linked_in_tasks(logged: DataFrame, tools: Mapping[str, Schema], part_messages: int) -> DataFrame:
+    """The transcripts of conversations of bounded length. A task holds one conversation at a time."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in row_slices(batches, _ROWS) for row in zip(*batch.to_pydict().values()))
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            messages = [Logged(*row[1:]) for row in dict.fromkeys(own)]
+            for part, entries in enumerate(batched(link_conversation(messages, tools), part_messages)):
+                written, found, calls = zip(*entries)
+                problems = sorted(set().union(*found))
+                yield conv_id, part, len(entries), sum(calls), problems, not problems, chat_json(written)
+
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return (list(zip(*finished)) for finished in batched(parts(batches), _ROWS))
+
+    dealt = logged.repartition(parallelism(logged.sparkSession), "conv_id")
+    ordered = dealt.sortWithinPartitions("conv_id", "turn", _digest()).select("conv_id", *Logged._fields)
+    return map_batches(ordered, columns, f"{logged.select('conv_id').schema.toDDL()}, {_RESULT}")
+
+
+def _linked_by_joins(logged: DataFrame, tools: Mapping[str, Schema], part_messages: int) -> DataFrame:
+    """The transcripts of conversations of any length. No task holds more of one than a part."""
+    with stored(logged.distinct().withColumn("message", _digest())) as rows:
         with stored(_waves(rows, tools)) as waves:
             events = store(_linked_events(rows, waves))
     transcripts = (
@@ -109,8 +151,7 @@ def _linked_events(rows: DataFrame, waves: DataFrame) -> DataFrame:
 
     call, answered = F.col("call"), F.col("answers").isNotNull()
     needs = waves.select("conv_id", "turn", "message", "wave", F.explode("needs").alias("tool_call_id"))
-    earlier = F.coalesce(call["turn"] < F.col("turn"), call["turn"].isNotNull())
-    met = answered & (earlier | (call["message"] == F.col("message")))
+    met = answered & ((call["turn"] < F.col("turn")) | (call["message"] == F.col("message")))
     call_problem = F.when(call != position, "repeated_call_id").when(~answered, "unanswered_call")
     findings = (
         linked(calls)
@@ -140,7 +181,7 @@ def _linked_events(rows: DataFrame, waves: DataFrame) -> DataFrame:
         "conv_id", "turn", "message", "role", "content", _problems(role_problem, stray_calls)
     )
     events = asked.unionByName(replies, allowMissingColumns=True).unionByName(spoken, allowMissingColumns=True)
-    return events.fillna({"turn": _LAST_TURN, "wave": 0, "place": -1, "logged_turn": _LAST_TURN})
+    return events.fillna({"wave": 0, "place": -1, "logged_turn": _LAST_TURN})
 
 
 def _problems(*found: Column) -> Column:
@@ -148,21 +189,14 @@ def _problems(*found: Column) -> Column:
 
 
 def _in_parts(events: DataFrame, part_messages: int) -> DataFrame:
-    """Add each message's `part`. Only long conversations are numbered, by ranges, so none has to fit in one task."""
-    long = store(events.groupBy("conv_id").count().where(F.col("count") > part_messages))
-    marked = lookup_join(events, long, "conv_id", match_nulls=True)
-    numbered = store(number_rows(marked.where("count is not null"), ["conv_id", *_ORDER], "position"))
+    """Add each message's `part`, from its position among all messages and that of its conversation's first."""
+    numbered = store(number_rows(events, ["conv_id", *_ORDER], "position"))
     origins = numbered.groupBy("conv_id").agg(F.min("position").alias("origin"))
-    part = F.expr(f"coalesce((position - origin) div {part_messages}, 0)")
-    continued = lookup_join(numbered, origins, "conv_id", match_nulls=True)
-    return marked.where("count is null").unionByName(continued, allowMissingColumns=True).withColumn("part", part)
+    part = F.expr(f"(position - origin) div {part_messages}")
+    return lookup_join(numbered, origins, "conv_id", match_nulls=True).withColumn("part", part)
 
 
 def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    def message(fields: dict) -> dict:
-        given = {name: value for name, value in fields.items() if value is not None or name in ("role", "content")}
-        return given | ({"tool_calls": json.loads(given["tool_calls"])} if "tool_calls" in given else {})
-
     for batch in row_slices(batches, _ROWS):
-        chats = [canonical_json({"messages": list(map(message, chat))}) for chat in batch["chat"].to_pylist()]
+        chats = [chat_json(message_json(**fields) for fields in chat.as_py()) for chat in batch["chat"]]
         yield [*batch.columns[:-1], chats]

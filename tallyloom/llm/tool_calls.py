@@ -34,6 +34,7 @@ _LIMITS = {
 }
 _KEYWORDS = {*_LIMITS, "type", "enum", "anyOf", "items", "properties", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
+_CANONICAL = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 class Wave(NamedTuple):
@@ -47,7 +48,7 @@ class Wave(NamedTuple):
 
 def canonical_json(value: Any) -> str:
     """JSON with keys in code point order, no white space, and no escapes but those that JSON requires."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _CANONICAL.encode(value)
 
 
 def parse_json(text: str) -> Any:

@@ -1,11 +1,12 @@
 """All conversations here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
 from tallyloom.llm.chats import format_chats
-from tallyloom.llm.tool_calls import call_waves, conforms, parse_json, require_supported
+from tallyloom.llm.tool_calls import call_waves, canonical_json, conforms, parse_json, require_supported
 from tests.support import rows
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string, tool_calls string, tool_call_id string"
@@ -32,7 +33,12 @@ def logged(*conversations):
     return [(conv_id, turn, *message) for conv_id, own in enumerate(conversations) for turn, message in enumerate(own)]
 
 
-def test_results_follow_their_calls_in_dependency_order(table):
+# Rows are counted before their repeats are dropped, so with parts of 8 rows, 9 copies make every conversation long.
+short_and_long = pytest.mark.parametrize("copies, part_messages", [(2, 1_024), (9, 8)], ids=["short", "long"])
+
+
+@short_and_long
+def test_results_follow_their_calls_in_dependency_order(table, copies, part_messages):
     conversation = [
         answers("b", "B"),
         says('é "q"\n\x1f'),
@@ -48,11 +54,14 @@ def test_results_follow_their_calls_in_dependency_order(table):
         '{"content":"B","name":"add","role":"tool","tool_call_id":"b"},'
         '{"content":"Well?","role":"user"}]}'
     )
-    messages = table(MESSAGES, *logged(conversation, conversation) * 2).selectExpr("*", "0 wave", "0 name", "0 content")
-    assert rows(format_chats(messages, TOOLS)) == [(conv_id, 0, 6, 2, [], True, expected) for conv_id in (0, 1)]
+    messages = table(MESSAGES, *logged(conversation, conversation) * copies)
+    clashing = messages.selectExpr("*", "0 wave", "0 name", "0 content", "0 count")
+    found = format_chats(clashing, TOOLS, part_messages=part_messages)
+    assert rows(found) == [(conv_id, 0, 6, 2, [], True, expected) for conv_id in (0, 1)]
 
 
-def test_each_fault_is_reported_and_no_message_is_dropped(table, salting):
+@short_and_long
+def test_each_fault_is_reported_and_no_message_is_dropped(table, salting, copies, part_messages):
     faults = {
         "unknown_role": [says("hi", "narrator"), says(None, None)],
         "malformed_calls": [("assistant", "x", "[{", None), ("assistant", "y", '[{"id": 1}]', None)],
@@ -67,12 +76,42 @@ def test_each_fault_is_reported_and_no_message_is_dropped(table, salting):
         "orphan_result": [answers("a"), answers(None)],
         None: [asks(call("a")), answers("a"), asks(call("b", "a")), answers("b"), asks(text="Done.")],
     }
-    found = format_chats(table(MESSAGES, *logged(*faults.values())), TOOLS)
+    found = format_chats(table(MESSAGES, *logged(*faults.values()) * copies), TOOLS, part_messages=part_messages)
     assert rows(found, "conv_id", "n_messages", "problems", "valid") == [
         (conv_id, len(own), [fault] if fault else [], not fault) for conv_id, (fault, own) in enumerate(faults.items())
     ]
 
 
+@short_and_long
+def test_a_call_without_a_turn_does_not_take_the_id_of_an_earlier_one(table, copies, part_messages):
+    given = [(0, None, *asks(call("a"), text="late")), (0, 1, *asks(call("a"), text="early")), (0, 2, *answers("a"))]
+    [(chat,)] = rows(format_chats(table(MESSAGES, *given * copies), TOOLS, part_messages=part_messages), "chat")
+    assert [message["content"] for message in json.loads(chat)["messages"]] == ["early", "ok", "late"]
+
+
+def test_linking_in_tasks_and_by_joins_agree_on_garbled_logs(table):
+    draw = random.Random(0)
+
+    def garbled():
+        ids = draw.choices("abcde", k=draw.randrange(5))
+        calls = [call(own, *draw.sample("abcde", draw.randrange(2)), name=draw.choice(["add", "x"])) for own in ids]
+        role = draw.choice(["assistant", "assistant", "tool", "tool", "user", None])
+        tool_calls = draw.choice([json.dumps(calls)] * 4 + [None, "["])
+        turn, text, answered = (draw.choice([None, *values]) for values in (range(4), ["", "é"], "abc"))
+        return turn, role, text, tool_calls, answered
+
+    given = [(conv_id, *garbled()) for conv_id in [None, *range(300)] for _ in range(draw.randint(3, 6))]
+    short, long = (rows(format_chats(table(MESSAGES, *given * copies), TOOLS, part_messages=6)) for copies in (1, 3))
+    assert short == long
+    assert any(part for _, part, *_ in short)
+    assert all(chat == canonical_json(json.loads(chat)) for *_, chat in short)
+
+
+def test_short_conversations_cross_one_exchange(table, capsys):
+    format_chats(table(MESSAGES, *logged([asks(call("a")), answers("a")])), TOOLS).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_long_conversations_continue_in_parts_and_null_turns_come_last(table):
     turns = [(conv_id, turn, "user", str(turn)) for conv_id in (None, 1) for turn in [None, *range(6_000)]]
     short = [(2, None, "user", "last"), (2, 0, "user", "x" * 1_000_000), (2, 0, "user", "tied")]
