@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Equal vectors collapse to one. Each remaining vector is hashed to a cell in every table and probes a few cells next
-to it. Only ids meet by cell; vectors are fetched for the few cells where two meet, and their cosines are verified
-there. A crowded cell is cut into tiles of bounded size. A link is counted in the first cell where its ends meet, and
-tasks return counts and a spanning forest, never the pairs.
+Each vector is hashed to a cell in every table and probes a few cells next to it, and equal vectors collapse to one by
+a 128-bit digest. Only ids meet by cell, so up to here the cost of a shuffle doesn't depend on the dimension. One
+join then fetches the vectors that met another, and their cosines are verified cell by cell. A crowded cell is cut
+into tiles of bounded size. A link is counted in the first cell where its ends meet, and tasks return counts and a
+spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import changes, lists, map_batches, offsets_of, row_slices, whole_groups
 from tallyloom.llm.components import LINK_SUMMARY, classes_of, summarise_links
-from tallyloom.llm.corpus import one_per_id, store, stored
+from tallyloom.llm.corpus import one_per_id, per_document, store, stored
 from tallyloom.llm.lattice import LatticeHash
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import lookup_join, salted_join
 from tallyloom.runtime import parallelism
 
 STRIPE_VECTORS = 256
@@ -47,24 +48,28 @@ def link_similar_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     rows = one_per_id(vectors.select(F.col("vec_id").cast("bigint"), "label", "embedding"), "vec_id", "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = rows.dropna().where(finite & F.exists("embedding", lambda value: value != 0))
-    collapsed = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    with stored(collapsed) as distinct:
-        copied = salted_join(rows, distinct.where("copies > 1"), ["label", "embedding"], "left")
+    usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
+    digest = F.struct(*[F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")])
+    # The group keeps vectors with other labels or lengths apart.
+    group = F.xxhash64("label", F.size("embedding")).alias("group")
+    comparable = rows.where(usable).select(F.col("vec_id").alias("id"), digest.alias("digest"), group, "embedding")
+    with stored(_distinct_cells(comparable, threshold, hashing)) as distinct:
+        digests = rows.select("vec_id", F.when(usable, digest).alias("digest"))
+        copied = lookup_join(digests, distinct.where("copies > 1").drop("cells"), "digest")
         members = store(copied.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"))
-        with stored(_hashed(distinct, threshold, hashing)) as hashed:
-            verify = partial(_verify, threshold=threshold, hashing=hashing)
-            links = store(map_batches(_tiles(hashed, hashing), verify, LINK_SUMMARY))
+        visitors = store(_visitors(distinct, hashing))
+    fetched = rows.select(F.col("vec_id").alias("id"), group, "embedding").join(per_document(visitors), "id")
+    verify = partial(_verify, threshold=threshold, hashing=hashing)
+    links = store(map_batches(_tiles(fetched, hashing), verify, LINK_SUMMARY))
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return classes_of(members, links).select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def _hashed(distinct: DataFrame, threshold: float, hashing: LatticeHash) -> DataFrame:
-    """Add each vector's `cells`. Its `group`, a hash of label and length, keeps incomparable vectors apart."""
+def _distinct_cells(vectors: DataFrame, threshold: float, hashing: LatticeHash) -> DataFrame:
+    """For each `digest`, the `id` of its first vector, the number of `copies` and the `cells` that it visits."""
     radius = max((2 - 2 * threshold) ** 0.5, _SMALLEST_RADIUS)
-    grouped = distinct.select("id", "copies", F.xxhash64("label", F.size("embedding")).alias("group"), "embedding")
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
             for length in np.unique(lengths):
@@ -72,28 +77,42 @@ def _hashed(distinct: DataFrame, threshold: float, hashing: LatticeHash) -> Data
                     values, norms = _scaled(part["embedding"])
                     cells = hashing.cells(values.reshape(-1, length) / norms[:, None], radius)
                     cells += part["group"].to_numpy()[:, None, None]
-                    yield [*part.columns, lists(cells.ravel(), np.full(len(part), cells[0].size))]
+                    yield [part["id"], part["digest"], lists(cells.ravel(), np.full(len(part), cells[0].size))]
 
-    return map_batches(grouped, add_cells, grouped.withColumn("cells", F.lit(None).cast("array<bigint>")).schema)
+    return (
+        map_batches(vectors, cells_of, f"{vectors.select('id', 'digest').schema.toDDL()}, cells array<bigint>")
+        .groupBy("digest")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min_by("cells", "id").alias("cells"))
+    )
 
 
-def _tiles(hashed: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """The vectors of every cell that has a resident and company, dealt into a tile for each two stripes of the cell."""
-    visits = hashed.select("id", F.posexplode("cells").alias("slot", "cell"))
+def _visitors(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """The ids that visit a cell with a resident and company. `visits` maps each such slot to its cell and stripes."""
+    visits = distinct.select("id", "copies", F.posexplode("cells").alias("slot", "cell"))
     meetings = store(
         visits.groupBy("cell")
         .agg(F.count("*").alias("visitors"), F.bool_or(F.col("slot") % (hashing.probes + 1) == 0).alias("inhabited"))
         .where("inhabited and visitors > 1")
         .select("cell", F.ceil(F.col("visitors") / STRIPE_VECTORS).alias("stripes"))
     )
-    met = salted_join(visits, meetings, "cell")
+    own = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("cell", "stripes"))))
+    return salted_join(visits, meetings, "cell").groupBy("id").agg(F.max("copies").alias("copies"), own.alias("visits"))
+
+
+def _tiles(visitors: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """The vectors of every visited cell, dealt into a tile for each two stripes of the cell."""
+    slots = F.sequence(F.lit(0), F.lit(hashing.tables * (hashing.probes + 1) - 1))
+    # Where a vector met nobody, its own id stands for the cell.
+    cells = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("visits", slot)["cell"], "id"))
     return (
-        met.join(hashed, "id")
+        visitors.withColumn("cells", cells)
+        .select("*", F.explode("visits").alias("slot", "visit"))
+        .select("id", "copies", "group", "embedding", "cells", "slot", "visit.*")
         .withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
         .withColumn("tile", F.xxhash64("cell", F.least("stripe", "facing"), F.greatest("stripe", "facing")))
         .drop("cell", "stripes")
-        .repartition(parallelism(hashed.sparkSession), "tile")
+        .repartition(parallelism(visitors.sparkSession), "tile")
         .sortWithinPartitions("tile", "group")
     )
 

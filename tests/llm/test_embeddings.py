@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tallyloom import runtime
 from tallyloom.llm import embeddings, queries
 from tallyloom.llm.embeddings import link_similar_vectors
 from tallyloom.llm.lattice import ROOTS, nearest_point
@@ -50,6 +51,14 @@ def test_a_crowded_cell_counts_every_link_once(table, monkeypatch, salting):
     assert rows(link_similar_vectors(table(VECTORS, *vectors))) == brute_force(vectors)
 
 
+def test_no_working_table_holds_the_vectors(table, monkeypatch):
+    written, write = [], runtime._written
+    monkeypatch.setattr(runtime, "_written", lambda df, folder: written.extend(df.dtypes) or write(df, folder))
+    vectors = [(1, 0, [1.0, 2.0]), (2, 0, [1.0, 2.0]), (3, 0, [1.0, 2.01]), (4, 1, [1.0, 2.0]), (5, 0, [2.0, 1.0])]
+    assert rows(link_similar_vectors(table(VECTORS, *vectors))) == brute_force(vectors)
+    assert written and not any("double" in kind for _, kind in written)
+
+
 def test_the_query_matches_brute_force(spark):
     vectors = [(row["vec_id"], row["label"], row["embedding"]) for row in sample_rows("embeddings")]
     assert rows(queries.embedding_dedup(spark, data_folder("sf0.001"))) == brute_force(vectors)
