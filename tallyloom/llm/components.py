@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.corpus import store
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import lookup_join, salted_join
 
 LINK_SUMMARY = "id bigint, links bigint, root bigint"
 
@@ -31,6 +31,12 @@ def summarise_links(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right
     return [column[links > 0] for column in (ids, links.astype(np.int64), smallest[root])]
 
 
+def summarise_cliques(members: DataFrame) -> DataFrame:
+    """The LINK_SUMMARY of rows of `id`, `copies` and `clique`, given that any two rows of a clique link."""
+    totals = store(members.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("id").alias("root")))
+    return lookup_join(members, totals, "clique").selectExpr("id", "total - copies as links", "root")
+
+
 def classes_of(members: DataFrame, links: DataFrame) -> DataFrame:
     """Add `n_links` and `component_id` to rows that name the `id` of their first copy and the number of `copies`.
 

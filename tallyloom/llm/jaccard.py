@@ -9,7 +9,9 @@ No step can lose a link, and each leaves less for the next:
    atoms are ordered rarest first, so that common passages stay out of the prefixes.
 4. Sets are grouped in families of close relatives. Families are paired through their prefix atoms, so a thousand
    near-copies make one index entry, not half a million candidates.
-5. Paired families are cut into tiles of bounded size, which `set_relations` joins with a block-skipping index,
+5. A crowded family is measured against its centre, the atoms that most of its sets hold. The sets so near to it that
+   any two must link form a clique, whose links follow from its size without a comparison.
+6. Paired families are cut into tiles of bounded size, which `set_relations` joins with a block-skipping index,
    deriving each set's overlaps from those of the relative before it.
 """
 
@@ -25,11 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Texts, changes, lists, map_batches, map_texts, offsets_of, whole_groups
-from tallyloom.llm.components import LINK_SUMMARY, classes_of, summarise_links
+from tallyloom.llm.components import LINK_SUMMARY, classes_of, summarise_cliques, summarise_links
 from tallyloom.llm.corpus import one_per_id, per_document, store, stored
 from tallyloom.llm.hashing import ascii_lower, ngram_hashes, span_hashes, word_spans
 from tallyloom.llm.set_relations import Sets, join_sets
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import lookup_join, salted_join
 from tallyloom.runtime import parallelism
 
 # A tile holds two stripes of a family, each with about this many sets and atoms at most.
@@ -59,8 +61,11 @@ def link_similar_documents(docs: DataFrame, *, shingle_words: int = 5, percent:
         members = store(_with_first_copy(profiles))
         open_texts = texts.join(per_document(store(_open_sets(profiles, members, percent))), "doc_id")
     with stored(_shingled(open_texts, shingle_words, 1, ["doc_id", "copies"])) as shingled:
-        sets = _in_stripes(store(_in_families(shingled.withColumnRenamed("doc_id", "id"), percent)))
-    links = store(map_batches(_tiles(sets, percent), partial(_join_tiles, percent=percent), LINK_SUMMARY))
+        sets = store(_in_families(shingled.withColumnRenamed("doc_id", "id"), percent))
+    cliques = store(_cliques(sets, percent))
+    tiles = _tiles(_in_stripes(sets, cliques), percent)
+    compared = map_batches(tiles, partial(_join_tiles, percent=percent), LINK_SUMMARY)
+    links = store(compared.union(summarise_cliques(cliques)))
     return classes_of(members, links).select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 
@@ -150,15 +155,39 @@ def _in_prefix(percent: int) -> Column:
     return 100 * F.col("reach") >= percent * F.col("size")
 
 
-def _in_stripes(sets: DataFrame) -> DataFrame:
-    """Add the family's number of `stripes` and the set's own `stripe`."""
+def _cliques(sets: DataFrame, percent: int) -> DataFrame:
+    """The `id` and `copies` of the sets near the centre of a crowded family. The `clique` is named after the centre.
+
+    Sets that hold a and b of a centre's c shingles share at least a + b - c. A member's half of that, a - c / 2, covers
+    its own part of the overlap that a link needs, so any two members link.
+    """
+    crowds = store(sets.groupBy("family").count().where(F.col("count") > STRIPE_SETS))
+    holdings = lookup_join(sets, crowds, "family", "inner").select("*", F.inline("atoms")).drop("atoms", "reach")
+    holders = holdings.groupBy("family", "count", "atom", "weight").agg(F.count("*").alias("holders"))
+    central = store(holders.where("2 * holders > count").select("family", "atom", "weight"))
+    outline = F.sum("weight").alias("centre_size"), F.bit_xor("atom").alias("clique")
+    overlaps = (
+        lookup_join(holdings, central.drop("weight"), ["family", "atom"], "left_semi")
+        .groupBy("id", "size", "copies", "family")
+        .agg(F.sum("weight").alias("held"))
+    )
+    return (
+        lookup_join(overlaps, central.groupBy("family").agg(*outline), "family")
+        .where(f"{100 + percent} * (2 * held - centre_size) >= {2 * percent} * size")
+        .select("id", "copies", "clique")
+    )
+
+
+def _in_stripes(sets: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Make each `clique` a family of its own, and add the family's number of `stripes` and the set's own `stripe`."""
+    sets = lookup_join(sets, cliques.drop("copies"), "id").withColumn("family", F.coalesce("clique", "family"))
     stripes = F.ceil(F.greatest(F.count("*") / STRIPE_SETS, F.sum(F.size("atoms")) / STRIPE_ATOMS))
     families = store(sets.groupBy("family").agg(stripes.alias("stripes")))
     return store(salted_join(sets, families, "family").withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes")))
 
 
 def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Each family as `left`, with itself and with every later family whose sets its own could link with as `right`."""
+    """Each family as `left`, and as `right` every later one that it could link with and, unless a clique, itself."""
     family = F.struct("family", "stripes")
     index = store(
         sets.select(family.alias("left"), "size", F.inline("atoms"))
@@ -172,7 +201,7 @@ def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
         salted_join(index, early, "atom")
         .where("`left` != `right` and size <= right_reach and right_size <= reach")
         .select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        .union(sets.select(family, family))
+        .union(sets.where("clique is null").select(family, family))
         .distinct()
     )
 

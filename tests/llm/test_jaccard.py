@@ -47,6 +47,31 @@ def test_made_up_families_match_brute_force(documents, monkeypatch, salting, wid
     assert rows(found) == brute_force(texts, width, percent)
 
 
+def edited_copies(lengths: list[int], edits: list[int]) -> dict[int, str]:
+    """Made-up copies of one text, cut to the lengths and with that many words replaced."""
+    draw, texts = random.Random(0), {}
+    for doc_id, (length, count) in enumerate(zip(lengths, edits)):
+        changed = draw.sample(range(length), count)
+        texts[doc_id] = " ".join(f"x{draw.randrange(9)}" if at in changed else f"w{at}" for at in range(length))
+    return texts
+
+
+def test_a_clique_and_the_looser_copies_around_it_match_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "STRIPE_SETS", 12)
+    draw = random.Random(1)
+    texts = edited_copies(draw.choices(range(124, 140), k=400), draw.choices([0, 1, 1, 1, 2, 3], k=400))
+    assert rows(link_similar_documents(documents(*texts.items()))) == brute_force(texts)
+
+
+def test_close_copies_are_linked_without_a_tile(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "STRIPE_SETS", 12)
+    made, tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *arguments: made.append(tiles(*arguments)) or made[0])
+    texts = edited_copies([200] * 300, [1] * 300)
+    assert rows(link_similar_documents(documents(*texts.items()))) == brute_force(texts)
+    assert made[0].count() == 0
+
+
 def test_the_query_matches_brute_force(spark, sample_texts):
     assert rows(queries.jaccard_join(spark, data_folder("sf0.001"))) == brute_force(sample_texts)
 
