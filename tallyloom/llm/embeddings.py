@@ -5,6 +5,9 @@ a 128-bit digest. Only ids meet by cell, so up to here the cost of a shuffle doe
 join then fetches the vectors that met another, and their cosines are verified cell by cell. A crowded cell is cut
 into tiles of bounded size. A link is counted in the first cell where its ends meet, and tasks return counts and a
 spanning forest, never the pairs.
+
+The vectors of a crowded cell are first measured against their mean. Those within half the threshold's angle of it
+all link with one another, so they form a clique that is compared only with the rest.
 """
 
 from __future__ import annotations
@@ -15,11 +18,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import changes, lists, map_batches, offsets_of, row_slices, whole_groups
-from tallyloom.llm.components import LINK_SUMMARY, classes_of, summarise_links
+from tallyloom.llm.components import LINK_SUMMARY, classes_of, summarise_cliques, summarise_links
 from tallyloom.llm.corpus import one_per_id, per_document, store, stored
 from tallyloom.llm.lattice import LatticeHash
 from tallyloom.operators.skew import lookup_join, salted_join
@@ -29,6 +32,9 @@ STRIPE_VECTORS = 256
 
 _HASHED_ROWS = 128
 _SMALLEST_RADIUS = 1e-4
+# Means are summed in whole steps of this size, so that they don't depend on the order of the rows.
+_MEAN_STEP = 2**-20
+_ROUNDING_MARGIN = 1e-9
 
 
 def link_similar_vectors(
@@ -37,8 +43,8 @@ def link_similar_vectors(
     """Link rows with the same `label` whose `embedding`s have a cosine of `threshold` or more.
 
     Each row gives `vec_id`, `n_links`, `component_id` (the smallest id that links reach) and `kept` (it is that id).
-    Every link is verified in double precision. The default hashing finds over 99% of the pairs right at the threshold,
-    and more above it.
+    Every link is verified in double precision, by its own cosine or by those of its ends with a common centre. The
+    default hashing finds over 99% of the pairs right at the threshold, and more above it.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or not finite throughout.
     Vectors of different lengths never link. Rows that share an id count once, by the vector that sorts last, and an
@@ -57,10 +63,15 @@ def link_similar_vectors(
         digests = rows.select("vec_id", F.when(usable, digest).alias("digest"))
         copied = lookup_join(digests, distinct.where("copies > 1").drop("cells"), "digest")
         members = store(copied.select("vec_id", F.coalesce("id", "vec_id").alias("id"), "copies"))
-        visitors = store(_visitors(distinct, hashing))
+        meetings = store(_meetings(distinct, hashing))
+        crowded = meetings.where(F.col("visitors") > STRIPE_VECTORS)
+        with stored(lookup_join(_visits(distinct), crowded, "cell", "inner")) as crowds:
+            cliques = store(_cliques(rows.selectExpr("vec_id as id", "embedding"), crowds, threshold))
+            meetings = store(_with_largest_clique(meetings, crowds, cliques))
+        visitors = store(_visitors(distinct, meetings, cliques))
     fetched = rows.select(F.col("vec_id").alias("id"), group, "embedding").join(per_document(visitors), "id")
     verify = partial(_verify, threshold=threshold, hashing=hashing)
-    links = store(map_batches(_tiles(fetched, hashing), verify, LINK_SUMMARY))
+    links = store(map_batches(_tiles(fetched, hashing), verify, LINK_SUMMARY).union(summarise_cliques(cliques)))
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return classes_of(members, links).select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
@@ -86,32 +97,90 @@ def _distinct_cells(vectors: DataFrame, threshold: float, hashing: LatticeHash)
     )
 
 
-def _visitors(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """The ids that visit a cell with a resident and company. `visits` maps each such slot to its cell and stripes."""
-    visits = distinct.select("id", "copies", F.posexplode("cells").alias("slot", "cell"))
-    meetings = store(
-        visits.groupBy("cell")
+def _visits(distinct: DataFrame) -> DataFrame:
+    return distinct.select("*", F.posexplode("cells").alias("slot", "cell")).drop("digest", "cells")
+
+
+def _meetings(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """Each `cell` that has a resident and company, and its number of `visitors`."""
+    return (
+        _visits(distinct)
+        .groupBy("cell")
         .agg(F.count("*").alias("visitors"), F.bool_or(F.col("slot") % (hashing.probes + 1) == 0).alias("inhabited"))
         .where("inhabited and visitors > 1")
-        .select("cell", F.ceil(F.col("visitors") / STRIPE_VECTORS).alias("stripes"))
+        .drop("inhabited")
+    )
+
+
+def _cliques(vectors: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """The `id` and `copies` of the vectors near the mean of their largest crowd, whose cell names the `clique`."""
+
+    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in row_slices(batches, _HASHED_ROWS):
+            (values, norms), lengths = _scaled(batch["embedding"]), batch["embedding"].value_lengths().to_numpy()
+            yield [batch["id"], batch["copies"], batch["clique"], lists(values / np.repeat(norms, lengths), lengths)]
+
+    largest = store(crowds.groupBy("id", "copies").agg(F.max(F.struct("visitors", "cell"))["cell"].alias("clique")))
+    schema = "id bigint, copies bigint, clique bigint, unit array<double>"
+    units = map_batches(lookup_join(vectors, largest, "id", "inner"), normalise, schema)
+    means = store(
+        units.select("clique", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("clique", "axis")
+        .agg(F.sum((F.col("value") / _MEAN_STEP).cast("bigint")).alias("steps"))
+        .groupBy("clique")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "steps")))["steps"].alias("mean"))
+    )
+    least_cosine = ((1 + threshold) / 2) ** 0.5 + _ROUNDING_MARGIN
+    near = _dot("unit", "mean") > least_cosine * F.sqrt(_dot("mean", "mean"))
+    return lookup_join(units, means, "clique").where(near).select("id", "copies", "clique")
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _with_largest_clique(meetings: DataFrame, crowds: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add a crowded cell's `largest` clique, the numbers of `inner` stripes for it and `outer` ones for the rest."""
+    shares = lookup_join(crowds, cliques.drop("copies"), "id", "inner").groupBy("cell", "clique").count()
+    largest = store(shares.groupBy("cell").agg(F.max(F.struct("count", "clique")).alias("share")))
+    inner = F.coalesce("share.count", F.lit(0))
+    return meetings.join(largest, "cell", "left").select(
+        "cell",
+        F.col("share.clique").alias("largest"),
+        F.ceil(inner / STRIPE_VECTORS).alias("inner"),
+        F.ceil((F.col("visitors") - inner) / STRIPE_VECTORS).alias("outer"),
+    )
+
+
+def _visitors(distinct: DataFrame, meetings: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The ids that meet another. `visits` maps each such slot to its cell, stripe and number of stripes to face.
+
+    A cell's inner stripes come last and face only the outer ones. A vector without a `clique` is one by itself.
+    """
+    draw, inner, outer = F.xxhash64("id"), F.col("inner"), F.col("outer")
+    is_inner = F.col("clique") == F.col("largest")
+    stripe = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    visit = F.struct("cell", stripe.alias("stripe"), F.when(is_inner, outer).otherwise(outer + inner).alias("faced"))
+    return (
+        salted_join(_visits(lookup_join(distinct, cliques.drop("copies"), "id")), meetings, "cell")
+        .groupBy("id", "copies", F.coalesce("clique", "id").alias("clique"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", visit))).alias("visits"))
     )
-    own = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("cell", "stripes"))))
-    return salted_join(visits, meetings, "cell").groupBy("id").agg(F.max("copies").alias("copies"), own.alias("visits"))
 
 
 def _tiles(visitors: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """The vectors of every visited cell, dealt into a tile for each two stripes of the cell."""
+    """The vectors of every visited cell, dealt into a tile for each two stripes that face each other."""
     slots = F.sequence(F.lit(0), F.lit(hashing.tables * (hashing.probes + 1) - 1))
     # Where a vector met nobody, its own id stands for the cell.
     cells = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("visits", slot)["cell"], "id"))
     return (
         visitors.withColumn("cells", cells)
         .select("*", F.explode("visits").alias("slot", "visit"))
-        .select("id", "copies", "group", "embedding", "cells", "slot", "visit.*")
-        .withColumn("stripe", F.pmod(F.xxhash64("id"), "stripes"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        .select("id", "copies", "clique", "group", "embedding", "cells", "slot", "visit.*")
+        .where("faced > 0")
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faced") - 1)))
         .withColumn("tile", F.xxhash64("cell", F.least("stripe", "facing"), F.greatest("stripe", "facing")))
-        .drop("cell", "stripes")
+        .drop("cell", "faced")
         .repartition(parallelism(visitors.sparkSession), "tile")
         .sortWithinPartitions("tile", "group")
     )
@@ -119,7 +188,7 @@ def _tiles(visitors: DataFrame, hashing: LatticeHash) -> DataFrame:
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float, hashing: LatticeHash) -> Iterator[list]:
     for batch in whole_groups(batches, "tile", 2 * STRIPE_VECTORS):
-        ids, stripes, facing = (batch[name].to_numpy() for name in ("id", "stripe", "facing"))
+        ids, cliques, stripes, facing = (batch[name].to_numpy() for name in ("id", "clique", "stripe", "facing"))
         tables, probes = np.divmod(batch["slot"].to_numpy(), hashing.probes + 1)
         values, norms = _scaled(batch["embedding"])
         offsets = offsets_of(batch["embedding"].value_lengths())
@@ -130,7 +199,7 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float, hashing: Lattic
             tile = values[offsets[start] : offsets[end]].reshape(end - start, -1)
             pairs.append(start + np.argwhere(tile @ tile.T / np.outer(norms[start:end], norms[start:end]) >= threshold))
         hosts, guests = np.concatenate(pairs).T
-        meeting = (probes[hosts] == 0) & (facing[hosts] == stripes[guests]) & (ids[hosts] != ids[guests])
+        meeting = (probes[hosts] == 0) & (facing[hosts] == stripes[guests]) & (cliques[hosts] != cliques[guests])
         hosts, guests = hosts[meeting], guests[meeting]
 
         # Meetings are ordered by table, and within a table the one in the cell of the smaller id comes first.

@@ -4,7 +4,7 @@ import pytest
 from tallyloom import runtime
 from tallyloom.llm import embeddings, queries
 from tallyloom.llm.embeddings import link_similar_vectors
-from tallyloom.llm.lattice import ROOTS, nearest_point
+from tallyloom.llm.lattice import ROOTS, LatticeHash, nearest_point
 from tests.llm.plain import link_classes, sample_rows
 from tests.support import data_folder, rows
 
@@ -51,6 +51,27 @@ def test_a_crowded_cell_counts_every_link_once(table, monkeypatch, salting):
     assert rows(link_similar_vectors(table(VECTORS, *vectors))) == brute_force(vectors)
 
 
+def test_a_clique_and_the_looser_copies_around_it_match_brute_force(table, monkeypatch):
+    monkeypatch.setattr(embeddings, "STRIPE_VECTORS", 16)
+    random = np.random.default_rng(3)
+    centre = np.tile(random.normal(size=16), (60, 1))
+    values = np.concatenate([turned(random, centre, cosine) for cosine in (0.9999, 0.9951, 0.9949, 0.99)])
+    vectors = [(vec_id, 0, row) for vec_id, row in enumerate([*values.tolist(), *values[::7].tolist()])]
+    # With this many tables, no pair is missed.
+    assert rows(link_similar_vectors(table(VECTORS, *vectors), hashing=LatticeHash(tables=24))) == brute_force(vectors)
+
+
+def test_close_copies_are_linked_without_a_tile(table, monkeypatch):
+    monkeypatch.setattr(embeddings, "STRIPE_VECTORS", 1)
+    made, tiles = [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_tiles", lambda *arguments: made.append(tiles(*arguments)) or made[0])
+    random = np.random.default_rng(4)
+    values = turned(random, np.tile(random.normal(size=16), (300, 1)), 0.998)
+    vectors = [(vec_id, 0, row) for vec_id, row in enumerate(values.tolist())]
+    assert rows(link_similar_vectors(table(VECTORS, *vectors))) == brute_force(vectors)
+    assert made[0].count() == 0
+
+
 def test_no_working_table_holds_the_vectors(table, monkeypatch):
     written, write = [], runtime._written
     monkeypatch.setattr(runtime, "_written", lambda df, folder: written.extend(df.dtypes) or write(df, folder))
