@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 # What a one-line notice calls each licence.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
@@ -49,6 +51,10 @@ _BSD = (
     "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
     "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
+_NO_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
 STANDARD_TEXTS = {
     "AGPL-3.0": _GNU.format("Affero General", "3"),
     "Apache-2.0": (
@@ -60,10 +66,8 @@ STANDARD_TEXTS = {
         "limitations under the License."
     ),
     "BSD-2-Clause": _BSD.format(""),
-    "BSD-3-Clause": _BSD.format(
-        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission."
-    ),
+    "BSD-3-Clause": _BSD.format(_NO_ENDORSEMENT),
+    "GPL-1.0": _GNU.format("General", "1"),
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
     "ISC": (
@@ -72,7 +76,7 @@ STANDARD_TEXTS = {
     ),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    PROPRIETARY: "All rights reserved.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -92,8 +96,30 @@ STANDARD_TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# The paragraph that tells a licence's full text from all others: its title, or else the clause that only it has.
+_HALLMARKS = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-1.0": "The Artistic License",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSD-3-Clause": _NO_ENDORSEMENT,
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 TEMPLATES = (
     *STANDARD_TEXTS.items(),
+    *_HALLMARKS.items(),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
     *((license_id, notice.format(name)) for license_id in _NAMES for name in _NAMES[license_id] for notice in _NOTICES),
 )

@@ -18,7 +18,7 @@ from tallyloom.functions.names import cols
 from tallyloom.llm.batches import Texts, changes, map_texts, offsets_of, ranges
 from tallyloom.llm.corpus import store
 from tallyloom.llm.hashing import ascii_lower, between, span_hashes, word_spans
-from tallyloom.llm.license_templates import TEMPLATES
+from tallyloom.llm.license_templates import PROPRIETARY, TEMPLATES
 from tallyloom.operators.skew import salted_join
 
 UNRECOGNISED = "NOASSERTION"
@@ -51,17 +51,29 @@ class TemplateIndex:
         self._norms = np.sqrt(np.bincount(self._holders, self._weights**2, len(texts)))
 
     def best_matches(self, texts: Texts, threshold: float) -> list[pa.Array]:
-        """Each text's licence and cosine. Of several matches, the one that accounts for the longest wording wins."""
+        """Each text's licence and cosine.
+
+        A file states its own licence before those of what it bundles, so the first match marks the place. Of the
+        passages that overlap it, the one that accounts for the longest wording wins. Open licences often begin by
+        reserving all rights, so that counts only where nothing else matches.
+        """
         starts, terms, hashes = _terms(texts)
         known = self._vocabulary.get_indexer(hashes)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for bounds in _passage_starts(texts):
+        found = [(*np.empty((3, 0), np.int64), np.empty(0))]
+        for bounds in _passage_starts(texts, starts):
             passages = np.repeat(np.arange(len(bounds)), np.diff(np.searchsorted(starts, bounds), append=len(starts)))
             passages, distinct, frequencies = _term_frequencies(passages, terms)
             for matched, templates, cosines in self._matches(passages, known[distinct], frequencies, threshold):
-                found.append((texts.owner(bounds[matched]), templates, cosines))
-        owners, templates, cosines = map(np.concatenate, zip(*found))
-        order = np.lexsort((templates, -(cosines * self._norms[templates]).round(9), owners))
+                found.append((bounds[matched], bounds[matched + 1], templates, cosines))
+        begins, ends, templates, cosines = map(np.concatenate, zip(*found))
+        owners, reserving = texts.owner(begins), self.licenses[templates] == PROPRIETARY
+        first_ends = texts.offsets[1:].copy()
+        np.minimum.at(first_ends, owners[~reserving], ends[~reserving])
+        later = begins >= first_ends[owners]
+        # A passage that runs on past the first match counts as later too, if its wording fits better further down.
+        further_down = pd.Series(cosines * later).groupby([owners, templates]).transform("max").to_numpy()
+        later |= (ends > first_ends[owners]) & (cosines < further_down)
+        order = np.lexsort((templates, -(cosines * self._norms[templates]).round(9), later, reserving, owners))
         best = order[changes(owners[order])]
         licenses, similarities = np.full(len(texts), None), np.full(len(texts), None)
         licenses[owners[best]], similarities[owners[best]] = self.licenses[templates[best]], cosines[best]
@@ -97,7 +109,7 @@ def scan_licenses(
 ) -> DataFrame:
     """For rows of `path` and `text`: the `carry` columns, `path`, `license`, `similarity`, `inherited_from`.
 
-    `templates` are pairs of a licence and one of its wordings. A file whose own text matches one keeps that licence.
+    `templates` are pairs of a licence and one of its wordings. A file whose own text matches any keeps the first.
     Any other inherits from the licence files of the nearest folder on its path that has some, and names the first of
     them; several licences there are joined with AND. A licence file that matches nothing is NOASSERTION, and hides
     those above it.
@@ -156,9 +168,12 @@ def _term_frequencies(passages: np.ndarray, terms: np.ndarray) -> tuple[np.ndarr
     return pairs >> 32, pairs & 0xFFFFFFFF, 1 + np.log(counts)
 
 
-def _passage_starts(texts: Texts) -> list[np.ndarray]:
-    """Where the lines start, where the paragraphs that blank lines set apart do, and where the texts do."""
+def _passage_starts(texts: Texts, term_starts: np.ndarray) -> list[np.ndarray]:
+    """Where the lines, the paragraphs and the texts start, each followed by the end of the last.
+
+    Paragraphs come twice: set apart by blank lines, and by lines without a term, such as a comment's bare `#`.
+    """
     wholes = np.unique(texts.offsets)
     lines = np.union1d(wholes, np.flatnonzero(texts.data == ord("\n")) + 1)
-    blank = Texts(texts.data, lines).count(word_spans(texts)[0]) == 0
-    return [lines, np.union1d(wholes, lines[:-1][blank]), wholes]
+    breaks = [lines[:-1][Texts(texts.data, lines).count(starts) == 0] for starts in (word_spans(texts)[0], term_starts)]
+    return [lines, *(np.union1d(wholes, own) for own in breaks), wholes]

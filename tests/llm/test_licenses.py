@@ -60,6 +60,28 @@ def test_notices_are_found_at_the_end_of_prose_and_nowhere_else(table, sample_te
     assert [row[1] for row in rows(found)] == [notices.get((text or "").split("\n")[-1]) for text in texts]
 
 
+def test_a_file_gets_the_licence_that_it_states_first(table):
+    # The owner and the project are made up for the test.
+    owner = "Copyright 2020 Ann Example\nAll rights reserved."
+    about = "This file is part of Frobnitz, a toolkit for sorting pebbles by colour, weight, smoothness and origin."
+    bundled = f"Bundled code:\n\n{STANDARD_TEXTS['MIT']}\n\n{STANDARD_TEXTS['GPL-3.0']}"
+    apache = "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS"
+    lesser = "GNU Lesser General Public License"
+    clauses = re.sub(r" (?=\d\. |THIS SOFTWARE IS)", "\n\n", STANDARD_TEXTS["BSD-3-Clause"])
+    comment = "\n\n".join([about, owner, about[::-1], textwrap.fill(STANDARD_TEXTS["MPL-2.0"], 40)])
+    expected = [
+        (apache, "Apache-2.0"),
+        (f"{apache}\n\n{bundled}", "Apache-2.0"),
+        (f"{owner}\n\n{clauses}\n\n{bundled}", "BSD-3-Clause"),
+        (f"MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n{owner}", "MPL-1.1"),
+        (f"{lesser.upper()}\nVersion 2.1, February 1999\n\n{about}\n\nSee the {lesser} 2.1 of February", "LGPL-2.1"),
+        (re.sub("(?m)^", "# ", comment) + "\nimport os", "MPL-2.0"),
+        (f"{owner}\n\n{about}", "LicenseRef-Proprietary"),
+    ]
+    found = scan_licenses(table(FILES, *((str(index), text) for index, (text, _) in enumerate(expected))))
+    assert [row[1] for row in rows(found)] == [license_id for _, license_id in expected]
+
+
 def test_files_inherit_from_the_nearest_folder_with_a_licence_file(table, salting):
     mit, apache, gpl = (STANDARD_TEXTS[name] for name in ("MIT", "Apache-2.0", "GPL-3.0"))
     expected = [
