@@ -11,7 +11,7 @@ most of the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from tallyloom.operators.numbering import number_rows, running_total
 from tallyloom.operators.ordering import descending
 from tallyloom.operators.skew import lookup_join
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 _CLAIMS_PER_ROW = 1_000
 
 
@@ -41,7 +43,7 @@ class Mix:
 
 def plan_mix(
     docs: DataFrame,
-    weights: Sequence[float],
+    weights: Weights,
     *,
     budget: float = 1.0,
     max_epochs: int = 1,
@@ -51,7 +53,8 @@ def plan_mix(
 ) -> Mix:
     """Share `budget` times the corpus's words among the sources by weight.
 
-    The sources, in code point order with null last, take the `weights` in turn and over again. No target exceeds
+    `weights` maps sources to their weights, and nothing is taken of a source that it doesn't name. If it is a
+    sequence, the sources, in code point order with null last, take its values in turn and over again. No target exceeds
     `max_epochs` times its source's size; the excess is shared among the others by weight. A source gets its target
     to within about a block, and the document in which its last block ends is taken in part.
 
@@ -59,14 +62,16 @@ def plan_mix(
     to the source that sorts first, a rerun with the same seed takes the same words, and an empty table gives empty
     ones.
     """
-    if not weights or min(*weights, max_epochs, block_words, shard_blocks) <= 0 or budget < 0:
+    values = weights.values() if isinstance(weights, Mapping) else weights
+    if not values or min(*values, max_epochs, block_words, shard_blocks) <= 0 or budget < 0:
         raise ValueError("weights, epochs and the sizes of blocks and shards must be positive, the budget not negative")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     draw = F.xxhash64(F.lit(seed), "doc_id")
     sized = store(docs.select("doc_id", "source", size.alias("size"), draw.alias("draw")))
     sources = _weighted_sources(sized, weights)
-    rows, words = sources.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("rows", "source_size")]).first()
-    wanted = min(budget, max_epochs) * words
+    amounts = "rows", "source_size", F.when(F.col("weight") > 0, F.col("source_size"))
+    rows, words, on_offer = sources.agg(*[F.coalesce(F.sum(amount), F.lit(0)) for amount in amounts]).first()
+    wanted = min(budget * words, max_epochs * on_offer)
     sources = _with_targets(sources, wanted, max_epochs)
     seats = _apportion(sources, wanted, block_words).withColumn("shard", F.expr(f"seat div {shard_blocks}"))
 
@@ -108,19 +113,25 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def _weighted_sources(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
+def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
     """Each source's `source_no`, `weight`, `rows` and `source_size`, and the `source_start` of its words."""
     totals = store(sized.groupBy("source").agg(F.count("*").alias("rows"), F.sum("size").alias("source_size")))
     count = totals.count()
     numbered = number_rows(totals, "source", "source_no", rows=count)
-    weight = F.lit([float(weight) for weight in weights])[(F.col("source_no") % len(weights)).cast("int")]
     return store(
         running_total(numbered, "source", "source_size", "source_end", rows=count).withColumns(
-            {"weight": weight, "source_start": F.col("source_end") - F.col("source_size")}
+            {"weight": _weight(weights), "source_start": F.col("source_end") - F.col("source_size")}
         )
     )
 
 
+def _weight(weights: Weights) -> Column:
+    if isinstance(weights, Mapping):
+        named = [F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items()]
+        return F.coalesce(*named, F.lit(0.0))
+    return F.lit([float(weight) for weight in weights])[(F.col("source_no") % len(weights)).cast("int")]
+
+
 def _with_targets(sources: DataFrame, wanted: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't used up make good for those that are."""
     capacity, level = max_epochs * F.col("source_size"), 0.0

@@ -92,6 +92,14 @@ def test_the_query_meets_every_target_within_a_block(spark):
     assert all(0 <= row.taken <= 2 * row.size for row in found)
 
 
+@pytest.mark.parametrize("budget, web, unknown", [(0.4, 90, 30), (1.0, 100, 100)])
+def test_weights_by_name_leave_other_sources_out(table, budget, web, unknown):
+    docs = table(DOCS, *((index, source, "w " * 10, "", "") for index, source in enumerate(["web", "spam", None] * 10)))
+    mix = plan_mix(docs, {"web": 3, None: 1, "absent": 5}, budget=budget, block_words=5)
+    assert totals(rows(mix.documents, "source", "taken")) == Counter({"web": web, None: unknown})
+    assert dict(rows(mix.quotas, "source", "blocks")) == {"web": web // 5, None: unknown // 5}
+
+
 def test_repeated_rows_null_ids_and_tables_without_words(table):
     repeated = table(DOCS, *[(1, "a", "x y", "", "")] * 2, (None, None, "x y z w", "", ""))
     assert rows(plan_mix(repeated, [1], block_words=2).documents, "doc_id", "taken") == [(1, 2), (1, 2), (None, 4)]
