@@ -25,15 +25,20 @@ _TYPES = {
 _LIMITS = {
     "minimum": ("number", lambda value, limit: value >= limit),
     "maximum": ("number", lambda value, limit: value <= limit),
+    "exclusiveMinimum": ("number", lambda value, limit: value > limit),
+    "exclusiveMaximum": ("number", lambda value, limit: value < limit),
     "minLength": ("string", lambda value, limit: len(value) >= limit),
     "maxLength": ("string", lambda value, limit: len(value) <= limit),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
+    "uniqueItems": ("array", lambda value, unique: not unique or len(set(map(canonical_json, value))) == len(value)),
     "required": ("object", lambda value, names: value.keys() >= set(names)),
 }
-_KEYWORDS = {*_LIMITS, "type", "enum", "anyOf", "items", "properties", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
+# The keywords that combine schemas, and what each asks of their verdicts.
+_COMBINERS = {"allOf": all, "anyOf": any, "oneOf": lambda verdicts: sum(verdicts) == 1}
+_KEYWORDS = {*_LIMITS, *_COMBINERS, "type", "enum", "const", "items", "properties", "additionalProperties", "$ref"}
+_ANNOTATIONS = {"$schema", "$defs", "$comment", "title", "description", "default", "examples", "format", "deprecated"}
 _CANONICAL = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
@@ -66,36 +71,45 @@ def parse_json(text: str) -> Any:
     return value
 
 
-def require_supported(schema: Schema) -> None:
-    """Raise for a keyword that `conforms` would otherwise ignore."""
+def require_supported(schema: Schema, root: Schema | None = None) -> None:
+    """Raise for a keyword that `conforms` would otherwise ignore, or a `$ref` that it cannot follow."""
     if isinstance(schema, bool):
         return
+    root = root or schema
     if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported JSON Schema keywords: {', '.join(sorted(unknown))}")
-    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", [])]
-    for part in [*inner, *schema.get("properties", {}).values()]:
-        require_supported(part)
+    if "$ref" in schema and schema["$ref"] not in _targets(root):
+        raise ValueError(f"unsupported $ref, to neither the schema nor one of its $defs: {schema['$ref']}")
+    inner = [schema.get("items", True), schema.get("additionalProperties", True)]
+    inner += [part for word in _COMBINERS for part in schema.get(word, [])]
+    for part in [*inner, *schema.get("properties", {}).values(), *schema.get("$defs", {}).values()]:
+        require_supported(part, root)
 
 
-def conforms(value: Any, schema: Schema) -> bool:
-    """Whether a parsed value is valid under a JSON Schema."""
+def conforms(value: Any, schema: Schema, root: Schema | None = None) -> bool:
+    """Whether a parsed value is valid under a JSON Schema, which may be a part of the schema `root`."""
     if isinstance(schema, bool):
         return schema
+    root, members = root or schema, schema.get("properties", {})
     kinds, others = schema.get("type", list(_TYPES)), schema.get("additionalProperties", True)
     limits = [(test, schema[word]) for word, (kind, test) in _LIMITS.items() if word in schema and _is(value, kind)]
+    combined = [(test, schema[word]) for word, test in _COMBINERS.items() if word in schema]
     return (
         any(_is(value, kind) for kind in ([kinds] if isinstance(kinds, str) else kinds))
         and all(test(value, limit) for test, limit in limits)
         and ("enum" not in schema or canonical_json(value) in map(canonical_json, schema["enum"]))
-        and any(conforms(value, choice) for choice in schema.get("anyOf", [True]))
-        and (not _is(value, "array") or all(conforms(item, schema.get("items", True)) for item in value))
-        and (
-            not _is(value, "object")
-            or all(conforms(member, schema.get("properties", {}).get(name, others)) for name, member in value.items())
-        )
+        and ("const" not in schema or canonical_json(value) == canonical_json(schema["const"]))
+        and ("$ref" not in schema or conforms(value, _targets(root)[schema["$ref"]], root))
+        and all(test(conforms(value, part, root) for part in parts) for test, parts in combined)
+        and (not _is(value, "array") or all(conforms(item, schema.get("items", True), root) for item in value))
+        and (not _is(value, "object") or all(conforms(value[name], members.get(name, others), root) for name in value))
     )
 
 
+def _targets(root: Mapping[str, Any]) -> dict[str, Schema]:
+    return {"#": root} | {f"#/$defs/{name}": part for name, part in root.get("$defs", {}).items()}
+
+
 def _is(value: Any, kind: str) -> bool:
     return type(value) in _TYPES[kind]
 
@@ -143,5 +157,8 @@ def _checked(call: dict, tools: Mapping[str, Schema]) -> tuple[dict, str | None]
     elif call["name"] not in tools:
         problem = "unknown_tool"
     else:
-        problem = None if conforms(arguments, tools[call["name"]]) else "invalid_arguments"
+        try:
+            problem = None if conforms(arguments, tools[call["name"]]) else "invalid_arguments"
+        except RecursionError:
+            problem = "malformed_arguments"
     return {"id": call["id"], "name": call["name"], "arguments": arguments}, problem

@@ -151,6 +151,6 @@ def test_schemas(schema, valid, invalid):
 
 
 def test_unknown_keywords_and_unwritable_json_are_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        require_supported({"properties": {"a": {"oneOf": []}}})
+    with pytest.raises(ValueError, match="patternProperties"):
+        require_supported({"properties": {"a": {"patternProperties": {}}}})
     assert [parse_json(text) for text in ("[NaN]", "[1e999]", '["\\ud800"]', "[" * 100_000)] == [None] * 4
