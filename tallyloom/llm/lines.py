@@ -5,6 +5,9 @@ run are sure to share a fingerprint. The positions of fingerprints that recur ar
 the ends of the windows that selected them. Positions that extend alike form a group, whose first member stays and
 whose others are deleted; overlapping matches add up to the whole run. Grouping instead of pairing keeps the work
 linear, however often a line recurs.
+
+A header or footer is often one line that is too short for a window. Such lines are counted over all documents, and
+each one that documents share is a window by itself.
 """
 
 from __future__ import annotations
@@ -21,9 +24,14 @@ from tallyloom.operators.skew import salted_join
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_bytes: int = 100) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, *, min_lines: int = 2, min_bytes: int = 100, min_documents: int = 2
+) -> DataFrame:
     """Delete every run of lines that also starts earlier, if it has `min_lines` lines or `min_bytes` bytes.
 
+    A shorter line loses its later copies too if `min_documents` documents hold it. By default, then, the only repeat
+    that stays is a lone short line within the one document that has it.
+
     Earlier means under a smaller `doc_id`, or further up in the same text. Lines are compared without the white space
     around them, by 128-bit hashes. Blank lines are never deleted and don't interrupt a run. The result has all columns
     of `docs`, with `text` shortened, and the deleted lines' numbers, from 0, as `removed_lines`.
@@ -31,11 +39,16 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_bytes: int
     A null text stays null. Rows that share an id count once, by the text that sorts last; a row without an id is not
     compared and loses nothing; an empty table gives an empty one.
     """
-    if min_lines < 1 or min_bytes < 1:
-        raise ValueError("min_lines and min_bytes must be positive")
+    if min(min_lines, min_bytes, min_documents) < 1:
+        raise ValueError("min_lines, min_bytes and min_documents must be positive")
     docs = one_per_id(docs.drop("removed_lines"))
-    with stored(select_fingerprints(docs, min_lines, min_bytes)) as fingerprints:
-        removals = per_document(store(_later_lines(fingerprints)))
+    with (
+        stored(select_fingerprints(docs, min_lines, min_bytes)) as fingerprints,
+        stored(_hashed_lines(docs).where(F.col("bytes") < min_bytes).drop("bytes")) as short_lines,
+    ):
+        later = _later_runs(fingerprints).union(_later_shared_lines(short_lines, min_documents))
+        numbers = later.groupBy("owner").agg(F.sort_array(F.collect_set("no")).alias("removed_lines"))
+        removals = per_document(store(numbers))
 
     left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "removed_lines")
     shortened = F.array_join(F.transform(left, lambda number: F.col("__lines")[number]), "\n")
@@ -54,13 +67,7 @@ def select_fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> Data
 
     An extension holds one such window: the hashes `before` and `after` the fingerprint, and the numbers of its `lines`.
     """
-    line = F.btrim("line", F.lit(_WHITE_SPACE))
-    lines = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-        .select("doc_id", "no", F.unhex(F.md5(line)).alias("hash"), F.octet_length(line).alias("bytes"))
-        .where("bytes > 0")
-    )
+    lines = _hashed_lines(docs)
     in_text, steps = Window.partitionBy("doc_id").orderBy("no"), range(1 - min_lines, min_lines)
     around = [F.lead(F.struct("no", "hash", "bytes"), step).over(in_text).alias(f"at {step}") for step in steps]
 
@@ -88,16 +95,32 @@ def select_fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> Data
     )
 
 
-def _later_lines(fingerprints: DataFrame) -> DataFrame:
-    """For each `owner` that loses any, the sorted numbers of its lines in matches that also stand earlier."""
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """A row for each line that isn't blank: `doc_id`, its number `no`, and its `hash` and `bytes` once trimmed."""
+    line = F.btrim("line", F.lit(_WHITE_SPACE))
+    return (
+        docs.where(F.col("doc_id").isNotNull())
+        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+        .select("doc_id", "no", F.unhex(F.md5(line)).alias("hash"), F.octet_length(line).alias("bytes"))
+        .where("bytes > 0")
+    )
+
+
+def _later_runs(fingerprints: DataFrame) -> DataFrame:
+    """The `owner` and `no` of the lines of each match that also stands earlier."""
     recurring = store(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     matches = salted_join(fingerprints, recurring, "fingerprint").select(
         "fingerprint", F.col("doc_id").alias("owner"), F.inline("extensions")
     )
     firsts = matches.groupBy("fingerprint", "before", "after").agg(F.min(F.struct("owner", "lines")).alias("first"))
-    return (
-        matches.join(firsts.select("first.*"), ["owner", "lines"], "left_anti")
-        .select("owner", F.explode("lines").alias("no"))
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_set("no")).alias("removed_lines"))
-    )
+    later = matches.join(firsts.select("first.*"), ["owner", "lines"], "left_anti")
+    return later.select("owner", F.explode("lines").alias("no"))
+
+
+def _later_shared_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The `owner` and `no` of all but the first copy of each line that at least `min_documents` documents hold."""
+    place = F.struct("doc_id", "no")
+    counted = lines.groupBy("hash").agg(F.count_distinct("doc_id").alias("documents"), F.min(place).alias("first"))
+    shared = store(counted.where(F.col("documents") >= min_documents).select("hash", "first"))
+    later = salted_join(lines, shared, "hash").where(place != F.col("first"))
+    return later.select(F.col("doc_id").alias("owner"), "no")

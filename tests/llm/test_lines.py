@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -8,16 +9,20 @@ from tests.llm.plain import AWKWARD_TEXTS
 from tests.support import data_folder, rows
 
 
-def brute_force(texts: dict, min_lines: int, min_bytes: int) -> list[tuple]:
+def brute_force(texts: dict, min_lines: int, min_bytes: int, min_documents: int) -> list[tuple]:
     """Remember every run of lines, of any length."""
     seen, results = set(), []
+    holders = Counter()
+    for text in filter(None, texts.values()):
+        holders.update({(line.encode().strip(),) for line in text.split("\n")})
     for doc_id, text in sorted(texts.items()):
         lines, removed = (text or "").split("\n"), set()
         numbers = [number for number, line in enumerate(lines) if line.encode().strip()]
         for start in range(len(numbers)):
             for end in range(start + 1, len(numbers) + 1):
                 run = tuple(lines[number].encode().strip() for number in numbers[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_bytes):
+                long_enough = len(run) >= min_lines or sum(map(len, run)) >= min_bytes
+                if run in seen and (long_enough or holders[run] >= min_documents):
                     removed.update(numbers[start:end])
                 seen.add(run)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -25,20 +30,45 @@ def brute_force(texts: dict, min_lines: int, min_bytes: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("min_lines, min_bytes", [(1, 100), (3, 12), (5, 1_000)])
+@pytest.mark.parametrize("min_lines, min_bytes", [(1, 100), (2, 100), (3, 12), (5, 1_000)])
 def test_made_up_runs_match_brute_force(documents, salting, min_lines, min_bytes):
     draw = random.Random(min_lines)
     lines = ["", "  ", "a", " a\r", "b", "cc", "ééé", "seven b", "a line of some length"]
     texts = [*AWKWARD_TEXTS, "x\n" * 40, *("\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(150))]
     texts = dict(zip(draw.sample(range(-999, 999), len(texts)), texts))
-    found = remove_repeated_lines(documents(*texts.items()), min_lines=min_lines, min_bytes=min_bytes)
-    assert rows(found, "doc_id", "text", "removed_lines") == brute_force(texts, min_lines, min_bytes)
+    # No line is in that many documents, so winnowing alone has to find every run.
+    limits = {"min_lines": min_lines, "min_bytes": min_bytes, "min_documents": len(texts) + 1}
+    found = remove_repeated_lines(documents(*texts.items()), **limits)
+    assert rows(found, "doc_id", "text", "removed_lines") == brute_force(texts, **limits)
     assert "owner" in found.columns
 
 
+@pytest.mark.parametrize("min_documents", [2, 4])
+def test_made_up_short_lines_match_brute_force(documents, salting, min_documents):
+    draw = random.Random(min_documents)
+    lines = [*["", "a", " a\r", "ééé", "eleven byte", "twelve bytes"] * 30, *map(str, range(300))]
+    texts = [*AWKWARD_TEXTS, *("\n".join(draw.choices(lines, k=draw.randrange(14))) for _ in range(150))]
+    texts = dict(zip(draw.sample(range(-999, 999), len(texts)), texts))
+    found = remove_repeated_lines(documents(*texts.items()), min_bytes=12, min_documents=min_documents)
+    assert rows(found, "doc_id", "text", "removed_lines") == brute_force(texts, 2, 12, min_documents)
+
+
+@pytest.mark.parametrize("copies", [2, 50])
+def test_a_short_footer_stays_only_in_the_first_document(documents, copies):
+    # The pages and their footer are made up for the test.
+    pages = [(number, f"Page {number}\nThanks for reading.") for number in range(copies)]
+    found = rows(remove_repeated_lines(documents(*pages)), "doc_id", "text")
+    assert found == [pages[0], *((number, f"Page {number}") for number in range(1, copies))]
+
+
+def test_within_one_text_a_repeated_pair_goes_and_a_lone_short_line_stays(documents):
+    docs = documents((1, "a\nb\nc\na\nb\nd\nc"), (None, "c"))
+    assert rows(remove_repeated_lines(docs), "doc_id", "text") == [(1, "a\nb\nc\nd\nc"), (None, "c")]
+
+
 def test_the_query_matches_brute_force(spark, sample_texts):
     found = rows(queries.line_dedup(spark, data_folder("sf0.001")), "doc_id", "text", "removed_lines")
-    assert found == brute_force(sample_texts, 3, 100)
+    assert found == brute_force(sample_texts, 2, 100, 2)
 
 
 def test_winnowing_keeps_a_third_of_the_lines_for_windows_of_five(documents):

@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table, sample_texts)
     good, shortened, distinct, _ = ({row[0]: row[1] for row in result} for result in results)
 
     assert good == {row.doc_id: sample_texts[row.doc_id] for row in quality_rules(spark, folder).collect() if row.kept}
-    assert shortened == {doc_id: text for doc_id, text, _ in test_lines.brute_force(good, 3, 100) if words(text)}
+    assert shortened == {doc_id: text for doc_id, text, _ in test_lines.brute_force(good, 2, 100, 2) if words(text)}
     firsts = [doc_id for doc_id, _, smallest, _ in test_jaccard.brute_force(shortened) if doc_id == smallest]
     assert distinct == {doc_id: shortened[doc_id] for doc_id in firsts}
     mixed = results[-1]
