@@ -157,11 +157,13 @@ def write_workbooks(
         # The digest tells apart the names that cleaning or a case-blind file system would merge.
         digest = F.left(F.sha2(F.to_json(F.array(col(by))), 256), F.lit(24))
         stem = safe_file_name(F.concat_ws(" ", F.lit("rows"), F.left(col(by).cast("string"), F.lit(16)), digest))
+    # The key repeats the group's value, so it becomes a column only after the shuffle.
+    sheet_key = F.concat_ws(":", *cols(group), "__no")
     sheets = (
         nan_to_null(placed)
         .withColumn("__no", F.floor(F.col("__place") / rows_per_sheet) + 1)
-        .withColumn("__sheet", F.concat_ws(":", *cols(group), "__no"))
-        .repartition(max(spark.sparkContext.defaultParallelism, row_count // WRITTEN_ROWS_PER_TASK), "__sheet")
+        .repartition(max(spark.sparkContext.defaultParallelism, row_count // WRITTEN_ROWS_PER_TASK), sheet_key)
+        .withColumn("__sheet", sheet_key)
     )
     file_name = F.format_string("%s-%06d.xlsx", stem, "__no").alias("file_name")
     entry = F.struct(*cols(group), F.col("__no").alias("workbook_no"), file_name)

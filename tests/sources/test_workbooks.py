@@ -1,15 +1,17 @@
 import io
 import zipfile
 from contextlib import contextmanager
+from unittest.mock import Mock
 from xml.etree import ElementTree
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyloom.sources import workbooks, xlsx
 from tests.samples import NAN, workbook
-from tests.support import column, physical_plan, rows
+from tests.support import assert_same_rows, column, physical_plan, rows, shuffled_columns
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -153,6 +155,31 @@ def test_large_groups_fill_as_few_workbooks_as_hold_them(spark, table, tmp_path)
     assert back.count() == len(groups)
 
 
+@pytest.mark.parametrize(("by", "rows_per_sheet"), [("g", 9), ("g", 2), ("x", 9), ("x", 2), (None, 2)])
+def test_rows_reach_their_sheet_in_one_shuffle_that_carries_no_sheet_key(
+    table, tmp_path, monkeypatch, configure, by, rows_per_sheet
+):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(workbooks, "map_rows", spy := Mock(wraps=workbooks.map_rows))
+    df = table("id int, g string, x double", (1, "a", 0.5), (2, "a", 0.5), (3, "a", 0.5), (4, None, NAN))
+    workbooks.write_workbooks(df, str(tmp_path / "out"), by=by, order="id", rows_per_sheet=rows_per_sheet)
+    sheet_rows = spy.call_args.args[0]
+    assert physical_plan(sheet_rows).count("Exchange hashpartitioning") == 1
+    assert {name for name, _ in shuffled_columns(sheet_rows)[0]} - {"__no"} == set(df.columns)
+
+
+def test_missing_groups_repeated_rows_and_empty_tables_are_exported_whole(spark, table, tmp_path):
+    groups = [None, "", "1", ":1", "a", "a:1"]
+    records = [(row_no, group) for group in groups for row_no in (None, 1, 1)]
+    df, folder = table("id int, g string", *records).withColumn("filled", F.lit(True)), str(tmp_path / "out")
+    for rows_per_sheet, counts in ((3, [3]), (2, [2, 1])):
+        manifest = workbooks.write_workbooks(df, folder, by="g", order="id", rows_per_sheet=rows_per_sheet)
+        expected = [(group, number, count) for group in groups for number, count in enumerate(counts, 1)]
+        assert_same_rows(rows(manifest, "g", "workbook_no", "row_count"), expected)
+        assert_same_rows(rows(workbooks.read_workbooks(spark, folder, "id int, g string"), "id", "g"), records)
+    assert workbooks.write_workbooks(df.limit(0), folder, by="g", order="id").count() == 0
+
+
 def test_a_task_that_dies_after_writing_leaves_no_second_copy(spark, tmp_path, monkeypatch):
     class DyingWriter(workbooks.DraftWriter):
         @contextmanager

@@ -69,6 +69,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df: DataFrame) -> list[list[tuple[str, str]]]:
+    """With adaptive execution off: the names and types of the columns that cross each shuffle, the last one first."""
+
+    def below(node) -> list[list[tuple[str, str]]]:
+        found = [columns for at in range(node.children().size()) for columns in below(node.children().apply(at))]
+        if node.nodeName() != "Exchange":
+            return found
+        return [[(field.name(), field.dataType().catalogString()) for field in node.schema().fields()], *found]
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def assert_within_rank(estimate: float, values: list[float], pct: int, error: float) -> None:
     """The estimate is one of the values, at most `error` off the percentile in rank."""
     assert estimate in values
