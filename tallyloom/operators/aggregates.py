@@ -99,12 +99,13 @@ def ordered_categories(df: DataFrame, column: str, order: Names, *, name: str =
     return lookup_join(df, checkpoint(categories), column)
 
 
-def keep_first(df: DataFrame, key: Names, order: Names, *extra: Column) -> DataFrame:
+def keep_first(df: DataFrame, key: Names, order: Names, *extra: Column, prunable: bool = True) -> DataFrame:
     """The first whole row of each key, all missing keys being one, with any `extra` aggregates of its group.
 
-    The order columns must be filled and tell a key's rows apart, unless those rows are copies.
+    The order columns must be filled and tell a key's rows apart, unless those rows are copies. Turn `prunable` off
+    where all columns will be read: the shuffle is smaller, but Spark can no longer leave unread columns out of it.
     """
-    return _keep(df, key, order, F.min_by, extra)
+    return _keep(df, key, order, F.min_by, extra, prunable)
 
 
 def keep_last(df: DataFrame, key: Names, order: Names, *extra: Column) -> DataFrame:
@@ -113,11 +114,16 @@ def keep_last(df: DataFrame, key: Names, order: Names, *extra: Column) -> DataFr
 
 
 def _keep(
-    df: DataFrame, key: Names, order: Names, pick: Callable[[Column, Column], Column], extra: tuple[Column, ...]
+    df: DataFrame,
+    key: Names,
+    order: Names,
+    pick: Callable[[Column, Column], Column],
+    extra: tuple[Column, ...],
+    prunable: bool = True,
 ) -> DataFrame:
     groups, values = df.groupBy(*cols(key)), other_columns(df, key)
-    if len(listed(order)) == 1:
-        # One aggregate per column lets Spark prune those that nobody reads, and a plain order is cheap to repeat.
+    if prunable and len(listed(order)) == 1:
+        # One aggregate per column lets Spark prune those that nobody reads, but each shuffles a copy of the order.
         kept = groups.agg(*[pick(col(name), _rank(order)).alias(name) for name in values], *extra)
     else:
         kept = groups.agg(pick(F.struct(*cols(values)), _rank(order)).alias("__row"), *extra)

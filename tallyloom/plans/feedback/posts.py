@@ -65,4 +65,5 @@ def clean_posts(posts: DataFrame) -> DataFrame:
         .withColumns({field: empty_to_null(field) for field in FIELDS})
         .withColumn("unlinked_row", F.when(F.col("post_url").isNull(), F.col("row_no")))
     )
-    return keep_first(tidy, ["post_url", "unlinked_row"], "row_no", F.count("*").alias("copies")).drop("unlinked_row")
+    copies = F.count("*").alias("copies")
+    return keep_first(tidy, ["post_url", "unlinked_row"], "row_no", copies, prunable=False).drop("unlinked_row")

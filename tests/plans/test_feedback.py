@@ -18,7 +18,7 @@ from tallyloom.sources.files import land_uploads
 from tallyloom.sources.warehouse import Warehouse
 from tests.plans.listing import SQL
 from tests.samples import HEADERS, NAN, post, workbook
-from tests.support import assert_matches_sql, column, data_folder, rows, scanned_rows
+from tests.support import assert_matches_sql, column, data_folder, rows, scanned_rows, shuffled_columns
 
 
 def test_cleaning_merges_posts_by_url_and_is_idempotent(table):
@@ -38,6 +38,36 @@ def test_cleaning_merges_posts_by_url_and_is_idempotent(table):
     assert rows(clean_posts(cleaned.drop("copies")).drop("copies")) == rows(cleaned.drop("copies"))
 
 
+def test_cleaning_shuffles_once_and_without_a_row_number_for_each_field(table, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    (shuffled,) = shuffled_columns(clean_posts(table(POSTS.schema, post(1, url="u"), post(2, url="v"))))
+    # The row number, the order to pick by, the key of a post without a URL, and the count of copies.
+    assert sum(kind.count("bigint") for _, kind in shuffled) == 4
+
+
+def test_cleaning_keeps_the_first_post_whole_among_gaps_and_repeats(table):
+    blank = (None,) * 6
+    posts = table(
+        POSTS.schema,
+        *[post(row_no, url="hot") for row_no in range(50, 10, -1)],
+        (1, *blank, "hot"),
+        *[post(2), post(3, url="twice")] * 2,
+        post(None, title="unnumbered", url="mixed"),
+        post(4, url="mixed"),
+        post(None, url="alone"),
+    )
+    cleaned = clean_posts(posts.repartition(3))
+    assert cleaned.dtypes == [*posts.dtypes, ("copies", "bigint")]
+    assert rows(cleaned) == [
+        (1, *blank, "hot", 41),
+        (*post(2), 2),
+        (*post(3, url="twice"), 2),
+        (*post(4, url="mixed"), 2),
+        (None, *blank, "alone", 1),
+    ]
+    assert rows(clean_posts(table(POSTS.schema))) == []
+
+
 def test_a_sheet_with_its_own_headers_and_types_loads_the_same_twice(table, warehouse):
     schema = "row_no int, " + ", ".join(f"`{name}` {'double' if '부정' in name else 'string'}" for name in HEADERS)
     sheet = table(schema, post(7, "9월", flag=1.0, kind=None), post(3, "10월", flag=NAN, title=None))
