@@ -22,7 +22,7 @@ from tallyloom.plans.reviews.documents import (
     parse_documents,
     parse_for_storing,
 )
-from tallyloom.runtime import staged
+from tallyloom.runtime import scan_position, staged
 from tallyloom.sources.merged import MergedTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.sources.workbooks import read_workbooks, write_workbooks
@@ -51,11 +51,12 @@ def store_reviews(payloads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Payloads are parsed once, and each row is written straight to its table.
     """
-    documents = parse_for_storing(once_per_fetch(payloads)).withColumnRenamed("payload", "rejected")
-    rows = explode_reviews(documents, keep_empty=True).where(~F.col("valid") | F.col("review_no").isNotNull())
     table = F.when(F.col("valid"), REVIEWS).otherwise(REJECTED_PAYLOADS)
     columns = {REVIEWS: REVIEW_COLUMNS, REJECTED_PAYLOADS: payloads.columns}
-    return warehouse.replace_routed(rows.withColumnRenamed("rejected", "payload"), table, columns)[REVIEWS]
+    with scan_position(payloads) as position:
+        documents = parse_for_storing(once_per_fetch(payloads, position)).withColumnRenamed("payload", "rejected")
+        rows = explode_reviews(documents, keep_empty=True).where(~F.col("valid") | F.col("review_no").isNotNull())
+        return warehouse.replace_routed(rows.withColumnRenamed("rejected", "payload"), table, columns)[REVIEWS]
 
 
 def latest_reviews(warehouse: Warehouse) -> MergedTable:

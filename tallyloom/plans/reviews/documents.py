@@ -47,14 +47,29 @@ def scan_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAYLOADS.schema).options(mode="FAILFAST", **_LANDED_JSON).json(folder)
 
 
-def once_per_fetch(payloads: DataFrame) -> DataFrame:
-    """Drop the second delivery of a fetch. Ids are counted first, so only repeated payloads need a shuffle."""
+def once_per_fetch(payloads: DataFrame, position: Column | None = None) -> DataFrame:
+    """Drop the second delivery of a fetch. Ids are counted first, so only repeated payloads need a shuffle.
+
+    With the rows' `scan_position`, later copies are filtered out where they stand, which saves that shuffle and a read.
+    """
+    if position is not None:
+        return _first_deliveries(payloads, position)
     repeated = checkpoint(payloads.groupBy("fetch_id").count().where("count > 1").select("fetch_id"))
     small = fits_broadcast(repeated)
     copies = lookup_join(payloads, repeated, "fetch_id", "left_semi", small=small).dropDuplicates(["fetch_id"])
     return lookup_join(payloads, repeated, "fetch_id", "left_anti", small=small).union(copies)
 
 
+def _first_deliveries(payloads: DataFrame, position: Column) -> DataFrame:
+    placed = payloads.withColumn("__at", position)
+    at, first, last = F.col("__at"), F.col("__first"), F.col("__last")
+    spans = placed.groupBy("fetch_id").agg(F.min(at).alias("__first"), F.max(at).alias("__last"))
+    repeated = checkpoint(spans.where(first < last))
+    moved = F.raise_error("the fetches changed their positions between two reads")
+    kept = F.when(first.isNull(), True).when(at.between(first, last), at == first).otherwise(moved)
+    return lookup_join(placed, repeated, "fetch_id").where(kept).drop("__at", "__first", "__last")
+
+
 def parse_documents(payloads: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """Add `valid`, true for one complete JSON object, and its `reviews` with just the members that `fields` need.
 

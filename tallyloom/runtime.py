@@ -9,12 +9,13 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.sources.folders import Folders
 
@@ -34,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
+
 _folder_lock = threading.Lock()
 
 
@@ -143,6 +146,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+@contextmanager
+def scan_position(df: DataFrame) -> Iterator[Column | None]:
+    """A number that tells the rows of a bare file scan apart, and is the same on every read within the block.
+
+    Any other table gives None, since its rows may come in another order each time.
+    """
+    spark = df.sparkSession
+    with ExitStack() as cleanup:
+        # The number follows the splits, which Spark would otherwise cut anew when executors come or go.
+        if spark.conf.get(_SCAN_PARALLELISM, None) is None:
+            spark.conf.set(_SCAN_PARALLELISM, spark.sparkContext.defaultParallelism)
+            cleanup.callback(spark.conf.unset, _SCAN_PARALLELISM)
+        yield F.monotonically_increasing_id() if _is_strict_file_scan(df) else None
+
+
+def _is_strict_file_scan(df: DataFrame) -> bool:
+    """Whether the table is just files. A lenient reader doesn't count, as its rows depend on the columns read."""
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return False
+    return plan.relation().toString() == "parquet" or plan.relation().options().get("mode").contains("FAILFAST")
+
+
 def concurrently(spark: SparkSession, job: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
     """Run `job(name)` for all names at once, so that small jobs don't leave the cluster idle in turn."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -1,7 +1,10 @@
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
+from tallyloom.operators import skew
 from tallyloom.plans.catalog.feeds import CATALOG
 from tallyloom.plans.reviews import collection, documents, insights
 from tallyloom.plans.reviews.documents import PAYLOADS
@@ -29,6 +32,17 @@ INVALID = [
 ]
 
 
+@pytest.fixture
+def landed(spark, table, tmp_path):
+    """Land fetches in a few files, and scan them."""
+
+    def land(*fetches, files=3):
+        documents.land_payloads(table(PAYLOADS.schema, *fetches).coalesce(files), str(tmp_path / "landed"))
+        return documents.scan_payloads(spark, str(tmp_path / "landed"))
+
+    return land
+
+
 def test_only_one_complete_json_object_is_valid(table, warehouse):
     valid = [GOOD, f"\n {GOOD} ", "{}", '{"reviews":null}', '{"reviews":[]}', '{"broken":1,"documents":2}']
     fetches = [(at, 1, moment(0), payload) for at, payload in enumerate([*valid, *INVALID])]
@@ -45,6 +59,42 @@ def test_only_repeated_fetches_cross_a_shuffle(table):
     assert copies.index("Exchange hash") < copies.index("LeftSemi")
 
 
+def test_landed_payloads_are_stored_with_one_scan_and_no_shuffle(landed, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse, "replace_routed", spy := Mock(wraps=warehouse.replace_routed))
+    collection.store_reviews(landed(fetch(1, 7, 0), fetch(2, 7, 0), fetch(2, 7, 0)), warehouse)
+    plan = physical_plan(spy.call_args.args[0])
+    assert plan.count("FileScan json") == 1 and "Exchange hash" not in plan
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_landed_fetches_count_once_unless_they_have_no_id(landed, warehouse, monkeypatch, configure, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    configure("spark.sql.files.maxPartitionBytes", 2_000)
+    hot, apart, single, unnamed = (fetch(at, 7, 0, review(1), review(2)) for at in (1, 2, 3, None))
+    blank, empty = (4, None, None, None), fetch(5, 7, 0)
+    payloads = landed(apart, unnamed, blank, blank, *[hot] * 30, empty, single, empty, unnamed, apart)
+    stored = rows(collection.store_reviews(payloads, warehouse), "fetch_id", "review_no")
+    assert stored == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0), (3, 1), (None, 0), (None, 0), (None, 1), (None, 1)]
+    assert rows(warehouse.read(collection.REJECTED_PAYLOADS)) == [blank]
+    assert rows(collection.store_reviews(landed(), warehouse)) == []
+    assert rows(warehouse.read(collection.REJECTED_PAYLOADS)) == []
+
+
+def test_fetches_that_move_between_reads_fail_the_job_and_leave_the_table(landed, warehouse, monkeypatch, configure):
+    collection.store_reviews(landed(fetch(99, 7, 0, review(1))), warehouse)
+    replace_routed = warehouse.replace_routed
+
+    def with_other_splits(*arguments):
+        configure("spark.sql.files.maxPartitionBytes", 2_000)
+        return replace_routed(*arguments)
+
+    monkeypatch.setattr(warehouse, "replace_routed", with_other_splits)
+    payloads = landed(*[fetch(at // 2, 7, 0, review(1)) for at in range(20)], files=1)
+    with pytest.raises(PySparkException, match="changed their positions"):
+        collection.store_reviews(payloads, warehouse)
+    assert column(warehouse.read(collection.REVIEWS), "fetch_id") == [99]
+
+
 def test_playtime_is_zero_unless_stated(table):
     authors = ["", '"author":null', '"author":{}', '"author":{"playtime_forever":null}']
     elements = [*[f"{{{author}}}" for author in authors], '{"author":{"playtime_forever":7,"nick":"x"}}', "null"]
